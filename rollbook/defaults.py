@@ -1,0 +1,15 @@
+"""Parameters of the standard reporting run. Each job takes the ones it needs as arguments.
+
+No job reads the clock: one ``as_of`` holds for a whole run, so that a rerun gives the same rows.
+"""
+
+from datetime import date, datetime
+
+AS_OF = datetime(2025, 1, 15, 12, 0)
+WEEK_START = date(2025, 1, 13)
+APPLICATION_PATTERN = "24/%"
+
+# Other points of the same academic year, for back-dated runs and comparisons.
+OPENING_ROLL_DAY = date(2024, 9, 4)
+AUTUMN_CENSUS = datetime(2024, 10, 16, 12, 0)
+SUMMER_CLOSE = datetime(2025, 8, 6, 12, 0)

@@ -1,0 +1,65 @@
+"""Small file operations on any storage that Spark can reach, through Hadoop's file system API."""
+
+import json
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from rollbook.errors import WriteConflict
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def create_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a file that appears whole or not at all. An existing file is never replaced."""
+    folder, name = path.rsplit("/", 1)
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(json.dumps(content, indent=1).encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        system.delete(draft, False)
+        raise WriteConflict(f"{path} was written by another run")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

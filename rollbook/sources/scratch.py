@@ -1,0 +1,59 @@
+"""Working tables in the cluster's shared checkpoint folder.
+
+A staged table cuts lineage, outlives any executor, feeds several consumers without being computed again,
+and tells the planner its true size.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that every executor can reach."""
+    folder = f"{_shared_root(spark).rstrip('/')}/rollbook/{purpose}-{uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as a scan of the written table."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the scratch folders that this thread made inside it.
+
+    DataFrames built in the block may rest on those folders, so results must be stored before it ends.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            files.remove_folder(spark, folder)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    return context.getCheckpointDir()
