@@ -54,17 +54,8 @@ def minute_of_week(timestamp: ColumnLike) -> Column:
     return F.weekday(day_of(timestamp)) * MINUTES_PER_DAY + minute_of_day(timestamp)
 
 
-def add_minutes(timestamp: ColumnLike, minutes: ColumnLike) -> Column:
-    return as_column(timestamp) + F.make_dt_interval(mins=as_column(minutes))
-
-
-def add_days(timestamp: ColumnLike, days: ColumnLike) -> Column:
-    return as_column(timestamp) + F.make_dt_interval(days=as_column(days))
-
-
-def at_time_of(day: ColumnLike, timestamp: ColumnLike) -> Column:
-    """The date of ``day`` at the hour and minute of ``timestamp``; seconds are cut."""
-    return add_minutes(midnight(day), minute_of_day(timestamp))
+def add_minutes(timestamp: ColumnLike, minutes: Column | int) -> Column:
+    return as_column(timestamp) + F.expr("INTERVAL 1 MINUTE") * minutes
 
 
 def days_between(start: ColumnLike, end: ColumnLike) -> Column:
@@ -89,6 +80,11 @@ def time_of_day(timestamp: ColumnLike) -> Column:
     return F.date_format(moment(datetime(2001, 1, 10)) + since_midnight, "HH:mm:ss.SSS")
 
 
+def whole_minute(timestamp: ColumnLike) -> Column:
+    """The same date, hour and minute, with the seconds cut."""
+    return add_minutes(midnight(timestamp), minute_of_day(timestamp))
+
+
 def age_at(birth_date: ColumnLike, day: ColumnLike) -> Column:
     """Completed years. In common years a 29 February birthday falls on 1 March."""
 

@@ -1,51 +1,77 @@
-"""Sets of teaching weeks, held as the bits of one ``bigint``; bit 0 is the first week of the year.
+"""Teaching weeks, counted from 0 at the year's first Monday.
 
-With its weeks in one number, a recurring activity is joined, compared and counted as one row instead of
-one per lesson, which takes some thirty times less shuffling.
+Moments are *ticks*, the microseconds since that Monday, so that recurrence and overlap are integer arithmetic.
+A set of weeks is the bits of one ``bigint``. With its weeks in one number, a recurring activity is joined, compared
+and counted as one row instead of one per lesson, which takes some thirty times less shuffling.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions import ColumnLike, as_column
-from rollbook.functions.dates import MINUTES_PER_DAY
+from rollbook.functions.dates import MINUTES_PER_DAY, midnight
 
 MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
 
+MINUTE = 60_000_000
+DAY = MINUTES_PER_DAY * MINUTE
+WEEK = 7 * DAY
+
 # More than any year has, and few enough to shift a set by a week without reaching the sign bit.
 MAX_WEEKS = 60
 
 
-def marked_weeks(pattern: ColumnLike) -> Column:
-    """The weeks of the year that a pattern marks with '1'. Any other character only takes up its place."""
-    digits = F.regexp_replace(F.substring(pattern, 1, MAX_WEEKS), "[^1]", "0")
-    return F.coalesce(F.conv(F.reverse(digits), 2, 10).cast("long"), F.lit(0))
+def to_ticks(timestamp: ColumnLike, first_monday: date) -> Column:
+    return divide(as_column(timestamp) - midnight(F.lit(first_monday)), F.expr("INTERVAL 1 MICROSECOND"))
+
+
+def from_ticks(ticks: ColumnLike, first_monday: date) -> Column:
+    return midnight(F.lit(first_monday)) + as_column(ticks) * F.expr("INTERVAL 1 MICROSECOND")
+
+
+def ticks_at(week: ColumnLike, minute: ColumnLike) -> Column:
+    """The moment ``minute`` minutes into the numbered week."""
+    return as_column(week) * WEEK + as_column(minute).cast("long") * MINUTE
+
+
+def divide(value: ColumnLike, divisor: Column | int) -> Column:
+    """Whole-number division, rounding toward zero."""
+    return F.call_function("div", as_column(value), F.lit(divisor))
+
+
+def repeats_until(offset: ColumnLike, limit: ColumnLike) -> Column:
+    """How often, from week 0 on, the moment ``offset`` ticks into each week comes at or before ``limit``."""
+    return F.greatest(divide(as_column(limit) - as_column(offset) + WEEK, WEEK), F.lit(0)).cast("int")
 
 
 def single_week(week: ColumnLike) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), as_column(week).cast("int"))
 
 
-def weeks_until(in_first_week: ColumnLike, limit: ColumnLike) -> Column:
-    """The weeks in which a weekly moment comes at or before ``limit``; none if that is null."""
-    week = F.expr("INTERVAL 7 DAYS")
-    count = F.call_function("div", as_column(limit) - as_column(in_first_week) + week, week)
-    return single_week(F.least(F.greatest(count, F.lit(0)), F.lit(MAX_WEEKS))) - 1
+def marked_weeks(marks: ColumnLike, first: ColumnLike) -> Column:
+    """The weeks marked '1' in a text whose first character is week ``first``. Other characters mark nothing."""
+    digits = F.reverse(F.regexp_replace(marks, "[^1]", "0"))
+    return F.coalesce(F.conv(digits, 2, 10).cast("long") * single_week(first), F.lit(0))
+
+
+def weeks_until(start_minute: ColumnLike, limit: ColumnLike) -> Column:
+    """The weeks in which a weekly lesson starts at or before the tick ``limit``; none if that is null."""
+    count = repeats_until(ticks_at(F.lit(0), start_minute), limit)
+    return single_week(F.least(count, F.lit(MAX_WEEKS))) - 1
 
 
-def weeks_from(in_first_week: ColumnLike, limit: ColumnLike) -> Column:
-    """The weeks in which a weekly moment comes at or after ``limit``."""
-    return F.bitwise_not(weeks_until(in_first_week, as_column(limit) - F.expr("INTERVAL 1 MICROSECOND")))
+def weeks_from(start_minute: ColumnLike, limit: ColumnLike) -> Column:
+    """The weeks in which a weekly lesson starts at or after the tick ``limit``."""
+    return F.bitwise_not(weeks_until(start_minute, as_column(limit) - 1))
 
 
-def shared_weeks(first: ColumnLike, *others: ColumnLike) -> Column:
-    shared = as_column(first)
-    for other in others:
-        shared = shared.bitwiseAND(as_column(other))
-    return shared
+def shared_weeks(first: ColumnLike, second: ColumnLike) -> Column:
+    return as_column(first).bitwiseAND(as_column(second))
 
 
-def first_week(weeks: ColumnLike) -> Column:
-    """The number of the earliest week in a non-empty set."""
+def earliest_week(weeks: ColumnLike) -> Column:
+    """The number of the first week in a non-empty set."""
     weeks = as_column(weeks)
     return F.bit_count(weeks.bitwiseAND(-weeks) - 1)

@@ -5,7 +5,7 @@ from datetime import MAXYEAR
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import add_days, day_of, moment, month_of
+from rollbook.functions.dates import MINUTES_PER_DAY, add_minutes, day_of, moment, month_of
 from rollbook.jobs.deliveries import applied, is_applied
 from rollbook.operators.lookups import collect_bounded
 from rollbook.plans.audit.changes import action_of, action_rank, known_changes
@@ -45,7 +45,7 @@ class AuditArchive:
             .agg(
                 F.count("*").alias("event_count"),
                 F.count_distinct("sat_id").alias("record_count"),
-                F.count_if(F.col("sat_received") > add_days("sat_start", F.lit(1))).alias("late_events"),
+                F.count_if(F.col("sat_received") > add_minutes("sat_start", MINUTES_PER_DAY)).alias("late_events"),
             )
         )
 

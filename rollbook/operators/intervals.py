@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import day_of, days_between
 from rollbook.functions.periods import Span, overlaps
+from rollbook.functions.weeks import DAY, divide
 from rollbook.operators.lookups import broadcast_if_small
 
 OverlapRule = Callable[[Span, Span], Column]
@@ -19,10 +19,10 @@ def join_on_overlap(
 
     Spark would run such a join as a nested loop. Here both sides are filed under each day they touch and joined
     on the day; a pair is kept only on the first day it shares, so repeated input rows stay and none are added.
-    Events may end before they start.
+    Periods are in ticks, and events may end before they start.
     """
     earliest, latest = F.least(*event), F.greatest(*event)
-    first_shared_day = day_of(F.greatest(earliest, slot.start))
+    first_shared_day = divide(F.greatest(earliest, slot.start), DAY)
     return (
         _by_day(events, earliest, latest)
         .join(broadcast_if_small(_by_day(slots, *slot)), "_day")
@@ -66,5 +66,4 @@ def coverage_changes(periods: DataFrame, key: Sequence[str], period: Span, weigh
 
 
 def _by_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    days = rows.withColumn("_day", F.explode(F.sequence(F.lit(0), days_between(start, end))))
-    return days.withColumn("_day", F.date_add(day_of(start), "_day"))
+    return rows.withColumn("_day", F.explode(F.sequence(divide(start, DAY), divide(end, DAY))))

@@ -11,34 +11,49 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions import ColumnLike, as_column
-from rollbook.functions.dates import add_days, add_minutes, days_between, midnight
-from rollbook.functions.weeks import MAX_WEEKS, MINUTES_PER_WEEK, shared_weeks
+from rollbook.functions import ColumnLike
+from rollbook.functions.periods import Span
+from rollbook.functions.weeks import (
+    MAX_WEEKS,
+    MINUTES_PER_WEEK,
+    WEEK,
+    divide,
+    from_ticks,
+    repeats_until,
+    shared_weeks,
+    ticks_at,
+    to_ticks,
+)
+from rollbook.operators.columns import compute_once
 
 SERIES_COLUMNS = ("start_minute", "minutes", "weeks")
 CELL_MINUTES = 30
 CELLS_PER_WEEK = MINUTES_PER_WEEK // CELL_MINUTES
 
 
-def week_of(timestamp: ColumnLike, first_monday: date) -> Column:
-    """The number of the Monday-based week that holds ``timestamp``; negative before the first."""
-    return F.floor(days_between(F.lit(first_monday), timestamp) / 7).cast("int")
+def with_marks(series: DataFrame, pattern: str, anchor: str, period: Span, first_monday: date) -> DataFrame:
+    """Find the part of a week pattern, of any length, whose moments fall in ``period``, both ends inclusive.
 
+    The pattern's first character is week 0, and each stands for the weekday and time of ``anchor``. Adds that time
+    as ``offset`` (ticks into the week), the part of the pattern as ``marks``, and its ``first_week``.
+    """
+    ticks = [to_ticks(timestamp, first_monday) for timestamp in (anchor, *period)]
+    timed = compute_once(series, offset=F.pmod(ticks[0], F.lit(WEEK)), _from=ticks[1], _to=ticks[2])
+    too_early, not_too_late = repeats_until("offset", F.col("_from") - 1), repeats_until("offset", "_to")
+    marks = F.substr(pattern, too_early + 1, not_too_late - too_early)
+    return compute_once(timed, first_week=too_early, marks=marks).drop("_from", "_to")
 
-def pattern_moments(start: ColumnLike, end: ColumnLike, pattern: ColumnLike, first_monday: date) -> Column:
-    """The list of moments that a week pattern of any length stands for, from ``start`` to ``end`` inclusive.
 
-    Character 1 is the week of ``first_monday``, and each '1' gives the weekday and time of ``start``.
-    """
-    start_week = week_of(start, first_monday)
-    marks = F.transform(F.split(pattern, ""), lambda mark, week: F.when(mark == "1", week))
-    moments = F.transform(F.array_compact(marks), lambda week: add_days(start, 7 * (week - start_week)))
-    return F.filter(moments, lambda at: at.between(as_column(start), as_column(end)))
+def each_mark(series: DataFrame) -> DataFrame:
+    """One row for each '1' in the result of :func:`with_marks`, with the tick at which it ``starts``."""
+    marks = series.select("*", F.posexplode(F.split("marks", "")).alias("_position", "_mark")).where("_mark = '1'")
+    starts = (F.col("first_week") + F.col("_position")) * WEEK + F.col("offset")
+    return marks.withColumn("starts", starts).drop("_position", "_mark")
 
 
 def moment_in_week(week: ColumnLike, minute: ColumnLike, first_monday: date) -> Column:
     """The timestamp ``minute`` minutes into the numbered week."""
-    return add_minutes(midnight(F.lit(first_monday)), as_column(week) * MINUTES_PER_WEEK + as_column(minute))
+    return from_ticks(ticks_at(week, minute), first_monday)
 
 
 def each_week(series: DataFrame) -> DataFrame:
@@ -48,11 +63,16 @@ def each_week(series: DataFrame) -> DataFrame:
 
 
 def each_lesson(series: DataFrame, first_monday: date) -> DataFrame:
-    """Expand weekly series to single lessons, adding ``lesson_start``, ``lesson_end`` and ``week_start``."""
-    start = moment_in_week("week", "start_minute", first_monday)
+    """Expand weekly series to single lessons.
+
+    Adds ``lesson_start``, ``lesson_end``, the same as ticks in ``starts`` and ``ends``, and ``week_start``.
+    """
+    starts, ends = ticks_at("week", "start_minute"), ticks_at("week", F.col("start_minute") + F.col("minutes"))
     lesson = {
-        "lesson_start": start,
-        "lesson_end": add_minutes(start, "minutes"),
+        "starts": starts,
+        "ends": ends,
+        "lesson_start": from_ticks(starts, first_monday),
+        "lesson_end": from_ticks(ends, first_monday),
         "week_start": F.date_add(F.lit(first_monday), F.col("week") * 7),
     }
     return each_week(series).withColumns(lesson).drop("week", "start_minute")
@@ -106,4 +126,4 @@ def clashing_series(bookings: DataFrame, person: Sequence[str], series_id: str)
 
 
 def _cell_of(minute: ColumnLike) -> Column:
-    return F.floor(as_column(minute) / CELL_MINUTES).cast("int")
+    return divide(minute, CELL_MINUTES).cast("int")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions import ColumnLike, as_column
 from rollbook.functions.dates import month_of
 from rollbook.functions.text import tidy_lower
+from rollbook.operators.columns import compute_once
 from rollbook.operators.ordered import next_value, over_groups, row_number
 from rollbook.operators.skew import hot_keys
 from rollbook.sources.records import Source, open_records
@@ -52,8 +53,9 @@ def audit_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
 
 def known_changes(trail: DataFrame) -> DataFrame:
     """``sat_id``, ``sat_start`` and the action's ``rank`` in ``ACTIONS``, for the rows that have all three."""
-    changes = trail.select("sat_id", "sat_start", action_rank(tidy_lower("sat_action")).alias("rank"))
-    return changes.where("sat_id IS NOT NULL AND sat_start IS NOT NULL AND rank > 0")
+    complete = trail.where("sat_id IS NOT NULL AND sat_start IS NOT NULL")
+    ranked = compute_once(complete, rank=action_rank(tidy_lower("sat_action")))
+    return ranked.where("rank > 0").select("sat_id", "sat_start", "rank")
 
 
 def action_rank(action: ColumnLike) -> Column:

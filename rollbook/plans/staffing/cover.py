@@ -10,7 +10,7 @@ from rollbook.functions.dates import day_of, moment
 from rollbook.functions.enrolments import CLASS, has_type
 from rollbook.functions.nulls import or_default
 from rollbook.functions.periods import Span, overlaps
-from rollbook.functions.weeks import first_week, shared_weeks, weeks_until
+from rollbook.functions.weeks import earliest_week, shared_weeks, to_ticks, weeks_until
 from rollbook.operators.intervals import coverage_changes
 from rollbook.operators.ordered import top_per_group
 from rollbook.operators.recurrence import each_lesson, moment_in_week
@@ -22,7 +22,6 @@ from rollbook.plans.timetable.lessons import (
     lesson_series,
     lesson_span,
     only_weeks,
-    start_in_first_week,
     weeks_beginning,
 )
 from rollbook.sources.records import Records, Source, open_records
@@ -41,12 +40,12 @@ def cover_candidates(
     records = open_records(spark, source)
     references = records["modules"].where("m_reference IS NOT NULL").selectExpr("m_id AS module_id", "m_reference")
     series = only_weeks(lesson_series(records), weeks_beginning(records.year, week_start))
-    need = ["m_reference", "lesson_start", "lesson_end"]
+    need = ["m_reference", "starts", "ends"]
     lessons = stage(
         each_lesson(series, records.year.first_monday)
         .join(module_links(records), "activity_id")
         .join(references, "module_id")
-        .select("activity_id", *need)
+        .select("activity_id", "lesson_start", *need)
     )
     experienced = (
         records["class_teachers"]
@@ -84,17 +83,17 @@ def unstaffed_lessons(spark: SparkSession, source: Source, as_of: datetime = AS_
         .groupBy("activity_id")
         .agg(F.count("*").alias("linked_staff"), F.max("teaches_until").alias("staffed_until"))
     )
-    unstaffed_weeks = shared_weeks("weeks", F.bitwise_not(weeks_until(start_in_first_week(year), "staffed_until")))
+    staffed_weeks = weeks_until("start_minute", to_ticks("staffed_until", year.first_monday))
     return (
         coming_lesson_series(records, as_of)
         .join(staffing, "activity_id", "left")
-        .withColumn("unstaffed_weeks", unstaffed_weeks)
+        .withColumn("unstaffed_weeks", shared_weeks("weeks", F.bitwise_not(staffed_weeks)))
         .where("unstaffed_weeks != 0")
         .select(
             "activity_id",
             F.bit_count("weeks").cast("long").alias("coming_lessons"),
             F.bit_count("unstaffed_weeks").cast("long").alias("unstaffed"),
-            moment_in_week(first_week("unstaffed_weeks"), "start_minute", year.first_monday).alias("first_unstaffed"),
+            moment_in_week(earliest_week("unstaffed_weeks"), "start_minute", year.first_monday).alias("first_unstaffed"),
             or_default("linked_staff", 0).alias("linked_staff"),
         )
     )
@@ -135,9 +134,9 @@ def _diaries(records: Records, week_start: date) -> DataFrame:
     weeks = weeks_beginning(records.year, *(week_start + timedelta(weeks=offset) for offset in (-1, 0, 1)))
     return (
         each_lesson(only_weeks(staff_bookings(records), weeks), records.year.first_monday)
-        .groupBy("staff_id", F.col("lesson_start").alias("busy_from"))
+        .groupBy("staff_id", F.col("starts").alias("busy_from"))
         .agg(
-            F.max("lesson_end").alias("busy_until"),
+            F.max("ends").alias("busy_until"),
             F.sum(F.when(F.col("week_start") == week_start, F.col("minutes"))).alias("minutes_in_week"),
         )
     )

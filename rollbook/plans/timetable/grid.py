@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import AS_OF
-from rollbook.functions.dates import day_serial, time_of_day
+from rollbook.functions.dates import day_serial, time_of_day, whole_minute
 from rollbook.functions.nulls import or_default
-from rollbook.functions.periods import Span, fills_slot, overlaps
+from rollbook.functions.periods import fills_slot, overlaps
 from rollbook.functions.text import join_all
 from rollbook.operators.intervals import OverlapRule, fill_slots
 from rollbook.operators.keys import require_key
@@ -20,7 +20,7 @@ from rollbook.operators.recurrence import each_lesson
 from rollbook.operators.sets import count_members
 from rollbook.plans import links
 from rollbook.plans.timetable import staging
-from rollbook.plans.timetable.lessons import lesson_series, lesson_span, slot_span
+from rollbook.plans.timetable.lessons import grid_slots, lesson_series, lesson_span, slot_span
 from rollbook.sources.calendar import PlanningWindow
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import stage
@@ -41,9 +41,10 @@ def published_timetable(records: Records, as_of: datetime) -> DataFrame:
     headcounts = stage(staging.class_headcounts(records, series).drop("module_id"))
     require_key(headcounts, staging.HEADCOUNT_KEY, "staged headcounts")
 
-    bookings = series.join(headcounts, "activity_id", "left").join(links.all_module_links(records), "activity_id", "left")
-    occurrences = staging.each_occurrence(bookings, records.year)
-    return _on_grid(records, window, occurrences, Span.of("activity_time", "activity_end"), fills_slot)
+    classes = links.all_module_links(records)
+    bookings = series.join(headcounts, "activity_id", "left").join(classes, "activity_id", "left")
+    occurrences = staging.each_occurrence(_labelled(bookings, F.col("a_start")), records.year)
+    return _on_grid(records, window, occurrences, fills_slot)
 
 
 def corrected_timetable(records: Records, as_of: datetime) -> DataFrame:
@@ -53,19 +54,20 @@ def corrected_timetable(records: Records, as_of: datetime) -> DataFrame:
     an activity's students are counted across all its classes.
     """
     window = PlanningWindow.read(records["timeslots"], as_of)
-    series = lesson_series(records, "a_name", "a_reference")
+    series = lesson_series(records, "a_name", "a_reference", "a_start", "a_end")
     classes = stage(links.module_links(records).join(series, "activity_id", "left_semi"))
     headcounts = count_members(
         links.of_known_modules(classes, records), links.rosters(records), "activity_id", "module_id", "student_id"
     )
     bookings = (
-        series.join(headcounts, "activity_id", "left")
+        series.join(headcounts.select("activity_id", "members"), "activity_id", "left")
         .withColumn("no_of_students", or_default("members", 0).cast("int"))
         .join(classes, "activity_id", "left")
         .join(links.staff_links(records), "activity_id")
-        .join(records["staff"], "staff_id")
+        .join(records["staff"].select("staff_id", *staging.STAFF_DETAILS), "staff_id")
     )
-    return _on_grid(records, window, each_lesson(bookings, records.year.first_monday), lesson_span(), overlaps)
+    lessons = each_lesson(stage(_labelled(bookings, whole_minute("a_start"))), records.year.first_monday)
+    return _on_grid(records, window, lessons, overlaps)
 
 
 def teacher_day_grid(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
@@ -93,10 +95,24 @@ def teacher_day_grid(spark: SparkSession, source: Source, as_of: datetime = AS_O
     )
 
 
-def _on_grid(records: Records, window: PlanningWindow, events: DataFrame, event: Span, rule: OverlapRule) -> DataFrame:
-    slots = records["timeslots"].where(F.col("start_of_week") >= window.week_start)
-    return fill_slots(events, event, slots, slot_span(), rule).select(
-        join_all("_", "link_id", day_serial("calendar_date"), "lesson_num").alias("date_key"),
+def _labelled(bookings: DataFrame, start: Column) -> DataFrame:
+    """Add the texts that all occurrences of a booking share, and even out the tasks before each row becomes dozens."""
+    labels = {
+        "from_time": time_of_day(start),
+        "to_time": time_of_day(whole_minute("a_end")),
+        "detls": join_all(",", "a_reference", "staff_reference", "no_of_students"),
+    }
+    return bookings.hint("rebalance").withColumns(labels)
+
+
+def _on_grid(records: Records, window: PlanningWindow, events: DataFrame, rule: OverlapRule) -> DataFrame:
+    slots = (
+        grid_slots(records)
+        .where(F.col("start_of_week") >= window.week_start)
+        .withColumn("slot_key", join_all("_", day_serial("calendar_date"), "lesson_num"))
+    )
+    return fill_slots(events, lesson_span(), slots, slot_span(), rule).select(
+        join_all("_", "link_id", "slot_key").alias("date_key"),
         "week_number",
         "calendar_date",
         "lesson_num",
@@ -105,10 +121,10 @@ def _on_grid(records: Records, window: PlanningWindow, events: DataFrame, event:
         "staff_id",
         "no_of_students",
         *staging.STAFF_DETAILS,
-        time_of_day(event.start).alias("from_time"),
-        time_of_day(event.end).alias("to_time"),
+        "from_time",
+        "to_time",
         F.col("a_name").alias("activity_name"),
         F.col("a_reference").alias("activity_ref"),
         "module_id",
-        join_all(",", "a_reference", "staff_reference", "no_of_students").alias("detls"),
+        "detls",
     )

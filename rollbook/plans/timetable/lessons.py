@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import CalendarError
-from rollbook.functions.dates import (
-    MINUTES_PER_DAY,
-    add_days,
-    day_of,
-    minute_of_day,
-    minute_of_week,
-    minutes_between,
-    moment,
-)
+from rollbook.functions.dates import MINUTES_PER_DAY, minute_of_day, moment
 from rollbook.functions.periods import Span, fills_slot
-from rollbook.functions.weeks import MAX_WEEKS, marked_weeks, shared_weeks, weeks_from, weeks_until
+from rollbook.functions.weeks import (
+    MAX_WEEKS,
+    MINUTE,
+    divide,
+    from_ticks,
+    marked_weeks,
+    shared_weeks,
+    to_ticks,
+    weeks_from,
+)
+from rollbook.operators.columns import compute_once
 from rollbook.operators.intervals import fill_slots
-from rollbook.operators.recurrence import SERIES_COLUMNS, each_lesson, moment_in_week, pattern_moments, week_of
+from rollbook.operators.recurrence import SERIES_COLUMNS, each_lesson, each_mark, with_marks
 from rollbook.sources.calendar import AcademicYear
 from rollbook.sources.records import Records, Source, open_records
 
@@ -30,13 +32,15 @@ def week_pattern_dates(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = open_records(spark, source)
     first_monday = records.year.first_monday
-    return (
+    series = (
         records["activities"]
-        .where(day_of("a_end") >= first_monday)
+        .where(F.col("a_end") >= first_monday)
         .selectExpr("a_start AS actual_date", "a_end AS actual_end", "a_weekpattern AS week_pattern")
+        .dropna()
         .distinct()
-        .withColumn("mapped_date", F.explode(pattern_moments("actual_date", "actual_end", "week_pattern", first_monday)))
     )
+    marked = with_marks(series, "week_pattern", "actual_date", Span.of("actual_date", "actual_end"), first_monday)
+    return each_mark(marked).select(*series.columns, from_ticks("starts", first_monday).alias("mapped_date"))
 
 
 def lesson_occurrences(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,9 +53,10 @@ def lesson_occurrences(spark: SparkSession, source: Source) -> DataFrame:
 def lesson_slot_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Every slot with the lessons that truly overlap it, and whether the published timetable shows each there."""
     records = open_records(spark, source)
+    lessons = each_lesson(lesson_series(records).hint("rebalance"), records.year.first_monday)
     lesson, slot = lesson_span(), slot_span()
-    shared = minutes_between(F.greatest(lesson.start, slot.start), F.least(lesson.end, slot.end))
-    return fill_slots(lesson_occurrences(spark, records), lesson, records["timeslots"], slot).select(
+    shared = divide(F.least(lesson.end, slot.end) - F.greatest(lesson.start, slot.start), MINUTE).cast("int")
+    return fill_slots(lessons, lesson, grid_slots(records), slot).select(
         "calendar_date",
         "lesson_num",
         "activity_id",
@@ -73,24 +78,20 @@ def lesson_series(records: Records, *columns: str) -> DataFrame:
 
 def coming_lesson_series(records: Records, as_of: datetime, *columns: str) -> DataFrame:
     """:func:`lesson_series` with only the lessons that start at or after ``as_of``."""
-    return only_weeks(lesson_series(records, *columns), weeks_from(start_in_first_week(records.year), moment(as_of)))
+    now = to_ticks(moment(as_of), records.year.first_monday)
+    return only_weeks(lesson_series(records, *columns), weeks_from("start_minute", now))
 
 
 def with_weekly_series(activities: DataFrame, year: AcademicYear) -> DataFrame:
     """Add the columns of a weekly series. Its weeks are the marked ones inside both the activity and the year."""
     if (year.end.date() - year.first_monday).days >= 7 * MAX_WEEKS:
         raise CalendarError(f"the year {year.start_year} is longer than {MAX_WEEKS} weeks")
-    in_first_week = add_days("a_start", -7 * week_of("a_start", year.first_monday))
-    return activities.withColumns(
-        {
-            "start_minute": minute_of_week("a_start"),
-            "minutes": F.pmod(minute_of_day("a_end") - minute_of_day("a_start"), F.lit(MINUTES_PER_DAY)),
-            "weeks": shared_weeks(
-                marked_weeks("a_weekpattern"),
-                weeks_from(in_first_week, F.greatest("a_start", moment(year.start))),
-                weeks_until(in_first_week, F.least("a_end", moment(year.end))),
-            ),
-        }
+    this_year = Span(F.greatest("a_start", moment(year.start)), F.least("a_end", moment(year.end)))
+    return compute_once(
+        with_marks(activities, "a_weekpattern", "a_start", this_year, year.first_monday),
+        start_minute=divide("offset", MINUTE).cast("int"),
+        minutes=F.pmod(minute_of_day("a_end") - minute_of_day("a_start"), F.lit(MINUTES_PER_DAY)),
+        weeks=marked_weeks("marks", "first_week"),
     )
 
 
@@ -107,14 +108,16 @@ def weeks_beginning(year: AcademicYear, *mondays: date) -> Column:
     return F.lit(sum(1 << number for number in numbers if 0 <= number < MAX_WEEKS)).cast("long")
 
 
-def start_in_first_week(year: AcademicYear) -> Column:
-    """When a weekly series' lesson would start in the year's first week."""
-    return moment_in_week(F.lit(0), "start_minute", year.first_monday)
+def grid_slots(records: Records) -> DataFrame:
+    """The lesson grid, with the ticks at which each slot ``opens`` and ``closes``."""
+    first_monday = records.year.first_monday
+    bounds = {"opens": to_ticks("start_time", first_monday), "closes": to_ticks("end_time", first_monday)}
+    return records["timeslots"].withColumns(bounds)
 
 
 def lesson_span() -> Span:
-    return Span.of("lesson_start", "lesson_end")
+    return Span.of("starts", "ends")
 
 
 def slot_span() -> Span:
-    return Span.of("start_time", "end_time")
+    return Span.of("opens", "closes")

@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import MINUTES_PER_DAY, minute_of_week, minutes_between
+from rollbook.functions.dates import MINUTES_PER_DAY, days_between, minute_of_week, minutes_between
 from rollbook.functions.weeks import MAX_WEEKS, MINUTES_PER_WEEK, shared_weeks, single_week
 from rollbook.operators.graphs import vertex_cover
 from rollbook.operators.lookups import collect_bounded
-from rollbook.operators.recurrence import SERIES_COLUMNS, clashing_series, each_cell, week_of
+from rollbook.operators.recurrence import SERIES_COLUMNS, clashing_series, each_cell
 from rollbook.plans import links
 from rollbook.plans.timetable.lessons import lesson_series
 from rollbook.sources.records import Records, Source, open_records
@@ -63,7 +63,7 @@ def _possible_starts(records: Records) -> Column:
     """
     weekly_slots = (
         records["timeslots"]
-        .withColumn("week", week_of("start_time", records.year.first_monday))
+        .withColumn("week", F.floor(days_between(F.lit(records.year.first_monday), "start_time") / 7))
         .where(F.col("week").between(0, MAX_WEEKS - 1))
         .groupBy(minute_of_week("start_time").alias("start"))
         .agg(F.min(minutes_between("start_time", "end_time")).alias("minutes"), F.bit_or(single_week("week")).alias("weeks"))

@@ -2,14 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import AS_OF, AUTUMN_CENSUS
-from rollbook.functions.dates import at_time_of
+from rollbook.functions.dates import minute_of_day
 from rollbook.functions.enrolments import CURRENT, has_status
+from rollbook.functions.periods import Span
+from rollbook.functions.weeks import DAY, MINUTE, WEEK, from_ticks
 from rollbook.operators.keys import key_violations
-from rollbook.operators.recurrence import pattern_moments
+from rollbook.operators.recurrence import each_mark, with_marks
 from rollbook.operators.skew import hot_keys, salted_join
 from rollbook.plans.links import all_module_links, all_staff_links, module_links, of_known_modules
 from rollbook.sources.calendar import AcademicYear, PlanningWindow
@@ -46,7 +48,7 @@ def timetable_key_violations(spark: SparkSession, source: Source, as_of: datetim
     records = open_records(spark, source)
     series = staffed_series(records, PlanningWindow.read(records["timeslots"], as_of))
     # A repeated link repeats every occurrence of its series, so only the offending links need expanding.
-    repeated = key_violations(series, ["activity_id", "staff_id", "a_start", "a_end", "a_weekpattern"])
+    repeated = key_violations(series, ["activity_id", "staff_id", "offset", "length", "first_week", "marks"])
     occurrences = each_occurrence(repeated, records.year).withColumn("rule", F.lit("occurrence_key"))
     shared = key_violations(class_headcounts(records, series), HEADCOUNT_KEY).withColumn("rule", F.lit("headcount_key"))
     return occurrences.unionByName(shared, allowMissingColumns=True).select("rule", *OCCURRENCE_KEY, "copies")
@@ -54,21 +56,30 @@ def timetable_key_violations(spark: SparkSession, source: Source, as_of: datetim
 
 def staffed_series(records: Records, window: PlanningWindow) -> DataFrame:
     """One row per link between a member of staff and an activity that occurs and reaches the horizon."""
+    first_monday = records.year.first_monday
+    reaching = records["activities"].where(window.is_reached_by("a_start", "a_end", records.year))
+    first_occurrence = (F.col("first_week") + F.instr("marks", "1") - 1) * WEEK + F.col("offset")
     activities = (
-        records["activities"]
-        .where(window.is_reached_by("a_start", "a_end", records.year))
+        with_marks(reaching, "a_weekpattern", "a_start", Span.of("a_start", "a_end"), first_monday)
+        .where(F.col("marks").contains("1"))
+        .withColumn("first_occurrence", from_ticks(first_occurrence, first_monday))
+        # An occurrence ends on its own date, at the hour and minute at which the series ends.
+        .withColumn("length", minute_of_day("a_end").cast("long") * MINUTE - F.col("offset") % DAY)
         .withColumnRenamed("a_id", "activity_id")
-        .withColumn("first_occurrence", F.get(_occurrences(records.year), 0))
-        .where("first_occurrence IS NOT NULL")
+        .drop("a_weekpattern")
     )
     staff = records["staff"].select("staff_id", *STAFF_DETAILS)
     return activities.join(all_staff_links(records), "activity_id").join(staff, "staff_id")
 
 
 def each_occurrence(series: DataFrame, year: AcademicYear) -> DataFrame:
-    """Expand activities to their occurrences, adding ``activity_time`` and ``activity_end``."""
-    occurrences = series.withColumn("activity_time", F.explode(_occurrences(year)))
-    return occurrences.withColumn("activity_end", at_time_of("activity_time", "a_end"))
+    """Expand staffed series, adding ``activity_time`` and ``activity_end``, also as ticks in ``starts`` and ``ends``."""
+    return (
+        each_mark(series)
+        .withColumn("ends", F.col("starts") + F.col("length"))
+        .withColumn("activity_time", from_ticks("starts", year.first_monday))
+        .withColumn("activity_end", from_ticks("ends", year.first_monday))
+    )
 
 
 def class_headcounts(records: Records, series: DataFrame) -> DataFrame:
@@ -82,7 +93,3 @@ def class_headcounts(records: Records, series: DataFrame) -> DataFrame:
     links = of_known_modules(module_links(records).join(series, "activity_id", "left_semi"), records)
     counted = salted_join(links, class_sizes, ["module_id"], hot=hot_keys(all_module_links(records), "module_id"))
     return counted.select("activity_id", "module_id", "no_of_students")
-
-
-def _occurrences(year: AcademicYear) -> Column:
-    return pattern_moments("a_start", "a_end", "a_weekpattern", year.first_monday)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import WEEK_START
-from rollbook.functions.enrolments import COURSE
 from rollbook.functions.dates import day_of, minutes_between
+from rollbook.functions.enrolments import COURSE
 from rollbook.functions.nulls import or_default
-from rollbook.functions.weeks import first_week
+from rollbook.functions.weeks import earliest_week
 from rollbook.operators.ordered import max_before, over_groups
 from rollbook.operators.recurrence import clashing_series, each_lesson, moment_in_week
 from rollbook.operators.skew import hot_keys, salted_join
@@ -58,7 +58,7 @@ def student_clashes(spark: SparkSession, source: Source) -> DataFrame:
             "activity_b",
             "students",
             F.bit_count("weeks").cast("long").alias("clashing_lessons"),
-            moment_in_week(first_week("weeks"), "clash_minute", records.year.first_monday).alias("first_clash"),
+            moment_in_week(earliest_week("weeks"), "clash_minute", records.year.first_monday).alias("first_clash"),
         )
     )
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import AS_OF
-from rollbook.functions.weeks import MAX_WEEKS, single_week
+from rollbook.functions.weeks import MAX_WEEKS, WEEK, divide, single_week
 from rollbook.operators.intervals import join_on_overlap
-from rollbook.operators.recurrence import each_lesson, each_week, week_of
+from rollbook.operators.recurrence import each_lesson, each_week
 from rollbook.plans import links
 from rollbook.plans.staffing.teachers import appointed_teachers
-from rollbook.plans.timetable.lessons import lesson_series, lesson_span, slot_span
+from rollbook.plans.timetable.lessons import grid_slots, lesson_series, lesson_span, slot_span
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import stage
 
@@ -45,11 +45,10 @@ def slot_utilisation(spark: SparkSession, source: Source, as_of: datetime = AS_O
 
 
 def _weekly_slots_of_activities(records: Records) -> DataFrame:
-    first_monday = records.year.first_monday
-    lessons = each_lesson(lesson_series(records), first_monday)
+    lessons = each_lesson(lesson_series(records), records.year.first_monday)
     return (
-        join_on_overlap(lessons, lesson_span(), records["timeslots"], slot_span())
-        .withColumn("week", F.pmod(week_of("calendar_date", first_monday), F.lit(MAX_WEEKS)))
+        join_on_overlap(lessons, lesson_span(), grid_slots(records), slot_span())
+        .withColumn("week", F.pmod(divide("opens", WEEK), F.lit(MAX_WEEKS)).cast("int"))
         .withColumn("first_date", F.date_sub("calendar_date", 7 * F.col("week")))
         .groupBy("activity_id", *WEEKLY_SLOT)
         .agg(F.bit_or(single_week("week")).alias("weeks"))

@@ -79,6 +79,10 @@ class StoredTable:
         """The columns in ``schema``; no rows if nothing has been stored yet."""
         return self._scan(self._state["folders"], schema)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of only those partitions in which ``rows`` fall."""
+        return self._split_by(rows, StructType.fromJson(self._state["schema"]))[0]
+
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, [], notes)

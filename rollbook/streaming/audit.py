@@ -1,7 +1,7 @@
 """Tables fed by the audit trail."""
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,14 +10,13 @@ from rollbook.defaults import AS_OF
 from rollbook.functions.dates import add_minutes, day_of, days_between, hour_of, minute_of_day, moment
 from rollbook.functions.nulls import is_true, or_default
 from rollbook.functions.text import tidy_lower
-from rollbook.operators.merges import replace_keys
 from rollbook.operators.skew import hot_keys, salted_join
 from rollbook.plans.audit.changes import first_inserts
 from rollbook.plans.learners.history import has_present_address
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import scratch_folder
+from rollbook.sources.scratch import scratch_folder, stage
 from rollbook.sources.stored import Partitioning, StoredTable
-from rollbook.streaming.sinks import merge_stream
+from rollbook.streaming.sinks import awaits, for_each_batch, upsert_stream
 
 SESSION_GAP_MINUTES = 30
 
@@ -43,10 +42,10 @@ def stream_time_at_address(
     crowded = hot_keys(residents, "address_id")
     addresses = residents.selectExpr("address_id AS sat_id").distinct()
     trail = records.stream("audit_trail", files_per_batch).join(addresses, "sat_id", "left_semi")
-    stays = merge_stream(
+    stays = upsert_stream(
         first_inserts(trail).withColumnRenamed("sat_id", "address_id"),
         StoredTable(spark, target or scratch_folder(spark, "stays"), Partitioning.by_hash(spark, "student_id")),
-        combine=partial(replace_keys, key=["student_id"]),
+        key=["student_id"],
         prepare=lambda changed: salted_join(residents, changed, ["address_id"], hot=crowded),
     )
     days = days_between("first_inserted", moment(as_of))
@@ -63,15 +62,9 @@ def stream_audit_hourly(
         .where("sat_id IS NOT NULL AND sat_start IS NOT NULL")
         .select("sat_id", "sat_start", or_default(tidy_lower("sat_action"), "unknown").alias("action"))
     )
-    counts = (
-        rows.withColumn("is_change", F.lit(False))
-        .unionByName(rows.dropDuplicates().withColumn("is_change", F.lit(True)))
-        .groupBy(hour_of("sat_start").alias("hour_start"), "action")
-        .agg(F.count_if(~F.col("is_change")).alias("deliveries"), F.count_if("is_change").alias("changes"))
-    )
     by_year = Partitioning("year", F.year(day_of("hour_start")))
     table = StoredTable(spark, target or scratch_folder(spark, "audit-hours"), by_year)
-    return merge_stream(counts, table, partial(replace_keys, key=["hour_start", "action"]))
+    return _merge_events(rows, table, summarise=_hourly_counts, combine=_add_counts)
 
 
 def stream_audit_edit_sessions(
@@ -89,16 +82,55 @@ def stream_audit_edit_sessions(
         .where(tidy_lower("sat_action") == "update")
         .select("sat_id", "sat_start")
         .dropna()
-        .dropDuplicates()
     )
     table = StoredTable(spark, target or scratch_folder(spark, "edit-sessions"), Partitioning.by_hash(spark, "sat_id"))
-    return merge_stream(edits, table, combine=_extend_sessions, prepare=_bursts)
+    return _merge_events(edits, table, summarise=_bursts, combine=_extend_sessions)
+
+
+def _merge_events(
+    rows: DataFrame,
+    table: StoredTable,
+    summarise: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Merge a summary of each batch's distinct rows, given with their ``deliveries`` and whether each ``is_new``.
+
+    Rows seen so far are appended to ``<table>/seen`` under the quarter in which they happened, and a batch is looked
+    up in its own quarters only. They are added after the summary, so a repeated batch finds the same rows new.
+    """
+    seen = StoredTable(table.spark, f"{table.folder}/seen", Partitioning("quarter", F.trunc(day_of("sat_start"), "quarter")))
+
+    def store(batch: DataFrame, number: int) -> None:
+        events = stage(batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries")))
+        if seen.exists:
+            known = seen.read_near(events).withColumn("is_new", F.lit(False))
+            events = stage(known.join(events, batch.columns, "right").fillna(True, "is_new"))
+        else:
+            events = events.withColumn("is_new", F.lit(True))
+        if awaits(table, number):
+            table.merge(summarise(events), combine, last_batch=number)
+        if awaits(seen, number):
+            seen.append(events.where("is_new").select(*batch.columns), last_batch=number)
+
+    for_each_batch(rows, table, store)
+    return table.read()
+
+
+def _hourly_counts(events: DataFrame) -> DataFrame:
+    by_hour = events.groupBy(hour_of("sat_start").alias("hour_start"), "action")
+    return by_hour.agg(F.sum("deliveries").alias("deliveries"), F.count_if("is_new").alias("changes"))
+
+
+def _add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    by_hour = stored.unionByName(counts).groupBy("hour_start", "action")
+    return by_hour.agg(F.sum("deliveries").alias("deliveries"), F.sum("changes").alias("changes"))
 
 
 def _bursts(edits: DataFrame) -> DataFrame:
-    """Edits in one half-hour of the clock are always in one session."""
+    """New edits in one half-hour of the clock are always in one session."""
     return (
-        edits.groupBy("sat_id", day_of("sat_start"), F.floor(minute_of_day("sat_start") / SESSION_GAP_MINUTES))
+        edits.where("is_new")
+        .groupBy("sat_id", day_of("sat_start"), F.floor(minute_of_day("sat_start") / SESSION_GAP_MINUTES))
         .agg(F.min("sat_start").alias("first_edit"), F.max("sat_start").alias("last_edit"), F.count("*").alias("edits"))
         .select("sat_id", "first_edit", "last_edit", "edits")
     )
@@ -107,7 +139,7 @@ def _bursts(edits: DataFrame) -> DataFrame:
 def _extend_sessions(stored: DataFrame, bursts: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("sat_id").orderBy("first_edit")
     last_so_far = F.max("last_edit").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = is_true(F.col("first_edit") <= add_minutes(last_so_far, F.lit(SESSION_GAP_MINUTES)))
+    continues = is_true(F.col("first_edit") <= add_minutes(last_so_far, SESSION_GAP_MINUTES))
     edited = bursts.select("sat_id").distinct()
     extended = (
         stored.join(edited, "sat_id", "left_semi")

@@ -1,21 +1,16 @@
 """Tables fed by new enrolments."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrolments import COURSE, CURRENT, PROGRAMME, has_status, has_type, is_funded_under, is_live
-from rollbook.operators.merges import replace_keys
-from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.operators.skew import HotKeys, hot_keys, salted_join
 from rollbook.plans.links import current_enrolments, module_links, of_known_modules
-from rollbook.sources.records import Source, open_records
+from rollbook.sources import files
+from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import Partitioning, StoredTable
-from rollbook.streaming.sinks import append_stream, merge_stream
-
-# The state of one programme's courses is spread over this many keys. Changing it invalidates existing checkpoints.
-PROGRAMME_SALTS = 8
+from rollbook.streaming.sinks import append_stream, upsert_stream
 
 
 def stream_activity_headcount(
@@ -43,7 +38,7 @@ def stream_activity_headcount(
         .agg(F.count("e_student").cast("int").alias("no_of_students"), F.max("e_start").alias("latest_start"))
     )
     table = StoredTable(spark, target or scratch_folder(spark, "headcounts"), Partitioning.by_hash(spark, "activity_id"))
-    return merge_stream(headcounts, table, partial(replace_keys, key=["activity_id"]))
+    return upsert_stream(headcounts, table, ["activity_id"])
 
 
 def stream_course_programme_match(
@@ -51,6 +46,7 @@ def stream_course_programme_match(
 ) -> DataFrame:
     """Each funded live course with its live programme, matched exactly once whichever of the two arrives first."""
     records = open_records(spark, source)
+    target = target or scratch_folder(spark, "course-matches")
     live = records.stream("enrolments", files_per_batch).where(is_live(records.year))
     courses = live.where(has_type(COURSE)).selectExpr(
         "e_id AS course_enrolment",
@@ -58,17 +54,22 @@ def stream_course_programme_match(
         "e_student AS student_id",
         "e_module AS course_id",
         "ei_ilraimtype",
-        f"pmod(hash(e_id), {PROGRAMME_SALTS}) AS salt",
     )
     programmes = live.where(has_type(PROGRAMME)).selectExpr(
-        "e_id AS programme_enrolment",
-        "e_module AS programme_id",
-        "e_level AS prog_level",
-        f"explode(sequence(0, {PROGRAMME_SALTS - 1})) AS salt",
+        "e_id AS programme_enrolment", "e_module AS programme_id", "e_level AS prog_level"
     )
     matches = (
-        courses.join(programmes, ["programme_enrolment", "salt"])
+        salted_join(courses, programmes, ["programme_enrolment"], hot=_crowded_programmes(records, target))
         .where(is_funded_under("prog_level", "ei_ilraimtype"))
         .select("course_enrolment", "programme_enrolment", "student_id", "course_id", "programme_id", "prog_level")
     )
-    return append_stream(matches, target or scratch_folder(spark, "course-matches"))
+    return append_stream(matches, target)
+
+
+def _crowded_programmes(records: Records, target: str) -> HotKeys:
+    """The salts are part of the join's stored state, so the keys that were hot at the first run stay so."""
+    path = f"{target}/_hot_keys.json"
+    if not files.exists(records.spark, path):
+        hot = hot_keys(records["enrolments"].where(has_type(COURSE)), "e_parent")
+        files.create_json(records.spark, path, {"hashes": hot.hashes})
+    return HotKeys(tuple(files.read_json(records.spark, path)["hashes"]))

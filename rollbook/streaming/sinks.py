@@ -1,10 +1,11 @@
-"""Running a stream into a table exactly once."""
+"""Running a stream into tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.stored import StoredTable, no_rows
 
 
@@ -14,27 +15,44 @@ def append_stream(rows: DataFrame, target: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{target}/rows")
 
 
-def merge_stream(
+def upsert_stream(
     updates: DataFrame,
     table: StoredTable,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    key: Sequence[str],
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
-    """Merge each batch into ``table`` as ``combine(stored rows, prepare(batch))``, and return the table.
+    """Upsert the changed rows of a streaming aggregate, after ``prepare``, and return the table."""
 
-    The batch's number is committed with its rows. So a batch that Spark repeats after a stop is recognised, and
-    ``combine`` need not be idempotent.
-    """
-
-    def merge_batch(batch: DataFrame, number: int) -> None:
-        if number > table.notes.get("last_batch", -1):
-            table.merge(prepare(batch), combine, last_batch=number)
+    def upsert(batch: DataFrame, number: int) -> None:
+        if awaits(table, number):
+            table.upsert(prepare(batch), key, last_batch=number)
         else:
-            # The stream's own state advances only when the batch is computed.
+            # The aggregate's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    _catch_up(updates.writeStream.outputMode("update").foreachBatch(merge_batch), table.folder)
-    return table.read() if table.exists else prepare(no_rows(table.spark, updates.schema))
+    for_each_batch(updates, table, upsert)
+    return table.read()
+
+
+def for_each_batch(rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, int], None]) -> None:
+    """Call ``store(batch, number)`` for each new batch; once with no rows if ``table`` would otherwise not exist."""
+
+    def store_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(table.spark):
+            store(batch, number)
+
+    _catch_up(rows.writeStream.outputMode("update").foreachBatch(store_and_tidy), table.folder)
+    if not table.exists:
+        store_and_tidy(no_rows(table.spark, rows.schema), -1)
+
+
+def awaits(table: StoredTable, batch_number: int) -> bool:
+    """Whether a batch has yet to reach the table.
+
+    Each write commits the batch's number as the note ``last_batch`` together with its rows. So a batch that Spark
+    repeats after a stop is recognised, even by a table that adds up counts.
+    """
+    return "last_batch" not in table.notes or batch_number > table.notes["last_batch"]
 
 
 def _catch_up(writer: DataStreamWriter, target: str) -> None:
