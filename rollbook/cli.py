@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from rollbook.catalog import catalog
 from rollbook.errors import Refusal
+from rollbook.scratch import scratch_scope
 from rollbook.session import build_session
 from rollbook.sources.delimited import write_extract
 from rollbook.sources.records import Records
-from rollbook.sources.scratch import scratch_scope
 
 EXIT_REFUSED = 3
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions import ColumnLike, as_column
-from rollbook.sources.calendar import AcademicYear
+from rollbook.functions.periods import AcademicYear
 
 # Enrolment types and statuses, the T-Level level, and the aim type of a programme's main aim.
 PROGRAMME, COURSE, CLASS = TYPES = ("PR", "CS", "CL")

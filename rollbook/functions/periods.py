@@ -1,6 +1,7 @@
 """Tests on periods of time. The reports differ in how they treat open ends, so each rule has a name."""
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -20,6 +21,28 @@ class Span(NamedTuple):
         return cls(as_column(start), as_column(end))
 
 
+@dataclass(frozen=True)
+class AcademicYear:
+    start_year: int
+    session_id: int
+    start: datetime
+    end: datetime
+    offset: int
+
+    @property
+    def first_monday(self) -> date:
+        """The Monday of the week that holds the year's start, from which week patterns count."""
+        return self.start.date() - timedelta(days=self.start.weekday())
+
+    def contains(self, timestamp: ColumnLike) -> Column:
+        """Both bounds are inclusive."""
+        return as_column(timestamp).between(moment(self.start), moment(self.end))
+
+    def contains_either(self, start: ColumnLike, end: ColumnLike) -> Column:
+        """A period starts or ends in the year. One that encloses the whole year does neither."""
+        return self.contains(start) | self.contains(end)
+
+
 def not_ended(end: ColumnLike, as_of: datetime) -> Column:
     """Open-ended, or ending at or after ``as_of``. Periods that have not begun pass too."""
     return as_column(end).isNull() | (as_column(end) >= moment(as_of))

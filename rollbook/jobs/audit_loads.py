@@ -2,16 +2,16 @@
 
 from datetime import MAXYEAR
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import MINUTES_PER_DAY, add_minutes, day_of, moment, month_of
 from rollbook.jobs.deliveries import applied, is_applied
 from rollbook.operators.lookups import collect_bounded
-from rollbook.plans.audit.changes import action_of, action_rank, known_changes
+from rollbook.plans.audit.changes import known_changes
+from rollbook.scratch import scratch_folder
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import FLAG, ID, TEXT, TIME, record
-from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import Partitioning, StoredTable
 
 EVENT = ["sat_id", "sat_action", "sat_start"]
@@ -59,8 +59,14 @@ class LatestStates:
     def load(self, name: str, delivery: DataFrame) -> None:
         """Merge in a delivery, unless that name was merged before. A late row never displaces a newer one."""
         if not is_applied(self.table, name):
-            changes = known_changes(delivery).selectExpr("*", "sat_start AS first_change", "sat_start AS last_change")
-            self.table.merge(_states(changes), _combine_states, **applied(self.table, name))
+            changes = known_changes(delivery).selectExpr(
+                "sat_id",
+                "sat_start AS first_change",
+                "sat_start AS last_change",
+                "action AS last_action",
+                "action = 'delete' AS is_deleted",
+            )
+            self.table.merge(changes, _combine_states, **applied(self.table, name))
 
 
 def audit_latest_state_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -83,14 +89,17 @@ def _first_receipts(archived: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def _combine_states(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return _states(stored.unionByName(delivered).withColumn("rank", action_rank("last_action")))
-
-
-def _states(changes: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_change", "rank"))
-    return changes.groupBy("sat_id").agg(
-        F.min("first_change").alias("first_change"),
-        latest.last_change.alias("last_change"),
-        action_of(latest["rank"]).alias("last_action"),
-        (action_of(latest["rank"]) == "delete").alias("is_deleted"),
+    def came_last(action: str) -> Column:
+        return F.max(F.when(F.col("last_action") == action, F.col("last_change"))).eqNullSafe(F.max("last_change"))
+
+    # Maxima of plain timestamps are aggregated in a hash table; a maximum of (time, action) would need a sort.
+    return (
+        stored.unionByName(delivered)
+        .groupBy("sat_id")
+        .agg(
+            F.min("first_change").alias("first_change"),
+            F.max("last_change").alias("last_change"),
+            F.coalesce(*(F.when(came_last(action), action) for action in reversed(ACTIONS))).alias("last_action"),
+            came_last("delete").alias("is_deleted"),
+        )
     )

@@ -11,8 +11,8 @@ from rollbook.functions.enrolments import TYPES, has_type
 from rollbook.functions.nulls import or_default
 from rollbook.operators.merges import KEEP, compare_rows
 from rollbook.plans.enrolments.rolls import module_rolls
+from rollbook.scratch import scratch_folder, stage
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import scratch_folder, stage
 from rollbook.sources.stored import Partitioning, StoredTable
 
 # A HyperLogLog summary has 2 to this power registers: about 16 KB, with a standard error of 0.6%.

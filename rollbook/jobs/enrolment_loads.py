@@ -9,10 +9,10 @@ from rollbook.functions.text import tidy_upper
 from rollbook.jobs.deliveries import applied, is_applied
 from rollbook.operators.lookups import decode
 from rollbook.operators.merges import conform, update_from
+from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.delimited import UNREADABLE_TEXT, read_extract
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import columns_of
-from rollbook.sources.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.stored import Partitioning, StoredTable
 
 EXTRACT_SCHEMA = columns_of(

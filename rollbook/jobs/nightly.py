@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import files
 from rollbook.defaults import APPLICATION_PATTERN, AS_OF
 from rollbook.plans.learners.form import learner_enrolment_form
 from rollbook.plans.staffing.teachers import teacher_activities, teacher_class_activities
 from rollbook.plans.timetable.grid import published_timetable
-from rollbook.sources import files
+from rollbook.scratch import scratch_folder, scratch_scope
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import scratch_folder, scratch_scope
 from rollbook.sources.stored import StoredTable
 
 

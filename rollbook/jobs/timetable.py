@@ -13,9 +13,9 @@ from rollbook.errors import CalendarError, KeyViolation
 from rollbook.functions.dates import moment, monday_of
 from rollbook.operators.merges import KEEP, UPDATE, compare_rows
 from rollbook.plans.timetable.grid import corrected_timetable, published_timetable
+from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import DATE, ID, record
-from rollbook.sources.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.stored import Partitioning, StoredTable
 
 log = logging.getLogger(__name__)

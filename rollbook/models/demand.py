@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.enrolments import COURSE, has_type
 from rollbook.models.results import publish
+from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import scratch_folder, scratch_scope, stage
 
 MIN_COURSES_TO_FIT = 30
 

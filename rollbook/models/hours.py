@@ -8,8 +8,8 @@ from rollbook.functions.enrolments import COURSE, PROGRAMME, has_type
 from rollbook.functions.text import tidy_upper
 from rollbook.models.results import publish
 from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import scratch_folder, scratch_scope, stage
 
 # What makes an earlier module comparable, from the closest likeness to the loosest.
 LIKENESSES = (["m_reference"], ["is_programme", "level"], ["is_programme"])

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.enrolments import COURSE
 from rollbook.models.results import publish
-from rollbook.operators.ordered import over_groups, row_number, top_per_group
+from rollbook.operators.ordered import over_pieces, row_number, top_per_group
+from rollbook.operators.skew import salted_join
 from rollbook.plans.links import current_enrolments
+from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import scratch_folder, scratch_scope, stage
 
 MIN_CHOICES_TO_HOLD_OUT = 3
 NEIGHBOURS = 20
@@ -28,13 +29,12 @@ def course_suggestions(spark: SparkSession, source: Source, target: str | None =
     target = target or scratch_folder(spark, "course-suggestions")
     with scratch_scope(spark):
         students, known = _hold_out_latest(current_enrolments(records, COURSE))
-        popularity = stage(known.groupBy("course_id").agg(F.count("*").alias("takers")))
-        by_neighbours = (
-            known.join(stage(_neighbours(known, popularity)), "course_id")
-            .selectExpr("student_id", "neighbour AS course_id", "affinity AS score")
+        popularity = stage(_by_popularity(known))
+        by_neighbours = known.join(stage(_neighbours(known, popularity)), "course_id").selectExpr(
+            "student_id", "neighbour AS course_id", "affinity AS score"
         )
         candidates = (
-            by_neighbours.unionByName(_popular(students, popularity, count), allowMissingColumns=True)
+            by_neighbours.unionByName(_most_popular(known, popularity, count), allowMissingColumns=True)
             .groupBy("student_id", "course_id")
             .agg(F.sum("score").alias("score"), F.min("popularity_rank").alias("popularity_rank"))
             .join(known, ["student_id", "course_id"], "left_anti")
@@ -45,7 +45,7 @@ def course_suggestions(spark: SparkSession, source: Source, target: str | None =
 
 
 def _hold_out_latest(enrolments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The students, with their ``held_out`` course and number of ``known`` ones; and the choices to learn from."""
+    """The students, with their ``held_out`` course and number of other ``choices``; and those choices, to learn from."""
     choices = stage(
         enrolments.groupBy("student_id", F.col("module_id").alias("course_id")).agg(F.max("e_id").alias("e_id"))
     )
@@ -53,32 +53,43 @@ def _hold_out_latest(enrolments: DataFrame) -> tuple[DataFrame, DataFrame]:
     students = stage(
         choices.groupBy("student_id").agg(
             F.when(holds_out, F.max_by("course_id", "e_id")).alias("held_out"),
-            (F.count("*") - holds_out.cast("int")).alias("known"),
+            (F.count("*") - holds_out.cast("int")).alias("choices"),
         )
     )
-    basket = F.pmod(F.xxhash64("student_id", "course_id"), F.ceil(F.col("known") / BASKET_SIZE))
+    basket = F.pmod(F.xxhash64("student_id", "course_id"), F.ceil(F.col("choices") / BASKET_SIZE))
     known = choices.join(students, "student_id").where("course_id IS DISTINCT FROM held_out")
-    return students, stage(known.select("student_id", "course_id", basket.alias("basket")))
+    return students, stage(known.select("student_id", "course_id", "choices", basket.alias("basket")))
 
 
 def _neighbours(known: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each course, those most often taken with it, and the share of its students who take them."""
     together = (
-        known.join(known.withColumnRenamed("course_id", "neighbour"), ["student_id", "basket"])
+        known.join(known.selectExpr("student_id", "basket", "course_id AS neighbour"), ["student_id", "basket"])
         .where("course_id != neighbour")
         .groupBy("course_id", "neighbour")
         .count()
     )
     nearest = top_per_group(together, ["course_id"], [F.desc("count"), "neighbour"], NEIGHBOURS, "nearness")
-    return nearest.join(popularity, "course_id").selectExpr("course_id", "neighbour", "count / takers AS affinity")
+    # Whole millionths add up to the same score in any order, which fractions would not.
+    affinity = "1000000 * count div takers AS affinity"
+    return nearest.join(popularity, "course_id").selectExpr("course_id", "neighbour", affinity)
 
 
-def _popular(students: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """For each student, enough of the most popular courses to leave ``count`` after their own are removed."""
-    listed = popularity.selectExpr("course_id", "0 AS list", "-takers AS rarity")
-    ranked = over_groups(listed, ["list"], ["rarity", "course_id"], popularity_rank=row_number())
-    wanted = students.select("student_id", F.explode(F.sequence(F.lit(1), F.col("known") + count)).alias("popularity_rank"))
-    return wanted.join(ranked, "popularity_rank").select("student_id", "course_id", "popularity_rank")
+def _by_popularity(known: DataFrame) -> DataFrame:
+    courses = known.groupBy("course_id").agg(F.count("*").alias("takers")).selectExpr("*", "0 AS list", "-takers AS rarity")
+    return over_pieces(courses, ["list"], ["rarity", "course_id"], popularity_rank=row_number()).drop("list", "rarity")
+
+
+def _most_popular(known: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """For each student, some courses among which are the ``count`` most popular that they do not take.
+
+    Those come at the very top of the list, or just after one of the student's own courses near the top.
+    """
+    own_near_top = known.join(popularity, "course_id").where(F.col("popularity_rank") < F.col("choices") + count)
+    top = known.select("student_id").distinct().withColumn("popularity_rank", F.lit(0))
+    following = F.explode(F.sequence(F.col("popularity_rank") + 1, F.col("popularity_rank") + count))
+    wanted = stage(top.unionByName(own_near_top.select(*top.columns)).withColumn("popularity_rank", following))
+    return salted_join(wanted, popularity.drop("takers"), ["popularity_rank"])
 
 
 def _share_found(students: DataFrame, suggestions: DataFrame) -> dict:

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import files
 from rollbook.functions.dates import age_at, days_between, moment
 from rollbook.functions.enrolments import PROGRAMME, WITHDRAWN, has_status, has_type
 from rollbook.functions.nulls import is_true, or_default
@@ -16,9 +17,8 @@ from rollbook.functions.text import tidy_lower, tidy_upper
 from rollbook.models.results import publish
 from rollbook.operators.skew import salted_join
 from rollbook.plans.learners.cohort import has_support_plan
-from rollbook.sources import files
+from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import scratch_folder, scratch_scope, stage
 
 FEATURES = ["level", "age_band", "support_plan", "weeks_into_year", "school_effect"]
 

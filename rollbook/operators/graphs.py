@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import salted_join
-from rollbook.sources.scratch import stage
+from rollbook.scratch import stage
 
 ROOTED, ORPHAN, LOOP = "rooted", "orphan", "loop"
 

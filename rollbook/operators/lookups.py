@@ -6,9 +6,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rollbook import files
 from rollbook.errors import LookupTooLarge
 from rollbook.functions import ColumnLike, as_column
-from rollbook.sources import files
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_FILES = 64

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions import ColumnLike
 from rollbook.operators.merges import join_nulls_equal
 from rollbook.operators.skew import HotKeys, hot_keys, task_count
-from rollbook.sources.scratch import stage
+from rollbook.scratch import stage
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.nulls import or_default
 from rollbook.operators.ordered import over_groups, row_number
 from rollbook.operators.skew import hot_keys, salted_join
-from rollbook.sources.scratch import stage
+from rollbook.scratch import stage
 
 # Keeps the pruning bounds on the safe side of floating-point error.
 SLACK = 1 - 1e-9

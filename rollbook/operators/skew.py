@@ -1,7 +1,8 @@
 """Finding the keys that hold too many rows for one task, and joining on them.
 
 Adaptive execution splits a skewed join between two plain shuffles by itself. It cannot when one side was just
-aggregated on the join key, and it never splits a window; those cases, and the keys known to be hot, come here.
+aggregated on the join key, nor split the optional side of a left join or a window, and it is off in stateful
+streams. Those cases, and the keys known to be hot, come here.
 """
 
 from collections.abc import Sequence
@@ -63,3 +64,16 @@ def salted_join(
     spread = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def left_join_many(rows: DataFrame, details: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
+    """A left join in which it is the optional side, ``details``, that has the ``hot`` keys.
+
+    Their matches are made by a salted inner join, and only the remaining rows go through the left join.
+    """
+    if not hot:
+        return rows.join(details, list(key), "left")
+    is_hot = hot.include(*key)
+    crowded = salted_join(details.where(is_hot), rows.where(is_hot), key, hot=hot)
+    others = rows.join(details.where(is_hot).select(*key).distinct(), list(key), "left_anti")
+    return others.join(details.where(~is_hot), list(key), "left").unionByName(crowded)

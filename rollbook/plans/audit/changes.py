@@ -1,14 +1,12 @@
 """What happened to each record, and which records change the most."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions import ColumnLike, as_column
 from rollbook.functions.dates import month_of
 from rollbook.functions.text import tidy_lower
 from rollbook.operators.columns import compute_once
 from rollbook.operators.ordered import next_value, over_groups, row_number
-from rollbook.operators.skew import hot_keys
 from rollbook.sources.records import Source, open_records
 
 # Of actions at the same moment, the later in this list prevails.
@@ -19,20 +17,27 @@ SKETCH_COUNTERS = 10_000
 
 
 def audit_record_history(spark: SparkSession, source: Source) -> DataFrame:
-    """The numbered versions of each record, each valid from its change until the next."""
-    trail = open_records(spark, source)["audit_trail"]
+    """The numbered versions of each record, each valid from its change until the next.
+
+    A record with very many changes, such as the address of a hall of residence, is numbered in pieces.
+    """
+    records = open_records(spark, source)
+    actions = F.lit(list(ACTIONS))
     versions = (
-        known_changes(trail).groupBy("sat_id", F.col("sat_start").alias("valid_from")).agg(F.max("rank").alias("rank"))
+        known_changes(records["audit_trail"])
+        .groupBy("sat_id", F.col("sat_start").alias("valid_from"))
+        .agg(F.max(F.array_position(actions, F.col("action"))).cast("int").alias("rank"))
     )
     numbered = over_groups(
         versions,
         key=["sat_id"],
         order=["valid_from"],
-        hot=hot_keys(trail, "sat_id"),
+        hot=records.hot_keys("audit_trail", "sat_id"),
         version=row_number(),
         valid_to=next_value("valid_from"),
     )
-    return numbered.select("sat_id", "version", action_of("rank").alias("action"), "valid_from", "valid_to")
+    action = F.element_at(actions, F.col("rank"))
+    return numbered.select("sat_id", "version", action.alias("action"), "valid_from", "valid_to")
 
 
 def audit_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,19 +57,9 @@ def audit_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def known_changes(trail: DataFrame) -> DataFrame:
-    """``sat_id``, ``sat_start`` and the action's ``rank`` in ``ACTIONS``, for the rows that have all three."""
-    complete = trail.where("sat_id IS NOT NULL AND sat_start IS NOT NULL")
-    ranked = compute_once(complete, rank=action_rank(tidy_lower("sat_action")))
-    return ranked.where("rank > 0").select("sat_id", "sat_start", "rank")
-
-
-def action_rank(action: ColumnLike) -> Column:
-    """The position in ``ACTIONS``, from 1; 0 for any other action."""
-    return F.array_position(F.lit(list(ACTIONS)), as_column(action)).cast("int")
-
-
-def action_of(rank: ColumnLike) -> Column:
-    return F.element_at(F.lit(list(ACTIONS)), as_column(rank))
+    """``sat_id``, ``sat_start`` and the tidied ``action``, for the rows that have both and one of ``ACTIONS``."""
+    tidied = compute_once(trail.where("sat_id IS NOT NULL AND sat_start IS NOT NULL"), action=tidy_lower("sat_action"))
+    return tidied.where(F.col("action").isin(*ACTIONS)).select("sat_id", "sat_start", "action")
 
 
 def first_inserts(trail: DataFrame) -> DataFrame:

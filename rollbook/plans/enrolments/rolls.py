@@ -12,9 +12,8 @@ from rollbook.functions.nulls import is_true
 from rollbook.functions.periods import Span
 from rollbook.operators.intervals import coverage_changes
 from rollbook.operators.ordered import over_groups, row_number
-from rollbook.operators.skew import hot_keys
 from rollbook.plans.learners.cohort import student_label
-from rollbook.plans.links import current_enrolments, of_known_modules, rosters
+from rollbook.plans.links import of_known_modules, rosters
 from rollbook.sources.records import Source, open_records
 
 # Positions in the sorted lengths are off by at most one part in this many.
@@ -110,7 +109,7 @@ def class_registers(spark: SparkSession, source: Source, as_of: datetime = AS_OF
         of_known_modules(rosters(records, CLASS), records).join(students, "student_id"),
         key=["module_id"],
         order=["sort_key", "student_id"],
-        hot=hot_keys(current_enrolments(records, CLASS), "module_id"),
+        hot=records.hot_keys("enrolments", "e_module"),
         line_no=row_number(),
     )
     return registers.select(

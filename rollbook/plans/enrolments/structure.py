@@ -1,10 +1,13 @@
 """How enrolments relate to each other: as copies, and as parents and children."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import day_of
-from rollbook.functions.enrolments import CURRENT, has_status
+from rollbook.defaults import AS_OF
+from rollbook.functions.dates import day_of, days_between, moment
+from rollbook.functions.enrolments import COMPLETED, CURRENT, WITHDRAWN, has_status
 from rollbook.operators.graphs import follow_parents
 from rollbook.operators.skew import salted_join
 from rollbook.sources.records import Source, open_records
@@ -28,6 +31,29 @@ def duplicate_enrolments(spark: SparkSession, source: Source) -> DataFrame:
     return salted_join(enrolments, groups, same).where("e_id != keep_id").select("e_id", "keep_id", "copies")
 
 
+def stale_enrolments(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """Enrolments still marked current that look finished, and so inflate headcounts, registers and the form.
+
+    ``reason`` is the first that applies: an 'actual_end' or the planned end ('past_end') lies before ``as_of``, or the
+    parent is completed or withdrawn ('parent_closed'). ``days_overdue`` counts from that end, if there is one.
+    """
+    enrolments = open_records(spark, source)["enrolments"]
+    closed = enrolments.where(has_status(COMPLETED, WITHDRAWN)).selectExpr("e_id AS e_parent", "true AS parent_closed")
+    actual_end, past_end = (F.when(F.col(end) < moment(as_of), F.col(end)) for end in ("ei_q18m06", "e_end"))
+    reason = (
+        F.when(actual_end.isNotNull(), "actual_end")
+        .when(past_end.isNotNull(), "past_end")
+        .when(F.col("parent_closed"), "parent_closed")
+    )
+    overdue = days_between(F.coalesce(actual_end, past_end), moment(as_of))
+    return (
+        enrolments.where(has_status(CURRENT))
+        .join(closed, "e_parent", "left")
+        .select("e_id", "e_student", "e_module", "e_type", reason.alias("reason"), overdue.alias("days_overdue"))
+        .where("reason IS NOT NULL")
+    )
+
+
 def enrolment_roots(spark: SparkSession, source: Source) -> DataFrame:
     """Follow every enrolment's parents, through courses and class transfers, up to its programme.
 

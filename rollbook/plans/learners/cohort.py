@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from rollbook.defaults import APPLICATION_PATTERN, AS_OF
 from rollbook.functions.dates import age_at, moment
 from rollbook.functions.nulls import count_entries, or_default
+from rollbook.functions.periods import AcademicYear
 from rollbook.functions.text import flag_label, join_all, matches_pattern, strip_prefix
 from rollbook.operators.lookups import decode
-from rollbook.sources.calendar import AcademicYear
 from rollbook.sources.records import Records, Source, open_records
 
 # Applicants and current students belong to the cohort, unless they are in one of these categories.

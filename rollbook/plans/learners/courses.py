@@ -14,9 +14,10 @@ from rollbook.functions.enrolments import (
     planned_hours_entries,
 )
 from rollbook.functions.nulls import or_default
+from rollbook.functions.periods import AcademicYear
 from rollbook.operators.lookups import decode
+from rollbook.operators.skew import left_join_many
 from rollbook.plans.learners.history import first_year_started
-from rollbook.sources.calendar import AcademicYear
 from rollbook.sources.records import Records, Source, open_records
 
 MODULE_COLUMNS = (
@@ -82,11 +83,8 @@ def hours_by_study_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each course's hours, shifted from the programme's years into the student's own first, second and third."""
     records = open_records(spark, source)
     courses = with_planned_hours(live_courses(records), records.year)
-    return (
-        first_year_started(spark, records)
-        .join(courses, "StudentID", "left")
-        .select("StudentID", "enrolment_id", "student_offset", "prog_offset", *study_year_hours())
-    )
+    rows = beside_their_courses(first_year_started(spark, records), courses, records)
+    return rows.select("StudentID", "enrolment_id", "student_offset", "prog_offset", *study_year_hours())
 
 
 def planned_hours_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -142,6 +140,11 @@ def live_courses(records: Records) -> DataFrame:
     )
 
 
+def beside_their_courses(students: DataFrame, courses: DataFrame, records: Records) -> DataFrame:
+    """One row per student and course; a student without courses gets one row of nulls."""
+    return left_join_many(students, courses, ["StudentID"], records.hot_keys("enrolments", "e_student"))
+
+
 def with_learning_aims(courses: DataFrame, records: Records) -> DataFrame:
     """Add ``AIM_COLUMNS``. An aim that the dictionary does not know counts as no aim."""
     of_programme = {"known_prog_aim": "vc_code", "LearningAimAwardingOrganisationCode": "lld_awardorgcode"}

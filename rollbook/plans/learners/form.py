@@ -57,12 +57,14 @@ def _assemble(
     """The wide student rows are shuffled once, by student, and their lists are expanded only after the joins."""
     stays = time_at_address(records.spark, records, as_of).select("StudentID", "TimeAtAddress")
     taken = courses.with_planned_hours(courses.with_learning_aims(live_courses, records), records.year)
-    rows = (
+    profiles = (
         cohort.with_profile(students, records, as_of)
         .withColumns({"forms": forms, "applications": applications})
         .join(programme_start_years(records).where("from_year IS NOT NULL"), "StudentID")
         .join(stays, "StudentID", "left")
-        .join(taken, "StudentID", "left")
+    )
+    rows = (
+        courses.beside_their_courses(profiles, taken, records)
         .withColumn("form", F.explode_outer("forms"))
         .withColumn("application", F.explode_outer("applications"))
     )

@@ -30,7 +30,8 @@ def time_at_address(spark: SparkSession, source: Source, as_of: datetime = AS_OF
     )
     undated = residents.where("a_start IS NULL").select("sat_id").distinct()
     entered = first_inserts(records["audit_trail"]).join(undated, "sat_id", "left_semi")
-    return salted_join(residents, entered, ["sat_id"], "left").select(
+    crowded = records.hot_keys("students", "p_personaddress")
+    return salted_join(residents, entered, ["sat_id"], "left", crowded).select(
         F.col("student_id").alias("StudentID"),
         "a_name",
         "a_reference",

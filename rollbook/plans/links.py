@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrolments import CURRENT, has_status, has_type
-from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.operators.skew import left_join_many, salted_join
 from rollbook.sources.records import Records
 
 
@@ -54,5 +54,10 @@ def for_each_student(module_rows: DataFrame, records: Records) -> DataFrame:
 
     Some modules, such as a tutorial, have every student on them; those are spread over all tasks.
     """
-    crowded = hot_keys(current_enrolments(records), "module_id")
-    return salted_join(rosters(records), module_rows, ["module_id"], hot=crowded)
+    return salted_join(rosters(records), module_rows, ["module_id"], hot=records.hot_keys("enrolments", "e_module"))
+
+
+def with_classes(activity_rows: DataFrame, class_links: DataFrame, records: Records) -> DataFrame:
+    """Repeat rows that have an ``activity_id`` for each of its ``class_links``; without any, ``module_id`` is null."""
+    crowded = records.hot_keys("module_activities", "ma_activity")
+    return left_join_many(activity_rows, class_links, ["activity_id"], crowded)

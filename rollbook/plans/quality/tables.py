@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.nulls import is_true
+from rollbook.operators.keys import key_violations
 from rollbook.operators.lookups import broadcast_if_small
 from rollbook.plans.learners.cohort import CUSTOM_CODE_NUMBERS
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.schemas import SCHEMAS, TEXT
+from rollbook.sources.schemas import KEYS, SCHEMAS, TEXT
 
 # The links that the reports follow, from the referring column to the key it refers to.
 LINKS = {
@@ -35,6 +36,20 @@ def source_table_check(spark: SparkSession, source: Source) -> DataFrame:
     return reduce(DataFrame.unionByName, (_profile(records, table) for table in SCHEMAS))
 
 
+def source_key_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Per keyed table, the key values that repeat and the rows without a key. Either would distort every report."""
+    records = open_records(spark, source)
+    summaries = (
+        key_violations(records[table], key).selectExpr(
+            f"'{table}' AS table_name",
+            "count_if(incomplete = 0) AS repeated_keys",
+            "coalesce(sum(incomplete), 0) AS keyless_rows",
+        )
+        for table, key in KEYS.items()
+    )
+    return reduce(DataFrame.unionByName, summaries)
+
+
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Null and dangling values in every link that the reports follow."""
     records = open_records(spark, source)

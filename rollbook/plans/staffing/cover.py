@@ -24,8 +24,8 @@ from rollbook.plans.timetable.lessons import (
     only_weeks,
     weeks_beginning,
 )
+from rollbook.scratch import stage
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import stage
 
 
 def cover_candidates(

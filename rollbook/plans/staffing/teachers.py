@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from rollbook.defaults import AS_OF
 from rollbook.functions.nulls import count_entries
 from rollbook.functions.periods import in_progress, not_ended
+from rollbook.functions.text import flag_label
 from rollbook.operators.lookups import decode
-from rollbook.plans.links import all_module_links, all_staff_links
+from rollbook.operators.skew import left_join_many
+from rollbook.plans.links import all_module_links, all_staff_links, with_classes
 from rollbook.sources.records import Records, Source, open_records
 
 TEACHER_GRADE = "TE"
@@ -50,11 +52,13 @@ def teacher_activities(spark: SparkSession, source: Source, as_of: datetime = AS
     records = open_records(spark, source)
     activities = records["activities"].where(records.year.contains("a_start") & not_ended("a_end", as_of))
     classes = decode(records["modules"], records["valid_codes"], "level", "m_level", "level_group")
-    return (
+    taught = (
         all_staff_links(records)
         .join(appointed_teachers(spark, records, as_of), "staff_id", "left_semi")
         .join(activities.withColumnRenamed("a_id", "activity_id"), "activity_id")
-        .join(all_module_links(records), "activity_id", "left")
+    )
+    return (
+        with_classes(taught, all_module_links(records), records)
         .join(classes.withColumnRenamed("m_id", "module_id"), "module_id", "left")
         .select(
             "staff_id",
@@ -77,12 +81,10 @@ def teacher_class_activities(spark: SparkSession, source: Source, as_of: datetim
     A pair repeats for each further link between its class and its activity.
     """
     records = open_records(spark, source)
-    return (
-        current_assignments(records, as_of)
-        .join(_running_activities_of_staff(records, as_of), "staff_id")
-        .join(_class_links(records), ["class_id", "activity_id"], "left")
-        .select(*CLASS_ACTIVITY_COLUMNS)
-    )
+    pairs = current_assignments(records, as_of).join(_running_activities_of_staff(records, as_of), "staff_id")
+    repeated = records.hot_keys("module_activities", "ma_activitymodule", "ma_activity")
+    linked = left_join_many(pairs, _class_links(records), ["class_id", "activity_id"], repeated)
+    return linked.select(*CLASS_ACTIVITY_COLUMNS)
 
 
 def teacher_class_linked_activities(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
@@ -99,6 +101,25 @@ def teacher_class_linked_activities(spark: SparkSession, source: Source, as_of:
     )
 
 
+def class_assignment_mismatches(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """Where class assignments and the timetable disagree, one row per person and class.
+
+    'not_timetabled' is assigned to a class but takes none of its running activities; 'not_assigned' is the reverse.
+    """
+    records = open_records(spark, source)
+    pair = ["staff_id", "class_id"]
+    assigned = current_assignments(records, as_of).select(*pair)
+    taking = _running_activities_of_staff(records, as_of).join(_class_links(records), "activity_id")
+    return (
+        assigned.unionByName(taking.select(*pair, "activity_id"), allowMissingColumns=True)
+        .dropna(subset=pair)
+        .groupBy(*pair)
+        .agg(F.bool_or(F.isnull("activity_id")).alias("assigned"), F.count_distinct("activity_id").alias("activities"))
+        .where("assigned != (activities > 0)")
+        .select(*pair, flag_label(F.col("assigned"), "not_timetabled", "not_assigned").alias("mismatch"), "activities")
+    )
+
+
 def current_assignments(records: Records, as_of: datetime) -> DataFrame:
     """This year's assignments of staff to classes that are in progress."""
     this_year = F.col("class_year") == records.year.start_year

@@ -8,8 +8,8 @@ from rollbook.functions.nulls import or_default
 from rollbook.operators.graphs import groups_sharing_values
 from rollbook.operators.sets import similar_groups
 from rollbook.plans.links import rosters
+from rollbook.scratch import stage
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import stage
 
 
 def timetabling_blocks(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,8 +8,8 @@ from rollbook.operators.graphs import greedy_colouring
 from rollbook.operators.ordered import over_groups, row_number
 from rollbook.operators.sets import count_members
 from rollbook.plans.links import rosters
+from rollbook.scratch import stage
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import stage
 
 
 def exam_sittings(spark: SparkSession, source: Source) -> DataFrame:

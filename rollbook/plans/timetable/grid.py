@@ -17,13 +17,12 @@ from rollbook.functions.text import join_all
 from rollbook.operators.intervals import OverlapRule, fill_slots
 from rollbook.operators.keys import require_key
 from rollbook.operators.recurrence import each_lesson
-from rollbook.operators.sets import count_members
 from rollbook.plans import links
 from rollbook.plans.timetable import staging
 from rollbook.plans.timetable.lessons import grid_slots, lesson_series, lesson_span, slot_span
+from rollbook.scratch import stage
 from rollbook.sources.calendar import PlanningWindow
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import stage
 
 LESSONS_PER_DAY = 10
 
@@ -41,8 +40,8 @@ def published_timetable(records: Records, as_of: datetime) -> DataFrame:
     headcounts = stage(staging.class_headcounts(records, series).drop("module_id"))
     require_key(headcounts, staging.HEADCOUNT_KEY, "staged headcounts")
 
-    classes = links.all_module_links(records)
-    bookings = series.join(headcounts, "activity_id", "left").join(classes, "activity_id", "left")
+    counted = series.join(headcounts, "activity_id", "left")
+    bookings = links.with_classes(counted, links.all_module_links(records), records)
     occurrences = staging.each_occurrence(_labelled(bookings, F.col("a_start")), records.year)
     return _on_grid(records, window, occurrences, fills_slot)
 
@@ -56,13 +55,9 @@ def corrected_timetable(records: Records, as_of: datetime) -> DataFrame:
     window = PlanningWindow.read(records["timeslots"], as_of)
     series = lesson_series(records, "a_name", "a_reference", "a_start", "a_end")
     classes = stage(links.module_links(records).join(series, "activity_id", "left_semi"))
-    headcounts = count_members(
-        links.of_known_modules(classes, records), links.rosters(records), "activity_id", "module_id", "student_id"
-    )
+    counted = series.join(staging.combined_headcounts(records, classes), "activity_id", "left")
     bookings = (
-        series.join(headcounts.select("activity_id", "members"), "activity_id", "left")
-        .withColumn("no_of_students", or_default("members", 0).cast("int"))
-        .join(classes, "activity_id", "left")
+        links.with_classes(counted.fillna(0, "no_of_students"), classes, records)
         .join(links.staff_links(records), "activity_id")
         .join(records["staff"].select("staff_id", *staging.STAFF_DETAILS), "staff_id")
     )

@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import CalendarError
 from rollbook.functions.dates import MINUTES_PER_DAY, minute_of_day, moment
-from rollbook.functions.periods import Span, fills_slot
+from rollbook.functions.periods import AcademicYear, Span, fills_slot
 from rollbook.functions.weeks import (
     MAX_WEEKS,
     MINUTE,
+    WEEK,
     divide,
     from_ticks,
     marked_weeks,
     shared_weeks,
+    single_week,
     to_ticks,
     weeks_from,
 )
 from rollbook.operators.columns import compute_once
-from rollbook.operators.intervals import fill_slots
+from rollbook.operators.intervals import fill_slots, join_on_overlap
 from rollbook.operators.recurrence import SERIES_COLUMNS, each_lesson, each_mark, with_marks
-from rollbook.sources.calendar import AcademicYear
 from rollbook.sources.records import Records, Source, open_records
 
 
@@ -55,17 +56,41 @@ def lesson_slot_overlap(spark: SparkSession, source: Source) -> DataFrame:
     records = open_records(spark, source)
     lessons = each_lesson(lesson_series(records).hint("rebalance"), records.year.first_monday)
     lesson, slot = lesson_span(), slot_span()
-    shared = divide(F.least(lesson.end, slot.end) - F.greatest(lesson.start, slot.start), MINUTE).cast("int")
     return fill_slots(lessons, lesson, grid_slots(records), slot).select(
         "calendar_date",
         "lesson_num",
         "activity_id",
         "lesson_start",
-        F.when(lesson.start.isNotNull(), shared).alias("overlap_minutes"),
+        F.when(lesson.start.isNotNull(), _minutes_in_slot()).alias("overlap_minutes"),
         fills_slot(lesson, slot).alias("on_timetable"),
     )
 
 
+def off_grid_lessons(spark: SparkSession, source: Source) -> DataFrame:
+    """Activities with teaching time that lies in no slot, which no report by slot can show.
+
+    ``hidden_lessons`` touch no slot at all; ``off_grid_minutes`` also counts the parts of others that stick out.
+    """
+    records = open_records(spark, source)
+    series = lesson_series(records)
+    on_grid = (
+        join_on_overlap(each_lesson(series, records.year.first_monday), lesson_span(), grid_slots(records), slot_span())
+        .groupBy("activity_id")
+        .agg(F.bit_or(single_week(divide("starts", WEEK))).alias("shown_weeks"), F.sum(_minutes_in_slot()).alias("shown"))
+    )
+    return (
+        series.join(on_grid, "activity_id", "left")
+        .fillna(0)
+        .selectExpr(
+            "activity_id",
+            "bit_count(weeks) AS lessons",
+            "bit_count(weeks) - bit_count(shown_weeks) AS hidden_lessons",
+            "bit_count(weeks) * minutes - shown AS off_grid_minutes",
+        )
+        .where("off_grid_minutes > 0")
+    )
+
+
 def lesson_series(records: Records, *columns: str) -> DataFrame:
     """The activities that have lessons this year, as weekly series with ``activity_id`` and ``columns``."""
     year = records.year
@@ -121,3 +146,7 @@ def lesson_span() -> Span:
 
 def slot_span() -> Span:
     return Span.of("opens", "closes")
+
+
+def _minutes_in_slot() -> Column:
+    return divide(F.least("ends", "closes") - F.greatest("starts", "opens"), MINUTE).cast("int")

@@ -12,8 +12,8 @@ from rollbook.operators.lookups import collect_bounded
 from rollbook.operators.recurrence import SERIES_COLUMNS, clashing_series, each_cell
 from rollbook.plans import links
 from rollbook.plans.timetable.lessons import lesson_series
+from rollbook.scratch import stage
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import stage
 
 PERSON = ["is_staff", "person"]
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
@@ -140,6 +140,6 @@ def _winning_bids(bids: DataFrame, attendees: DataFrame) -> DataFrame:
 
 
 def _day_and_time(minute: str, prefix: str) -> list[Column]:
-    day = F.lit(WEEKDAYS)[F.expr(f"int({minute} div {MINUTES_PER_DAY})")]
+    day = F.get(F.lit(WEEKDAYS), F.expr(f"int({minute} div {MINUTES_PER_DAY})"))
     clock = F.expr(f"lpad({minute} div 60 % 24, 2, '0') || ':' || lpad({minute} % 60, 2, '0')")
     return [day.alias(f"{prefix}_day"), clock.alias(f"{prefix}_start")]

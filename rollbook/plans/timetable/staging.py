@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from rollbook.defaults import AS_OF, AUTUMN_CENSUS
 from rollbook.functions.dates import minute_of_day
 from rollbook.functions.enrolments import CURRENT, has_status
-from rollbook.functions.periods import Span
+from rollbook.functions.periods import AcademicYear, Span
 from rollbook.functions.weeks import DAY, MINUTE, WEEK, from_ticks
 from rollbook.operators.keys import key_violations
 from rollbook.operators.recurrence import each_mark, with_marks
-from rollbook.operators.skew import hot_keys, salted_join
-from rollbook.plans.links import all_module_links, all_staff_links, module_links, of_known_modules
-from rollbook.sources.calendar import AcademicYear, PlanningWindow
+from rollbook.operators.sets import count_members
+from rollbook.operators.skew import salted_join
+from rollbook.plans.links import all_staff_links, module_links, of_known_modules, rosters
+from rollbook.sources.calendar import PlanningWindow
 from rollbook.sources.records import Records, Source, open_records
 
 OCCURRENCE_KEY = ("activity_id", "staff_id", "activity_time")
@@ -39,6 +40,13 @@ def activity_headcount(spark: SparkSession, source: Source, as_of: datetime = AS
     return class_headcounts(records, staffed_series(records, PlanningWindow.read(records["timeslots"], as_of)))
 
 
+def activity_headcount_combined(spark: SparkSession, source: Source) -> DataFrame:
+    """The distinct current students of every activity across all its classes, for sizing rooms; 0 if it has none."""
+    records = open_records(spark, source)
+    activities = records["activities"].selectExpr("a_id AS activity_id")
+    return activities.join(combined_headcounts(records, module_links(records)), "activity_id", "left").fillna(0)
+
+
 def timetable_key_violations(spark: SparkSession, source: Source, as_of: datetime = AUTUMN_CENSUS) -> DataFrame:
     """The staged rows for which a timetable reload at ``as_of`` would be refused, so that they can be put right.
 
@@ -91,5 +99,13 @@ def class_headcounts(records: Records, series: DataFrame) -> DataFrame:
         .agg(F.count_distinct("e_student").cast("int").alias("no_of_students"))
     )
     links = of_known_modules(module_links(records).join(series, "activity_id", "left_semi"), records)
-    counted = salted_join(links, class_sizes, ["module_id"], hot=hot_keys(all_module_links(records), "module_id"))
+    crowded = records.hot_keys("module_activities", "ma_activitymodule")
+    counted = salted_join(links, class_sizes, ["module_id"], hot=crowded)
     return counted.select("activity_id", "module_id", "no_of_students")
+
+
+def combined_headcounts(records: Records, class_links: DataFrame) -> DataFrame:
+    """Students per activity of the distinct ``class_links``. One who is in two of its classes counts once."""
+    known = of_known_modules(class_links, records)
+    counts = count_members(known, rosters(records), "activity_id", "module_id", "student_id")
+    return counts.selectExpr("activity_id", "int(members) AS no_of_students")

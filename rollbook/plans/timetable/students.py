@@ -12,7 +12,7 @@ from rollbook.functions.nulls import or_default
 from rollbook.functions.weeks import earliest_week
 from rollbook.operators.ordered import max_before, over_groups
 from rollbook.operators.recurrence import clashing_series, each_lesson, moment_in_week
-from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.operators.skew import salted_join
 from rollbook.plans import links
 from rollbook.plans.learners.cohort import cohort_students
 from rollbook.plans.timetable.lessons import lesson_series, only_weeks, weeks_beginning
@@ -33,7 +33,7 @@ def student_week_timetable(spark: SparkSession, source: Source, week_start: date
         attended.withColumn("day", day_of("lesson_start")),
         key=["student_id"],
         order=["lesson_start", "activity_id"],
-        hot=hot_keys(links.current_enrolments(records), "student_id"),
+        hot=records.hot_keys("enrolments", "e_student"),
         latest=max_before(F.struct("day", "lesson_end")),
     )
     gap = F.when(F.col("latest.day") == F.col("day"), minutes_between("latest.lesson_end", "lesson_start"))
@@ -98,7 +98,7 @@ def _timetabled_minutes(records: Records) -> DataFrame:
     activities = lesson_series(records).select("activity_id", (F.bit_count("weeks") * F.col("minutes")).alias("minutes"))
     class_links = links.module_links(records)
     audiences = class_links.groupBy("activity_id").count().join(activities, "activity_id")
-    hot = hot_keys(links.all_module_links(records), "activity_id")
+    hot = records.hot_keys("module_activities", "ma_activity")
     per_class = (
         salted_join(class_links, audiences, ["activity_id"], hot=hot)
         .groupBy("module_id", F.when(F.col("count") > 1, F.col("activity_id")).alias("shared_activity"))

@@ -12,8 +12,8 @@ from rollbook.operators.recurrence import each_lesson, each_week
 from rollbook.plans import links
 from rollbook.plans.staffing.teachers import appointed_teachers
 from rollbook.plans.timetable.lessons import grid_slots, lesson_series, lesson_span, slot_span
+from rollbook.scratch import stage
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import stage
 
 # The same weekday and lesson in consecutive weeks, named by the date of the first of them.
 WEEKLY_SLOT = ("first_date", "lesson_num")

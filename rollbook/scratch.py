@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources import files
+from rollbook import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

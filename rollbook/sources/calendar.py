@@ -6,7 +6,7 @@ date filters reach the Parquet scan and placing a date in its year needs no join
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import CalendarError
 from rollbook.functions import ColumnLike, as_column
 from rollbook.functions.dates import moment
+from rollbook.functions.periods import AcademicYear
 from rollbook.operators.lookups import collect_bounded
 
 MAX_YEARS = 500
@@ -23,28 +24,6 @@ MAX_GRID_WEEKS = 5_000
 FIRST_HALF_TERM = "AU1"
 
 
-@dataclass(frozen=True)
-class AcademicYear:
-    start_year: int
-    session_id: int
-    start: datetime
-    end: datetime
-    offset: int
-
-    @property
-    def first_monday(self) -> date:
-        """The Monday of the week that holds the year's start, from which week patterns count."""
-        return self.start.date() - timedelta(days=self.start.weekday())
-
-    def contains(self, timestamp: ColumnLike) -> Column:
-        """Both bounds are inclusive."""
-        return as_column(timestamp).between(moment(self.start), moment(self.end))
-
-    def contains_either(self, start: ColumnLike, end: ColumnLike) -> Column:
-        """A period starts or ends in the year. One that encloses the whole year does neither."""
-        return self.contains(start) | self.contains(end)
-
-
 @dataclass(frozen=True)
 class Calendar:
     years: tuple[AcademicYear, ...]

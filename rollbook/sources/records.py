@@ -6,9 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook import files
 from rollbook.errors import SchemaMismatch
-from rollbook.sources import files
-from rollbook.sources.calendar import AcademicYear, Calendar
+from rollbook.functions.periods import AcademicYear
+from rollbook.operators.skew import HotKeys, hot_keys
+from rollbook.sources.calendar import Calendar
 from rollbook.sources.schemas import SCHEMAS, schema_faults
 
 
@@ -26,6 +28,7 @@ class Records:
         self._folder = folder
         self._given = dict(tables or {})
         self._opened: dict[str, DataFrame] = {}
+        self._hot_keys: dict[tuple[str, ...], HotKeys] = {}
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Records":
@@ -53,6 +56,12 @@ class Records:
         # A file stream accepts a single file only when it is named by a glob.
         return reader.parquet(self._path(f"{{{name}}}"))
 
+    def hot_keys(self, name: str, *columns: str) -> HotKeys:
+        """The non-null values of ``columns`` that hold too many of a table's rows for one task."""
+        if (name, *columns) not in self._hot_keys:
+            self._hot_keys[name, *columns] = hot_keys(self[name].dropna(subset=columns), *columns)
+        return self._hot_keys[name, *columns]
+
     def replacing(self, **tables: DataFrame) -> "Records":
         """The same records with some tables swapped, for instance for cleaned ones."""
         return Records(self.spark, self._folder, self._given | tables)

@@ -152,6 +152,19 @@ SCHEMAS: dict[str, StructType] = {
     "audit_trail": record(sat_id=ID, sat_action=TEXT, sat_start=TIME, sat_received=TIME),
 }
 
+# The keys that the reports rely on being filled and unique. The link tables and the audit trail have none.
+KEYS = {
+    "academic_years": ("ay_startyear", "ht_half_term"),
+    "timeslots": ("calendar_date", "lesson_num"),
+    "valid_codes": ("vc_domain", "vc_code"),
+    "staff": ("staff_id",),
+    "modules": ("m_id",),
+    "activities": ("a_id",),
+    "staff_activities": ("sa_id",),
+    "students": ("student_id",),
+    "enrolments": ("e_id",),
+}
+
 
 def columns_of(table: str, *names: str) -> StructType:
     """Some of a table's columns, with their declared types."""

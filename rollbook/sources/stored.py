@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook import files
 from rollbook.operators.lookups import collect_bounded
 from rollbook.operators.merges import apply_changes, conform, replace_keys
-from rollbook.sources import files
-from rollbook.sources.scratch import scratch_scope, stage
 
 MAX_PARTITIONS = 200_000
 BUCKETS_SETTING = "spark.rollbook.tableBuckets"
@@ -91,13 +90,12 @@ class StoredTable:
         self._commit(rows, self._state["folders"], notes)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
-        """Rewrite the partitions in which ``rows`` fall as ``combine(their stored rows, rows)``."""
-        if not self.exists:
-            return self.replace(combine(no_rows(self.spark, rows.schema), rows), **notes)
-        with scratch_scope(self.spark):
-            rows = stage(rows)
-            stored, kept = self._split_by(rows, rows.schema)
-            self._commit(combine(stored, rows), kept, notes)
+        """Rewrite the partitions in which ``rows`` fall as ``combine(their stored rows, rows)``.
+
+        ``rows`` are read more than once, so they should be a scan or staged.
+        """
+        stored, kept = self._split_by(rows, rows.schema)
+        self._commit(combine(stored, rows), kept, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> None:
         """Put ``rows`` in place of the stored rows that have their keys."""

@@ -10,11 +10,11 @@ from rollbook.defaults import AS_OF
 from rollbook.functions.dates import add_minutes, day_of, days_between, hour_of, minute_of_day, moment
 from rollbook.functions.nulls import is_true, or_default
 from rollbook.functions.text import tidy_lower
-from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.operators.skew import salted_join
 from rollbook.plans.audit.changes import first_inserts
 from rollbook.plans.learners.history import has_present_address
+from rollbook.scratch import scratch_folder, stage
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import scratch_folder, stage
 from rollbook.sources.stored import Partitioning, StoredTable
 from rollbook.streaming.sinks import awaits, for_each_batch, upsert_stream
 
@@ -39,7 +39,7 @@ def stream_time_at_address(
         .where(has_present_address(as_of) & F.isnull("address.a_start"))
         .selectExpr("student_id", "p_personaddress AS address_id")
     )
-    crowded = hot_keys(residents, "address_id")
+    crowded = records.hot_keys("students", "p_personaddress")
     addresses = residents.selectExpr("address_id AS sat_id").distinct()
     trail = records.stream("audit_trail", files_per_batch).join(addresses, "sat_id", "left_semi")
     stays = upsert_stream(
@@ -98,24 +98,29 @@ def _merge_events(
     Rows seen so far are appended to ``<table>/seen`` under the quarter in which they happened, and a batch is looked
     up in its own quarters only. They are added after the summary, so a repeated batch finds the same rows new.
     """
-    seen = StoredTable(table.spark, f"{table.folder}/seen", Partitioning("quarter", F.trunc(day_of("sat_start"), "quarter")))
+    by_quarter = Partitioning("quarter", F.trunc(day_of("sat_start"), "quarter"))
+    seen = StoredTable(table.spark, f"{table.folder}/seen", by_quarter)
 
     def store(batch: DataFrame, number: int) -> None:
-        events = stage(batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries")))
-        if seen.exists:
-            known = seen.read_near(events).withColumn("is_new", F.lit(False))
-            events = stage(known.join(events, batch.columns, "right").fillna(True, "is_new"))
-        else:
-            events = events.withColumn("is_new", F.lit(True))
+        events = _mark_new(stage(batch.groupBy(*rows.columns).agg(F.count("*").alias("deliveries"))), seen)
         if awaits(table, number):
             table.merge(summarise(events), combine, last_batch=number)
         if awaits(seen, number):
-            seen.append(events.where("is_new").select(*batch.columns), last_batch=number)
+            seen.append(events.where("is_new").select(*rows.columns), last_batch=number)
 
     for_each_batch(rows, table, store)
     return table.read()
 
 
+def _mark_new(events: DataFrame, seen: StoredTable) -> DataFrame:
+    if not seen.exists:
+        return events.withColumn("is_new", F.lit(True))
+    nearby = seen.read_near(events)
+    # Filtering the table by the batch first lets a small batch travel to it, instead of the table being shuffled.
+    repeats = nearby.join(events, nearby.columns, "left_semi").withColumn("is_new", F.lit(False))
+    return stage(events.join(repeats, nearby.columns, "left").fillna(True, "is_new"))
+
+
 def _hourly_counts(events: DataFrame) -> DataFrame:
     by_hour = events.groupBy(hour_of("sat_start").alias("hour_start"), "action")
     return by_hour.agg(F.sum("deliveries").alias("deliveries"), F.count_if("is_new").alias("changes"))

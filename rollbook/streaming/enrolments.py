@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import files
 from rollbook.functions.enrolments import COURSE, CURRENT, PROGRAMME, has_status, has_type, is_funded_under, is_live
-from rollbook.operators.skew import HotKeys, hot_keys, salted_join
-from rollbook.plans.links import current_enrolments, module_links, of_known_modules
-from rollbook.sources import files
+from rollbook.operators.skew import HotKeys, salted_join
+from rollbook.plans.links import module_links, of_known_modules
+from rollbook.scratch import scratch_folder
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.stored import Partitioning, StoredTable
 from rollbook.streaming.sinks import append_stream, upsert_stream
 
@@ -27,7 +27,7 @@ def stream_activity_headcount(
         .where(has_status(CURRENT) & F.isnotnull("e_student"))
         .selectExpr("e_module AS module_id", "e_student", "e_start")
     )
-    crowded = hot_keys(current_enrolments(records), "module_id")
+    crowded = records.hot_keys("enrolments", "e_module")
     seats = salted_join(enrolments, of_known_modules(module_links(records), records), ["module_id"], hot=crowded)
     # A student who arrives again adds no head, but may bring a later start.
     headcounts = (
@@ -70,6 +70,5 @@ def _crowded_programmes(records: Records, target: str) -> HotKeys:
     """The salts are part of the join's stored state, so the keys that were hot at the first run stay so."""
     path = f"{target}/_hot_keys.json"
     if not files.exists(records.spark, path):
-        hot = hot_keys(records["enrolments"].where(has_type(COURSE)), "e_parent")
-        files.create_json(records.spark, path, {"hashes": hot.hashes})
+        files.create_json(records.spark, path, {"hashes": records.hot_keys("enrolments", "e_parent").hashes})
     return HotKeys(tuple(files.read_json(records.spark, path)["hashes"]))

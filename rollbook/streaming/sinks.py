@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.sources.scratch import scratch_scope
+from rollbook.scratch import scratch_scope, stage
 from rollbook.sources.stored import StoredTable, no_rows
 
 
@@ -24,11 +24,10 @@ def upsert_stream(
     """Upsert the changed rows of a streaming aggregate, after ``prepare``, and return the table."""
 
     def upsert(batch: DataFrame, number: int) -> None:
+        # The aggregate's own state advances when the batch is computed, which must happen once and in full.
+        changed = stage(batch)
         if awaits(table, number):
-            table.upsert(prepare(batch), key, last_batch=number)
-        else:
-            # The aggregate's own state advances only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            table.upsert(prepare(changed), key, last_batch=number)
 
     for_each_batch(updates, table, upsert)
     return table.read()

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.defaults import AS_OF
 from rollbook.operators.recurrence import each_lesson
-from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.operators.skew import salted_join
 from rollbook.plans.timetable.lessons import coming_lesson_series
+from rollbook.scratch import scratch_folder
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import scratch_folder
 from rollbook.streaming.sinks import append_stream
 
 
@@ -22,7 +22,6 @@ def stream_staff_lessons(
 ) -> DataFrame:
     """Staff calendars: the coming lessons of an activity are added when a member of staff is first linked to it."""
     records = open_records(spark, source)
-    arrived = records["staff_activities"]
     new_links = (
         records.stream("staff_activities", files_per_batch)
         .selectExpr("sa_activitystaff AS staff_id", "sa_activity AS activity_id")
@@ -30,9 +29,9 @@ def stream_staff_lessons(
         .dropDuplicates()
     )
     staff = records["staff"].select("staff_id")
-    of_staff = salted_join(new_links, staff, ["staff_id"], hot=hot_keys(arrived, "sa_activitystaff"))
+    of_staff = salted_join(new_links, staff, ["staff_id"], hot=records.hot_keys("staff_activities", "sa_activitystaff"))
     series = coming_lesson_series(records, as_of, "a_name")
-    bookings = salted_join(of_staff, series, ["activity_id"], hot=hot_keys(arrived, "sa_activity"))
+    bookings = salted_join(of_staff, series, ["activity_id"], hot=records.hot_keys("staff_activities", "sa_activity"))
     lessons = each_lesson(bookings, records.year.first_monday).selectExpr(
         "staff_id", "activity_id", "lesson_start", "lesson_end", "a_name AS activity_name"
     )

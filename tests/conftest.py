@@ -1,9 +1,12 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rollbook import build_session
+from rollbook import build_session, files
 from rollbook.operators.skew import HOT_KEY_SETTING
 from tests.college import messy_college, write_tables
 
@@ -39,3 +42,38 @@ def hot_keys_everywhere(spark):
     spark.conf.set(HOT_KEY_SETTING, "8")
     yield
     spark.conf.unset(HOT_KEY_SETTING)
+
+
+@pytest.fixture
+def frame(spark):
+    """Build a DataFrame from a schema and tuples. Going through Arrow spares the Python workers."""
+
+    def build(schema: str, rows):
+        struct = StructType.fromDDL(schema)
+        table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+        return spark.createDataFrame(table, struct)
+
+    return build
+
+
+@pytest.fixture
+def college(tmp_path_factory):
+    """Write the given tables to a new folder and return its path."""
+    return lambda **tables: write_tables(tmp_path_factory.mktemp("college"), **tables)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the next commit to a path that contains some text fail, after its rows have been written."""
+    create_json = files.create_json
+
+    def arm(text: str) -> None:
+        def stop_once(spark, path, content):
+            if text in path:
+                monkeypatch.setattr(files, "create_json", create_json)
+                raise InterruptedError("stopped by the test")
+            create_json(spark, path, content)
+
+        monkeypatch.setattr(files, "create_json", stop_once)
+
+    return arm

@@ -1,0 +1,24 @@
+"""Every report and job must cope with tables that hold no rows yet."""
+
+from datetime import date
+
+import pytest
+
+from rollbook.catalog import catalog
+from rollbook.statements import statement, statement_files
+from tests.college import timeslots, write_tables
+from tests.comparing import assert_matches_sql
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), timeslots=timeslots(first=date(2024, 10, 14)))
+
+
+@pytest.mark.parametrize("name", catalog())
+def test_with_only_a_calendar(spark, empty, name):
+    result = catalog()[name](spark, empty)
+    if name in statement_files():
+        assert_matches_sql(result, empty, statement(name), may_be_empty=True)
+    else:
+        result.collect()
