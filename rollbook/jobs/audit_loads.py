@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import MINUTES_PER_DAY, add_minutes, day_of, moment, month_of
 from rollbook.jobs.deliveries import applied, is_applied
 from rollbook.operators.lookups import collect_bounded
-from rollbook.plans.audit.changes import known_changes
+from rollbook.plans.audit.changes import ACTIONS, known_changes
 from rollbook.scratch import scratch_folder
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import FLAG, ID, TEXT, TIME, record
