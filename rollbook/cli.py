@@ -51,7 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in catalog().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--source", help="folder that holds the source tables as <name>.parquet")
         source.add_argument("--database", help="catalog database that holds the source tables")

@@ -1,12 +1,15 @@
 """Small file operations on any storage that Spark can reach, through Hadoop's file system API."""
 
 import json
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import WriteConflict
 
+MAX_FILES_TO_MEASURE = 64
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
@@ -18,9 +21,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def reads_at_most(rows: DataFrame, size: int) -> bool:
+    """Whether ``rows`` come from a few files that together have at most ``size`` bytes."""
+    paths = rows.inputFiles()
+    if not 0 < len(paths) <= MAX_FILES_TO_MEASURE:
+        return False
+    located = (_locate(rows.sparkSession, unquote(path)) for path in paths)
+    return sum(system.getFileStatus(location).getLen() for system, location in located) <= size
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -7,11 +7,14 @@ from rollbook.functions import ColumnLike, as_column
 from rollbook.functions.periods import AcademicYear
 
 # Enrolment types and statuses, the T-Level level, and the aim type of a programme's main aim.
-PROGRAMME, COURSE, CLASS = TYPES = ("PR", "CS", "CL")
-CURRENT, COMPLETED, WITHDRAWN, TRANSFERRED = STATUSES = ("1", "2", "3", "4")
+PROGRAMME, COURSE, CLASS = "PR", "CS", "CL"
+CURRENT, COMPLETED, WITHDRAWN, TRANSFERRED = "1", "2", "3", "4"
 T_LEVEL = "TL"
 MAIN_AIM = "5"
 
+TYPES = (PROGRAMME, COURSE, CLASS)
+STATUSES = (CURRENT, COMPLETED, WITHDRAWN, TRANSFERRED)
+
 
 def has_type(*types: str) -> Column:
     return F.col("e_type").isin(*types)

@@ -77,9 +77,10 @@ def audit_latest_state_merge(spark: SparkSession, source: Source, target: str |
     """
     trail = open_records(spark, source)["audit_trail"]
     states = LatestStates(spark, target or scratch_folder(spark, "latest-states"))
-    years = trail.groupBy(F.year(day_of("sat_received"))).agg(F.min("sat_received"), F.max("sat_received"), F.count("*"))
+    received = F.col("sat_received")
+    years = trail.groupBy(F.year(day_of(received))).agg(F.min(received), F.max(received), F.count("*"))
     for year, first, last, rows in sorted(collect_bounded(years, MAXYEAR, "years of deliveries")):
-        delivery = trail.where(F.col("sat_received").between(moment(first), moment(last)))
+        delivery = trail.where(received.between(moment(first), moment(last)))
         states.load(f"{year}: {rows} rows to {last.isoformat()}", delivery)
     return states.table.read_or_empty(STATE_SCHEMA)
 

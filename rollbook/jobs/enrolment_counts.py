@@ -32,7 +32,8 @@ def module_roll_upsert(
     or deleted; the others keep their ``changed_on``, and buckets without a change are not rewritten.
     """
     enrolments = open_records(spark, source)["enrolments"]
-    table = StoredTable(spark, target or scratch_folder(spark, "module-rolls"), Partitioning.by_hash(spark, "module_id"))
+    target = target or scratch_folder(spark, "module-rolls")
+    table = StoredTable(spark, target, Partitioning.by_hash(spark, "module_id"))
     if not table.exists:
         table.replace(module_rolls(enrolments, opening_day).withColumn("changed_on", F.lit(opening_day)))
 

@@ -32,8 +32,9 @@ def land_enrolment_extract(spark: SparkSession, extract: str, target: str | None
     loaded, quarantine = StoredTable(spark, f"{target}/enrolments"), StoredTable(spark, f"{target}/quarantine")
     with scratch_scope(spark):
         parsed = stage(read_extract(spark, extract, EXTRACT_SCHEMA))
-        good = parsed.where(F.isnull(UNREADABLE_TEXT)).drop(UNREADABLE_TEXT)
-        bad = parsed.where(F.isnotnull(UNREADABLE_TEXT)).select("e_id", UNREADABLE_TEXT, F.lit(extract).alias("extract"))
+        is_readable = F.isnull(UNREADABLE_TEXT)
+        good = parsed.where(is_readable).drop(UNREADABLE_TEXT)
+        bad = parsed.where(~is_readable).select("e_id", UNREADABLE_TEXT, F.lit(extract).alias("extract"))
         for table, rows in ((quarantine, bad), (loaded, good)):
             if not is_applied(table, extract):
                 table.append(rows, **applied(table, extract))

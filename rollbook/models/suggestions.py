@@ -45,7 +45,7 @@ def course_suggestions(spark: SparkSession, source: Source, target: str | None =
 
 
 def _hold_out_latest(enrolments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The students, with their ``held_out`` course and number of other ``choices``; and those choices, to learn from."""
+    """The students, with their ``held_out`` course and their number of other ``choices``; and those choices."""
     choices = stage(
         enrolments.groupBy("student_id", F.col("module_id").alias("course_id")).agg(F.max("e_id").alias("e_id"))
     )
@@ -76,8 +76,9 @@ def _neighbours(known: DataFrame, popularity: DataFrame) -> DataFrame:
 
 
 def _by_popularity(known: DataFrame) -> DataFrame:
-    courses = known.groupBy("course_id").agg(F.count("*").alias("takers")).selectExpr("*", "0 AS list", "-takers AS rarity")
-    return over_pieces(courses, ["list"], ["rarity", "course_id"], popularity_rank=row_number()).drop("list", "rarity")
+    courses = known.groupBy("course_id").agg(F.count("*").alias("takers"))
+    one_list = courses.selectExpr("*", "0 AS list", "-takers AS rarity")
+    return over_pieces(one_list, ["list"], ["rarity", "course_id"], popularity_rank=row_number()).drop("list", "rarity")
 
 
 def _most_popular(known: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
@@ -95,4 +96,5 @@ def _most_popular(known: DataFrame, popularity: DataFrame, count: int) -> DataFr
 def _share_found(students: DataFrame, suggestions: DataFrame) -> dict:
     held_out = students.where("held_out IS NOT NULL").selectExpr("student_id", "held_out AS course_id")
     found = held_out.join(suggestions, ["student_id", "course_id"], "left")
-    return found.selectExpr("count(*) AS held_out", "try_divide(count(position), count(*)) AS share_found").first().asDict()
+    scores = found.selectExpr("count(*) AS held_out", "try_divide(count(position), count(*)) AS share_found")
+    return scores.first().asDict()

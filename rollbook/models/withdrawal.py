@@ -21,6 +21,7 @@ from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Records, Source, open_records
 
 FEATURES = ["level", "age_band", "support_plan", "weeks_into_year", "school_effect"]
+SCHOOLS_SCHEMA = "school string, starters bigint, excess double"
 
 # A school's record counts for half once it has this many earlier enrolments.
 SCHOOL_SMOOTHING = 50
@@ -104,7 +105,7 @@ def _school_effect(excess_withdrawals: Column, starters: Column) -> Column:
 
 
 def _with_features(starts: DataFrame, folder: str, school_effect: Column) -> DataFrame:
-    schools = starts.sparkSession.read.schema("school string, starters long, excess double").parquet(f"{folder}/schools")
+    schools = starts.sparkSession.read.schema(SCHOOLS_SCHEMA).parquet(f"{folder}/schools")
     described = salted_join(starts, schools, ["school"], "left").withColumn("school_effect", school_effect)
     return FeatureHasher(numFeatures=4096, inputCols=FEATURES, outputCol="features").transform(described)
 

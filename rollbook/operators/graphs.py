@@ -57,7 +57,8 @@ def follow_parents(links: DataFrame) -> DataFrame:
     parents = links.select(F.col("node").alias("parent"), F.isnull("parent").alias("parent_is_root"))
     roots = links.where("parent IS NULL").selectExpr("node", "node AS reached", "0L AS depth", f"'{ROOTED}' AS outcome")
     outcome = F.when(F.isnull("parent_is_root"), ORPHAN).when(F.col("parent_is_root"), ROOTED)
-    first_step = links.where("parent IS NOT NULL").join(parents, "parent", "left").withColumn("outcome", outcome)
+    children = links.where("parent IS NOT NULL")
+    first_step = salted_join(children, parents, ["parent"], "left").withColumn("outcome", outcome)
     walks = stage(first_step.selectExpr("node", "parent AS reached", "1L AS depth", "outcome").unionByName(roots))
 
     finished, unfinished_before = [], None

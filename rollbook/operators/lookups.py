@@ -1,7 +1,6 @@
 """Using small tables. Nothing is collected or broadcast without a check of its size."""
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from rollbook.errors import LookupTooLarge
 from rollbook.functions import ColumnLike, as_column
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
-MAX_BROADCAST_FILES = 64
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
@@ -27,11 +25,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     Any other DataFrame is returned as it is, and Spark chooses the join from the sizes it measures.
     """
-    paths = lookup.inputFiles()
-    if not 0 < len(paths) <= MAX_BROADCAST_FILES:
-        return lookup
-    size = sum(files.size_of(lookup.sparkSession, unquote(path)) for path in paths)
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if files.reads_at_most(lookup, MAX_BROADCAST_BYTES) else lookup
 
 
 def decode(

@@ -5,30 +5,46 @@ aggregated on the join key, nor split the optional side of a left join or a wind
 streams. Those cases, and the keys known to be hot, come here.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import files
+
 HOT_KEY_SETTING = "spark.rollbook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
 # A key right at the threshold is seen about this often in the probe, which sizes it to within a tenth.
 PROBE_HITS = 100
 
+# Files that have fewer bytes than this for each row of a hot key fit one task whatever is in them.
+BYTES_PER_ROW = 32
+
+# Salts are hashed to tasks, so it takes several for each task's share of the rows to load the tasks evenly.
+SALTS_PER_SHARE = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key values that hold many rows, known by their hashes. A collision only splits a small group needlessly."""
+    """The number of salts for each hot key, by the key's hash. A collision only splits a small group needlessly."""
 
-    hashes: tuple[int, ...]
+    salts: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
     def include(self, *key: str) -> Column:
-        return F.xxhash64(*key).isin(*self.hashes)
+        return F.xxhash64(*key).isin(*self.salts)
+
+    def salts_for(self, *key: str) -> Column:
+        tiers = (
+            F.when(F.xxhash64(*key).isin([found for found in self.salts if self.salts[found] == count]), count)
+            for count in sorted(set(self.salts.values()))
+        )
+        return F.coalesce(*tiers, F.lit(1))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -38,20 +54,25 @@ def task_count(spark: SparkSession) -> int:
 def hot_keys(rows: DataFrame, *key: str) -> HotKeys:
     """Estimate from a small probe which keys are hot. The answer decides how work is divided, never its result.
 
-    At most one key per task is returned: any further key holds less than a task's even share of the rows.
+    A hot key has at least ``spark.rollbook.hotKeyRows`` rows and half a task's even share of them all, so there are
+    never more than two per task.
     """
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, PROBE_HITS / threshold)
-    sizes = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    largest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(task_count(spark))
-    return HotKeys(tuple(row.hash for row in largest))
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if files.reads_at_most(rows, threshold * BYTES_PER_ROW):
+        return HotKeys({})
+    tasks, fraction = task_count(rows.sparkSession), min(1.0, PROBE_HITS / threshold)
+    probe = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
+    large = probe.rollup("hash").count().where(F.col("count") >= threshold * fraction)
+    hits = dict(large.orderBy(F.desc("count")).take(1 + 2 * tasks))
+    share = hits.pop(None, 0) / tasks
+    shares = {found: count / share for found, count in hits.items() if count >= share / 2}
+    return HotKeys({found: 2 ** math.ceil(math.log2(size * SALTS_PER_SHARE)) for found, size in shares.items()})
 
 
 def salted_join(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner or left join of any kind that spreads the hot keys of ``rows`` over all tasks.
+    """An inner or left join of any kind that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the rows of ``other`` that have such a key are copied. Pass ``hot`` when the keys can be sized more
     cheaply than by computing ``rows``. The salt comes from the row's content, so a retried task repeats it.
@@ -59,8 +80,7 @@ def salted_join(
     hot = hot_keys(rows, *key) if hot is None else hot
     if not hot:
         return rows.join(other, list(key), how)
-    # Salts are hashed to tasks, so it takes several per task to load them evenly.
-    salts = F.when(hot.include(*key), 4 * task_count(rows.sparkSession)).otherwise(1)
+    salts = hot.salts_for(*key)
     spread = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")

@@ -53,8 +53,9 @@ def level_progression(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min(F.struct("e_id", "e_status", level)).alias("first"))
         .select("e_student", "e_start", "first.*")
     )
+    hot = hot_keys(programmes, "e_student")
     return (
-        over_groups(starts, ["e_student"], ["e_start"], hot_keys(programmes, "e_student"), to_level=next_value("from_level"))
+        over_groups(starts, ["e_student"], ["e_start"], hot, to_level=next_value("from_level"))
         .where(has_status(COMPLETED))
         .groupBy("from_level", "to_level")
         .agg(F.count("*").alias("moves"))

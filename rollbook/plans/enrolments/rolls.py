@@ -75,20 +75,7 @@ def daily_on_roll(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("point").alias("roll_date"))
         .agg(F.count_if("covered").alias("joiners"), F.count_if(~F.col("covered")).alias("leavers"))
     )
-    # Each calendar year starts from the balance of those before it, and is then summed on its own.
-    net = F.col("joiners") - F.col("leavers")
-    later_years = F.sequence(F.year("roll_date") + 1, F.lit(last_day.year + 2))
-    openings = movements.withColumn("year", F.explode(later_years)).groupBy("year").agg(F.sum(net).alias("opening"))
-    days = spark.range((last_day - eve).days + 1).select(F.date_add(F.lit(eve), F.col("id").cast("int")).alias("roll_date"))
-    balance = F.col("opening") + F.sum(net).over(Window.partitionBy("year").orderBy("roll_date"))
-    return (
-        days.withColumn("year", F.year("roll_date"))
-        .join(movements, "roll_date", "left")
-        .join(openings, "year", "left")
-        .fillna(0)
-        .select("roll_date", balance.alias("on_roll"), "joiners", "leavers")
-        .where(F.col("roll_date") >= first_day)
-    )
+    return _with_running_roll(movements, eve, last_day).where(F.col("roll_date") >= first_day)
 
 
 def class_registers(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
@@ -125,3 +112,25 @@ def module_rolls(enrolments: DataFrame, day: date) -> DataFrame:
         .groupBy(F.col("e_module").alias("module_id"))
         .agg(F.count_distinct("e_student").alias("students"))
     )
+
+
+def _with_running_roll(movements: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Every day with its balance. Each calendar year opens with that of the years before, and is summed on its own."""
+    numbers = movements.sparkSession.range((last_day - first_day).days + 1)
+    days = numbers.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("roll_date"))
+    net = F.col("joiners") - F.col("leavers")
+    later_years = F.explode(F.sequence(F.year("roll_date") + 1, F.lit(last_day.year)))
+    openings = (
+        movements.where(F.year("roll_date") < last_day.year)
+        .withColumn("year", later_years)
+        .groupBy("year")
+        .agg(F.sum(net).alias("opening"))
+    )
+    balance = F.col("opening") + F.sum(net).over(Window.partitionBy("year").orderBy("roll_date"))
+    return (
+        days.withColumn("year", F.year("roll_date"))
+        .join(movements, "roll_date", "left")
+        .join(openings, "year", "left")
+        .fillna(0)
+        .select("roll_date", balance.alias("on_roll"), "joiners", "leavers")
+    )

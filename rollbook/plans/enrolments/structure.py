@@ -61,15 +61,12 @@ def enrolment_roots(spark: SparkSession, source: Source) -> DataFrame:
     """
     enrolments = open_records(spark, source)["enrolments"]
     roots = enrolments.where("e_parent IS NULL").selectExpr("e_id AS root", "e_type", "e_module")
-    return (
-        follow_parents(enrolments.selectExpr("e_id AS node", "e_parent AS parent"))
-        .join(roots, "root", "left")
-        .selectExpr(
-            "node AS e_id",
-            "outcome",
-            "root AS root_id",
-            "e_type AS root_type",
-            "e_module AS root_module",
-            "int(depth) AS depth",
-        )
+    walks = follow_parents(enrolments.selectExpr("e_id AS node", "e_parent AS parent"))
+    return salted_join(walks, roots, ["root"], "left").selectExpr(
+        "node AS e_id",
+        "outcome",
+        "root AS root_id",
+        "e_type AS root_type",
+        "e_module AS root_module",
+        "int(depth) AS depth",
     )

@@ -24,7 +24,9 @@ def duplicate_learner_groups(spark: SparkSession, source: Source) -> DataFrame:
     clues = F.array(learner_number(), tidy_lower("contact.home_email_address"), name_and_birth)
     evidence = students.select("student_id", F.posexplode(clues).alias("kind", "clue")).where("clue IS NOT NULL")
     return students.join(groups_sharing_values(evidence, "student_id", ["kind", "clue"]), "student_id", "left").select(
-        "student_id", F.coalesce("component", "student_id").alias("person_id"), or_default("size", 1).alias("group_size")
+        "student_id",
+        F.coalesce("component", "student_id").alias("person_id"),
+        or_default("size", 1).alias("group_size"),
     )
 
 

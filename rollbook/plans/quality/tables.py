@@ -59,9 +59,10 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 def code_usage_check(spark: SparkSession, source: Source) -> DataFrame:
     """Every coded value in use, how often it occurs, and whether the dictionary knows it exactly as keyed."""
     records = open_records(spark, source)
+    forms = records["students"].select(F.inline("customs"))
     coded_columns = [
         (records["students"], {"gender": "gender", "genderexpression": "gender_expression"}),
-        (records["students"].select(F.inline("customs")), {f"studentcode{n}": f"sc_code{n}" for n in CUSTOM_CODE_NUMBERS}),
+        (forms, {f"studentcode{n}": f"sc_code{n}" for n in CUSTOM_CODE_NUMBERS}),
         (records["modules"], {"level": "m_level"}),
         (records["enrolments"], {"learningaim": "ei_q02m02"}),
     ]

@@ -84,6 +84,7 @@ def unstaffed_lessons(spark: SparkSession, source: Source, as_of: datetime = AS_
         .agg(F.count("*").alias("linked_staff"), F.max("teaches_until").alias("staffed_until"))
     )
     staffed_weeks = weeks_until("start_minute", to_ticks("staffed_until", year.first_monday))
+    first_unstaffed = moment_in_week(earliest_week("unstaffed_weeks"), "start_minute", year.first_monday)
     return (
         coming_lesson_series(records, as_of)
         .join(staffing, "activity_id", "left")
@@ -93,7 +94,7 @@ def unstaffed_lessons(spark: SparkSession, source: Source, as_of: datetime = AS_
             "activity_id",
             F.bit_count("weeks").cast("long").alias("coming_lessons"),
             F.bit_count("unstaffed_weeks").cast("long").alias("unstaffed"),
-            moment_in_week(earliest_week("unstaffed_weeks"), "start_minute", year.first_monday).alias("first_unstaffed"),
+            first_unstaffed.alias("first_unstaffed"),
             or_default("linked_staff", 0).alias("linked_staff"),
         )
     )

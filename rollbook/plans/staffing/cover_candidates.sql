@@ -10,8 +10,8 @@ WITH experienced AS (
     WHERE week_start = DATE '2025-01-13'
 ), free AS (
     SELECT activity_id, lesson_start, staff_id,
-           (SELECT coalesce(sum(minutes), 0) FROM staff_lessons WHERE staff_id = e.staff_id AND week_start = e.week_start)
-               ::BIGINT AS week_minutes
+           (SELECT coalesce(sum(minutes), 0) FROM staff_lessons
+            WHERE staff_id = e.staff_id AND week_start = e.week_start)::BIGINT AS week_minutes
     FROM experienced e
     ANTI JOIN staff_lessons own
       ON own.staff_id = e.staff_id AND own.lesson_start < e.lesson_end AND e.lesson_start < own.lesson_end

@@ -76,7 +76,10 @@ def off_grid_lessons(spark: SparkSession, source: Source) -> DataFrame:
     on_grid = (
         join_on_overlap(each_lesson(series, records.year.first_monday), lesson_span(), grid_slots(records), slot_span())
         .groupBy("activity_id")
-        .agg(F.bit_or(single_week(divide("starts", WEEK))).alias("shown_weeks"), F.sum(_minutes_in_slot()).alias("shown"))
+        .agg(
+            F.bit_or(single_week(divide("starts", WEEK))).alias("shown_weeks"),
+            F.sum(_minutes_in_slot()).alias("shown_minutes"),
+        )
     )
     return (
         series.join(on_grid, "activity_id", "left")
@@ -85,7 +88,7 @@ def off_grid_lessons(spark: SparkSession, source: Source) -> DataFrame:
             "activity_id",
             "bit_count(weeks) AS lessons",
             "bit_count(weeks) - bit_count(shown_weeks) AS hidden_lessons",
-            "bit_count(weeks) * minutes - shown AS off_grid_minutes",
+            "bit_count(weeks) * minutes - shown_minutes AS off_grid_minutes",
         )
         .where("off_grid_minutes > 0")
     )

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import MINUTES_PER_DAY, days_between, minute_of_week, minutes_between
+from rollbook.functions.nulls import count_entries
 from rollbook.functions.weeks import MAX_WEEKS, MINUTES_PER_WEEK, shared_weeks, single_week
 from rollbook.operators.graphs import vertex_cover
 from rollbook.operators.lookups import collect_bounded
 from rollbook.operators.recurrence import SERIES_COLUMNS, clashing_series, each_cell
+from rollbook.operators.skew import hot_keys, salted_join
 from rollbook.plans import links
 from rollbook.plans.timetable.lessons import lesson_series
 from rollbook.scratch import stage
@@ -17,13 +19,15 @@ from rollbook.sources.records import Records, Source, open_records
 
 PERSON = ["is_staff", "person"]
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+WEEKEND_BEGINS = WEEKDAYS.index("Sat") * MINUTES_PER_DAY
 
 
 def timetable_clash_repair(spark: SparkSession, source: Source) -> DataFrame:
     """A short list of moves after which no teacher or student is booked twice this year.
 
     First as many activities as can be found stay where they are. Each of the others then moves, with its length
-    and weeks unchanged, to the start of a slot at which all its people are free, preferably near its old time.
+    and weeks unchanged, to the start of a slot at which all its people are free: preferably near its old time,
+    and at the weekend only if no weekday has room.
 
     One row per activity that has to give way. ``outcome`` is 'moved', or 'unplaced' (with a null new time) if
     the week has no room for it; the timetable is free of clashes once those are split or dropped.
@@ -56,7 +60,7 @@ def _attendees(records: Records, series: DataFrame) -> DataFrame:
 
 
 def _possible_starts(records: Records) -> Column:
-    """The minutes of the week at which a series could start, nearest to its present start first.
+    """The minutes of the week at which a series could start, weekdays first and then the nearest.
 
     A slot must start then in each of the series' weeks that the grid covers, and the lesson must be over when
     that day's last slot is.
@@ -66,7 +70,10 @@ def _possible_starts(records: Records) -> Column:
         .withColumn("week", F.floor(days_between(F.lit(records.year.first_monday), "start_time") / 7))
         .where(F.col("week").between(0, MAX_WEEKS - 1))
         .groupBy(minute_of_week("start_time").alias("start"))
-        .agg(F.min(minutes_between("start_time", "end_time")).alias("minutes"), F.bit_or(single_week("week")).alias("weeks"))
+        .agg(
+            F.min(minutes_between("start_time", "end_time")).alias("minutes"),
+            F.bit_or(single_week("week")).alias("weeks"),
+        )
     )
     slots = sorted(collect_bounded(weekly_slots, MINUTES_PER_WEEK, "slot starts in a week"))
     grid_weeks = reduce(int.__or__, (slot.weeks for slot in slots), 0)
@@ -77,10 +84,11 @@ def _possible_starts(records: Records) -> Column:
     )
     starts = F.expr(f"array({', '.join(described)})").cast("array<struct<start: int, room: int, closed: bigint>>")
     fitting = F.filter(starts, lambda slot: (F.col("minutes") <= slot.room) & (shared_weeks("weeks", slot.closed) == 0))
-    by_distance = F.transform(
-        fitting, lambda slot: F.struct(F.abs(slot.start - F.col("start_minute")), slot.start.alias("start"))
-    )
-    return F.sort_array(by_distance).start
+
+    def preference(start: Column) -> Column:
+        return F.struct(start >= WEEKEND_BEGINS, F.abs(start - F.col("start_minute")), start.alias("start"))
+
+    return F.sort_array(F.transform(fitting.start, preference)).start
 
 
 def _place(movers: DataFrame, staying: DataFrame, attendees: DataFrame) -> DataFrame:
@@ -92,29 +100,39 @@ def _place(movers: DataFrame, staying: DataFrame, attendees: DataFrame) -> DataF
     placed, booked, waiting = [], staying, movers
     movers_attendees = stage(attendees.join(movers, "activity_id", "left_semi"))
     while True:
-        bookings = (movers_attendees if placed else attendees).join(booked, "activity_id")
-        waiting = stage(_strike_out(waiting, movers_attendees, bookings).where(F.size("options") > 0))
+        diaries = _diaries((movers_attendees if placed else attendees).join(booked, "activity_id"))
+        waiting = stage(_strike_out(waiting, movers_attendees, diaries).where(F.size("options") > 0))
         if placed and waiting.isEmpty():
             return reduce(DataFrame.unionByName, placed)
-        # The first bid is for the nearest time. Later ones scatter ever more widely, so rivals stop colliding.
-        reach = F.least(F.size("options"), F.lit(min(4 ** len(placed), MINUTES_PER_WEEK)))
-        bid = F.col("options")[F.pmod(F.hash("activity_id", F.lit(len(placed))), reach)]
-        booked = stage(_winning_bids(waiting.withColumn("start_minute", bid), movers_attendees))
+        booked = stage(_winning_bids(waiting.withColumn("start_minute", _bid(len(placed))), movers_attendees))
         placed.append(booked)
         waiting = waiting.join(booked, "activity_id", "left_anti")
 
 
-def _strike_out(waiting: DataFrame, attendees: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Remove the options at which one of a mover's people has one of ``bookings``."""
+def _bid(attempt: int) -> Column:
+    """The first bid is for the best option. Later ones scatter ever more widely, so that rivals stop colliding."""
+    on_weekdays = count_entries("options", lambda start: start < WEEKEND_BEGINS)
+    eligible = F.when(on_weekdays > 0, on_weekdays).otherwise(F.size("options"))
+    reach = F.least(eligible, F.lit(min(4**attempt, MINUTES_PER_WEEK)))
+    return F.get("options", F.pmod(F.hash("activity_id", F.lit(attempt)), reach))
+
+
+def _diaries(bookings: DataFrame) -> DataFrame:
+    """Each person's busy times of the week, once each however many bookings they have then."""
     busy = bookings.selectExpr(*PERSON, "start_minute AS busy_from", "start_minute + minutes AS busy_to", "weeks")
     into_next_week = busy.where(F.col("busy_to") > MINUTES_PER_WEEK).selectExpr(
         *PERSON, "0 AS busy_from", f"busy_to - {MINUTES_PER_WEEK} AS busy_to", "shiftleft(weeks, 1) AS weeks"
     )
-    diaries = busy.unionByName(into_next_week).groupBy(*PERSON, "busy_from", "busy_to").agg(F.bit_or("weeks").alias("weeks"))
-    overlapping = F.filter("options", lambda start: (start < F.col("busy_to")) & (start + F.col("minutes") > F.col("busy_from")))
+    times = busy.unionByName(into_next_week).groupBy(*PERSON, "busy_from", "busy_to")
+    return times.agg(F.bit_or("weeks").alias("weeks"))
+
+
+def _strike_out(waiting: DataFrame, attendees: DataFrame, diaries: DataFrame) -> DataFrame:
+    """Remove the options at which one of a mover's people is busy."""
+    overlapping = F.expr("filter(options, start -> start < busy_to AND start + minutes > busy_from)")
+    concerned = attendees.join(waiting, "activity_id", "left_semi")
     blocked = (
-        attendees.join(waiting, "activity_id", "left_semi")
-        .join(diaries, PERSON)
+        salted_join(concerned, diaries, PERSON, hot=hot_keys(attendees, *PERSON))
         .groupBy("activity_id", "busy_from", "busy_to")
         .agg(F.bit_or("weeks").alias("busy_weeks"))
         .join(waiting, "activity_id")

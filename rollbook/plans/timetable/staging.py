@@ -81,7 +81,7 @@ def staffed_series(records: Records, window: PlanningWindow) -> DataFrame:
 
 
 def each_occurrence(series: DataFrame, year: AcademicYear) -> DataFrame:
-    """Expand staffed series, adding ``activity_time`` and ``activity_end``, also as ticks in ``starts`` and ``ends``."""
+    """Expand staffed series, adding ``activity_time`` and ``activity_end`` (as ticks, ``starts`` and ``ends``)."""
     return (
         each_mark(series)
         .withColumn("ends", F.col("starts") + F.col("length"))

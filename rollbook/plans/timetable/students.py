@@ -95,7 +95,7 @@ def _timetabled_minutes(records: Records) -> DataFrame:
     Only activities shared between classes can reach a student twice. The others, nearly all, are summed per
     class before they meet the students.
     """
-    activities = lesson_series(records).select("activity_id", (F.bit_count("weeks") * F.col("minutes")).alias("minutes"))
+    activities = lesson_series(records).selectExpr("activity_id", "bit_count(weeks) * minutes AS minutes")
     class_links = links.module_links(records)
     audiences = class_links.groupBy("activity_id").count().join(activities, "activity_id")
     hot = records.hot_keys("module_activities", "ma_activity")

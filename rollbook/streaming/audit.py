@@ -152,6 +152,10 @@ def _extend_sessions(stored: DataFrame, bursts: DataFrame) -> DataFrame:
         .withColumn("opens", ~continues)
         .withColumn("session", F.count_if("opens").over(in_order))
         .groupBy("sat_id", "session")
-        .agg(F.min("first_edit").alias("first_edit"), F.max("last_edit").alias("last_edit"), F.sum("edits").alias("edits"))
+        .agg(
+            F.min("first_edit").alias("first_edit"),
+            F.max("last_edit").alias("last_edit"),
+            F.sum("edits").alias("edits"),
+        )
     )
     return stored.join(edited, "sat_id", "left_anti").unionByName(extended.drop("session"))

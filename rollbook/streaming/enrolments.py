@@ -25,7 +25,7 @@ def stream_activity_headcount(
     enrolments = (
         records.stream("enrolments", files_per_batch)
         .where(has_status(CURRENT) & F.isnotnull("e_student"))
-        .selectExpr("e_module AS module_id", "e_student", "e_start")
+        .selectExpr("e_id", "e_module AS module_id", "e_student", "e_start")
     )
     crowded = records.hot_keys("enrolments", "e_module")
     seats = salted_join(enrolments, of_known_modules(module_links(records), records), ["module_id"], hot=crowded)
@@ -37,7 +37,8 @@ def stream_activity_headcount(
         .groupBy("activity_id")
         .agg(F.count("e_student").cast("int").alias("no_of_students"), F.max("e_start").alias("latest_start"))
     )
-    table = StoredTable(spark, target or scratch_folder(spark, "headcounts"), Partitioning.by_hash(spark, "activity_id"))
+    target = target or scratch_folder(spark, "headcounts")
+    table = StoredTable(spark, target, Partitioning.by_hash(spark, "activity_id"))
     return upsert_stream(headcounts, table, ["activity_id"])
 
 
@@ -70,5 +71,5 @@ def _crowded_programmes(records: Records, target: str) -> HotKeys:
     """The salts are part of the join's stored state, so the keys that were hot at the first run stay so."""
     path = f"{target}/_hot_keys.json"
     if not files.exists(records.spark, path):
-        files.create_json(records.spark, path, {"hashes": records.hot_keys("enrolments", "e_parent").hashes})
-    return HotKeys(tuple(files.read_json(records.spark, path)["hashes"]))
+        files.create_json(records.spark, path, dict(records.hot_keys("enrolments", "e_parent").salts))
+    return HotKeys({int(found): salts for found, salts in files.read_json(records.spark, path).items()})

@@ -111,7 +111,7 @@ class _MessyCollege:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         sizes = {"staff": 9, "modules": 36, "activities": 110, "students": 70, "enrolments": 700, "addresses": 25}
-        self.ids = {name: [FIRST_ID + 10_000 * n + i for i in range(size)] for n, (name, size) in enumerate(sizes.items())}
+        self.ids = {name: [FIRST_ID + 10_000 * n + i for i in range(sizes[name])] for n, name in enumerate(sizes)}
 
     def tables(self, keep_timetable_keys: bool) -> dict[str, list]:
         staff_links = [(self.link("activities"), self.link("staff")) for _ in range(260)]
@@ -156,12 +156,13 @@ class _MessyCollege:
         return self.usually(day + time_of_day, *self.BOUNDARIES)
 
     def hours(self) -> Decimal | None:
-        return self.usually(Decimal(self.random.randrange(1, 90_000)) / 100, Decimal(0), Decimal("-7.75"), Decimal("0.5"))
+        plausible = Decimal(self.random.randrange(1, 90_000)) / 100
+        return self.usually(plausible, Decimal(0), Decimal("-7.75"), Decimal("0.5"))
 
     def valid_codes(self) -> list[tuple]:
         domains = ["gender", "genderexpression", *(f"studentcode{n}" for n in (1, 5, 6, 7, 8))]
         return [
-            *((domain, code, name, None) for domain in domains for code, name in [("F", domain), ("M", ""), ("X", None)]),
+            *((domain, code, name, None) for domain in domains for code, name in zip("FMX", [domain, "", None])),
             *(("level", code, name, None) for code, name in [("L2", None), ("L3", "Advanced"), ("TL", "Advanced")]),
             ("learningaim", "A1", "First aim", "BOARD"),
             ("learningaim", "A2", None, None),
@@ -191,7 +192,8 @@ class _MessyCollege:
         # Many start on Sunday night or early on Monday, and 01:30 does not exist on the night the clocks go forward.
         monday = at("2024-07-15") + timedelta(weeks=self.random.randrange(30))
         minute = self.pick(0, 20, 90, 540, 540, 570, 600, 615, 1110, 1380, 1439)
-        start = monday + timedelta(days=self.pick(0, 0, 2, 3, 6, 6), minutes=minute, microseconds=self.pick(0, 30_500_700))
+        day = monday + timedelta(days=self.pick(0, 0, 2, 3, 6, 6))
+        start = day + timedelta(minutes=minute, microseconds=self.pick(0, 30_500_700))
         length = timedelta(minutes=self.pick(0, 1, 45, 60, 60, 120, 200, 1439), seconds=self.pick(0, 0, -20, 45))
         end = start + timedelta(weeks=self.pick(-1, 0, 12, 25, 40, 40, 70)) + length
         pattern = "".join(self.random.choices("10", [4, 1], k=self.pick(30, 53, 53, 80)))
@@ -222,6 +224,9 @@ class _MessyCollege:
             reference = self.usually(self.pick("24/1", "24/", "23/7", "24/a\nb"), " 24/1", "2024/1", "24-1")
             return {"sa_id": self.random.randrange(99), "sa_reference": reference}
 
+        def periodic():
+            return {"spi_academicyear": self.usually(2024, 2023), "spi_session": self.usually(20241)}
+
         def texts(struct: str) -> dict:
             return {name: self.pick(*self.PHONES) for name in SCHEMAS["students"][struct].dataType.names}
 
@@ -251,7 +256,7 @@ class _MessyCollege:
             "nok": self.usually(texts("nok"), {}),
             "periodics": self.usually(
                 [{"spi_academicyear": 2024, "spi_session": 20241}] * self.pick(1, 1, 2),
-                self.entries(lambda: {"spi_academicyear": self.usually(2024, 2023), "spi_session": self.usually(20241)}),
+                self.entries(periodic),
             ),
             "customs": self.entries(form),
             "applications": self.entries(application),
@@ -274,7 +279,9 @@ class _MessyCollege:
             self.usually(self.pick("1", "1", "1", "2", "3"), "1", "4", "1 ", "9"),
             self.usually(self.pick("L2", "L3", "TL"), "tl", " L3", "", "L9"),
             self.pick(None, None, "", " padded ", 'said "no",\r\nthen\\'),
-            self.pick(at("2024-09-02"), self.moment("2024-08-01", "2025-02-01"), self.moment("2021-01-01", "2026-12-01")),
+            self.pick(
+                at("2024-09-02"), self.moment("2024-08-01", "2025-02-01"), self.moment("2021-01-01", "2026-12-01")
+            ),
             self.pick(self.moment("2024-08-01", "2025-08-01"), self.moment("2021-01-01", "2027-12-01")),
             self.pick("A1", "A2", "a1", "A9", None),
             self.moment("2025-01-01", "2026-01-01"),

@@ -12,8 +12,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_options_reach_the_job_and_the_result_is_written(college, tmp_path):
     staff = [{"staff_id": n, "appointments": [{"a_grade": "TE", "a_end": at(f"202{n}-07-31")}]} for n in (5, 6)]
-    output = str(tmp_path / "teachers")
-    assert cli.main(["appointed_teachers", "--source", college(staff=staff), "--as-of", "2026-01-01", "--output", output]) == 0
+    source, output = college(staff=staff), str(tmp_path / "teachers")
+    assert cli.main(["appointed_teachers", "--source", source, "--as-of", "2026-01-01", "--output", output]) == 0
     assert pq.read_table(output)["staff_id"].to_pylist() == [6]
 
 

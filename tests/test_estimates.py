@@ -58,7 +58,8 @@ def assert_heavy_hitters(reported, exact):
 
 
 def test_every_flooding_record_is_found(spark, source):
-    sql = """SELECT date_trunc('month', sat_start)::DATE AS month, sat_id, count(*), sum(count(*)) OVER (PARTITION BY month)
+    sql = """SELECT date_trunc('month', sat_start)::DATE AS month, sat_id,
+            count(*), sum(count(*)) OVER (PARTITION BY month)
         FROM audit_trail WHERE sat_id IS NOT NULL AND sat_start IS NOT NULL GROUP BY month, sat_id"""
     assert_heavy_hitters(audit_heavy_hitters(spark, source).collect(), sql_rows(source, sql))
 

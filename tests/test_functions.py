@@ -103,7 +103,10 @@ def test_patterns_match_whole_texts(frame, pattern, matching, other):
 def test_text_helpers(frame):
     rows = frame("text string", [("31 - Example  ",), ("abc",), (" \t",), ("  ",), (None,)])
     results = rows.select(
-        text.strip_prefix("text", 5), text.tidy_upper("text"), text.is_blank("text"), text.join_all(",", F.lit(1), "text")
+        text.strip_prefix("text", 5),
+        text.tidy_upper("text"),
+        text.is_blank("text"),
+        text.join_all(",", F.lit(1), "text"),
     )
     assert results.collect() == [
         ("Example", "31 - EXAMPLE", False, "1,31 - Example  "),

@@ -43,7 +43,8 @@ def test_components(frame, edges):
 def test_parents_are_followed_through_long_chains_and_loops(frame):
     chain = [(0, None), *((n, n - 1) for n in range(1, 140))]
     broken = [(n, n - 1) for n in range(200, 220)]
-    looping = [(300, 300), (301, 300), *((400 + n, 400 + (n + 1) % 7) for n in range(7)), *((n, n - 1) for n in range(407, 450))]
+    ring = [(400 + n, 400 + (n + 1) % 7) for n in range(7)]
+    looping = [(300, 300), (301, 300), *ring, *((n, n - 1) for n in range(407, 450))]
     assert_rows(
         graphs.follow_parents(frame("node long, parent long", chain + broken + looping)),
         [
@@ -57,7 +58,7 @@ def test_parents_are_followed_through_long_chains_and_loops(frame):
 def test_every_node_gets_the_lowest_colour_that_its_neighbours_leave(frame, edges):
     neighbours = neighbours_of(edges) | {900: set()}
     fixed = {500: 1, 501: 2}
-    nodes = frame("node long, degree long, colour int", [(n, len(near), fixed.get(n)) for n, near in neighbours.items()])
+    nodes = frame("node long, degree long, colour int", [(n, len(neighbours[n]), fixed.get(n)) for n in neighbours])
     colours = dict(graphs.greedy_colouring(nodes, frame("a long, b long", edges)).collect())
     assert colours.keys() == neighbours.keys() and fixed.items() <= colours.items()
     for node, colour in colours.items():

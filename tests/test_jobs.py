@@ -61,7 +61,8 @@ def test_an_extract_is_landed_once(spark, tmp_path, stop_before_commit):
 def test_cleaning_again_replaces_both_tables_and_changes_nothing(spark, messy, tmp_path):
     records = open_records(spark, messy)
     first = clean_enrolment_codes(spark, records, str(tmp_path)).collect()
-    assert_rows(clean_enrolment_codes(spark, records.replacing(enrolments=with_clean_codes(records)), str(tmp_path)), first)
+    already_clean = records.replacing(enrolments=with_clean_codes(records))
+    assert_rows(clean_enrolment_codes(spark, already_clean, str(tmp_path)), first)
     good = StoredTable(spark, tmp_path / "enrolments").read()
     assert good.columns == [*SCHEMAS["enrolments"].names, "ay_startyear"]
     assert {Path(file).parent.name for file in good.inputFiles()} == {f"academic_year={y}" for y in range(2021, 2026)}
@@ -80,7 +81,7 @@ def test_syncing_levels_again_changes_none_and_ambiguous_modules_are_refused(spa
 def test_merging_the_same_days_rolls_again_changes_nothing(spark, college, tmp_path):
     joined, left = {"e_start": at("2024-11-01")}, {"e_end": at("2024-11-01")}
     seats = [(1, 10, {}), (1, 11, {}), (2, 11, joined), (1, 12, joined), (1, 13, left)]
-    source = college(enrolments=[enrolment(n, "CL", who, module, **dates) for n, (who, module, dates) in enumerate(seats)])
+    source = college(enrolments=[enrolment(n, "CL", *seat, **dates) for n, (*seat, dates) in enumerate(seats)])
     actions = module_roll_upsert(spark, source, target=str(tmp_path)).select("module_id", "action")
     assert_rows(actions, [(10, "keep"), (11, "update"), (12, "insert"), (13, "delete")])
     stored = StoredTable(spark, tmp_path).read()
@@ -108,7 +109,8 @@ def test_late_and_replayed_audit_rows_land_once(spark, frame, tmp_path, stop_bef
 def test_a_late_row_never_displaces_a_newer_state(spark, frame, tmp_path):
     states = LatestStates(spark, tmp_path)
     states.load("first", frame(AUDIT_ROWS, [(1, " Delete", APRIL, APRIL), (2, "insert", APRIL, APRIL)]))
-    states.load("late", frame(AUDIT_ROWS, [(1, "update", APRIL, MAY), (1, "insert", MARCH, MAY), (2, "update", APRIL, MAY)]))
+    late = [(1, "update", APRIL, MAY), (1, "insert", MARCH, MAY), (2, "update", APRIL, MAY)]
+    states.load("late", frame(AUDIT_ROWS, late))
     assert_rows(states.table.read(), [(1, MARCH, APRIL, "delete", True), (2, APRIL, APRIL, "update", False)])
     assert states.table.notes == {"deliveries": ["first", "late"]}
 

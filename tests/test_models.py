@@ -56,8 +56,9 @@ def test_the_forecast_beats_repeating_last_year_without_seeing_this_one(spark, s
     assert reported(spark, tmp_path) == pytest.approx({"forecast_error": error, "last_year_error": repeating})
 
     records = open_records(spark, sample)
-    blind = course_demand_forecast(spark, records.replacing(enrolments=records["enrolments"].where(f"NOT {THIS_YEAR_OR_LATER}")))
-    assert dict(blind.select("m_reference", "forecast").collect()) == pytest.approx({row[0]: row.forecast for row in rows})
+    blind = records.replacing(enrolments=records["enrolments"].where(f"NOT {THIS_YEAR_OR_LATER}"))
+    forecasts = course_demand_forecast(spark, blind).select("m_reference", "forecast")
+    assert dict(forecasts.collect()) == pytest.approx({row.m_reference: row.forecast for row in rows})
 
 
 def test_messy_demand_is_counted_exactly(spark, messy):

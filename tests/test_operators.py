@@ -25,7 +25,8 @@ def skewed(frame):
     """A third of the rows have key 1 and a sixth have none."""
     chance = random.Random(1)
     keys = [chance.choice([1, 1, None, *chance.sample(range(2, 90), 3)]) for _ in range(300)]
-    return frame("key int, id int, value int", [(key, n, chance.choice([None, *range(50)])) for n, key in enumerate(keys)])
+    rows = [(key, n, chance.choice([None, *range(50)])) for n, key in enumerate(keys)]
+    return frame("key int, id int, value int", rows)
 
 
 def test_only_large_groups_are_hot(skewed):

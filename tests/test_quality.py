@@ -22,4 +22,5 @@ def test_every_column_is_profiled(spark, messy):
 
 def test_repeated_and_missing_keys_are_counted(spark, college):
     source = college(staff=[{"staff_id": key} for key in (1, 1, 1, 2, 2, 3, None, None)])
-    assert_rows(source_key_check(spark, source), [(table, 2, 2) if table == "staff" else (table, 0, 0) for table in KEYS])
+    sound = [(table, 0, 0) for table in KEYS if table != "staff"]
+    assert_rows(source_key_check(spark, source), [("staff", 2, 2), *sound])

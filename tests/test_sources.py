@@ -101,7 +101,8 @@ def test_a_scope_removes_only_its_own_scratch(spark):
 
 def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one():
     def cluster_session(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     shared = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch.scratch_folder(shared, "test").startswith("hdfs:///shared/rollbook/test-")

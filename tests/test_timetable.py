@@ -66,10 +66,12 @@ def test_a_refused_reload_leaves_the_last_good_table(spark, college, tmp_path):
     target = str(tmp_path)
     loaded = refresh_teacher_timetable(spark, college(**ONE_CLASS), target=target).collect()
     files_before = sorted(tmp_path.rglob("*"))
+    linked_twice = college(**ONE_CLASS | {"staff_activities": [(7, 1, 5), (8, 1, 5)]})
+    two_classes = college(**ONE_CLASS | {"module_activities": [(1, 10), (1, 11)]})
     with pytest.raises(KeyViolation, match="staged occurrences"):
-        refresh_teacher_timetable(spark, college(**ONE_CLASS | {"staff_activities": [(7, 1, 5), (8, 1, 5)]}), AS_OF, target)
+        refresh_teacher_timetable(spark, linked_twice, AS_OF, target)
     with pytest.raises(KeyViolation, match="staged headcounts"):
-        refresh_teacher_timetable(spark, college(**ONE_CLASS | {"module_activities": [(1, 10), (1, 11)]}), AS_OF, target)
+        refresh_teacher_timetable(spark, two_classes, AS_OF, target)
     with pytest.raises(CalendarError):
         refresh_teacher_timetable(spark, college(**ONE_CLASS), at("2025-08-06"), target)
     assert sorted(tmp_path.rglob("*")) == files_before
