@@ -5,96 +5,97 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.enrolments import COURSE
 from rollbook.models.results import publish
-from rollbook.operators.ordered import over_pieces, row_number, top_per_group
-from rollbook.operators.skew import salted_join
+from rollbook.operators.ordered import over_groups, row_number, top_per_group
+from rollbook.operators.skew import hot_keys, salted_join
 from rollbook.plans.links import current_enrolments
 from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Source, open_records
 
-MIN_CHOICES_TO_HOLD_OUT = 3
-NEIGHBOURS = 20
-
-# More courses than this are not one person's coherent choice, so they are learnt from as several baskets.
-BASKET_SIZE = 16
+# A circle of students is named after a course that they all take, except for the circle of everybody.
+CIRCLE = ["is_everybody", "circle"]
 
 
 def course_suggestions(spark: SparkSession, source: Source, target: str | None = None, count: int = 3) -> DataFrame:
-    """The best ``count`` courses for each student, from what students with the same choices also take.
+    """The best ``count`` courses for each student, from what students with similar choices take.
+
+    Students gather in circles around the rarest and the commonest of their own courses. Each circle puts forward
+    its favourites among the courses that the student lacks, weighted by the share of the circle that takes them.
+    The circle of everybody fills any places left. Neither students nor courses are ever paired with each other.
 
-    A course scores by how often it accompanies each of the student's own. Every other course follows in order of
-    popularity, so a student gets fewer suggestions only if fewer courses exist. The latest choice of students who
-    have at least three is held out of the learning; the score is the share of those that the suggestions find.
+    The latest choice of students who have at least three is held out of the learning; the score is the share of
+    those that the suggestions find.
     """
     records = open_records(spark, source)
     target = target or scratch_folder(spark, "course-suggestions")
     with scratch_scope(spark):
-        students, known = _hold_out_latest(current_enrolments(records, COURSE))
-        popularity = stage(_by_popularity(known))
-        by_neighbours = known.join(stage(_neighbours(known, popularity)), "course_id").selectExpr(
-            "student_id", "neighbour AS course_id", "affinity AS score"
-        )
+        known, held_out = _hold_out_latest(current_enrolments(records, COURSE))
+        members = stage(_circles(known))
+        favourites = stage(_favourites(members, known))
         candidates = (
-            by_neighbours.unionByName(_most_popular(known, popularity, count), allowMissingColumns=True)
+            _near_the_top(members, known, favourites, count)
             .groupBy("student_id", "course_id")
-            .agg(F.sum("score").alias("score"), F.min("popularity_rank").alias("popularity_rank"))
+            .agg(
+                F.expr("sum(share) FILTER (WHERE NOT is_everybody) AS among_peers"),
+                F.expr("sum(share) FILTER (WHERE is_everybody) AS overall"),
+            )
             .join(known, ["student_id", "course_id"], "left_anti")
         )
-        order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity_rank"), "course_id"]
+        order = [F.desc_nulls_last("among_peers"), F.desc_nulls_last("overall"), "course_id"]
         best = stage(top_per_group(candidates, ["student_id"], order, count, "position"))
-        return publish(best.select("student_id", "position", "course_id"), target, _share_found(students, best))
+        return publish(best.select("student_id", "position", "course_id"), target, _share_found(held_out, best))
 
 
 def _hold_out_latest(enrolments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The students, with their ``held_out`` course and their number of other ``choices``; and those choices."""
-    choices = stage(
-        enrolments.groupBy("student_id", F.col("module_id").alias("course_id")).agg(F.max("e_id").alias("e_id"))
-    )
-    holds_out = F.count("*") >= MIN_CHOICES_TO_HOLD_OUT
-    students = stage(
-        choices.groupBy("student_id").agg(
-            F.when(holds_out, F.max_by("course_id", "e_id")).alias("held_out"),
-            (F.count("*") - holds_out.cast("int")).alias("choices"),
-        )
+    """The choices to learn from and those to test on, both as (``student_id``, ``course_id``)."""
+    choices = enrolments.withColumnRenamed("module_id", "course_id")
+    held_out = stage(
+        choices.groupBy("student_id")
+        .agg(F.max_by("course_id", "e_id").alias("course_id"), F.count_distinct("course_id").alias("choices"))
+        .where("choices >= 3")
+        .drop("choices")
     )
-    basket = F.pmod(F.xxhash64("student_id", "course_id"), F.ceil(F.col("choices") / BASKET_SIZE))
-    known = choices.join(students, "student_id").where("course_id IS DISTINCT FROM held_out")
-    return students, stage(known.select("student_id", "course_id", "choices", basket.alias("basket")))
-
-
-def _neighbours(known: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each course, those most often taken with it, and the share of its students who take them."""
-    together = (
-        known.join(known.selectExpr("student_id", "basket", "course_id AS neighbour"), ["student_id", "basket"])
-        .where("course_id != neighbour")
-        .groupBy("course_id", "neighbour")
-        .count()
+    return stage(choices.select(*held_out.columns).distinct().join(held_out, held_out.columns, "left_anti")), held_out
+
+
+def _circles(known: DataFrame) -> DataFrame:
+    """One row per student and circle, with the student's number of ``choices``."""
+    popularity = F.struct("count", "course_id")
+    students = (
+        salted_join(known, known.groupBy("course_id").count(), ["course_id"])
+        .groupBy("student_id")
+        .agg(F.array(F.min(popularity), F.max(popularity)).course_id.alias("circles"), F.count("*").alias("choices"))
     )
-    nearest = top_per_group(together, ["course_id"], [F.desc("count"), "neighbour"], NEIGHBOURS, "nearness")
-    # Whole millionths add up to the same score in any order, which fractions would not.
-    affinity = "1000000 * count div takers AS affinity"
-    return nearest.join(popularity, "course_id").selectExpr("course_id", "neighbour", affinity)
+    own = students.selectExpr("*", "false AS is_everybody", "explode(array_distinct(circles)) AS circle")
+    return own.unionByName(students.selectExpr("*", "true AS is_everybody", "0L AS circle")).drop("circles")
 
 
-def _by_popularity(known: DataFrame) -> DataFrame:
-    courses = known.groupBy("course_id").agg(F.count("*").alias("takers"))
-    one_list = courses.selectExpr("*", "0 AS list", "-takers AS rarity")
-    return over_pieces(one_list, ["list"], ["rarity", "course_id"], popularity_rank=row_number()).drop("list", "rarity")
+def _favourites(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Each circle's courses by ``rank``. ``share`` is in whole millionths, which add up the same in any order."""
+    takers = stage(members.join(known, "student_id").groupBy(*CIRCLE, "course_id").agg(F.count("*").alias("takers")))
+    large = hot_keys(takers, *CIRCLE)
+    shares = salted_join(takers, members.groupBy(*CIRCLE).count(), CIRCLE, hot=large).selectExpr(
+        *CIRCLE, "course_id", "1000000 * takers div count AS share", "-takers AS rarity"
+    )
+    return over_groups(shares, CIRCLE, ["rarity", "course_id"], large, rank=row_number()).drop("rarity")
 
 
-def _most_popular(known: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """For each student, some courses among which are the ``count`` most popular that they do not take.
+def _near_the_top(members: DataFrame, known: DataFrame, favourites: DataFrame, count: int) -> DataFrame:
+    """For each student and circle, some favourites that include the best ``count`` that the student lacks.
 
-    Those come at the very top of the list, or just after one of the student's own courses near the top.
+    Those come at the very top of the circle's list, or just after one of the student's own courses near the top.
     """
-    own_near_top = known.join(popularity, "course_id").where(F.col("popularity_rank") < F.col("choices") + count)
-    top = known.select("student_id").distinct().withColumn("popularity_rank", F.lit(0))
-    following = F.explode(F.sequence(F.col("popularity_rank") + 1, F.col("popularity_rank") + count))
-    wanted = stage(top.unionByName(own_near_top.select(*top.columns)).withColumn("popularity_rank", following))
-    return salted_join(wanted, popularity.drop("takers"), ["popularity_rank"])
+    place = ["student_id", *CIRCLE, "rank"]
+    own = members.join(known, "student_id").join(favourites, [*CIRCLE, "course_id"])
+    starts = own.where(F.col("rank") < F.col("choices") + count).select(*place)
+    wanted = stage(
+        starts.unionByName(members.withColumn("rank", F.lit(0)).select(*place))
+        .withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)))
+        .distinct()
+    )
+    return salted_join(wanted, favourites, [*CIRCLE, "rank"])
 
 
-def _share_found(students: DataFrame, suggestions: DataFrame) -> dict:
-    held_out = students.where("held_out IS NOT NULL").selectExpr("student_id", "held_out AS course_id")
+def _share_found(held_out: DataFrame, suggestions: DataFrame) -> dict:
     found = held_out.join(suggestions, ["student_id", "course_id"], "left")
     scores = found.selectExpr("count(*) AS held_out", "try_divide(count(position), count(*)) AS share_found")
     return scores.first().asDict()

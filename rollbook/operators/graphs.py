@@ -54,30 +54,22 @@ def follow_parents(links: DataFrame) -> DataFrame:
     'loop'. Every pass doubles the stride, so a chain of n steps takes log2(n) passes. Some walk that has an end
     reaches it in each pass; once none does, the rest go in circles.
     """
-    parents = links.select(F.col("node").alias("parent"), F.isnull("parent").alias("parent_is_root"))
-    roots = links.where("parent IS NULL").selectExpr("node", "node AS reached", "0L AS depth", f"'{ROOTED}' AS outcome")
-    outcome = F.when(F.isnull("parent_is_root"), ORPHAN).when(F.col("parent_is_root"), ROOTED)
-    children = links.where("parent IS NOT NULL")
-    first_step = salted_join(children, parents, ["parent"], "left").withColumn("outcome", outcome)
-    walks = stage(first_step.selectExpr("node", "parent AS reached", "1L AS depth", "outcome").unionByName(roots))
-
+    walks = stage(_first_steps(links))
     finished, unfinished_before = [], None
     while (unfinished := walks.where("outcome IS NULL").count()) not in (0, unfinished_before):
-        unfinished_before = unfinished
-        onward = _union([*finished, walks]).toDF("reached", "beyond", "steps", "onward_outcome")
         finished.append(walks.where("outcome IS NOT NULL"))
-        walks = stage(
-            walks.where("outcome IS NULL")
-            .join(onward, "reached")
-            .selectExpr("node", "beyond AS reached", "depth + steps AS depth", "onward_outcome AS outcome")
-        )
+        walks, unfinished_before = stage(_double_stride(walks)), unfinished
 
     rooted = F.col("outcome") == ROOTED
-    return _union([*finished, walks]).select(
-        "node",
-        F.coalesce("outcome", F.lit(LOOP)).alias("outcome"),
-        F.when(rooted, F.col("reached")).alias("root"),
-        F.when(rooted, F.col("depth")).alias("depth"),
+    return (
+        _union([*finished, walks])
+        .where("NOT carried")
+        .select(
+            "node",
+            F.coalesce("outcome", F.lit(LOOP)).alias("outcome"),
+            F.when(rooted, F.col("reached")).alias("root"),
+            F.when(rooted, F.col("depth")).alias("depth"),
+        )
     )
 
 
@@ -120,6 +112,32 @@ def vertex_cover(edges: DataFrame) -> DataFrame:
     return _union(removed)
 
 
+def _first_steps(links: DataFrame) -> DataFrame:
+    """One walk per node: where it has ``reached``, at what ``depth``, and its ``outcome`` if it has ended."""
+    parents = links.select(F.col("node").alias("parent"), F.isnull("parent").alias("parent_is_root"))
+    outcome = F.when(F.isnull("parent_is_root"), ORPHAN).when(F.col("parent_is_root"), ROOTED)
+    children = salted_join(links.where("parent IS NOT NULL"), parents, ["parent"], "left")
+    roots = links.where("parent IS NULL").selectExpr("node", "node AS reached", "0L AS depth", f"'{ROOTED}' AS outcome")
+    stepped = children.withColumn("outcome", outcome).selectExpr("node", "parent AS reached", "1L AS depth", "outcome")
+    return stepped.unionByName(roots).withColumn("carried", F.lit(False))
+
+
+def _double_stride(walks: DataFrame) -> DataFrame:
+    """Extend each open walk by the walk of the node it has reached.
+
+    The set of reached nodes only shrinks, so an ended walk is ``carried`` along only while its node is among them,
+    and later passes work on a small part of the table.
+    """
+    open_walks = walks.where("outcome IS NULL").drop("outcome")
+    onward = walks.selectExpr("node AS reached", "reached AS beyond", "depth AS steps", "outcome")
+    extended = open_walks.join(onward, "reached").selectExpr(
+        "node", "beyond AS reached", "depth + steps AS depth", "outcome", "carried"
+    )
+    reached = open_walks.selectExpr("reached AS node").distinct()
+    still_needed = walks.where("outcome IS NOT NULL").join(reached, "node", "left_semi")
+    return extended.unionByName(still_needed.withColumn("carried", F.lit(True)))
+
+
 def _lowest_free_colour(taken: DataFrame) -> DataFrame:
     """Per node, the lowest colour that follows a taken one and is not taken; null while a taken one is unknown."""
     marks = taken.selectExpr(

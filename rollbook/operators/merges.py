@@ -21,10 +21,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join of any kind on ``key``, in which null matches null."""
+    """A join on ``key`` in which null matches null: inner, full, or left of any kind."""
     twins = {name: f"_right_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
+    return joined.drop(*twins.values())
 
 
 def update_from(
@@ -47,19 +50,17 @@ def update_from(
 
 
 def compare_rows(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str] = ()) -> DataFrame:
-    """Compare two states of a table in one shuffle. Nulls in the key are equal here.
+    """Compare two states of a table, each with one row per ``key``. Nulls in the key are equal here.
 
     One row per key, with the other columns as the structs ``old`` and ``new`` (null where the key is absent)
     and the ``change`` that leads from one to the other: insert, delete, update or keep. An update is a difference
     in one of the ``compared`` columns, by default in any.
     """
     others = [name for name in new.columns if name not in key]
-    sides = old.select(*key, F.struct(*others).alias("old")).unionByName(
-        new.select(*key, F.struct(*others).alias("new")), allowMissingColumns=True
-    )
+    old, new = old.select(*key, F.struct(*others).alias("old")), new.select(*key, F.struct(*others).alias("new"))
     before, after = (F.struct(*(F.col(side)[name] for name in compared or others)) for side in ("old", "new"))
     change = F.when(F.isnull("old"), INSERT).when(F.isnull("new"), DELETE).when(before != after, UPDATE).otherwise(KEEP)
-    return sides.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new")).withColumn("change", change)
+    return join_nulls_equal(old, new, key, "full").withColumn("change", change)
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

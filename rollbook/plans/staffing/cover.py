@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF, WEEK_START
+from rollbook.defaults import AS_OF
 from rollbook.functions.dates import day_of, moment
 from rollbook.functions.enrolments import CLASS, has_type
 from rollbook.functions.nulls import or_default
@@ -17,29 +17,24 @@ from rollbook.operators.recurrence import each_lesson, moment_in_week
 from rollbook.plans.links import module_links, staff_links
 from rollbook.plans.staffing.teachers import appointed_teachers, teaching_appointment_ends
 from rollbook.plans.staffing.workload import staff_bookings
-from rollbook.plans.timetable.lessons import (
-    coming_lesson_series,
-    lesson_series,
-    lesson_span,
-    only_weeks,
-    weeks_beginning,
-)
+from rollbook.plans.timetable.lessons import coming_lesson_series, lesson_series, lesson_span, only_weeks, weeks_around
 from rollbook.scratch import stage
 from rollbook.sources.records import Records, Source, open_records
 
 
 def cover_candidates(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, week_start: date = WEEK_START, choices: int = 3
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, week_start: date | None = None, choices: int = 3
 ) -> DataFrame:
     """For each lesson of a week, the least busy free teachers who have taught its class in any year.
 
-    Teachers are ranked once per class reference and time of the week rather than once per lesson, so a reference
-    that is shared very widely does not multiply its lessons by its teachers. A lesson's best candidates are always
-    among the best of one of its references.
+    The week is that of ``as_of`` unless another is given. Teachers are ranked once per class reference and time of
+    the week rather than once per lesson, so a reference that is shared very widely does not multiply its lessons by
+    its teachers. A lesson's best candidates are always among the best of one of its references.
     """
     records = open_records(spark, source)
+    week_start = week_start or as_of.date() - timedelta(days=as_of.weekday())
     references = records["modules"].where("m_reference IS NOT NULL").selectExpr("m_id AS module_id", "m_reference")
-    series = only_weeks(lesson_series(records), weeks_beginning(records.year, week_start))
+    series = only_weeks(lesson_series(records), weeks_around(records.year, week_start))
     need = ["m_reference", "starts", "ends"]
     lessons = stage(
         each_lesson(series, records.year.first_monday)
@@ -132,7 +127,7 @@ def class_teacher_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 def _diaries(records: Records, week_start: date) -> DataFrame:
     """When each person is busy: one row per start, in the week and, for overnight lessons, its two neighbours."""
-    weeks = weeks_beginning(records.year, *(week_start + timedelta(weeks=offset) for offset in (-1, 0, 1)))
+    weeks = weeks_around(records.year, week_start, margin=1)
     return (
         each_lesson(only_weeks(staff_bookings(records), weeks), records.year.first_monday)
         .groupBy("staff_id", F.col("starts").alias("busy_from"))

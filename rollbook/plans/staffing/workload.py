@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.defaults import AS_OF
+from rollbook.functions.weeks import single_week
 from rollbook.operators.recurrence import clashing_series, each_week, moment_in_week
 from rollbook.operators.sets import count_members
 from rollbook.plans.links import rosters, staff_links
@@ -17,23 +18,21 @@ from rollbook.sources.records import Records, Source, open_records
 def teacher_weekly_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Each staff member's booked and actual contact minutes per week, with a running total for the year.
 
-    Time that is booked twice counts once as contact. Lessons that start together are merged first, so a
-    person's week has at most one row per minute however many lessons it holds.
+    Time that is booked twice counts once as contact. Bookings are shuffled once, by person, while they are still
+    series; the lessons that they expand to never leave their task.
     """
     records = open_records(spark, source)
-    starts = (
-        each_week(staff_bookings(records))
-        .groupBy("staff_id", "week", "start_minute")
-        .agg(
-            F.count("*").alias("lessons"),
-            F.sum("minutes").alias("booked"),
-            F.max(F.col("start_minute") + F.col("minutes")).alias("end_minute"),
-        )
+    bookings = staff_bookings(records).selectExpr(
+        "staff_id", "weeks", "start_minute", "start_minute + minutes AS end_minute", "1 AS lessons", "minutes AS booked"
     )
+    if overbooked := records.hot_keys("staff_activities", "sa_activitystaff"):
+        is_overbooked = overbooked.include("staff_id")
+        bookings = bookings.where(~is_overbooked).unionByName(_merge_simultaneous(bookings.where(is_overbooked)))
     earlier = Window.partitionBy("staff_id", "week").orderBy("start_minute").rowsBetween(Window.unboundedPreceding, -1)
     new_time_from = F.greatest("start_minute", F.max("end_minute").over(earlier))
     return (
-        starts.withColumn("contact", F.greatest(F.col("end_minute") - new_time_from, F.lit(0)))
+        each_week(bookings.repartition("staff_id"))
+        .withColumn("contact", F.greatest(F.col("end_minute") - new_time_from, F.lit(0)))
         .groupBy("staff_id", "week")
         .agg(F.sum("lessons").alias("lessons"), F.sum("booked").alias("booked"), F.sum("contact").alias("contact"))
         .select(
@@ -75,3 +74,16 @@ def teacher_caseload(spark: SparkSession, source: Source, as_of: datetime = AS_O
 def staff_bookings(records: Records) -> DataFrame:
     """The weekly series of each linked person, whether or not they are in the staff table."""
     return staff_links(records).join(lesson_series(records), "activity_id")
+
+
+def _merge_simultaneous(bookings: DataFrame) -> DataFrame:
+    """Sum up lessons that start together, which leaves a person at most one row per minute of the year."""
+    return (
+        each_week(bookings)
+        .groupBy("staff_id", single_week("week").alias("weeks"), "start_minute")
+        .agg(
+            F.max("end_minute").alias("end_minute"),
+            F.sum("lessons").alias("lessons"),
+            F.sum("booked").alias("booked"),
+        )
+    )

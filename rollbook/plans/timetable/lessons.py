@@ -128,12 +128,12 @@ def only_weeks(series: DataFrame, weeks: Column) -> DataFrame:
     return series.withColumn("weeks", shared_weeks("weeks", weeks)).where("weeks != 0")
 
 
-def weeks_beginning(year: AcademicYear, *mondays: date) -> Column:
-    """The set of the given weeks. Those outside the year are left out, as they have no lessons."""
-    if any(monday.weekday() != 0 for monday in mondays):
-        raise ValueError(f"a week begins on a Monday, not on {', '.join(f'{day:%A %Y-%m-%d}' for day in mondays)}")
-    numbers = {(monday - year.first_monday).days // 7 for monday in mondays}
-    return F.lit(sum(1 << number for number in numbers if 0 <= number < MAX_WEEKS)).cast("long")
+def weeks_around(year: AcademicYear, monday: date, margin: int = 0) -> Column:
+    """The set of one week and ``margin`` weeks on either side. Those outside the year have no lessons anyway."""
+    if monday.weekday() != 0:
+        raise CalendarError(f"a week begins on a Monday, not on {monday:%A %Y-%m-%d}")
+    week = (monday - year.first_monday).days // 7
+    return F.lit(sum(1 << number for number in range(MAX_WEEKS) if abs(number - week) <= margin)).cast("long")
 
 
 def grid_slots(records: Records) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import MINUTES_PER_DAY, days_between, minute_of_week, minutes_between
 from rollbook.functions.nulls import count_entries
-from rollbook.functions.weeks import MAX_WEEKS, MINUTES_PER_WEEK, shared_weeks, single_week
+from rollbook.functions.weeks import MAX_WEEKS, MINUTES_PER_WEEK, earliest_week, shared_weeks, single_week
 from rollbook.operators.graphs import vertex_cover
 from rollbook.operators.lookups import collect_bounded
 from rollbook.operators.recurrence import SERIES_COLUMNS, clashing_series, each_cell
@@ -21,6 +21,9 @@ PERSON = ["is_staff", "person"]
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 WEEKEND_BEGINS = WEEKDAYS.index("Sat") * MINUTES_PER_DAY
 
+# More bookings than this for one person at one moment are resolved as a group instead of clash by clash.
+PILE_UP = 8
+
 
 def timetable_clash_repair(spark: SparkSession, source: Source) -> DataFrame:
     """A short list of moves after which no teacher or student is booked twice this year.
@@ -35,13 +38,13 @@ def timetable_clash_repair(spark: SparkSession, source: Source) -> DataFrame:
     records = open_records(spark, source)
     series = stage(lesson_series(records))
     attendees = stage(_attendees(records, series))
-    clashes = clashing_series(attendees.join(series, "activity_id"), PERSON, "activity_id")
-    giving_way = vertex_cover(clashes.selectExpr("a.id AS a", "b.id AS b")).toDF("activity_id")
+    giving_way = _giving_way(attendees.join(series, "activity_id"))
 
     movers = series.join(giving_way, "activity_id", "left_semi")
     staying = series.join(giving_way, "activity_id", "left_anti")
     placed = _place(movers.withColumn("options", _possible_starts(records)), staying, attendees)
-    return movers.join(placed.selectExpr("activity_id", "start_minute AS new_minute"), "activity_id", "left").select(
+    moves = movers.join(placed.selectExpr("activity_id", "start_minute AS new_minute"), "activity_id", "left")
+    return moves.where("new_minute IS DISTINCT FROM start_minute").select(
         "activity_id",
         F.when(F.isnull("new_minute"), "unplaced").otherwise("moved").alias("outcome"),
         *_day_and_time("start_minute", "old"),
@@ -59,11 +62,26 @@ def _attendees(records: Records, series: DataFrame) -> DataFrame:
     )
 
 
+def _giving_way(bookings: DataFrame) -> DataFrame:
+    """Few activities without which there is no clash.
+
+    Of a person's activities whose first lessons start together, at most one can stay. Where many do, the others are
+    taken out first, so that a placeholder teacher or student does not fill the clash graph with all their pairs.
+    """
+    same_moment = [*PERSON, "start_minute", "first_week"]
+    starts = bookings.withColumn("first_week", earliest_week("weeks"))
+    piles = starts.groupBy(*same_moment).agg(F.min("activity_id").alias("first"), F.count("*").alias("size"))
+    piled_up = starts.join(stage(piles.where(F.col("size") > PILE_UP)), same_moment).where("activity_id != first")
+    taken_out = stage(piled_up.select("activity_id").distinct())
+    clashes = clashing_series(bookings.join(taken_out, "activity_id", "left_anti"), PERSON, "activity_id")
+    return vertex_cover(clashes.selectExpr("a.id AS a", "b.id AS b")).toDF("activity_id").unionByName(taken_out)
+
+
 def _possible_starts(records: Records) -> Column:
-    """The minutes of the week at which a series could start, weekdays first and then the nearest.
+    """The minutes of the week at which a series could start: its present one, then weekdays, nearest first.
 
-    A slot must start then in each of the series' weeks that the grid covers, and the lesson must be over when
-    that day's last slot is.
+    At a new time, a slot must start in each of the series' weeks that the grid covers, and the lesson must be over
+    when that day's last slot is.
     """
     weekly_slots = (
         records["timeslots"]
@@ -88,7 +106,7 @@ def _possible_starts(records: Records) -> Column:
     def preference(start: Column) -> Column:
         return F.struct(start >= WEEKEND_BEGINS, F.abs(start - F.col("start_minute")), start.alias("start"))
 
-    return F.sort_array(F.transform(fitting.start, preference)).start
+    return F.array_union(F.array("start_minute"), F.sort_array(F.transform(fitting.start, preference)).start)
 
 
 def _place(movers: DataFrame, staying: DataFrame, attendees: DataFrame) -> DataFrame:
@@ -104,17 +122,24 @@ def _place(movers: DataFrame, staying: DataFrame, attendees: DataFrame) -> DataF
         waiting = stage(_strike_out(waiting, movers_attendees, diaries).where(F.size("options") > 0))
         if placed and waiting.isEmpty():
             return reduce(DataFrame.unionByName, placed)
-        booked = stage(_winning_bids(waiting.withColumn("start_minute", _bid(len(placed))), movers_attendees))
+        booked = stage(_winning_bids(_bids(waiting, attempt=len(placed)), movers_attendees))
         placed.append(booked)
         waiting = waiting.join(booked, "activity_id", "left_anti")
 
 
-def _bid(attempt: int) -> Column:
-    """The first bid is for the best option. Later ones scatter ever more widely, so that rivals stop colliding."""
+def _bids(waiting: DataFrame, attempt: int) -> DataFrame:
+    """Each mover at the ``start_minute`` that it bids for, with the bid's ``rank``.
+
+    A mover whose old time has come free bids for that and ranks first; then come those with the fewest options.
+    Later attempts scatter ever more widely over the options, so that rivals stop colliding.
+    """
     on_weekdays = count_entries("options", lambda start: start < WEEKEND_BEGINS)
     eligible = F.when(on_weekdays > 0, on_weekdays).otherwise(F.size("options"))
-    reach = F.least(eligible, F.lit(min(4**attempt, MINUTES_PER_WEEK)))
-    return F.get("options", F.pmod(F.hash("activity_id", F.lit(attempt)), reach))
+    chance = F.hash("activity_id", F.lit(attempt))
+    must_move = ~F.array_contains("options", F.col("start_minute"))
+    option = F.when(must_move, F.pmod(chance, F.least(eligible, F.lit(min(4**attempt, MINUTES_PER_WEEK))))).otherwise(0)
+    rank = F.struct(must_move, F.size("options"), chance, "activity_id")
+    return waiting.withColumns({"start_minute": F.get("options", option), "rank": rank})
 
 
 def _diaries(bookings: DataFrame) -> DataFrame:
@@ -146,9 +171,8 @@ def _strike_out(waiting: DataFrame, attendees: DataFrame, diaries: DataFrame) ->
 
 
 def _winning_bids(bids: DataFrame, attendees: DataFrame) -> DataFrame:
-    """The bids that come first in every half-hour of every one of their people. Fewer options rank higher."""
-    rank = F.struct(F.size("options"), F.hash("activity_id"), "activity_id")
-    claims = each_cell(bids).select("activity_id", "cell", rank.alias("rank")).join(attendees, "activity_id")
+    """The bids that come first in every half-hour of every one of their people."""
+    claims = each_cell(bids).select("activity_id", "cell", "rank").join(attendees, "activity_id")
     granted = claims.groupBy(*PERSON, "cell").agg(F.min("rank").activity_id.alias("activity_id"))
     balance = claims.select("activity_id", F.lit(1).alias("open")).unionByName(
         granted.select("activity_id", F.lit(-1).alias("open"))

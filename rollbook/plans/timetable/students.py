@@ -15,7 +15,7 @@ from rollbook.operators.recurrence import clashing_series, each_lesson, moment_i
 from rollbook.operators.skew import salted_join
 from rollbook.plans import links
 from rollbook.plans.learners.cohort import cohort_students
-from rollbook.plans.timetable.lessons import lesson_series, only_weeks, weeks_beginning
+from rollbook.plans.timetable.lessons import lesson_series, only_weeks, weeks_around
 from rollbook.sources.records import Records, Source, open_records
 
 
@@ -25,7 +25,7 @@ def student_week_timetable(spark: SparkSession, source: Source, week_start: date
     ``gap_minutes`` is null for the first lesson of a day and negative for a clash.
     """
     records = open_records(spark, source)
-    series = only_weeks(lesson_series(records, "a_name"), weeks_beginning(records.year, week_start))
+    series = only_weeks(lesson_series(records, "a_name"), weeks_around(records.year, week_start))
     class_lessons = links.module_links(records).join(each_lesson(series, records.year.first_monday), "activity_id")
     lesson = ["student_id", "activity_id", "lesson_start", "lesson_end", F.col("a_name").alias("activity_name")]
     attended = links.for_each_student(class_lessons, records).select(*lesson).distinct()

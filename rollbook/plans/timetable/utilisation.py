@@ -29,11 +29,11 @@ def slot_utilisation(spark: SparkSession, source: Source, as_of: datetime = AS_O
     running = stage(_weekly_slots_of_activities(records))
     teachers = appointed_teachers(spark, records, as_of)
     staff = links.staff_links(records).join(running, "activity_id")
-    students = links.for_each_student(links.module_links(records).join(running, "activity_id"), records)
+    classes = _busy_weeks(links.module_links(records).join(running, "activity_id"), "module_id")
     counted = {
         "running_activities": (running, "activity_id"),
         "busy_staff": (staff, "staff_id"),
-        "busy_students": (students, "student_id"),
+        "busy_students": (links.for_each_student(classes, records), "student_id"),
         "busy_teachers": (staff.join(teachers, "staff_id", "left_semi"), "staff_id"),
     }
     slots = records["timeslots"].select("calendar_date", "lesson_num")
@@ -55,10 +55,13 @@ def _weekly_slots_of_activities(records: Records) -> DataFrame:
     )
 
 
+def _busy_weeks(bookings: DataFrame, who: str) -> DataFrame:
+    return bookings.groupBy(who, *WEEKLY_SLOT).agg(F.bit_or("weeks").alias("weeks"))
+
+
 def _count_per_slot(bookings: DataFrame, who: str) -> DataFrame:
-    busy_weeks = bookings.groupBy(who, *WEEKLY_SLOT).agg(F.bit_or("weeks").alias("weeks"))
     return (
-        each_week(busy_weeks.groupBy(*WEEKLY_SLOT, "weeks").count())
+        each_week(_busy_weeks(bookings, who).groupBy(*WEEKLY_SLOT, "weeks").count())
         .groupBy(F.date_add("first_date", 7 * F.col("week")).alias("calendar_date"), "lesson_num")
         .agg(F.sum("count").alias("count"))
     )

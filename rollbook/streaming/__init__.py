@@ -2,7 +2,10 @@
 
 Each job works through the files that have arrived since it last ran, ``files_per_batch`` at a time, and returns
 its table. Its progress and state are kept under ``target``, so it can be scheduled as often as needed and
-stopped at any point. Corrections reach these records years late, so no job has a watermark and no row is ever
-too late. State about people and classes lives in Spark's state store, for which ``build_session`` selects RocksDB.
-The audit trail is too large for that, and is remembered in a table divided by time.
+stopped at any point. The tables that a job only looks things up in are taken as fixed: to apply a change in them
+to earlier rows, start a new ``target``.
+
+Corrections reach these records years late, so no job has a watermark and no row is ever too late. State about
+people and classes lives in Spark's state store, for which ``build_session`` selects RocksDB. The audit trail is too
+large for that, and is remembered in a table divided by time.
 """

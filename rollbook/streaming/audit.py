@@ -17,6 +17,7 @@ from rollbook.scratch import scratch_folder, stage
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.stored import Partitioning, StoredTable
 from rollbook.streaming.sinks import awaits, for_each_batch, upsert_stream
+from rollbook.streaming.skew import remembered_hot_keys
 
 SESSION_GAP_MINUTES = 30
 
@@ -31,9 +32,10 @@ def stream_time_at_address(
     """The time at their address of each student whose address has no start date, as the audit trail reveals it.
 
     An earlier insert that arrives late corrects the students of that address. The table holds when the address
-    was first inserted; the days are counted on reading, so they are right for any ``as_of``.
+    was first inserted; the days up to ``as_of`` are counted on reading, so they need no rewriting as time passes.
     """
     records = open_records(spark, source)
+    target = target or scratch_folder(spark, "stays")
     residents = (
         records["students"]
         .where(has_present_address(as_of) & F.isnull("address.a_start"))
@@ -41,10 +43,11 @@ def stream_time_at_address(
     )
     crowded = records.hot_keys("students", "p_personaddress")
     addresses = residents.selectExpr("address_id AS sat_id").distinct()
-    trail = records.stream("audit_trail", files_per_batch).join(addresses, "sat_id", "left_semi")
+    flooding = remembered_hot_keys(records, "audit_trail", "sat_id", target)
+    trail = salted_join(records.stream("audit_trail", files_per_batch), addresses, ["sat_id"], "left_semi", flooding)
     stays = upsert_stream(
         first_inserts(trail).withColumnRenamed("sat_id", "address_id"),
-        StoredTable(spark, target or scratch_folder(spark, "stays"), Partitioning.by_hash(spark, "student_id")),
+        StoredTable(spark, target, Partitioning.by_hash(spark, "student_id")),
         key=["student_id"],
         prepare=lambda changed: salted_join(residents, changed, ["address_id"], hot=crowded),
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook import files
 from rollbook.functions.enrolments import COURSE, CURRENT, PROGRAMME, has_status, has_type, is_funded_under, is_live
-from rollbook.operators.skew import HotKeys, salted_join
+from rollbook.operators.skew import salted_join
 from rollbook.plans.links import module_links, of_known_modules
 from rollbook.scratch import scratch_folder
-from rollbook.sources.records import Records, Source, open_records
+from rollbook.sources.records import Source, open_records
 from rollbook.sources.stored import Partitioning, StoredTable
 from rollbook.streaming.sinks import append_stream, upsert_stream
+from rollbook.streaming.skew import remembered_hot_keys
 
 
 def stream_activity_headcount(
@@ -19,15 +19,16 @@ def stream_activity_headcount(
     """The exact number of distinct current students of each activity, and the latest start among them.
 
     The state has one entry per activity and student instead of one set per activity, so a tutorial for everybody
-    is spread over all tasks. Adaptive execution is off in stateful streams, so its join is salted here.
+    is spread over all tasks.
     """
     records = open_records(spark, source)
+    target = target or scratch_folder(spark, "headcounts")
     enrolments = (
         records.stream("enrolments", files_per_batch)
         .where(has_status(CURRENT) & F.isnotnull("e_student"))
         .selectExpr("e_id", "e_module AS module_id", "e_student", "e_start")
     )
-    crowded = records.hot_keys("enrolments", "e_module")
+    crowded = remembered_hot_keys(records, "enrolments", "e_module", target)
     seats = salted_join(enrolments, of_known_modules(module_links(records), records), ["module_id"], hot=crowded)
     # A student who arrives again adds no head, but may bring a later start.
     headcounts = (
@@ -37,7 +38,6 @@ def stream_activity_headcount(
         .groupBy("activity_id")
         .agg(F.count("e_student").cast("int").alias("no_of_students"), F.max("e_start").alias("latest_start"))
     )
-    target = target or scratch_folder(spark, "headcounts")
     table = StoredTable(spark, target, Partitioning.by_hash(spark, "activity_id"))
     return upsert_stream(headcounts, table, ["activity_id"])
 
@@ -59,17 +59,10 @@ def stream_course_programme_match(
     programmes = live.where(has_type(PROGRAMME)).selectExpr(
         "e_id AS programme_enrolment", "e_module AS programme_id", "e_level AS prog_level"
     )
+    crowded = remembered_hot_keys(records, "enrolments", "e_parent", target)
     matches = (
-        salted_join(courses, programmes, ["programme_enrolment"], hot=_crowded_programmes(records, target))
+        salted_join(courses, programmes, ["programme_enrolment"], hot=crowded)
         .where(is_funded_under("prog_level", "ei_ilraimtype"))
         .select("course_enrolment", "programme_enrolment", "student_id", "course_id", "programme_id", "prog_level")
     )
     return append_stream(matches, target)
-
-
-def _crowded_programmes(records: Records, target: str) -> HotKeys:
-    """The salts are part of the join's stored state, so the keys that were hot at the first run stay so."""
-    path = f"{target}/_hot_keys.json"
-    if not files.exists(records.spark, path):
-        files.create_json(records.spark, path, dict(records.hot_keys("enrolments", "e_parent").salts))
-    return HotKeys({int(found): salts for found, salts in files.read_json(records.spark, path).items()})

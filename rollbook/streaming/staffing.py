@@ -11,6 +11,7 @@ from rollbook.plans.timetable.lessons import coming_lesson_series
 from rollbook.scratch import scratch_folder
 from rollbook.sources.records import Source, open_records
 from rollbook.streaming.sinks import append_stream
+from rollbook.streaming.skew import remembered_hot_keys
 
 
 def stream_staff_lessons(
@@ -22,17 +23,19 @@ def stream_staff_lessons(
 ) -> DataFrame:
     """Staff calendars: the coming lessons of an activity are added when a member of staff is first linked to it."""
     records = open_records(spark, source)
+    target = target or scratch_folder(spark, "staff-calendars")
     new_links = (
         records.stream("staff_activities", files_per_batch)
         .selectExpr("sa_activitystaff AS staff_id", "sa_activity AS activity_id")
         .dropna()
         .dropDuplicates()
     )
-    staff = records["staff"].select("staff_id")
-    of_staff = salted_join(new_links, staff, ["staff_id"], hot=records.hot_keys("staff_activities", "sa_activitystaff"))
+    busy_staff = remembered_hot_keys(records, "staff_activities", "sa_activitystaff", target)
+    shared_activities = remembered_hot_keys(records, "staff_activities", "sa_activity", target)
+    of_staff = salted_join(new_links, records["staff"].select("staff_id"), ["staff_id"], hot=busy_staff)
     series = coming_lesson_series(records, as_of, "a_name")
-    bookings = salted_join(of_staff, series, ["activity_id"], hot=records.hot_keys("staff_activities", "sa_activity"))
+    bookings = salted_join(of_staff, series, ["activity_id"], hot=shared_activities)
     lessons = each_lesson(bookings, records.year.first_monday).selectExpr(
         "staff_id", "activity_id", "lesson_start", "lesson_end", "a_name AS activity_name"
     )
-    return append_stream(lessons, target or scratch_folder(spark, "staff-calendars"))
+    return append_stream(lessons, target)

@@ -10,7 +10,7 @@ from rollbook.plans.timetable.exams import exam_sittings
 from rollbook.plans.timetable.repair import WEEKDAYS, timetable_clash_repair
 from rollbook.statements import with_uses
 from tests.college import activity, enrolment
-from tests.comparing import sql_rows
+from tests.comparing import assert_rows, sql_rows
 
 ENTRIES = """SELECT list(DISTINCT e_module) FROM enrolments
     WHERE e_type = 'CS' AND e_status = '1' AND e_student IS NOT NULL AND e_module IS NOT NULL GROUP BY e_student"""
@@ -89,3 +89,11 @@ def test_one_long_activity_gives_way_to_two_short_ones(spark, college):
     )
     moves = timetable_clash_repair(spark, source).select("activity_id", "outcome", "new_day", "new_start")
     assert sorted(moves.collect()) == [(1, "moved", "Tue", "09:00"), (4, "unplaced", None, None)]
+
+
+def test_a_pile_up_on_one_teacher_fills_the_week_and_no_more(spark, college):
+    activities = [activity(n, "2024-09-02 09:00", "2025-06-23 10:00") for n in range(300)]
+    source = college(activities=activities, staff_activities=[(n, n, 5) for n in range(300)])
+    moves = timetable_clash_repair(spark, source).collect()
+    other_slots = list(itertools.product(WEEKDAYS, ["09:00", "10:00", "11:00"]))[1:]
+    assert_rows([(move.new_day, move.new_start) for move in moves], other_slots + [(None, None)] * 279)

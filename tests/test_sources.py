@@ -70,8 +70,9 @@ def test_a_day_must_be_in_exactly_one_week(spark, college):
 
 
 def test_any_text_survives_a_csv_extract(spark, frame, tmp_path):
-    pieces = ["", " ", '"', ",", "\n", "\r", "\\", "#", "\t", "é😀", "null"]
-    texts = [None, "x" * 100_000, *("".join(parts) for parts in itertools.product(pieces, repeat=3))]
+    pieces = ["", " ", '"', ",", "\n", "\r", "\\", "#", "\t", "é😀", "\0", "\u2028", "null"]
+    combinations = [*itertools.product(pieces, repeat=3), *itertools.product('",\nx', repeat=5)]
+    texts = [None, "x" * 100_000, *("".join(parts) for parts in combinations)]
     times = itertools.cycle([None, at("2025-03-30 01:30:00.000001"), at("0001-01-01"), at("9999-12-31 23:59:59")])
     rows = [(text, FIRST_ID + n, next(times), text) for n, text in enumerate(texts)]
     table = frame("first string, id long, time timestamp_ntz, last string", rows)

@@ -8,13 +8,19 @@ import pytest
 from rollbook import StoredTable, open_records
 from rollbook.defaults import AS_OF
 from rollbook.errors import CalendarError, KeyViolation
-from rollbook.jobs.timetable import merge_teacher_timetable, refresh_teacher_timetable, timetable_refresh_sequence
+from rollbook.jobs.timetable import (
+    REHEARSAL,
+    merge_teacher_timetable,
+    refresh_teacher_timetable,
+    timetable_refresh_sequence,
+)
 from rollbook.plans.staffing.teachers import teacher_class_activities, teacher_class_linked_activities
 from rollbook.plans.staffing.workload import teacher_clashes
 from rollbook.plans.timetable.grid import corrected_timetable, published_timetable
 from rollbook.plans.timetable.lessons import week_pattern_dates
+from rollbook.statements import statement
 from tests.college import activity, at, enrolment
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, sql_rows
 
 NEXT_WEEK = at("2025-01-22 12:00")
 
@@ -95,6 +101,17 @@ def test_weeks_roll_off_and_refused_runs_change_nothing(spark, college, caplog):
     assert "2025-08-06 is in 0 weeks" in caplog.text
 
 
+def test_the_rehearsal_on_the_sample_college_follows_the_sql_statement(spark, sample):
+    expected, stored = [], None
+    for as_of, outcome in zip(REHEARSAL, ["loaded", "refused", "loaded", "loaded", "refused"], strict=True):
+        if outcome == "loaded":
+            timetable = statement("refresh_teacher_timetable").replace(str(AS_OF), str(as_of))
+            figures = "count(*), count(activity_id), min(calendar_date), max(calendar_date)"
+            [stored] = sql_rows(sample, f"SELECT {figures} FROM ({timetable})")
+        expected.append((len(expected) + 1, as_of, outcome, *stored))
+    assert_rows(timetable_refresh_sequence(spark, sample), expected)
+
+
 def test_a_merge_publishes_its_changes_once_even_after_a_stop(spark, college, tmp_path, stop_before_commit):
     target = str(tmp_path / "timetable")
     merge_teacher_timetable(spark, college(**ONE_CLASS), AS_OF, target)
