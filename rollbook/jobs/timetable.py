@@ -1,7 +1,7 @@
 """Keeping the stored teacher timetable up to date."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -14,7 +14,7 @@ from rollbook.functions.dates import moment, monday_of
 from rollbook.operators.merges import KEEP, UPDATE, compare_rows
 from rollbook.plans.timetable.grid import corrected_timetable, published_timetable
 from rollbook.scratch import scratch_folder, scratch_scope, stage
-from rollbook.sources.records import Source, open_records
+from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import DATE, ID, record
 from rollbook.sources.stored import Partitioning, StoredTable
 
@@ -27,27 +27,22 @@ REHEARSAL = (AS_OF, AUTUMN_CENSUS, AS_OF + timedelta(weeks=1), AS_OF + timedelta
 
 
 def refresh_teacher_timetable(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, target: str | None = None, view: str | None = None
 ) -> DataFrame:
     """Replace the stored teacher timetable with the published one from this week on, and return it.
 
     The run is refused, and the table stays as it was, unless the calendar has one current year and one week for
-    ``as_of`` and the staged occurrences and headcounts keep their keys.
+    ``as_of`` and the staged occurrences and headcounts keep their keys. If a catalog ``view`` is named, it is
+    switched to the new rows once they are complete.
     """
-    table = StoredTable(spark, target or scratch_folder(spark, "timetable"))
-    with scratch_scope(spark):
-        table.replace(published_timetable(open_records(spark, source), as_of), as_of=as_of.isoformat())
-    return table.read()
+    return _reload(published_timetable, open_records(spark, source), as_of, target, view)
 
 
 def refresh_teacher_timetable_corrected(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, target: str | None = None, view: str | None = None
 ) -> DataFrame:
     """Replace the stored teacher timetable with one that has true overlaps, all series and whole headcounts."""
-    table = StoredTable(spark, target or scratch_folder(spark, "timetable"))
-    with scratch_scope(spark):
-        table.replace(corrected_timetable(open_records(spark, source), as_of), as_of=as_of.isoformat())
-    return table.read()
+    return _reload(corrected_timetable, open_records(spark, source), as_of, target, view)
 
 
 def timetable_refresh_sequence(
@@ -103,3 +98,18 @@ def merge_teacher_timetable(
         StoredTable(spark, f"{target}/changes/{table.version + 1}").replace(changes, as_of=as_of.isoformat())
         table.apply(differences, ROW_KEY, new.schema, as_of=as_of.isoformat())
     return changes
+
+
+def _reload(
+    timetable: Callable[[Records, datetime], DataFrame],
+    records: Records,
+    as_of: datetime,
+    target: str | None,
+    view: str | None,
+) -> DataFrame:
+    table = StoredTable(records.spark, target or scratch_folder(records.spark, "timetable"))
+    with scratch_scope(records.spark):
+        table.replace(timetable(records, as_of), as_of=as_of.isoformat())
+    if view:
+        table.expose_as(view)
+    return table.read()

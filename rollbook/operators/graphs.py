@@ -4,10 +4,11 @@ Each pass is staged in the shared checkpoint folder, so plans stay short and a l
 running tasks. No node's neighbours are ever gathered into one row, and no algorithm has a limit on passes.
 """
 
+import itertools
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import salted_join
@@ -31,15 +32,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge (``a``, ``b``) ties to another: its ``component``'s least node and ``size``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and its
-    neighbours has the lowest hash. The graph shrinks by a constant factor per pass, long chains included.
+    neighbours has the lowest hash. The graph shrinks by a constant factor per pass, long chains included. Every other
+    pass goes by the lowest id instead, which folds up a whole star around its least node at once.
     """
     merges = []
     edges = stage(_undirected(edges))
     while not merges or not edges.isEmpty():
-        seed = F.lit(len(merges))
-        lowest = _both_ways(edges).groupBy("node").agg(F.min_by("other", F.xxhash64("other", seed)).alias("other"))
-        label = F.when(F.xxhash64("other", seed) < F.xxhash64("node", seed), F.col("other")).otherwise(F.col("node"))
-        merges.append(stage(lowest.select("node", label.alias("label"))))
+        merges.append(stage(_lowest_neighbours(edges, attempt=len(merges))))
         edges = stage(_undirected(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
 
     labels = stage(reduce(lambda later, earlier: _relabel(earlier, "label", later), reversed(merges)))
@@ -76,21 +75,20 @@ def follow_parents(links: DataFrame) -> DataFrame:
 def greedy_colouring(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every node the lowest ``colour``, from 1, that none of its neighbours has.
 
-    ``nodes`` holds ``node``, its ``degree``, and a ``colour`` that is null unless it is fixed beforehand. A node
-    chooses as soon as all its neighbours of higher priority have (Jones and Plassmann, 1993). Priority goes to
-    the higher order of magnitude of degree, which saves colours, and then by hash, which saves passes.
+    ``nodes`` holds ``node``, its ``degree``, and a ``colour`` that is null unless it is fixed beforehand. In each pass
+    every other node that could have a lower colour bids for a random free one, and takes it unless a neighbour outbids
+    it. Colours only fall, so the passes end; and since rivals scatter, even a large clique needs only a few dozen.
     """
-    priority = F.struct(F.isnotnull("colour"), F.ceil(F.log2(F.col("degree") + 1)), F.xxhash64("node"), "node")
-    ranked = _with_both_ranks(_both_ways(_undirected(edges)), nodes.select("node", priority.alias("rank")))
-    waits_for = stage(ranked.where("other_rank > rank").select("node", "other"))
-
-    colours = nodes.select("node", "colour")
-    while not (open_nodes := colours.where("colour IS NULL").select("node")).isEmpty():
-        seen = open_nodes.join(waits_for, "node").join(colours.toDF("other", "colour"), "other")
-        # A colour 0 that is always taken makes 1 a candidate, also for a node without neighbours.
-        taken = seen.select("node", "colour").unionByName(open_nodes.withColumn("colour", F.lit(0)))
-        colours = stage(colours.where("colour IS NOT NULL").unionByName(_lowest_free_colour(taken)))
-    return colours
+    neighbours = stage(_both_ways(_undirected(edges)).join(nodes.where("colour IS NULL"), "node", "left_semi"))
+    colours = nodes.selectExpr("node", "degree", "colour", "colour IS NULL AS movable")
+    for attempt in itertools.count():
+        bids = stage(_colour_bids(colours, neighbours, attempt))
+        if bids.isEmpty():
+            return colours.select("node", "colour")
+        rivals = neighbours.join(bids, "node").join(bids.toDF("other", "other_rank", "bid"), ["other", "bid"])
+        granted = bids.join(rivals.where("other_rank > rank").select("node").distinct(), "node", "left_anti")
+        recoloured = colours.join(granted, "node", "left").withColumn("colour", F.coalesce("bid", "colour"))
+        colours = stage(recoloured.select(*colours.columns))
 
 
 def vertex_cover(edges: DataFrame) -> DataFrame:
@@ -112,6 +110,15 @@ def vertex_cover(edges: DataFrame) -> DataFrame:
     return _union(removed)
 
 
+def _lowest_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
+    def height(end: str) -> Column:
+        return F.xxhash64(end, F.lit(attempt)) if attempt % 2 else F.col(end)
+
+    lowest = _both_ways(edges).groupBy("node").agg(F.min_by("other", height("other")).alias("other"))
+    label = F.when(height("other") < height("node"), F.col("other")).otherwise(F.col("node"))
+    return lowest.select("node", label.alias("label"))
+
+
 def _first_steps(links: DataFrame) -> DataFrame:
     """One walk per node: where it has ``reached``, at what ``depth``, and its ``outcome`` if it has ended."""
     parents = links.select(F.col("node").alias("parent"), F.isnull("parent").alias("parent_is_root"))
@@ -138,16 +145,30 @@ def _double_stride(walks: DataFrame) -> DataFrame:
     return extended.unionByName(still_needed.withColumn("carried", F.lit(True)))
 
 
-def _lowest_free_colour(taken: DataFrame) -> DataFrame:
-    """Per node, the lowest colour that follows a taken one and is not taken; null while a taken one is unknown."""
-    marks = taken.selectExpr(
+def _colour_bids(colours: DataFrame, neighbours: DataFrame, attempt: int) -> DataFrame:
+    """``node``, ``rank`` and ``bid``: the first free colour from a random one on, cycling below the node's own.
+
+    That is the random colour, colour 1, or one after a neighbour's. Nodes that have the furthest to fall rank highest.
+    """
+    chance = F.xxhash64("node", F.lit(attempt))
+    ceiling = F.coalesce("colour", F.col("degree") + 2)
+    bidders = colours.where("movable AND colour IS DISTINCT FROM 1").select(
+        "node",
+        F.struct(F.isnull("colour"), ceiling, chance, "node").alias("rank"),
+        ceiling.alias("ceiling"),
+        (1 + F.pmod(chance, ceiling - 1)).cast("int").alias("aim"),
+    )
+    around_taken = neighbours.join(colours.selectExpr("node AS other", "colour").dropna(), "other").selectExpr(
         "node", "inline(array(struct(colour, true AS taken), struct(colour + 1 AS colour, false AS taken)))"
     )
     return (
-        marks.groupBy("node", "colour")
+        around_taken.unionByName(bidders.selectExpr("node", "explode(array(1, aim)) AS colour", "false AS taken"))
+        .groupBy("node", "colour")
         .agg(F.bool_or("taken").alias("taken"))
-        .groupBy("node")
-        .agg(F.expr("CASE WHEN every(colour IS NOT NULL) THEN min(colour) FILTER (WHERE NOT taken) END AS colour"))
+        .join(bidders, "node")
+        .where("NOT taken AND colour < ceiling")
+        .groupBy("node", "rank")
+        .agg(F.expr("min_by(colour, pmod(colour - aim, ceiling)) AS bid"))
     )
 
 

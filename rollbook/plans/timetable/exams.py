@@ -18,8 +18,8 @@ def exam_sittings(spark: SparkSession, source: Source) -> DataFrame:
     ``conflicts`` is the number of courses with which a course shares a student.
 
     The courses of the busiest student all conflict, so they simply take the first sittings in turn. Even a
-    placeholder student who is enrolled on everything therefore adds no pairs and no passes. Only the other
-    courses look up their conflicts and choose one after another.
+    placeholder student who is enrolled on everything therefore adds no pairs. Only the other courses look up
+    their conflicts, and are then coloured with the sittings that those leave free.
     """
     entries = stage(rosters(open_records(spark, source), COURSE).withColumnRenamed("module_id", "node"))
     reach = count_members(entries, entries.withColumnRenamed("node", "other"), "node", "student_id", "other")

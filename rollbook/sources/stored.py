@@ -106,6 +106,11 @@ class StoredTable:
         stored, kept = self._split_by(changes, schema)
         self._commit(apply_changes(stored, changes, key), kept, notes)
 
+    def expose_as(self, view: str) -> None:
+        """Point a catalog view at the present version, so that SQL readers and dashboards have a lasting name."""
+        folders = f"{self.folder}/{{{','.join(self._state['folders'])}}}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folders}`")
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses: earlier versions, and writes that never finished."""
         live = {folder.split("/")[0] for folder in self._state["folders"]}

@@ -40,8 +40,9 @@ def test_no_student_has_two_exams_at_once_and_none_could_be_earlier(spark, reque
 
 
 @pytest.mark.usefixtures("hot_keys_everywhere")
-def test_a_student_on_hundreds_of_courses_needs_no_pass_per_course(spark, college):
-    seats = [(0, course) for course in range(500)] + [(n, course) for n in range(1, 60) for course in (n, 500 + n)]
+def test_students_on_hundreds_of_courses_need_no_pass_per_course(spark, college):
+    taken = {0: range(500), 1: range(450, 650), **{n: (n, 600 + n) for n in range(2, 90)}}
+    seats = [(who, course) for who in taken for course in taken[who]]
     assert_lawful_sittings(spark, college(enrolments=[enrolment(n, "CS", *seat) for n, seat in enumerate(seats)]))
 
 

@@ -84,6 +84,13 @@ def test_a_refused_reload_leaves_the_last_good_table(spark, college, tmp_path):
     assert_rows(StoredTable(spark, target).read(), loaded)
 
 
+def test_the_dashboards_view_follows_each_reload(spark, college, tmp_path):
+    source = college(**ONE_CLASS)
+    for as_of in (AS_OF, NEXT_WEEK):
+        loaded = refresh_teacher_timetable(spark, source, as_of, str(tmp_path), view="default.teacher_timetable")
+        assert_rows(spark.table("default.teacher_timetable"), loaded)
+
+
 def test_weeks_roll_off_and_refused_runs_change_nothing(spark, college, caplog):
     off_grid, last_week = at("2025-08-06"), at("2025-01-29")
     with caplog.at_level(logging.WARNING):
