@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge (``a``, ``b``) ties to another: its ``component``'s least node and ``size``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and its
-    neighbours has the lowest hash. The graph shrinks by a constant factor per pass, long chains included. Every other
+    neighbours has the lowest hash. The graph shrinks by a constant factor per pass, long chains included. The first
     pass goes by the lowest id instead, which folds up a whole star around its least node at once.
     """
     merges = []
@@ -112,7 +112,7 @@ def vertex_cover(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
     def height(end: str) -> Column:
-        return F.xxhash64(end, F.lit(attempt)) if attempt % 2 else F.col(end)
+        return F.xxhash64(end, F.lit(attempt)) if attempt else F.col(end)
 
     lowest = _both_ways(edges).groupBy("node").agg(F.min_by("other", height("other")).alias("other"))
     label = F.when(height("other") < height("node"), F.col("other")).otherwise(F.col("node"))

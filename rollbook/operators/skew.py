@@ -51,6 +51,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all tasks before each becomes dozens; Spark would size the tasks by the rows' present bytes."""
+    return rows.repartition(task_count(rows.sparkSession), *key)
+
+
 def hot_keys(rows: DataFrame, *key: str) -> HotKeys:
     """Estimate from a small probe which keys are hot. The answer decides how work is divided, never its result.
 
@@ -81,9 +86,9 @@ def salted_join(
     if not hot:
         return rows.join(other, list(key), how)
     salts = hot.salts_for(*key)
-    spread = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 def left_join_many(rows: DataFrame, details: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:

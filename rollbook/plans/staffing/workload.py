@@ -9,6 +9,7 @@ from rollbook.defaults import AS_OF
 from rollbook.functions.weeks import single_week
 from rollbook.operators.recurrence import clashing_series, each_week, moment_in_week
 from rollbook.operators.sets import count_members
+from rollbook.operators.skew import spread
 from rollbook.plans.links import rosters, staff_links
 from rollbook.plans.staffing.teachers import current_assignments
 from rollbook.plans.timetable.lessons import lesson_series
@@ -31,7 +32,7 @@ def teacher_weekly_hours(spark: SparkSession, source: Source) -> DataFrame:
     earlier = Window.partitionBy("staff_id", "week").orderBy("start_minute").rowsBetween(Window.unboundedPreceding, -1)
     new_time_from = F.greatest("start_minute", F.max("end_minute").over(earlier))
     return (
-        each_week(bookings.repartition("staff_id"))
+        each_week(spread(bookings, "staff_id"))
         .withColumn("contact", F.greatest(F.col("end_minute") - new_time_from, F.lit(0)))
         .groupBy("staff_id", "week")
         .agg(F.sum("lessons").alias("lessons"), F.sum("booked").alias("booked"), F.sum("contact").alias("contact"))

@@ -17,6 +17,7 @@ from rollbook.functions.text import join_all
 from rollbook.operators.intervals import OverlapRule, fill_slots
 from rollbook.operators.keys import require_key
 from rollbook.operators.recurrence import each_lesson
+from rollbook.operators.skew import spread
 from rollbook.plans import links
 from rollbook.plans.timetable import staging
 from rollbook.plans.timetable.lessons import grid_slots, lesson_series, lesson_span, slot_span
@@ -91,13 +92,13 @@ def teacher_day_grid(spark: SparkSession, source: Source, as_of: datetime = AS_O
 
 
 def _labelled(bookings: DataFrame, start: Column) -> DataFrame:
-    """Add the texts that all occurrences of a booking share, and even out the tasks before each row becomes dozens."""
+    """Add the texts that all occurrences of a booking share, so that they are formatted once."""
     labels = {
         "from_time": time_of_day(start),
         "to_time": time_of_day(whole_minute("a_end")),
         "detls": join_all(",", "a_reference", "staff_reference", "no_of_students"),
     }
-    return bookings.hint("rebalance").withColumns(labels)
+    return spread(bookings).withColumns(labels)
 
 
 def _on_grid(records: Records, window: PlanningWindow, events: DataFrame, rule: OverlapRule) -> DataFrame:

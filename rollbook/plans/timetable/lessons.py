@@ -23,6 +23,7 @@ from rollbook.functions.weeks import (
 from rollbook.operators.columns import compute_once
 from rollbook.operators.intervals import fill_slots, join_on_overlap
 from rollbook.operators.recurrence import SERIES_COLUMNS, each_lesson, each_mark, with_marks
+from rollbook.operators.skew import spread
 from rollbook.sources.records import Records, Source, open_records
 
 
@@ -54,7 +55,7 @@ def lesson_occurrences(spark: SparkSession, source: Source) -> DataFrame:
 def lesson_slot_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Every slot with the lessons that truly overlap it, and whether the published timetable shows each there."""
     records = open_records(spark, source)
-    lessons = each_lesson(lesson_series(records).hint("rebalance"), records.year.first_monday)
+    lessons = each_lesson(spread(lesson_series(records)), records.year.first_monday)
     lesson, slot = lesson_span(), slot_span()
     return fill_slots(lessons, lesson, grid_slots(records), slot).select(
         "calendar_date",
@@ -72,7 +73,7 @@ def off_grid_lessons(spark: SparkSession, source: Source) -> DataFrame:
     ``hidden_lessons`` touch no slot at all; ``off_grid_minutes`` also counts the parts of others that stick out.
     """
     records = open_records(spark, source)
-    series = lesson_series(records)
+    series = spread(lesson_series(records), "activity_id")
     on_grid = (
         join_on_overlap(each_lesson(series, records.year.first_monday), lesson_span(), grid_slots(records), slot_span())
         .groupBy("activity_id")

@@ -13,7 +13,7 @@ from rollbook.functions.weeks import DAY, MINUTE, WEEK, from_ticks
 from rollbook.operators.keys import key_violations
 from rollbook.operators.recurrence import each_mark, with_marks
 from rollbook.operators.sets import count_members
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import salted_join, spread
 from rollbook.plans.links import all_staff_links, module_links, of_known_modules, rosters
 from rollbook.sources.calendar import PlanningWindow
 from rollbook.sources.records import Records, Source, open_records
@@ -31,7 +31,7 @@ def staff_occurrences(spark: SparkSession, source: Source, as_of: datetime = AS_
     """
     records = open_records(spark, source)
     series = staffed_series(records, PlanningWindow.read(records["timeslots"], as_of))
-    return each_occurrence(series, records.year).select(*OCCURRENCE_KEY, "activity_end")
+    return each_occurrence(spread(series), records.year).select(*OCCURRENCE_KEY, "activity_end")
 
 
 def activity_headcount(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:

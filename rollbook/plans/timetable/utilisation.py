@@ -9,6 +9,7 @@ from rollbook.defaults import AS_OF
 from rollbook.functions.weeks import MAX_WEEKS, WEEK, divide, single_week
 from rollbook.operators.intervals import join_on_overlap
 from rollbook.operators.recurrence import each_lesson, each_week
+from rollbook.operators.skew import spread
 from rollbook.plans import links
 from rollbook.plans.staffing.teachers import appointed_teachers
 from rollbook.plans.timetable.lessons import grid_slots, lesson_series, lesson_span, slot_span
@@ -45,7 +46,7 @@ def slot_utilisation(spark: SparkSession, source: Source, as_of: datetime = AS_O
 
 
 def _weekly_slots_of_activities(records: Records) -> DataFrame:
-    lessons = each_lesson(lesson_series(records), records.year.first_monday)
+    lessons = each_lesson(spread(lesson_series(records), "activity_id"), records.year.first_monday)
     return (
         join_on_overlap(lessons, lesson_span(), grid_slots(records), slot_span())
         .withColumn("week", F.pmod(divide("opens", WEEK), F.lit(MAX_WEEKS)).cast("int"))
