@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.catalog import catalog
 from rollbook.errors import Refusal
+from rollbook.jobs.enrolment_loads import land_enrolment_extract
 from rollbook.scratch import scratch_scope
 from rollbook.session import build_session
 from rollbook.sources.delimited import write_extract
@@ -22,21 +23,27 @@ EXIT_REFUSED = 3
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
-    job, folder, database, output, output_format = map(options.pop, ("job", "source", "database", "output", "format"))
+    job, output, output_format = options.pop("job"), options.pop("output"), options.pop("format")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
 
     spark = build_session()
+    if database := options.pop("database", None):
+        options["source"] = Records.from_catalog(spark, database)
     try:
         with scratch_scope(spark):
-            result = catalog()[job](spark, folder or Records.from_catalog(spark, database), **options)
-            _deliver(result, output, output_format)
+            _deliver(_commands()[job](spark, **options), output, output_format)
     except Refusal as reason:
         print(f"{job} was refused: {reason}", file=sys.stderr)
         return EXIT_REFUSED
     return 0
 
 
+def _commands() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs on the source tables, and the one that reads a file instead."""
+    return catalog() | {"land_enrolment_extract": land_enrolment_extract}
+
+
 def _deliver(result: DataFrame, output: str | None, output_format: str) -> None:
     if output is None:
         result.show()
@@ -49,30 +56,34 @@ def _deliver(result: DataFrame, output: str | None, output_format: str) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Student-records and timetable analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in catalog().items():
+    for name, job in _commands().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--source", help="folder that holds the source tables as <name>.parquet")
-        source.add_argument("--database", help="catalog database that holds the source tables")
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_option(command, parameter)
         command.add_argument("--output", help="new folder to write the result to; without it, the first rows are shown")
         command.add_argument("--format", choices=["parquet", "orc", "json", "csv"], default="parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
     return parser
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    value_type = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    converters: dict[type, Callable] = {datetime: _moment, date: date.fromisoformat}
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=converters.get(value_type, value_type),
-        nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-        default=parameter.default,
-        help="default: %(default)s",
-    )
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if parameter.name == "source":
+        either = command.add_mutually_exclusive_group(required=True)
+        either.add_argument(flag, help="folder that holds the source tables as <name>.parquet")
+        either.add_argument("--database", help="catalog database that holds the source tables")
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, required=True)
+    else:
+        value_type = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        command.add_argument(
+            flag,
+            type={datetime: _moment, date: date.fromisoformat}.get(value_type, value_type),
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            default=parameter.default,
+            help="default: %(default)s",
+        )
 
 
 def _moment(text: str) -> datetime:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import MINUTES_PER_DAY, add_minutes, day_of, moment, month_of
-from rollbook.jobs.deliveries import applied, is_applied
+from rollbook.jobs.deliveries import applied, fingerprint, fingerprint_of, is_applied
 from rollbook.operators.lookups import collect_bounded
 from rollbook.plans.audit.changes import ACTIONS, known_changes
 from rollbook.scratch import scratch_folder
@@ -25,11 +25,12 @@ class AuditArchive:
         self.events = StoredTable(spark, f"{target}/events", Partitioning("month", month_of("sat_start")))
         self.quarantine = StoredTable(spark, f"{target}/quarantine")
 
-    def load(self, name: str, delivery: DataFrame) -> None:
-        """Add a delivery, rewriting only the months it touches. A name that was loaded before is skipped.
+    def load(self, delivery: DataFrame) -> None:
+        """Add a delivery, rewriting only the months it touches. One that was loaded before is skipped.
 
         Rows without an id, an action or a time go to the quarantine.
         """
+        name = fingerprint_of(delivery)
         incomplete = F.isnull("sat_id") | F.isnull("sat_action") | F.isnull("sat_start")
         if not is_applied(self.quarantine, name):
             rejects = delivery.where(incomplete).withColumn("delivery", F.lit(name))
@@ -69,19 +70,24 @@ class LatestStates:
             self.table.merge(changes, _combine_states, **applied(self.table, name))
 
 
+def archive_audit_delivery(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Add the source's audit rows, as one delivery, to the archive in ``target``, and summarise it by month."""
+    archive = AuditArchive(spark, target or scratch_folder(spark, "audit-archive"))
+    archive.load(open_records(spark, source)["audit_trail"])
+    return archive.monthly_summary()
+
+
 def audit_latest_state_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build the table of each record's latest change from the audit trail, one year of receipts at a time.
 
-    A year is known by its row count and last receipt too. So a rerun skips the years that are done, and merges
-    the running year again once it has grown.
+    A rerun skips the years that are done, and merges the running year again once it has grown.
     """
     trail = open_records(spark, source)["audit_trail"]
     states = LatestStates(spark, target or scratch_folder(spark, "latest-states"))
     received = F.col("sat_received")
-    years = trail.groupBy(F.year(day_of(received))).agg(F.min(received), F.max(received), F.count("*"))
-    for year, first, last, rows in sorted(collect_bounded(years, MAXYEAR, "years of deliveries")):
-        delivery = trail.where(received.between(moment(first), moment(last)))
-        states.load(f"{year}: {rows} rows to {last.isoformat()}", delivery)
+    years = trail.groupBy(F.year(day_of(received))).agg(F.min(received), F.max(received), fingerprint(*trail.columns))
+    for _, first, last, name in sorted(collect_bounded(years, MAXYEAR, "years of deliveries")):
+        states.load(name, trail.where(received.between(moment(first), moment(last))))
     return states.table.read_or_empty(STATE_SCHEMA)
 
 

@@ -1,8 +1,24 @@
-"""Applying each delivery to a table exactly once."""
+"""Applying each delivery to a table exactly once.
+
+A delivery is known by its content. So one that is sent again under another name is recognised, and a new one that
+reuses yesterday's file name is not mistaken for it.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.sources.stored import StoredTable
 
 
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that identifies a bag of rows, whatever their order: their number and the sum of their hashes."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")))
+
+
+def fingerprint_of(rows: DataFrame) -> str:
+    return rows.agg(fingerprint(*rows.columns)).first()[0]
+
+
 def is_applied(table: StoredTable, delivery: str) -> bool:
     return delivery in table.notes.get("deliveries", [])
 

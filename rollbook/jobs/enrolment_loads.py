@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.enrolments import PROGRAMME, STATUSES, TYPES, has_status, has_type
 from rollbook.functions.nulls import is_true
 from rollbook.functions.text import tidy_upper
-from rollbook.jobs.deliveries import applied, is_applied
+from rollbook.jobs.deliveries import applied, fingerprint_of, is_applied
 from rollbook.operators.lookups import decode
 from rollbook.operators.merges import conform, update_from
 from rollbook.scratch import scratch_folder, scratch_scope, stage
@@ -25,8 +25,8 @@ LEVELS_SCHEMA = columns_of("enrolments", "e_id", "e_module", "e_level")
 def land_enrolment_extract(spark: SparkSession, extract: str, target: str | None = None) -> DataFrame:
     """Add a CSV extract to ``<target>/enrolments``, and its unreadable records to ``<target>/quarantine``.
 
-    An extract is known by its path, and one that has been loaded before adds nothing. Returns every stored
-    record with its ``outcome``; a quarantined one shows only its id.
+    An extract that has been loaded before adds nothing. Returns every stored record with its ``outcome``; a
+    quarantined one shows only its id.
     """
     target = target or scratch_folder(spark, "enrolment-extracts")
     loaded, quarantine = StoredTable(spark, f"{target}/enrolments"), StoredTable(spark, f"{target}/quarantine")
@@ -35,9 +35,10 @@ def land_enrolment_extract(spark: SparkSession, extract: str, target: str | None
         is_readable = F.isnull(UNREADABLE_TEXT)
         good = parsed.where(is_readable).drop(UNREADABLE_TEXT)
         bad = parsed.where(~is_readable).select("e_id", UNREADABLE_TEXT, F.lit(extract).alias("extract"))
+        delivery = fingerprint_of(parsed)
         for table, rows in ((quarantine, bad), (loaded, good)):
-            if not is_applied(table, extract):
-                table.append(rows, **applied(table, extract))
+            if not is_applied(table, delivery):
+                table.append(rows, **applied(table, delivery))
     set_aside = quarantine.read().select("e_id", F.lit("quarantined").alias("outcome"))
     return loaded.read().withColumn("outcome", F.lit("loaded")).unionByName(set_aside, allowMissingColumns=True)
 

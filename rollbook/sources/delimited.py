@@ -22,7 +22,7 @@ def write_extract(rows: DataFrame, folder: str) -> None:
     rows.write.options(**DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
 
 
-def read_extract(spark: SparkSession, path: str, schema: StructType, line_separator: str = "\n") -> DataFrame:
+def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with declared types. A header that names other columns fails the read.
 
     A record that does not fit keeps the values that do, and has its text in ``unreadable_text``. Spark parses
@@ -31,9 +31,15 @@ def read_extract(spark: SparkSession, path: str, schema: StructType, line_separa
     """
     return (
         spark.read.schema(StructType([*schema, StructField(UNREADABLE_TEXT, StringType())]))
-        .options(**DIALECT, lineSep=line_separator, multiLine=True, enforceSchema=False)
+        .options(**DIALECT, lineSep=_line_ending(spark, path), multiLine=True, enforceSchema=False)
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE_TEXT)
         # With the default marker for null, which is empty, "" would be read as null too.
         .option("nullValue", uuid4().hex)
         .csv(path)
     )
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """How the header ends. Left to find this out itself, the parser would also rewrite line breaks inside values."""
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"

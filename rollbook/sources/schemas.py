@@ -32,9 +32,11 @@ def list_of(**fields: DataType) -> ArrayType:
 
 
 SCHEMAS: dict[str, StructType] = {
+    # One row per year and half-term. cy_offset counts years from the current one.
     "academic_years": record(
         ay_startyear=INT, yr_session_id=ID, ay_start=TIME, ay_end=TIME, cy_offset=INT, ht_half_term=TEXT
     ),
+    # The current year's lesson grid, one row per day and lesson.
     "timeslots": record(
         calendar_date=DATE,
         start_of_week=DATE,
@@ -44,6 +46,7 @@ SCHEMAS: dict[str, StructType] = {
         start_time=TIME,
         end_time=TIME,
     ),
+    # The code dictionary. lld_awardorgcode is the awarding body of a learning aim.
     "valid_codes": record(vc_domain=TEXT, vc_code=TEXT, vc_name=TEXT, lld_awardorgcode=TEXT),
     "staff": record(
         staff_id=ID,
@@ -52,6 +55,8 @@ SCHEMAS: dict[str, StructType] = {
         staff_reference=TEXT,
         appointments=list_of(a_grade=TEXT, a_end=TIME),
     ),
+    # One yearly offering of a programme, course or class; m_reference stays the same from year to year. The mi_ columns
+    # are planned learning hours and enrichment ("eep", "oth") hours, in total and for years 1 and 2.
     "modules": record(
         m_id=ID,
         m_reference=TEXT,
@@ -68,10 +73,12 @@ SCHEMAS: dict[str, StructType] = {
         mi_planothhoursyear2=HOURS,
         year_of_program=ArrayType(INT),
     ),
+    # A weekly series of lessons, from the start of its first to the end of its last.
     "activities": record(a_id=ID, a_reference=TEXT, a_name=TEXT, a_start=TIME, a_end=TIME, a_weekpattern=TEXT),
     "staff_activities": record(sa_id=ID, sa_activity=ID, sa_activitystaff=ID),
     "module_activities": record(ma_activity=ID, ma_activitymodule=ID),
     "class_teachers": record(class_id=ID, staff_id=ID, class_year=INT, from_date=TIME, to_date=TIME),
+    # nok is next of kin, periodics are the years on the books, and customs are extra forms.
     "students": record(
         student_id=ID,
         student_reference=TEXT,
@@ -132,6 +139,8 @@ SCHEMAS: dict[str, StructType] = {
         ),
         applications=list_of(sa_id=ID, sa_reference=TEXT),
     ),
+    # A student on a module, under a parent enrolment. ei_q02m02 is the learning aim, ei_q17 the planned end and
+    # ei_q18m06 the actual end.
     "enrolments": record(
         e_id=ID,
         e_parent=ID,
@@ -149,6 +158,7 @@ SCHEMAS: dict[str, StructType] = {
         ei_ilraimtype=TEXT,
         periodics=list_of(epi_type=TEXT, epi_start=TIME, epi_offthejobtraininghrs=HOURS),
     ),
+    # One change to the record sat_id, which happened at sat_start and reached us at sat_received.
     "audit_trail": record(sat_id=ID, sat_action=TEXT, sat_start=TIME, sat_received=TIME),
 }
 

@@ -57,6 +57,13 @@ def test_an_extract_is_landed_once(spark, tmp_path, stop_before_commit):
         )
     assert_rows(StoredTable(spark, f"{target}/quarantine").read(), [(2, unreadable, str(extract))])
 
+    copy = tmp_path / "sent-again.csv"
+    copy.write_text(extract.read_text())
+    assert land_enrolment_extract(spark, str(copy), target).count() == 2
+    extract.write_text(f'{",".join(EXTRACT_SCHEMA.names)}\r\n3,,5,6,CS,1,L3,,,2024-03-01 00:00:00\r\n')
+    landed = land_enrolment_extract(spark, str(extract), target)
+    assert_rows(landed.select("e_id", "e_end"), [(1, None), (2, None), (3, MARCH)])
+
 
 def test_cleaning_again_replaces_both_tables_and_changes_nothing(spark, messy, tmp_path):
     records = open_records(spark, messy)
@@ -94,15 +101,15 @@ def test_merging_the_same_days_rolls_again_changes_nothing(spark, college, tmp_p
 def test_late_and_replayed_audit_rows_land_once(spark, frame, tmp_path, stop_before_commit):
     first = frame(AUDIT_ROWS, [(1, "insert", MARCH, APRIL), (2, "insert", APRIL, APRIL)])
     second = frame(AUDIT_ROWS, [(1, "insert", MARCH, MARCH), (3, "update", MARCH, MAY), (None, "update", MAY, MAY)])
-    AuditArchive(spark, tmp_path).load("first", first)
+    AuditArchive(spark, tmp_path).load(first)
     stop_before_commit("events/_versions")
     with pytest.raises(InterruptedError):
-        AuditArchive(spark, tmp_path).load("second", second)
-    for _ in range(2):
+        AuditArchive(spark, tmp_path).load(second)
+    for delivery in (second, second.orderBy("sat_id")):
         archive = AuditArchive(spark, tmp_path)
-        archive.load("second", second)
+        archive.load(delivery)
         assert_rows(archive.monthly_summary(), [(MARCH.date(), 2, 2, 1), (APRIL.date(), 1, 1, 0)])
-        assert_rows(archive.quarantine.read(), [(None, "update", MAY, MAY, "second")])
+        assert_rows(archive.quarantine.read().drop("delivery"), [(None, "update", MAY, MAY)])
     assert len(list(tmp_path.glob("events/*/month=2024-04-01"))) == 1
 
 

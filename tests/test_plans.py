@@ -18,6 +18,7 @@ from tests.comparing import assert_matches_sql
 UNSCALABLE = {
     "a join of all rows with all": r"CartesianProduct|BroadcastNestedLoopJoin",
     "Python in the tasks": r"EvalPython|InPandas|InArrow",
+    "rows that live only on executors": r"InMemoryTableScan",
     "a window without partitions": r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)",
 }
 
@@ -59,7 +60,8 @@ def test_every_job_has_scalable_plans_and_copes_with_empty_tables(spark, empty,
 
 
 def test_the_plan_patterns_recognise_their_faults(spark):
-    crossed = spark.range(2).crossJoin(spark.range(2).toDF("other")).selectExpr("sum(id) OVER (ORDER BY other)")
+    from_memory = spark.range(7, 9).toDF("other").cache()
+    crossed = spark.range(2).crossJoin(from_memory).selectExpr("sum(id) OVER (ORDER BY other)")
     plan = plan_of(crossed.mapInArrow(lambda batches: batches, "total long"))
     assert all(re.search(pattern, plan) for pattern in UNSCALABLE.values())
 
