@@ -49,7 +49,8 @@ def clean_enrolment_codes(spark: SparkSession, source: Source, target: str | Non
     Replaces ``<target>/enrolments`` and ``<target>/quarantine``, and returns the codes of both.
     """
     target = target or scratch_folder(spark, "clean-enrolments")
-    good = StoredTable(spark, f"{target}/enrolments", Partitioning("academic_year", F.col("ay_startyear")))
+    by_year = Partitioning("academic_year", F.col("ay_startyear"), few_per_task=True)
+    good = StoredTable(spark, f"{target}/enrolments", by_year)
     quarantine = StoredTable(spark, f"{target}/quarantine")
     cleaned = with_clean_codes(open_records(spark, source))
     quarantine.replace(cleaned.where("problem IS NOT NULL"))

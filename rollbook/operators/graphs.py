@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import salted_join, with_group_totals
 from rollbook.scratch import stage
 
 ROOTED, ORPHAN, LOOP = "rooted", "orphan", "loop"
@@ -23,8 +23,7 @@ def groups_sharing_values(rows: DataFrame, node: str, value: Sequence[str]) -> D
     The holders of a value are tied to the smallest of them instead of to each other, which connects the same
     nodes with one edge per row. The result is that of :func:`connected_components`.
     """
-    shared = rows.groupBy(*value).agg(F.min(node).alias("a"), F.max(node).alias("_last")).where("a < _last")
-    edges = salted_join(rows, shared, value).select("a", F.col(node).alias("b"))
+    edges = with_group_totals(rows, value, a=F.min(node)).withColumnRenamed(node, "b")
     return connected_components(edges).withColumnRenamed("node", node)
 
 
@@ -42,8 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stage(_undirected(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
 
     labels = stage(reduce(lambda later, earlier: _relabel(earlier, "label", later), reversed(merges)))
-    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return salted_join(labels, components, ["label"]).drop("label")
+    return with_group_totals(labels, ["label"], component=F.min("node"), size=F.count("*")).drop("label")
 
 
 def follow_parents(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.nulls import or_default
 from rollbook.operators.ordered import over_groups, row_number
-from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.operators.skew import hot_keys, with_group_totals
 from rollbook.scratch import stage
 
 # Keeps the pruning bounds on the safe side of floating-point error.
@@ -83,8 +83,7 @@ def similar_groups(memberships: DataFrame, group: str, member: str, threshold: f
 def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
     """Add each group's ``size``, and how many of its members are ``remaining`` from this one on."""
     crowded = hot_keys(members, "id")
-    sizes = members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
-    described = salted_join(salted_join(members, frequencies, ["member"]), sizes, ["id"], hot=crowded)
+    counted = with_group_totals(members, ["member"], frequency=F.count("*"))
+    described = with_group_totals(counted, ["id"], crowded, size=F.count("*")).where(F.col("size") >= min_size)
     ranked = over_groups(described, ["id"], ["frequency", "member"], crowded, position=row_number())
     return ranked.selectExpr("id", "member", "size", "size - position + 1 AS remaining")

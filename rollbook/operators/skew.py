@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook import files
@@ -102,3 +102,18 @@ def left_join_many(rows: DataFrame, details: DataFrame, key: Sequence[str], hot:
     crowded = salted_join(details.where(is_hot), rows.where(is_hot), key, hot=hot)
     others = rows.join(details.where(is_hot).select(*key).distinct(), list(key), "left_anti")
     return others.join(details.where(~is_hot), list(key), "left").unionByName(crowded)
+
+
+def with_group_totals(rows: DataFrame, key: Sequence[str], hot: HotKeys | None = None, **totals: Column) -> DataFrame:
+    """Add to each row the aggregates ``totals`` of its group. ``key`` must not be null.
+
+    Ordinary groups take a window, which is one shuffle. Hot ones are aggregated and joined back with salt.
+    """
+    hot = hot_keys(rows, *key) if hot is None else hot
+    windowed = {name: total.over(Window.partitionBy(*key)) for name, total in totals.items()}
+    if not hot:
+        return rows.withColumns(windowed)
+    crowded = rows.where(hot.include(*key))
+    aggregated = crowded.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
+    ordinary = rows.where(~hot.include(*key)).withColumns(windowed)
+    return ordinary.unionByName(salted_join(crowded, aggregated, key, hot=hot))

@@ -9,15 +9,15 @@ from rollbook.defaults import AS_OF
 from rollbook.functions.dates import day_of, days_between, moment
 from rollbook.functions.enrolments import COMPLETED, CURRENT, WITHDRAWN, has_status
 from rollbook.operators.graphs import follow_parents
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import salted_join, with_group_totals
 from rollbook.sources.records import Source, open_records
 
 
 def duplicate_enrolments(spark: SparkSession, source: Source) -> DataFrame:
     """Enrolments keyed more than once for the same student, module, type and day, each with the one to keep.
 
-    The first current one is kept, or else the first of all. Copies are never compared with each other: each
-    group is reduced to its keeper, and a very large group is salted on the way back.
+    The first current one is kept, or else the first of all. Copies are never compared with each other, only
+    with their group's smallest ids, and a very large group is salted.
     """
     same = ["e_student", "e_module", "type", "day"]
     enrolments = (
@@ -26,9 +26,12 @@ def duplicate_enrolments(spark: SparkSession, source: Source) -> DataFrame:
         .select("e_id", *same, has_status(CURRENT).alias("is_current"))
         .dropna(subset=same)
     )
-    keeper = F.coalesce(F.min(F.when(F.col("is_current"), F.col("e_id"))), F.min("e_id"))
-    groups = enrolments.groupBy(*same).agg(keeper.alias("keep_id"), F.count("*").alias("copies")).where("copies > 1")
-    return salted_join(enrolments, groups, same).where("e_id != keep_id").select("e_id", "keep_id", "copies")
+    first_current = F.min(F.when(F.col("is_current"), F.col("e_id")))
+    return (
+        with_group_totals(enrolments, same, first_current=first_current, first_id=F.min("e_id"), copies=F.count("*"))
+        .select("e_id", F.coalesce("first_current", "first_id").alias("keep_id"), "copies")
+        .where("e_id != keep_id")
+    )
 
 
 def stale_enrolments(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:

@@ -12,7 +12,7 @@ from rollbook.functions.nulls import or_default
 from rollbook.functions.weeks import earliest_week
 from rollbook.operators.ordered import max_before, over_groups
 from rollbook.operators.recurrence import clashing_series, each_lesson, moment_in_week
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import with_group_totals
 from rollbook.plans import links
 from rollbook.plans.learners.cohort import cohort_students
 from rollbook.plans.timetable.lessons import lesson_series, only_weeks, weeks_around
@@ -96,12 +96,11 @@ def _timetabled_minutes(records: Records) -> DataFrame:
     class before they meet the students.
     """
     activities = lesson_series(records).selectExpr("activity_id", "bit_count(weeks) * minutes AS minutes")
-    class_links = links.module_links(records)
-    audiences = class_links.groupBy("activity_id").count().join(activities, "activity_id")
+    class_links = links.module_links(records).join(activities, "activity_id")
     hot = records.hot_keys("module_activities", "ma_activity")
     per_class = (
-        salted_join(class_links, audiences, ["activity_id"], hot=hot)
-        .groupBy("module_id", F.when(F.col("count") > 1, F.col("activity_id")).alias("shared_activity"))
+        with_group_totals(class_links, ["activity_id"], hot, classes=F.count("*"))
+        .groupBy("module_id", F.when(F.col("classes") > 1, F.col("activity_id")).alias("shared_activity"))
         .agg(F.sum("minutes").alias("minutes"))
     )
     return (

@@ -26,17 +26,19 @@ DEFAULT_BUCKETS = 8
 class Partitioning:
     """Divides a table into folders ``<name>=<value>``, so that a merge rewrites only those it touches.
 
-    ``value`` is a date or a number that follows from the key of a row.
+    ``value`` is a date or a number that follows from the key of a row. Rows are shuffled by it before they are
+    written, unless ``few_per_task`` says that no task would write to more than a few folders anyway.
     """
 
     name: str
     value: Column
+    few_per_task: bool = False
 
     @classmethod
     def by_hash(cls, spark: SparkSession, *key: str) -> "Partitioning":
-        """For a table whose changes follow no calendar."""
+        """For a table whose changes follow no calendar. The hash is the one that Spark shuffles ``key`` by."""
         buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+        return cls(f"bucket_of_{buckets}", F.pmod(F.hash(*key), F.lit(buckets)), few_per_task=buckets <= 16)
 
     @property
     def label(self) -> Column:
@@ -152,8 +154,10 @@ class StoredTable:
             rows.write.parquet(path)
             return [name]
         column = self.partitioning.name
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        divided = rows.withColumn(column, self.partitioning.label).hint("rebalance", column)
+        divided = rows.withColumn(column, self.partitioning.label)
+        if not self.partitioning.few_per_task:
+            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+            divided = divided.hint("rebalance", column)
         divided.write.partitionBy(column).parquet(path)
         return [f"{name}/{part}" for part in files.names_in(self.spark, path) if part.startswith(f"{column}=")]
 

@@ -65,7 +65,7 @@ def stream_audit_hourly(
         .where("sat_id IS NOT NULL AND sat_start IS NOT NULL")
         .select("sat_id", "sat_start", or_default(tidy_lower("sat_action"), "unknown").alias("action"))
     )
-    by_year = Partitioning("year", F.year(day_of("hour_start")))
+    by_year = Partitioning("year", F.year(day_of("hour_start")), few_per_task=True)
     table = StoredTable(spark, target or scratch_folder(spark, "audit-hours"), by_year)
     return _merge_events(rows, table, summarise=_hourly_counts, combine=_add_counts)
 

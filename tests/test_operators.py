@@ -53,6 +53,14 @@ def test_a_left_join_with_hot_details_keeps_unmatched_rows_once(frame, skewed):
         assert_rows(skew.left_join_many(rows, details, ["key"], hot), rows.join(details, "key", "left"))
 
 
+def test_group_totals_equal_a_whole_window(skewed):
+    rows, group = skewed.where("key IS NOT NULL"), Window.partitionBy("key")
+    assert_rows(
+        skew.with_group_totals(rows, ["key"], n=F.count("*"), least=F.min("value")),
+        rows.select("*", F.count("*").over(group), F.min("value").over(group)),
+    )
+
+
 def test_windows_in_pieces_equal_whole_windows(skewed):
     window = Window.partitionBy("key").orderBy("id")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
