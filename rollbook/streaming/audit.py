@@ -43,7 +43,7 @@ def stream_time_at_address(
     )
     crowded = records.hot_keys("students", "p_personaddress")
     addresses = residents.selectExpr("address_id AS sat_id").distinct()
-    flooding = remembered_hot_keys(records, "audit_trail", "sat_id", target)
+    flooding = remembered_hot_keys(records, target, "audit_trail", "sat_id")
     trail = salted_join(records.stream("audit_trail", files_per_batch), addresses, ["sat_id"], "left_semi", flooding)
     stays = upsert_stream(
         first_inserts(trail).withColumnRenamed("sat_id", "address_id"),

@@ -10,7 +10,7 @@ from rollbook.scratch import scratch_folder
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.stored import Partitioning, StoredTable
 from rollbook.streaming.sinks import append_stream, upsert_stream
-from rollbook.streaming.skew import remembered_hot_keys
+from rollbook.streaming.skew import remembered_hot_keys, thin_copies
 
 
 def stream_activity_headcount(
@@ -28,13 +28,18 @@ def stream_activity_headcount(
         .where(has_status(CURRENT) & F.isnotnull("e_student"))
         .selectExpr("e_id", "e_module AS module_id", "e_student", "e_start")
     )
-    crowded = remembered_hot_keys(records, "enrolments", "e_module", target)
-    seats = salted_join(enrolments, of_known_modules(module_links(records), records), ["module_id"], hot=crowded)
+    crowded = remembered_hot_keys(records, target, "enrolments", "e_module")
+    repeated = remembered_hot_keys(records, target, "enrolments", "e_module", "e_student")
+    class_links = of_known_modules(module_links(records), records)
+
+    def per_activity(rows: DataFrame, column: str) -> DataFrame:
+        return salted_join(rows, class_links, ["module_id"], hot=crowded).select("activity_id", column)
+
     # A student who arrives again adds no head, but may bring a later start.
     headcounts = (
-        seats.select("activity_id", "e_student")
+        per_activity(thin_copies(enrolments, ["module_id", "e_student"], repeated), "e_student")
         .dropDuplicates()
-        .unionByName(seats.select("activity_id", "e_start"), allowMissingColumns=True)
+        .unionByName(per_activity(enrolments, "e_start"), allowMissingColumns=True)
         .groupBy("activity_id")
         .agg(F.count("e_student").cast("int").alias("no_of_students"), F.max("e_start").alias("latest_start"))
     )
@@ -59,7 +64,7 @@ def stream_course_programme_match(
     programmes = live.where(has_type(PROGRAMME)).selectExpr(
         "e_id AS programme_enrolment", "e_module AS programme_id", "e_level AS prog_level"
     )
-    crowded = remembered_hot_keys(records, "enrolments", "e_parent", target)
+    crowded = remembered_hot_keys(records, target, "enrolments", "e_parent")
     matches = (
         salted_join(courses, programmes, ["programme_enrolment"], hot=crowded)
         .where(is_funded_under("prog_level", "ei_ilraimtype"))

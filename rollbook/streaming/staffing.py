@@ -11,7 +11,7 @@ from rollbook.plans.timetable.lessons import coming_lesson_series
 from rollbook.scratch import scratch_folder
 from rollbook.sources.records import Source, open_records
 from rollbook.streaming.sinks import append_stream
-from rollbook.streaming.skew import remembered_hot_keys
+from rollbook.streaming.skew import remembered_hot_keys, thin_copies
 
 
 def stream_staff_lessons(
@@ -24,14 +24,15 @@ def stream_staff_lessons(
     """Staff calendars: the coming lessons of an activity are added when a member of staff is first linked to it."""
     records = open_records(spark, source)
     target = target or scratch_folder(spark, "staff-calendars")
-    new_links = (
-        records.stream("staff_activities", files_per_batch)
-        .selectExpr("sa_activitystaff AS staff_id", "sa_activity AS activity_id")
-        .dropna()
-        .dropDuplicates()
+    pair = ["staff_id", "activity_id"]
+    links = records.stream("staff_activities", files_per_batch).selectExpr(
+        "sa_id", "sa_activitystaff AS staff_id", "sa_activity AS activity_id"
     )
-    busy_staff = remembered_hot_keys(records, "staff_activities", "sa_activitystaff", target)
-    shared_activities = remembered_hot_keys(records, "staff_activities", "sa_activity", target)
+    repeated = remembered_hot_keys(records, target, "staff_activities", "sa_activitystaff", "sa_activity")
+    new_links = thin_copies(links.dropna(subset=pair), pair, repeated).select(*pair).dropDuplicates()
+
+    busy_staff = remembered_hot_keys(records, target, "staff_activities", "sa_activitystaff")
+    shared_activities = remembered_hot_keys(records, target, "staff_activities", "sa_activity")
     of_staff = salted_join(new_links, records["staff"].select("staff_id"), ["staff_id"], hot=busy_staff)
     series = coming_lesson_series(records, as_of, "a_name")
     bookings = salted_join(of_staff, series, ["activity_id"], hot=shared_activities)

@@ -109,6 +109,10 @@ def test_suggestions_find_most_held_out_choices(spark, sample, tmp_path):
     assert share >= 0.6 and reported(spark, tmp_path)["share_found"] == pytest.approx(share)
 
 
+def test_every_messy_student_gets_lawful_suggestions(spark, messy):
+    share_of_held_out_choices_found(course_suggestions(spark, messy), messy)
+
+
 @pytest.mark.usefixtures("hot_keys_everywhere")
 def test_loners_and_students_on_nearly_everything_get_what_is_left(spark, college):
     loners = [(course, course) for course in range(1, 101)]

@@ -21,14 +21,23 @@ STREAMED_TABLES = {
 }
 
 
+def copies_of_one_row(table: str, rows: list) -> list[tuple]:
+    """Enough copies to make up a third of the table, under new ids where it has them."""
+    original = next(row for row in rows if None not in row[:4])
+    count = len(rows) // 2
+    return [original] * count if table == "audit_trail" else [(new_id, *original[1:]) for new_id in range(count)]
+
+
 def edits(*clock_times: str) -> list[tuple]:
     return [(1, "update", at(f"2025-01-10 {clock}"), at("2025-01-15")) for clock in clock_times]
 
 
+@pytest.mark.usefixtures("hot_keys_everywhere")
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
 def test_shuffled_batches_with_a_restart_give_the_same_table(spark, college, tmp_path, name, table):
     tables = messy_college(seed=2)
     rows = tables.pop(table)
+    rows += copies_of_one_row(table, rows)
     random.Random(1).shuffle(rows)
     source, job = college(**tables, **{table: rows[0::3]}), catalog()[name]
     job(spark, source, target=str(tmp_path))
