@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Each pass is staged in the shared checkpoint folder, so plans stay short and a lost executor costs only its
-running tasks. No node's neighbours are ever gathered into one row, and no algorithm has a limit on passes.
+Each pass is staged in the shared checkpoint folder, so plans stay short and a lost executor costs at most its
+share of one pass. No node's neighbours are ever gathered into one row, and no algorithm has a limit on passes.
 """
 
 import itertools

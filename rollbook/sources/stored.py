@@ -20,6 +20,7 @@ from rollbook.operators.merges import apply_changes, conform, replace_keys
 MAX_PARTITIONS = 200_000
 BUCKETS_SETTING = "spark.rollbook.tableBuckets"
 DEFAULT_BUCKETS = 8
+FEW_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Partitioning:
     def by_hash(cls, spark: SparkSession, *key: str) -> "Partitioning":
         """For a table whose changes follow no calendar. The hash is the one that Spark shuffles ``key`` by."""
         buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return cls(f"bucket_of_{buckets}", F.pmod(F.hash(*key), F.lit(buckets)), few_per_task=buckets <= 16)
+        return cls(f"bucket_of_{buckets}", F.pmod(F.hash(*key), F.lit(buckets)), few_per_task=buckets <= FEW_FOLDERS)
 
     @property
     def label(self) -> Column:
