@@ -143,13 +143,21 @@ def _bids(waiting: DataFrame, attempt: int) -> DataFrame:
 
 
 def _diaries(bookings: DataFrame) -> DataFrame:
-    """Each person's busy times of the week, once each however many bookings they have then."""
-    busy = bookings.selectExpr(*PERSON, "start_minute AS busy_from", "start_minute + minutes AS busy_to", "weeks")
-    into_next_week = busy.where(F.col("busy_to") > MINUTES_PER_WEEK).selectExpr(
-        *PERSON, "0 AS busy_from", f"busy_to - {MINUTES_PER_WEEK} AS busy_to", "shiftleft(weeks, 1) AS weeks"
+    """Each person's busy times of the week, once each however many bookings they have then.
+
+    Lessons can run from Sunday into Monday, so those near the turn of the week are entered in both weeks.
+    """
+    seen_from = f"""array(
+        struct(start_minute, weeks),
+        struct(start_minute - {MINUTES_PER_WEEK} AS start_minute, shiftleft(weeks, 1) AS weeks),
+        struct(start_minute + {MINUTES_PER_WEEK} AS start_minute, shiftright(weeks, 1) AS weeks))"""
+    return (
+        bookings.select(*PERSON, "minutes", F.inline(F.expr(seen_from)))
+        .selectExpr(*PERSON, "start_minute AS busy_from", "start_minute + minutes AS busy_to", "weeks")
+        .where((F.col("busy_to") > 0) & (F.col("busy_from") < MINUTES_PER_WEEK + MINUTES_PER_DAY))
+        .groupBy(*PERSON, "busy_from", "busy_to")
+        .agg(F.bit_or("weeks").alias("weeks"))
     )
-    times = busy.unionByName(into_next_week).groupBy(*PERSON, "busy_from", "busy_to")
-    return times.agg(F.bit_or("weeks").alias("weeks"))
 
 
 def _strike_out(waiting: DataFrame, attendees: DataFrame, diaries: DataFrame) -> DataFrame:

@@ -98,3 +98,16 @@ def test_a_pile_up_on_one_teacher_fills_the_week_and_no_more(spark, college):
     moves = timetable_clash_repair(spark, source).collect()
     other_slots = list(itertools.product(WEEKDAYS, ["09:00", "10:00", "11:00"]))[1:]
     assert_rows([(move.new_day, move.new_start) for move in moves], other_slots + [(None, None)] * 279)
+
+
+def test_a_sunday_night_activity_cannot_stay_across_next_mondays_lessons(spark, college):
+    source = college(
+        activities=[
+            activity(1, "2025-01-12 23:00", "2025-01-13 02:00"),
+            activity(2, "2025-01-13 00:00", "2025-01-13 01:00"),
+            activity(3, "2025-01-13 01:00", "2025-01-13 02:00"),
+        ],
+        staff_activities=[(n, n, 5) for n in (1, 2, 3)],
+    )
+    moves = timetable_clash_repair(spark, source).select("activity_id", "new_day", "new_start")
+    assert moves.collect() == [(1, "Fri", "09:00")]
