@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -15,6 +14,10 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# These can be chosen only before Spark starts.
+STARTUP_SETTINGS = {
     # The passes of a graph algorithm and the batches of a stream run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows the building of wide plans.
@@ -24,8 +27,14 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one chosen by ``spark-submit`` applies."""
-    conf = SparkConf().setAppName("rollbook").setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. Without ``master``, the one chosen by ``spark-submit`` applies.
+
+    A recommended setting gives way to ``settings`` and to the cluster's own configuration.
+    """
+    builder = SparkSession.builder.appName("rollbook").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not configured.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
