@@ -26,6 +26,9 @@ BYTES_PER_ROW = 32
 # Salts are hashed to tasks, so it takes several for each task's share of the rows to load the tasks evenly.
 SALTS_PER_SHARE = 8
 
+# Up to this much input per core, more tasks than cores would only make small files.
+SMALL_INPUT_PER_CORE = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -53,7 +56,10 @@ def task_count(spark: SparkSession) -> int:
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out to all tasks before each becomes dozens; Spark would size the tasks by the rows' present bytes."""
-    return rows.repartition(task_count(rows.sparkSession), *key)
+    tasks, cores = task_count(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    if cores < tasks and files.reads_at_most(rows, cores * SMALL_INPUT_PER_CORE):
+        tasks = cores
+    return rows.repartition(tasks, *key)
 
 
 def hot_keys(rows: DataFrame, *key: str) -> HotKeys:

@@ -53,6 +53,14 @@ def test_a_left_join_with_hot_details_keeps_unmatched_rows_once(frame, skewed):
         assert_rows(skew.left_join_many(rows, details, ["key"], hot), rows.join(details, "key", "left"))
 
 
+def test_a_small_table_is_spread_over_no_more_tasks_than_cores(spark, monkeypatch):
+    table, cores = stage(spark.range(100)), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(skew, "task_count", lambda _: 3 * cores)
+    assert skew.spread(table).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(skew, "SMALL_INPUT_PER_CORE", 0)
+    assert skew.spread(table).rdd.getNumPartitions() == 3 * cores
+
+
 def test_group_totals_equal_a_whole_window(skewed):
     rows, group = skewed.where("key IS NOT NULL"), Window.partitionBy("key")
     assert_rows(
