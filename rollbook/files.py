@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.getFileStatus(location).isDirectory()
@@ -53,13 +59,17 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
+    create_file(spark, path, json.dumps(content, indent=1).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
     folder, name = path.rsplit("/", 1)
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

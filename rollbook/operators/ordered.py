@@ -38,6 +38,15 @@ def row_number() -> Running:
     )
 
 
+def sum_before(column: ColumnLike) -> Running:
+    """The sum of ``column`` over the earlier rows of the group; 0 for the first."""
+    return Running(
+        within=lambda window, before: F.zeroifnull(F.sum(column).over(_earlier(window))) + F.zeroifnull(before),
+        summary=lambda _: F.sum(column),
+        carry=lambda sums, pieces: F.sum(sums).over(_earlier(pieces)),
+    )
+
+
 def next_value(column: ColumnLike) -> Running:
     """``column`` of the next row in the group; null for the last."""
     # The array tells a next row that holds null from no next row.

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +20,30 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """The library's part of the shared folder.
+
+    Only a session that runs on one machine may leave that folder unset. It then works in a temporary folder, which
+    goes when Python exits.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root and context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return (root or f"file:{_local_root().name}").rstrip("/") + "/rollbook"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
-    folder = f"{_shared_root(spark).rstrip('/')}/rollbook/{purpose}-{uuid4().hex}"
+    folder = f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
     _made_in_scope.get([]).append(folder)
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and return them as a scan of the written table."""
+def stage(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as a scan of the table written with the Parquet ``options``."""
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -49,11 +63,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_folder(spark, folder)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-        return root
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="rollbook-", ignore_cleanup_errors=True)
