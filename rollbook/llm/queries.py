@@ -1,14 +1,33 @@
 """Each operator applied, with its production parameters, to the whole tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.identifiers import DETECTORS
+from rollbook.llm.jaccard_join import jaccard_join
+from rollbook.llm.lattice import Vocabulary
+from rollbook.llm.lattice_scoring import score_documents
 from rollbook.llm.mixing import mix_report
+from rollbook.llm.neighbours import nearest_neighbours
+from rollbook.llm.packing import number_sequences, pack_related
 from rollbook.llm.quality_rules import judge_quality, learn_quality_rules
+from rollbook.llm.sanitising import find_personal_data
 from rollbook.llm.sharding import assign_shards
 from rollbook.llm.tables import read_table, whole_text
+from rollbook.llm.token_archive import read_token_archive, write_token_archive
+from rollbook.llm.tokenizer import Tokenizer, vocabulary_file
+from rollbook.scratch import scratch_folder
 
 SHARDS = 24
+QUERY_EVERY, NEIGHBOURS = 20, 20
+FOLDS, HELD_OUT_FOLD = 5, 1
+TOKEN_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
+PACKING_END_ID, ARCHIVE_END_ID = 1, 2
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, at a Jaccard similarity of 0.75 between five-word shingles."""
+    return jaccard_join(read_table(spark, folder, "documents"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +55,57 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with which it has the largest inner products."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability over all its subword segmentations, with a fifth of them held out of training."""
+    vocabulary = Vocabulary.from_sentencepiece(vocabulary_file(PIECE_VOCABULARY))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
+    return score_documents(read_table(spark, folder, "documents"), vocabulary, held_out)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`packing_plan` of all documents."""
+    return packing_plan(read_table(spark, folder, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Which piece of which document lies where in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = pack_related(docs, Tokenizer(vocabulary_file(TOKEN_VOCABULARY), PACKING_END_ID))
+    return number_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy", "relevance"
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's identifiers counted by kind, a hash of where they are, and all spans that sanitising changes."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in DETECTORS),
+        F.sha2(listed(of_kinds(*DETECTORS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's own size, with sources weighing 5, 2, 1 in turn."""
     return mix_report(read_table(spark, folder, "documents"))
+
+
+def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to a scratch archive, and report what reading it back gives for each."""
+    archive = scratch_folder(spark, "token-archive")
+    tokenizer = Tokenizer(vocabulary_file(TOKEN_VOCABULARY), ARCHIVE_END_ID)
+    write_token_archive(read_table(spark, folder, "documents"), archive, tokenizer)
+    return read_token_archive(spark, archive).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -44,9 +44,14 @@ def long_array(values: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
-def look_up(rows: DataFrame, staged: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a staged table of narrow rows: by broadcast if it has few, otherwise by a shuffle that splits hot keys."""
-    if staged.count() <= MAX_BROADCAST_ROWS:
+def look_up(
+    rows: DataFrame, staged: DataFrame, key: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Join a staged table of narrow rows: by broadcast if it has few, otherwise by a shuffle that splits hot keys.
+
+    For a table of lists, pass the number of their elements as its ``size``.
+    """
+    if (staged.count() if size is None else size) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(staged), list(key), how)
     return salted_join(rows, staged, key, how)
 
