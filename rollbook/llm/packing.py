@@ -50,22 +50,23 @@ def pack_related(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packi
     little-endian 32-bit numbers. It lies at ``offset`` in the ``sequence`` of that number in its ``shard``.
     ``relevance`` is its document's score for the seed that retrieved it.
 
-    A null or empty text is the end id alone, and a null id is passed on. Repeated rows are all packed, told apart by
-    ``copy``. Equal texts share a sequence only when their shard has nothing else left. Ties go to the smaller id.
+    A null or empty text is the end id alone, and a null id is passed on. Rows that share an id are all packed, told
+    apart by ``text_hash`` and ``copy``. Equal texts share a sequence only when their shard has nothing else left. Ties
+    go to the smaller id.
     """
-    texts = docs.select(document_id(), whole_text()).withColumn("content", F.xxhash64("text"))
+    texts = docs.select(document_id(), whole_text()).withColumn("text_hash", F.xxhash64("text"))
     corpus, topic_bytes = _survey(texts, packing.stop_share)
     routed = map_texts(
-        texts.withColumn("lot", F.xxhash64("doc_id", "content") / 2.0**64 + 0.5),
+        texts.withColumn("lot", F.xxhash64("doc_id", "text_hash") / 2.0**64 + 0.5),
         partial(_route, topic_bytes=topic_bytes, shard_bytes=packing.shard_bytes),
-        "shard long, doc_id long, content long, text string",
+        "shard long, doc_id long, text_hash long, text string",
     )
-    copy = F.row_number().over(Window.partitionBy("shard", "doc_id").orderBy("content")) - 1
+    copy = F.row_number().over(Window.partitionBy("shard", "doc_id", "text_hash").orderBy("doc_id")) - 1
     return stream_groups(
         routed.repartition(task_count(docs.sparkSession), "shard").withColumn("copy", copy),
         ["shard"],
         partial(_pack_shard, tokenizer=tokenizer, corpus=corpus, packing=packing),
-        "doc_id long, copy int, start long, length long, doc_tokens long, "
+        "doc_id long, text_hash long, copy int, start long, length long, doc_tokens long, "
         "shard long, sequence long, offset long, relevance double, ids binary",
     )
 
@@ -103,7 +104,7 @@ def _route(chunk: pa.RecordBatch, topic_bytes: np.ndarray, shard_bytes: int) ->
     """Topics are laid end to end and cut into shards. A document's lot places it within its topic, however large."""
     topics = TermCounts.of(chunk["text"]).topics()
     position = ragged.offsets_of(topic_bytes)[topics] + chunk["lot"].to_numpy() * topic_bytes[topics]
-    carried = {name: chunk[name] for name in ("doc_id", "content", "text")}
+    carried = {name: chunk[name] for name in ("doc_id", "text_hash", "text")}
     return {"shard": (position // shard_bytes).astype(np.int64), **carried}
 
 
@@ -115,14 +116,14 @@ def _pack_shard(
     for part in text_chunks(batches, 2 * packing.shard_bytes):
         ids, offsets = tokenizer.encode(part["text"])
         lengths, index = np.diff(offsets), Bm25Index(TermCounts.of(part["text"]), corpus)
-        order, relevance = _retrieval_order(index, lengths.tolist(), part["content"].to_numpy(), packing.window)
+        order, relevance = _retrieval_order(index, lengths.tolist(), part["text_hash"].to_numpy(), packing.window)
 
         bounds = ragged.offsets_of(lengths[order])
         cuts = np.union1d(bounds, np.arange(0, bounds[-1], packing.window))
         turn = np.searchsorted(bounds, cuts[:-1], "right") - 1
         stream = np.concatenate([ids[offsets[document] : offsets[document + 1]] for document in order])
         yield {
-            **{name: part[name].take(order[turn]) for name in ("doc_id", "copy", "shard")},
+            **{name: part[name].take(order[turn]) for name in ("doc_id", "text_hash", "copy", "shard")},
             "start": cuts[:-1] - bounds[turn],
             "length": np.diff(cuts),
             "doc_tokens": lengths[order[turn]],

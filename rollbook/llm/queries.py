@@ -77,7 +77,7 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     """Which piece of which document lies where in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = pack_related(docs, Tokenizer(vocabulary_file(TOKEN_VOCABULARY), PACKING_END_ID))
     return number_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy", "relevance"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "text_hash", "copy"
     )
 
 
