@@ -73,18 +73,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         either = command.add_mutually_exclusive_group(required=True)
         either.add_argument(flag, help="folder that holds the source tables as <name>.parquet")
         either.add_argument("--database", help="catalog database that holds the source tables")
-    elif parameter.default is parameter.empty:
-        command.add_argument(flag, required=True)
     else:
         value_type = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        required = parameter.default is parameter.empty
         command.add_argument(
             flag,
-            type={datetime: _moment, date: date.fromisoformat}.get(value_type, value_type),
+            type=value_type.fromisoformat if value_type in (datetime, date) else value_type,
             nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+            required=required,
             default=parameter.default,
-            help="default: %(default)s",
+            help=None if required else f"default: {'now' if parameter.name == 'as_of' else parameter.default}",
         )
-
-
-def _moment(text: str) -> datetime:
-    return datetime.now() if text == "now" else datetime.fromisoformat(text)

@@ -34,6 +34,11 @@ class AcademicYear:
         """The Monday of the week that holds the year's start, from which week patterns count."""
         return self.start.date() - timedelta(days=self.start.weekday())
 
+    @property
+    def application_pattern(self) -> str:
+        """What the references of the year's applications look like: its last two digits, a slash and a number."""
+        return f"{self.start_year % 100:02}/%"
+
     def contains(self, timestamp: ColumnLike) -> Column:
         """Both bounds are inclusive."""
         return as_column(timestamp).between(moment(self.start), moment(self.end))

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF, OPENING_ROLL_DAY
+from rollbook.clock import dated
 from rollbook.functions.enrolments import TYPES, has_type
 from rollbook.functions.nulls import or_default
 from rollbook.operators.merges import KEEP, compare_rows
@@ -19,26 +19,27 @@ from rollbook.sources.stored import Partitioning, StoredTable
 SUMMARY_PRECISION = 15
 
 
+@dated
 def module_roll_upsert(
     spark: SparkSession,
     source: Source,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     target: str | None = None,
-    opening_day: date = OPENING_ROLL_DAY,
+    opening_day: date | None = None,
 ) -> DataFrame:
     """Merge the day's number of students per module into a stored table, and say what happened to each module.
 
-    A new table starts from the rolls of ``opening_day``. Only modules whose roll differs are inserted, updated
-    or deleted; the others keep their ``changed_on``, and buckets without a change are not rewritten.
+    A new table starts empty, or from the rolls of ``opening_day``. Only modules whose roll differs are inserted,
+    updated or deleted; the others keep their ``changed_on``, and buckets without a change are not rewritten.
     """
     enrolments = open_records(spark, source)["enrolments"]
     target = target or scratch_folder(spark, "module-rolls")
     table = StoredTable(spark, target, Partitioning.by_hash(spark, "module_id"))
-    if not table.exists:
+    if opening_day and not table.exists:
         table.replace(module_rolls(enrolments, opening_day).withColumn("changed_on", F.lit(opening_day)))
 
     today = module_rolls(enrolments, as_of.date()).withColumn("changed_on", F.lit(as_of.date()))
-    comparison = stage(compare_rows(table.read(), today, ["module_id"], compared=["students"]))
+    comparison = stage(compare_rows(table.read_or_empty(today.schema), today, ["module_id"], compared=["students"]))
     is_kept = F.col("change") == KEEP
     table.apply(comparison.where(~is_kept), ["module_id"], today.schema)
     return comparison.select(

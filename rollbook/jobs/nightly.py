@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import files
-from rollbook.defaults import APPLICATION_PATTERN, AS_OF
+from rollbook.clock import dated
 from rollbook.plans.learners.form import learner_enrolment_form
 from rollbook.plans.staffing.teachers import teacher_activities, teacher_class_activities
 from rollbook.plans.timetable.grid import published_timetable
@@ -99,13 +99,14 @@ class NightlyRun:
         return reduce(DataFrame.unionByName, summaries)
 
 
+@dated
 def nightly_reporting_run(
     spark: SparkSession,
     source: Source,
-    as_of: datetime = AS_OF,
-    pattern: str = APPLICATION_PATTERN,
+    as_of: datetime | None = None,
+    pattern: str | None = None,
     target: str | None = None,
-    reports_per_attempt: int = 2,
+    reports_per_attempt: int = len(REPORTS),
 ) -> DataFrame:
     """Store the two teacher reports, the enrolment form and the timetable for one moment, and summarise them.
 
@@ -116,7 +117,7 @@ def nightly_reporting_run(
         raise ValueError("an attempt must store at least one report")
     records = open_records(spark, source)
     records.check_schemas()
-    target = target or scratch_folder(spark, "nightly")
+    target, pattern = target or scratch_folder(spark, "nightly"), pattern or records.year.application_pattern
     while (run := NightlyRun(spark, target, as_of, pattern)).unfinished():
         run.attempt(records, reports_per_attempt)
     return run.summary()

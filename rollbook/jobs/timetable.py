@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF, AUTUMN_CENSUS, SUMMER_CLOSE
+from rollbook.clock import dated
 from rollbook.errors import CalendarError, KeyViolation
 from rollbook.functions.dates import moment, monday_of
 from rollbook.operators.merges import KEEP, UPDATE, compare_rows
@@ -22,12 +22,14 @@ log = logging.getLogger(__name__)
 
 ROW_KEY = ("calendar_date", "lesson_num", "activity_id", "staff_id", "module_id")
 
-# A rehearsal of the reload's life: today, a back-dated run, next week twice, and a day after the grid has ended.
-REHEARSAL = (AS_OF, AUTUMN_CENSUS, AS_OF + timedelta(weeks=1), AS_OF + timedelta(weeks=1), SUMMER_CLOSE)
-
 
+@dated
 def refresh_teacher_timetable(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, target: str | None = None, view: str | None = None
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime | None = None,
+    target: str | None = None,
+    view: str | None = None,
 ) -> DataFrame:
     """Replace the stored teacher timetable with the published one from this week on, and return it.
 
@@ -38,15 +40,20 @@ def refresh_teacher_timetable(
     return _reload(published_timetable, open_records(spark, source), as_of, target, view)
 
 
+@dated
 def refresh_teacher_timetable_corrected(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, target: str | None = None, view: str | None = None
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime | None = None,
+    target: str | None = None,
+    view: str | None = None,
 ) -> DataFrame:
     """Replace the stored teacher timetable with one that has true overlaps, all series and whole headcounts."""
     return _reload(corrected_timetable, open_records(spark, source), as_of, target, view)
 
 
 def timetable_refresh_sequence(
-    spark: SparkSession, source: Source, moments: Sequence[datetime] = REHEARSAL, target: str | None = None
+    spark: SparkSession, source: Source, moments: Sequence[datetime], target: str | None = None
 ) -> DataFrame:
     """Reload one timetable for several moments in turn, and report what it held after each run.
 
@@ -77,8 +84,9 @@ def timetable_refresh_sequence(
     return reduce(DataFrame.unionByName, reports)
 
 
+@dated
 def merge_teacher_timetable(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, target: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Bring the stored corrected timetable up to date, rewriting only the weeks that differ.
 

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.dates import age_at, day_of, days_between, moment
 from rollbook.functions.enrolments import CLASS, PROGRAMME, STATUSES, TYPES, has_status, has_type, is_live
 from rollbook.functions.nulls import is_true
@@ -78,7 +78,8 @@ def daily_on_roll(spark: SparkSession, source: Source) -> DataFrame:
     return _with_running_roll(movements, eve, last_day).where(F.col("roll_date") >= first_day)
 
 
-def class_registers(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def class_registers(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Every class's register, numbered by surname and first name, with each student's age and emergency phone."""
     records = open_records(spark, source)
     phones = F.array("nok.nok_phone", "nok.nok2_phone", "contact.student_home_phone")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.dates import day_of, days_between, moment
 from rollbook.functions.enrolments import COMPLETED, CURRENT, WITHDRAWN, has_status
 from rollbook.operators.graphs import follow_parents
@@ -34,11 +34,13 @@ def duplicate_enrolments(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def stale_enrolments(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def stale_enrolments(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Enrolments still marked current that look finished, and so inflate headcounts, registers and the form.
 
-    ``reason`` is the first that applies: an 'actual_end' or the planned end ('past_end') lies before ``as_of``, or the
-    parent is completed or withdrawn ('parent_closed'). ``days_overdue`` counts from that end, if there is one.
+    ``reason`` is the first that applies: the funding record's 'actual_end' or the enrolment's own end ('past_end') lies
+    before ``as_of``, or the parent is completed or withdrawn ('parent_closed'). ``days_overdue`` counts from that end,
+    if there is one.
     """
     enrolments = open_records(spark, source)["enrolments"]
     closed = enrolments.where(has_status(COMPLETED, WITHDRAWN)).selectExpr("e_id AS e_parent", "true AS parent_closed")

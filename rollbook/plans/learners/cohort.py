@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import APPLICATION_PATTERN, AS_OF
+from rollbook.clock import dated
 from rollbook.functions.dates import age_at, moment
 from rollbook.functions.nulls import count_entries, or_default
 from rollbook.functions.periods import AcademicYear
@@ -50,7 +50,8 @@ PROFILE_COLUMNS = (
 FLAG_COLUMNS = ("UKResidency", "OutsideUK", "VisaRestrict", "EHCP", *(f"Custom Code {n}" for n in CUSTOM_CODE_NUMBERS))
 
 
-def student_cohort(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def student_cohort(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """This year's current students and applicants, with decoded gender, ethnic origin and age.
 
     One row per periodic record of the current year, so a student who has two appears twice.
@@ -71,7 +72,7 @@ def application_flags(spark: SparkSession, source: Source) -> DataFrame:
     return forms.select(F.col("student_id").alias("StudentID"), F.col("form.sc_id").alias("custom_id"), *FLAG_COLUMNS)
 
 
-def applications_for_year(spark: SparkSession, source: Source, pattern: str = APPLICATION_PATTERN) -> DataFrame:
+def applications_for_year(spark: SparkSession, source: Source, pattern: str) -> DataFrame:
     """The applications of all students whose whole reference matches a year's pattern, such as '24/%'."""
     students = open_records(spark, source)["students"]
     applications = students.select("student_id", F.inline(applications_matching(pattern)))
@@ -86,7 +87,8 @@ def student_contact_sheet(spark: SparkSession, source: Source) -> DataFrame:
     return students.select(F.col("student_id").alias("StudentID"), *contact_columns())
 
 
-def cohort_demographics(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def cohort_demographics(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Equality monitoring: the cohort by every combination of gender, ethnic origin and age band.
 
     Missing values are 'Unknown', so that a null always means 'all'. ``share`` is of the whole cohort.

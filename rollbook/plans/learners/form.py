@@ -5,21 +5,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import APPLICATION_PATTERN, AS_OF
+from rollbook.clock import dated
 from rollbook.functions.nulls import count_entries
 from rollbook.plans.learners import cohort, courses
 from rollbook.plans.learners.history import programme_start_years, time_at_address
 from rollbook.sources.records import Records, Source, open_records
 
 
+@dated
 def learner_enrolment_form(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, pattern: str = APPLICATION_PATTERN
+    spark: SparkSession, source: Source, as_of: datetime | None = None, pattern: str | None = None
 ) -> DataFrame:
     """The enrolment form's 83 columns, for every cohort student who is on a current programme.
 
     One row per student and live course, or one without course details. As on the published form, repeated
     periodic records, application forms, hours entries and applications each multiply the rows, the periodic
     records twice over for a student with an application form. ``form_fanout_audit`` shows where.
+
+    Applications are those of the current year, unless a ``pattern`` for their references is given.
     """
     records = open_records(spark, source)
     periodic_rows = count_entries(cohort.periodic_records(records.year))
@@ -29,12 +32,13 @@ def learner_enrolment_form(
         students=cohort.per_periodic_record(cohort.cohort_students(records), records.year),
         live_courses=courses.live_courses(records),
         forms=F.flatten(F.array_repeat(cohort.application_forms(), periodic_rows)),
-        applications=cohort.applications_matching(pattern),
+        applications=cohort.applications_matching(pattern or records.year.application_pattern),
     )
 
 
+@dated
 def learner_enrolment_form_corrected(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, pattern: str = APPLICATION_PATTERN
+    spark: SparkSession, source: Source, as_of: datetime | None = None, pattern: str | None = None
 ) -> DataFrame:
     """The enrolment form with exactly one row per student and course, so that its hours can be summed.
 
@@ -47,7 +51,7 @@ def learner_enrolment_form_corrected(
         students=cohort.cohort_students(records),
         live_courses=courses.keep_greatest_hours_entry(courses.live_courses(records)),
         forms=F.array(F.array_max(cohort.application_forms())),
-        applications=F.array(F.array_max(cohort.applications_matching(pattern))),
+        applications=F.array(F.array_max(cohort.applications_matching(pattern or records.year.application_pattern))),
     )
 
 

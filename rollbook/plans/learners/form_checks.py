@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import APPLICATION_PATTERN
 from rollbook.functions.enrolments import COURSE, MAIN_AIM, PROGRAMME, T_LEVEL, has_type, is_live, planned_hours_entries
 from rollbook.functions.nulls import count_entries, is_true, or_default
 from rollbook.functions.text import is_blank
@@ -37,12 +36,13 @@ def form_exclusions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def form_fanout_audit(spark: SparkSession, source: Source, pattern: str = APPLICATION_PATTERN) -> DataFrame:
+def form_fanout_audit(spark: SparkSession, source: Source, pattern: str | None = None) -> DataFrame:
     """Students whose enrolment form has more rows than courses, and the records that multiply them.
 
     The number of rows is worked out from counts; the form itself is not built.
     """
     records = open_records(spark, source)
+    pattern = pattern or records.year.application_pattern
     students = cohort.cohort_students(records).select(
         F.col("student_id").alias("StudentID"),
         count_entries(cohort.periodic_records(records.year)).cast("long").alias("periodic_rows"),

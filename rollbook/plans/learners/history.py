@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.dates import days_between, moment
 from rollbook.functions.enrolments import CURRENT, PROGRAMME, has_status, has_type
 from rollbook.functions.periods import not_ended
@@ -15,7 +15,8 @@ from rollbook.plans.learners.cohort import cohort_students
 from rollbook.sources.records import Records, Source, open_records
 
 
-def time_at_address(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def time_at_address(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Days that each cohort student has lived at their present address.
 
     Where the address has no start date, the stay counts from when the audit trail first saw it. The trail is

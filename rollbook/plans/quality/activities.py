@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.dates import minute_of_day
 from rollbook.functions.nulls import is_true, or_default
 from rollbook.functions.periods import in_progress, not_ended
@@ -14,7 +14,8 @@ from rollbook.sources.calendar import PlanningWindow
 from rollbook.sources.records import Source, open_records
 
 
-def activity_date_tests(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def activity_date_tests(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Each activity's result under every date test that the reports use. A test on a null date is false."""
     records = open_records(spark, source)
     window = PlanningWindow.read(records["timeslots"], as_of, required=False)

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated, week_of
 from rollbook.functions.dates import day_of, moment
 from rollbook.functions.enrolments import CLASS, has_type
 from rollbook.functions.nulls import or_default
@@ -22,8 +22,9 @@ from rollbook.scratch import stage
 from rollbook.sources.records import Records, Source, open_records
 
 
+@dated
 def cover_candidates(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, week_start: date | None = None, choices: int = 3
+    spark: SparkSession, source: Source, as_of: datetime | None = None, week_start: date | None = None, choices: int = 3
 ) -> DataFrame:
     """For each lesson of a week, the least busy free teachers who have taught its class in any year.
 
@@ -32,7 +33,7 @@ def cover_candidates(
     its teachers. A lesson's best candidates are always among the best of one of its references.
     """
     records = open_records(spark, source)
-    week_start = week_start or as_of.date() - timedelta(days=as_of.weekday())
+    week_start = week_start or week_of(as_of)
     references = records["modules"].where("m_reference IS NOT NULL").selectExpr("m_id AS module_id", "m_reference")
     series = only_weeks(lesson_series(records), weeks_around(records.year, week_start))
     need = ["m_reference", "starts", "ends"]
@@ -66,7 +67,8 @@ def cover_candidates(
     return ranked.select("activity_id", "lesson_start", "choice", "staff_id", "week_minutes")
 
 
-def unstaffed_lessons(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def unstaffed_lessons(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Activities with coming lessons at which none of their linked staff will hold a teaching appointment."""
     records = open_records(spark, source)
     year = records.year

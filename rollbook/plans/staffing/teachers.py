@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.nulls import count_entries
 from rollbook.functions.periods import in_progress, not_ended
 from rollbook.functions.text import flag_label
@@ -29,7 +29,8 @@ CLASS_ACTIVITY_COLUMNS = (
 )
 
 
-def appointed_teachers(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def appointed_teachers(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The staff who hold an unended teaching appointment, and until when; null if one is open-ended."""
     return (
         open_records(spark, source)["staff"]
@@ -44,7 +45,8 @@ def appointed_teachers(spark: SparkSession, source: Source, as_of: datetime = AS
     )
 
 
-def teacher_activities(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def teacher_activities(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """This year's unfinished activities of appointed teachers, with class, level group and programme year.
 
     One row per teacher's link, class link and programme year of that class; what is missing is null.
@@ -75,7 +77,8 @@ def teacher_activities(spark: SparkSession, source: Source, as_of: datetime = AS
     )
 
 
-def teacher_class_activities(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def teacher_class_activities(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Each current class assignment with all running activities of its teacher, whichever class they are for.
 
     A pair repeats for each further link between its class and its activity.
@@ -87,7 +90,8 @@ def teacher_class_activities(spark: SparkSession, source: Source, as_of: datetim
     return linked.select(*CLASS_ACTIVITY_COLUMNS)
 
 
-def teacher_class_linked_activities(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def teacher_class_linked_activities(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Each current class assignment with only those running activities that the teacher takes with that class.
 
     Activities get their classes first, so a teacher's classes are never multiplied by their activities.
@@ -101,7 +105,8 @@ def teacher_class_linked_activities(spark: SparkSession, source: Source, as_of:
     )
 
 
-def class_assignment_mismatches(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def class_assignment_mismatches(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Where class assignments and the timetable disagree, one row per person and class.
 
     'not_timetabled' is assigned to a class but takes none of its running activities; 'not_assigned' is the reverse.

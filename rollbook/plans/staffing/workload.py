@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.weeks import single_week
 from rollbook.operators.recurrence import clashing_series, each_week, moment_in_week
 from rollbook.operators.sets import count_members
@@ -62,7 +62,8 @@ def teacher_clashes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def teacher_caseload(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def teacher_caseload(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The classes, seats and distinct students for which each teacher is responsible now."""
     records = open_records(spark, source)
     classes = current_assignments(records, as_of).selectExpr("staff_id", "class_id AS module_id").dropna().distinct()

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.dates import day_serial, time_of_day, whole_minute
 from rollbook.functions.nulls import or_default
 from rollbook.functions.periods import fills_slot, overlaps
@@ -66,7 +66,8 @@ def corrected_timetable(records: Records, as_of: datetime) -> DataFrame:
     return _on_grid(records, window, lessons, overlaps)
 
 
-def teacher_day_grid(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def teacher_day_grid(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The published timetable as the dashboard shows it: one line per teacher and day, one column per lesson.
 
     A cell lists its distinct details, sorted and joined by '|', with '?' for missing ones.

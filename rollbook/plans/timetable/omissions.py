@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.dates import minute_of_day, moment
 from rollbook.functions.nulls import is_true
 from rollbook.functions.periods import Span, fills_slot
@@ -19,7 +19,8 @@ from rollbook.sources.calendar import PlanningWindow
 from rollbook.sources.records import Source, open_records
 
 
-def timetable_omissions(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def timetable_omissions(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The slots, from this week on, in which an activity runs but the published timetable does not show it, and why.
 
     One row per activity and ``reason``, the first that applies: 'no_staff'; the series is outside the planning horizon

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF, AUTUMN_CENSUS
+from rollbook.clock import dated
 from rollbook.functions.dates import minute_of_day
 from rollbook.functions.enrolments import CURRENT, has_status
 from rollbook.functions.periods import AcademicYear, Span
@@ -23,7 +23,8 @@ HEADCOUNT_KEY = ("activity_id",)
 STAFF_DETAILS = ("preferred_name", "surname", "staff_reference")
 
 
-def staff_occurrences(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def staff_occurrences(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Each staff member's occurrences, past ones too, of the series that reach the planning horizon.
 
     The horizon begins next week, so a series that ends this week is out. An occurrence ends on the day it
@@ -34,7 +35,8 @@ def staff_occurrences(spark: SparkSession, source: Source, as_of: datetime = AS_
     return each_occurrence(spread(series), records.year).select(*OCCURRENCE_KEY, "activity_end")
 
 
-def activity_headcount(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def activity_headcount(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The currently enrolled students of each staged activity, class by class."""
     records = open_records(spark, source)
     return class_headcounts(records, staffed_series(records, PlanningWindow.read(records["timeslots"], as_of)))
@@ -47,7 +49,8 @@ def activity_headcount_combined(spark: SparkSession, source: Source) -> DataFram
     return activities.join(combined_headcounts(records, module_links(records)), "activity_id", "left").fillna(0)
 
 
-def timetable_key_violations(spark: SparkSession, source: Source, as_of: datetime = AUTUMN_CENSUS) -> DataFrame:
+@dated
+def timetable_key_violations(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The staged rows for which a timetable reload at ``as_of`` would be refused, so that they can be put right.
 
     'occurrence_key' is a person linked twice to one activity; 'headcount_key' an activity with students in

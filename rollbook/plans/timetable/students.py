@@ -1,11 +1,11 @@
 """The timetable from the students' side. A student attends the activities of every module they are currently on."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import WEEK_START
+from rollbook.clock import dated, week_of
 from rollbook.functions.dates import day_of, minutes_between
 from rollbook.functions.enrolments import COURSE
 from rollbook.functions.nulls import or_default
@@ -19,13 +19,17 @@ from rollbook.plans.timetable.lessons import lesson_series, only_weeks, weeks_ar
 from rollbook.sources.records import Records, Source, open_records
 
 
-def student_week_timetable(spark: SparkSession, source: Source, week_start: date = WEEK_START) -> DataFrame:
+@dated
+def student_week_timetable(
+    spark: SparkSession, source: Source, week_start: date | None = None, as_of: datetime | None = None
+) -> DataFrame:
     """Every student's lessons of one week, each with the gap since the day's earlier lessons ended.
 
-    ``gap_minutes`` is null for the first lesson of a day and negative for a clash.
+    The week is that of ``as_of`` unless another is given. ``gap_minutes`` is null for the first lesson of a day and
+    negative for a clash.
     """
     records = open_records(spark, source)
-    series = only_weeks(lesson_series(records, "a_name"), weeks_around(records.year, week_start))
+    series = only_weeks(lesson_series(records, "a_name"), weeks_around(records.year, week_start or week_of(as_of)))
     class_lessons = links.module_links(records).join(each_lesson(series, records.year.first_monday), "activity_id")
     lesson = ["student_id", "activity_id", "lesson_start", "lesson_end", F.col("a_name").alias("activity_name")]
     attended = links.for_each_student(class_lessons, records).select(*lesson).distinct()

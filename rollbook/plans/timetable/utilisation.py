@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.weeks import MAX_WEEKS, WEEK, divide, single_week
 from rollbook.operators.intervals import join_on_overlap
 from rollbook.operators.recurrence import each_lesson, each_week
@@ -20,7 +20,8 @@ from rollbook.sources.records import Records, Source, open_records
 WEEKLY_SLOT = ("first_date", "lesson_num")
 
 
-def slot_utilisation(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+@dated
+def slot_utilisation(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """For every slot of the year: the activities that run, the staff and students who are busy, the free teachers.
 
     The counts are exact. Instead of one row per person and lesson of the year, a person has one per weekly

@@ -1,7 +1,7 @@
 """The plain-SQL statements of what the reports return.
 
 Beside most reports lies a ``.sql`` file that says the same thing in the most direct way, in DuckDB's
-dialect and with the default parameters. The tests hold each Spark plan against its statement. A statement
+dialect and for one fixed run. The tests hold each Spark plan against its statement. A statement
 builds on others by naming them in a ``-- uses:`` line, where ``a AS b`` lets one stand in for another.
 """
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.functions.dates import add_minutes, day_of, days_between, hour_of, minute_of_day, moment
 from rollbook.functions.nulls import is_true, or_default
 from rollbook.functions.text import tidy_lower
@@ -22,10 +22,11 @@ from rollbook.streaming.skew import remembered_hot_keys
 SESSION_GAP_MINUTES = 30
 
 
+@dated
 def stream_time_at_address(
     spark: SparkSession,
     source: Source,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.defaults import AS_OF
+from rollbook.clock import dated
 from rollbook.operators.recurrence import each_lesson
 from rollbook.operators.skew import salted_join
 from rollbook.plans.timetable.lessons import coming_lesson_series
@@ -14,10 +14,11 @@ from rollbook.streaming.sinks import append_stream
 from rollbook.streaming.skew import remembered_hot_keys, thin_copies
 
 
+@dated
 def stream_staff_lessons(
     spark: SparkSession,
     source: Source,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:

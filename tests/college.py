@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rollbook.defaults import AS_OF
 from rollbook.sources.schemas import SCHEMAS
+from tests.sample_run import AS_OF
 
 YEAR_START, YEAR_END = datetime(2024, 8, 1), datetime(2025, 7, 31, 23, 59, 59)
 EVERY_WEEK = "1" * 53

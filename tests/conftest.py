@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rollbook import build_session, files
+from rollbook import build_session, clock, files
 from rollbook.operators.skew import HOT_KEY_SETTING
 from tests.college import messy_college, write_tables
+from tests.sample_run import AS_OF
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +27,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def stopped_clock(monkeypatch):
+    monkeypatch.setattr(clock, "now", lambda: AS_OF)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

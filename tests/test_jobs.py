@@ -1,12 +1,10 @@
 """Loads, merges and the nightly run can be stopped, resumed and repeated."""
 
-from datetime import date
 from pathlib import Path
 
 import pytest
 
 from rollbook import StoredTable, open_records
-from rollbook.defaults import AS_OF
 from rollbook.errors import KeyViolation
 from rollbook.jobs.audit_loads import AuditArchive, LatestStates, audit_latest_state_merge
 from rollbook.jobs.enrolment_counts import module_roll_upsert
@@ -22,6 +20,7 @@ from rollbook.sources.schemas import SCHEMAS
 from rollbook.statements import statement
 from tests.college import at, deliver, enrolment, messy_college
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.sample_run import AS_OF, OPENING_DAY
 
 AUDIT_ROWS = "sat_id long, sat_action string, sat_start timestamp_ntz, sat_received timestamp_ntz"
 MARCH, APRIL, MAY = at("2024-03-01"), at("2024-04-01"), at("2024-05-01")
@@ -89,10 +88,10 @@ def test_merging_the_same_days_rolls_again_changes_nothing(spark, college, tmp_p
     joined, left = {"e_start": at("2024-11-01")}, {"e_end": at("2024-11-01")}
     seats = [(1, 10, {}), (1, 11, {}), (2, 11, joined), (1, 12, joined), (1, 13, left)]
     source = college(enrolments=[enrolment(n, "CL", *seat, **dates) for n, (*seat, dates) in enumerate(seats)])
-    actions = module_roll_upsert(spark, source, target=str(tmp_path)).select("module_id", "action")
+    actions = module_roll_upsert(spark, source, AS_OF, str(tmp_path), OPENING_DAY).select("module_id", "action")
     assert_rows(actions, [(10, "keep"), (11, "update"), (12, "insert"), (13, "delete")])
     stored = StoredTable(spark, tmp_path).read()
-    assert_rows(stored, [(10, 1, date(2024, 9, 4)), (11, 2, AS_OF.date()), (12, 1, AS_OF.date())])
+    assert_rows(stored, [(10, 1, OPENING_DAY), (11, 2, AS_OF.date()), (12, 1, AS_OF.date())])
 
     assert_rows(module_roll_upsert(spark, source, target=str(tmp_path)).select("action"), [("keep",)] * 3)
     assert sorted(StoredTable(spark, tmp_path).read().inputFiles()) == sorted(stored.inputFiles())

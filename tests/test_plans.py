@@ -14,6 +14,7 @@ from rollbook.plans.staffing.teachers import teacher_activities
 from rollbook.statements import statement, statement_files
 from tests.college import timeslots, write_tables
 from tests.comparing import assert_matches_sql
+from tests.sample_run import job
 
 UNSCALABLE = {
     "a join of all rows with all": r"CartesianProduct|BroadcastNestedLoopJoin",
@@ -50,7 +51,7 @@ def written_plans(spark, monkeypatch):
 
 @pytest.mark.parametrize("name", catalog())
 def test_every_job_has_scalable_plans_and_copes_with_empty_tables(spark, empty, written_plans, name):
-    result = catalog()[name](spark, empty)
+    result = job(name)(spark, empty)
     plans = "\n".join([*written_plans, plan_of(result)])
     assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plans)] == []
     if name in statement_files():
@@ -70,7 +71,7 @@ def test_the_plan_patterns_recognise_their_faults(spark):
     "name", ["student_cohort", "student_contact_sheet", "lesson_occurrences", "enrolment_academic_year"]
 )
 def test_row_by_row_reports_do_not_shuffle(spark, sample, name):
-    assert not re.search(r"\bExchange\b", plan_of(catalog()[name](spark, sample)))
+    assert not re.search(r"\bExchange\b", plan_of(job(name)(spark, sample)))
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, sample):

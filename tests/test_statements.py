@@ -3,10 +3,10 @@
 import pytest
 
 from rollbook.catalog import catalog
-from rollbook.defaults import AS_OF
 from rollbook.statements import statement, statement_files
 from tests.college import at, messy_college, write_tables
 from tests.comparing import assert_matches_sql
+from tests.sample_run import AS_OF, job
 
 STATED = [name for name in catalog() if name in statement_files()]
 NEED_TIMETABLE_KEYS = {"refresh_teacher_timetable", "teacher_day_grid", "nightly_reporting_run"}
@@ -19,14 +19,14 @@ def messy_with_keys(tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_college(spark, sample, name):
-    assert_matches_sql(catalog()[name](spark, sample), sample, statement(name))
+    assert_matches_sql(job(name)(spark, sample), sample, statement(name))
 
 
 @pytest.mark.usefixtures("hot_keys_everywhere")
 @pytest.mark.parametrize("name", STATED)
 def test_on_messy_and_skewed_rows(spark, messy, messy_with_keys, name):
     source = messy_with_keys if name in NEED_TIMETABLE_KEYS else messy
-    assert_matches_sql(catalog()[name](spark, source), source, statement(name))
+    assert_matches_sql(job(name)(spark, source), source, statement(name))
 
 
 @pytest.mark.parametrize("as_of", ["2024-10-13 23:59:59.999999", "2025-03-31 00:00:00"])
@@ -35,4 +35,4 @@ def test_on_messy_and_skewed_rows(spark, messy, messy_with_keys, name):
 )
 def test_in_the_first_and_last_week_of_the_grid(spark, messy, name, as_of):
     sql = statement(name).replace(str(AS_OF), as_of)
-    assert_matches_sql(catalog()[name](spark, messy, as_of=at(as_of)), messy, sql)
+    assert_matches_sql(job(name)(spark, messy, as_of=at(as_of)), messy, sql)

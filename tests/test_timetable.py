@@ -6,10 +6,8 @@ from datetime import date
 import pytest
 
 from rollbook import StoredTable, open_records
-from rollbook.defaults import AS_OF
 from rollbook.errors import CalendarError, KeyViolation
 from rollbook.jobs.timetable import (
-    REHEARSAL,
     merge_teacher_timetable,
     refresh_teacher_timetable,
     timetable_refresh_sequence,
@@ -21,6 +19,7 @@ from rollbook.plans.timetable.lessons import week_pattern_dates
 from rollbook.statements import statement
 from tests.college import activity, at, enrolment
 from tests.comparing import assert_rows, sql_rows
+from tests.sample_run import AS_OF, REHEARSAL
 
 NEXT_WEEK = at("2025-01-22 12:00")
 
@@ -116,7 +115,7 @@ def test_the_rehearsal_on_the_sample_college_follows_the_sql_statement(spark, sa
             figures = "count(*), count(activity_id), min(calendar_date), max(calendar_date)"
             [stored] = sql_rows(sample, f"SELECT {figures} FROM ({timetable})")
         expected.append((len(expected) + 1, as_of, outcome, *stored))
-    assert_rows(timetable_refresh_sequence(spark, sample), expected)
+    assert_rows(timetable_refresh_sequence(spark, sample, REHEARSAL), expected)
 
 
 def test_a_merge_publishes_its_changes_once_even_after_a_stop(spark, college, tmp_path, stop_before_commit):
