@@ -9,6 +9,10 @@ class SchemaMismatch(Refusal):
     """A source table lacks a declared column, or holds it with another type."""
 
 
+class NotStreamable(Refusal):
+    """A table that a job must read as a stream was given as a batch DataFrame."""
+
+
 class CalendarError(Refusal):
     """The calendar does not single out the year or the week that the job needs."""
 

@@ -1,6 +1,7 @@
 """Small file operations on any storage that Spark can reach, through Hadoop's file system API."""
 
 import json
+from contextlib import closing
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -29,11 +30,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def reads_at_most(rows: DataFrame, size: int) -> bool:
     """Whether ``rows`` come from a few files that together have at most ``size`` bytes."""
-    paths = rows.inputFiles()
-    if not 0 < len(paths) <= MAX_FILES_TO_MEASURE:
-        return False
-    located = (_locate(rows.sparkSession, unquote(path)) for path in paths)
-    return sum(system.getFileStatus(location).getLen() for system, location in located) <= size
+    located = _few_inputs(rows)
+    return bool(located) and sum(system.getFileStatus(location).getLen() for system, location in located) <= size
+
+
+def stored_row_count(rows: DataFrame) -> int | None:
+    """The rows in the Parquet files that ``rows`` come from, by their footers; None unless the files are few."""
+    java, settings = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    as_input = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    open_parquet = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader").open
+    counts = []
+    for _, location in _few_inputs(rows):
+        with closing(open_parquet(as_input(location, settings))) as reader:
+            counts.append(reader.getRecordCount())
+    return sum(counts) if counts else None
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -77,6 +87,11 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise WriteConflict(f"{path} was written by another run")
 
 
+def _few_inputs(rows: DataFrame) -> list[tuple]:
+    paths = rows.inputFiles()
+    return [_locate(rows.sparkSession, unquote(path)) for path in paths] if len(paths) <= MAX_FILES_TO_MEASURE else []
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join between two plain shuffles by itself. It cannot when one side was just
 aggregated on the join key, nor split the optional side of a left join or a window, and it is off in stateful
-streams. Those cases, and the keys known to be hot, come here.
+streams. It also sees only a join's input, not the pairs that it will make. Those cases, and the keys known to be hot,
+come here.
 """
 
 import math
@@ -20,15 +21,14 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 # A key right at the threshold is seen about this often in the probe, which sizes it to within a tenth.
 PROBE_HITS = 100
 
-# Files that have fewer bytes than this for each row of a hot key fit one task whatever is in them.
-BYTES_PER_ROW = 32
-
 # Salts are hashed to tasks, so it takes several for each task's share of the rows to load the tasks evenly.
 SALTS_PER_SHARE = 8
 
 # Up to this much input per core, more tasks than cores would only make small files.
 SMALL_INPUT_PER_CORE = 8 * 1024 * 1024
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -62,22 +62,27 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key)
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, *key: str) -> HotKeys:
     """Estimate from a small probe which keys are hot. The answer decides how work is divided, never its result.
 
     A hot key has at least ``spark.rollbook.hotKeyRows`` rows and half a task's even share of them all, so there are
     never more than two per task.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if files.reads_at_most(rows, threshold * BYTES_PER_ROW):
-        return HotKeys({})
-    tasks, fraction = task_count(rows.sparkSession), min(1.0, PROBE_HITS / threshold)
-    probe = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
-    large = probe.rollup("hash").count().where(F.col("count") >= threshold * fraction)
-    hits = dict(large.orderBy(F.desc("count")).take(1 + 2 * tasks))
-    share = hits.pop(None, 0) / tasks
-    shares = {found: count / share for found, count in hits.items() if count >= share / 2}
-    return HotKeys({found: 2 ** math.ceil(math.log2(size * SALTS_PER_SHARE)) for found, size in shares.items()})
+    threshold = hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, PROBE_HITS / threshold)
+    probe = rows.select(F.xxhash64(*key).alias("hash"), F.lit(1).alias("load")).sample(fraction, seed=0)
+    return _heaviest(probe, threshold * fraction)
+
+
+def hot_pairings(rows: DataFrame, *key: str) -> HotKeys:
+    """The keys that would be hot among all pairs of rows with the same key. A few hundred rows can be enough."""
+    sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).agg(F.pow(F.count("*"), 2).alias("load"))
+    threshold = hot_key_rows(rows.sparkSession)
+    return _heaviest(sizes.where(F.col("load") >= threshold), threshold)
 
 
 def salted_join(
@@ -86,15 +91,28 @@ def salted_join(
     """An inner or left join of any kind that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the rows of ``other`` that have such a key are copied. Pass ``hot`` when the keys can be sized more
-    cheaply than by computing ``rows``. The salt comes from the row's content, so a retried task repeats it.
+    cheaply than by computing ``rows``.
     """
     hot = hot_keys(rows, *key) if hot is None else hot
     if not hot:
         return rows.join(other, list(key), how)
     salts = hot.salts_for(*key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    return _salted(rows, salts).join(_copied(other, salts), [*key, "_salt"], how).drop("_salt")
+
+
+def multiplying_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], hot: HotKeys, sized_by: Sequence[str] = ()
+) -> DataFrame:
+    """A salted inner join whose ``hot`` keys make far more rows than they have.
+
+    Spark would size the tasks by the small input, so ``rows`` are dealt out to all of them. ``sized_by`` names the
+    columns that ``hot`` is about, if they are only a part of ``key``.
+    """
+    if not hot:
+        return rows.join(other, list(key))
+    salts, salted_key = hot.salts_for(*sized_by or key), [*key, "_salt"]
+    dealt = _salted(rows, salts).repartition(task_count(rows.sparkSession), *salted_key)
+    return dealt.join(_copied(other, salts).hint("merge"), salted_key).drop("_salt")
 
 
 def left_join_many(rows: DataFrame, details: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
@@ -105,7 +123,7 @@ def left_join_many(rows: DataFrame, details: DataFrame, key: Sequence[str], hot:
     if not hot:
         return rows.join(details, list(key), "left")
     is_hot = hot.include(*key)
-    crowded = salted_join(details.where(is_hot), rows.where(is_hot), key, hot=hot)
+    crowded = multiplying_join(details.where(is_hot), rows.where(is_hot), key, hot)
     others = rows.join(details.where(is_hot).select(*key).distinct(), list(key), "left_anti")
     return others.join(details.where(~is_hot), list(key), "left").unionByName(crowded)
 
@@ -123,3 +141,30 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], hot: HotKeys | None =
     aggregated = crowded.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
     ordinary = rows.where(~hot.include(*key)).withColumns(windowed)
     return ordinary.unionByName(salted_join(crowded, aggregated, key, hot=hot))
+
+
+def _heaviest(loads: DataFrame, threshold: float) -> HotKeys:
+    tasks = task_count(loads.sparkSession)
+    totals = loads.rollup("hash").agg(F.sum("load").alias("total")).where(F.col("total") >= threshold)
+    found = dict(totals.orderBy(F.desc("total")).take(1 + 2 * tasks))
+    share = found.pop(None, 0) / tasks
+    shares = {key_hash: load / share for key_hash, load in found.items() if load >= share / 2}
+    return HotKeys({key_hash: 2 ** math.ceil(math.log2(size * SALTS_PER_SHARE)) for key_hash, size in shares.items()})
+
+
+def _salted(rows: DataFrame, salts: Column) -> DataFrame:
+    """Deal the rows to their salts in turn, so that even identical ones part.
+
+    A retried task must deal alike, so each task first orders its hot rows by their content. A stream cannot be
+    ordered; there the content alone gives the salt.
+    """
+    if rows.isStreaming:
+        return rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+    content = F.when(salts > 1, F.xxhash64(F.to_json(F.struct("*"), _EXACT_TIMES)))
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    in_order = rows.withColumn("_salt", content).sortWithinPartitions("_salt")
+    return in_order.withColumn("_salt", F.pmod(turn, salts).cast("int"))
+
+
+def _copied(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

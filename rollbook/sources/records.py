@@ -5,11 +5,12 @@ from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook import files
-from rollbook.errors import SchemaMismatch
+from rollbook.errors import NotStreamable, SchemaMismatch
 from rollbook.functions.periods import AcademicYear
-from rollbook.operators.skew import HotKeys, hot_keys
+from rollbook.operators.skew import HotKeys, hot_key_rows, hot_keys
 from rollbook.sources.calendar import Calendar
 from rollbook.sources.schemas import SCHEMAS, schema_faults
 
@@ -17,12 +18,12 @@ from rollbook.sources.schemas import SCHEMAS, schema_faults
 class Records:
     """The source tables by name, as in ``records["students"]``, each with its declared schema.
 
-    A table is taken from ``tables`` if it is there, and otherwise read from ``<folder>/<name>.parquet``,
-    which may be a file or a folder of files.
+    A table is taken from ``tables``, as a DataFrame or a catalog table's name, if it is there. Otherwise it is read
+    from ``<folder>/<name>.parquet``, which may be a file or a folder of files. Each is checked when it is first used.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame] | None = None
+        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame | str] | None = None
     ):
         self.spark = spark
         self._folder = folder
@@ -34,32 +35,39 @@ class Records:
     def from_catalog(cls, spark: SparkSession, database: str) -> "Records":
         """The tables and views of a catalog database that bear the source tables' names."""
         names = {name: f"{database}.{name}" for name in SCHEMAS}
-        found = {name: spark.table(full) for name, full in names.items() if spark.catalog.tableExists(full)}
-        return cls(spark, tables=found)
+        return cls(spark, tables={name: full for name, full in names.items() if spark.catalog.tableExists(full)})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if name in self._given:
-                self.check_schemas([name])
-                self._opened[name] = self._given[name].select(*SCHEMAS[name].names)
-            else:
-                self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._opened[name] = declared_columns(self._as_found(name), name, SCHEMAS[name])
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that arrive in its folder."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """A table as a stream: the streaming DataFrame given for it, or the files that reach its table or folder."""
+        checked, given = self[name], self._given.get(name)
+        if checked.isStreaming:
+            return checked
+        if isinstance(given, DataFrame):
+            raise NotStreamable(f"{name} must be a streaming DataFrame, a catalog table or a folder")
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if files.is_folder(self.spark, self._path(name)):
-            return reader.parquet(self._path(name))
+        if given:
+            return declared_columns(reader.table(given), name, SCHEMAS[name])
         # A file stream accepts a single file only when it is named by a glob.
-        return reader.parquet(self._path(f"{{{name}}}"))
+        path = self._path(name if files.is_folder(self.spark, self._path(name)) else f"{{{name}}}")
+        return reader.schema(SCHEMAS[name]).parquet(path)
 
     def hot_keys(self, name: str, *columns: str) -> HotKeys:
-        """The non-null values of ``columns`` that hold too many of a table's rows for one task."""
+        """The non-null values of ``columns`` that hold too many of a table's rows for one task.
+
+        A streaming DataFrame cannot be looked into, and is taken to have none.
+        """
         if (name, *columns) not in self._hot_keys:
-            self._hot_keys[name, *columns] = hot_keys(self[name].dropna(subset=columns), *columns)
+            stored = None if name in self._given else files.stored_row_count(self[name])
+            has_none = self[name].isStreaming or stored is not None and stored < hot_key_rows(self.spark)
+            filled = self[name].dropna(subset=columns)
+            self._hot_keys[name, *columns] = HotKeys({}) if has_none else hot_keys(filled, *columns)
         return self._hot_keys[name, *columns]
 
     def replacing(self, **tables: DataFrame) -> "Records":
@@ -67,12 +75,8 @@ class Records:
         return Records(self.spark, self._folder, self._given | tables)
 
     def check_schemas(self, names: Iterable[str] = SCHEMAS) -> None:
-        """Refuse tables that lack a declared column, which would be read as nulls, or give it another type."""
-        faults = []
-        for name in names:
-            found = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
-            faults += schema_faults(name, found.schema)
-        if faults:
+        """Refuse, all at once, the tables that lack a declared column or give it another type."""
+        if faults := [fault for name in names for fault in schema_faults(name, self._as_found(name).schema)]:
             raise SchemaMismatch("; ".join(faults))
 
     @cached_property
@@ -84,6 +88,11 @@ class Records:
         """The current academic year."""
         return self.calendar.current
 
+    def _as_found(self, name: str) -> DataFrame:
+        if name not in self._given:
+            return self.spark.read.parquet(self._path(name))
+        return self.spark.table(given) if isinstance(given := self._given[name], str) else given
+
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise SchemaMismatch(f"{name} is missing, and there is no folder to read it from")
@@ -93,6 +102,13 @@ class Records:
 Source = str | os.PathLike | Mapping[str, DataFrame] | Records
 
 
+def declared_columns(rows: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """The columns that ``schema`` declares. A table that lacks one, or gives it another type, is refused."""
+    if faults := schema_faults(name, rows.schema, schema):
+        raise SchemaMismatch("; ".join(faults))
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+
 def open_records(spark: SparkSession, source: Source) -> Records:
     """Records from a folder of Parquet tables or a mapping of DataFrames. Opened records pass through."""
     if isinstance(source, Records):

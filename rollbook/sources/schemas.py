@@ -181,9 +181,9 @@ def columns_of(table: str, *names: str) -> StructType:
     return StructType([SCHEMAS[table][name] for name in names])
 
 
-def schema_faults(table: str, found: StructType) -> list[str]:
+def schema_faults(table: str, found: StructType, declared: StructType | None = None) -> list[str]:
     """How ``found`` departs from the declaration. Extra columns, order and the case of names do not matter."""
-    return _faults(table, SCHEMAS[table], found)
+    return _faults(table, declared or SCHEMAS[table], found)
 
 
 def _faults(path: str, declared: DataType, found: DataType | None) -> list[str]:
