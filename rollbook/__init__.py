@@ -6,6 +6,6 @@ of Parquet tables, a mapping from table name to DataFrame, or an opened :class:`
 
 from rollbook.session import build_session
 from rollbook.sources.records import Records, open_records
-from rollbook.sources.stored import StoredTable
+from rollbook.sources.stored import StoredTable, TableSet
 
-__all__ = ["Records", "StoredTable", "build_session", "open_records"]
+__all__ = ["Records", "StoredTable", "TableSet", "build_session", "open_records"]

@@ -9,7 +9,7 @@ from rollbook.functions.dates import MINUTES_PER_DAY, add_minutes, day_of, momen
 from rollbook.jobs.deliveries import applied, fingerprint, fingerprint_of, is_applied
 from rollbook.operators.lookups import collect_bounded
 from rollbook.plans.audit.changes import ACTIONS, known_changes
-from rollbook.scratch import scratch_folder
+from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import FLAG, ID, TEXT, TIME, record
 from rollbook.sources.stored import Partitioning, StoredTable
@@ -55,7 +55,7 @@ class LatestStates:
     """Each record's first and last change, and its last action."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.table = StoredTable(spark, target, Partitioning.by_hash(spark, "sat_id"))
+        self.table = StoredTable(spark, target)
 
     def load(self, name: str, delivery: DataFrame) -> None:
         """Merge in a delivery, unless that name was merged before. A late row never displaces a newer one."""
@@ -67,7 +67,10 @@ class LatestStates:
                 "action AS last_action",
                 "action = 'delete' AS is_deleted",
             )
-            self.table.merge(changes, _combine_states, **applied(self.table, name))
+            with scratch_scope(self.table.spark):
+                delivered = stage(_combine_states(changes))
+                states = _combine_states(self.table.read_keys(delivered, ["sat_id"]).unionByName(delivered))
+                self.table.upsert(states, ["sat_id"], **applied(self.table, name))
 
 
 def archive_audit_delivery(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -95,18 +98,14 @@ def _first_receipts(archived: DataFrame, delivered: DataFrame) -> DataFrame:
     return archived.unionByName(delivered).groupBy(*EVENT).agg(F.min("sat_received").alias("sat_received"))
 
 
-def _combine_states(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def _combine_states(states: DataFrame) -> DataFrame:
     def came_last(action: str) -> Column:
         return F.max(F.when(F.col("last_action") == action, F.col("last_change"))).eqNullSafe(F.max("last_change"))
 
     # Maxima of plain timestamps are aggregated in a hash table; a maximum of (time, action) would need a sort.
-    return (
-        stored.unionByName(delivered)
-        .groupBy("sat_id")
-        .agg(
-            F.min("first_change").alias("first_change"),
-            F.max("last_change").alias("last_change"),
-            F.coalesce(*(F.when(came_last(action), action) for action in reversed(ACTIONS))).alias("last_action"),
-            came_last("delete").alias("is_deleted"),
-        )
+    return states.groupBy("sat_id").agg(
+        F.min("first_change").alias("first_change"),
+        F.max("last_change").alias("last_change"),
+        F.coalesce(*(F.when(came_last(action), action) for action in reversed(ACTIONS))).alias("last_action"),
+        came_last("delete").alias("is_deleted"),
     )

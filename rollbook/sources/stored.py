@@ -5,22 +5,24 @@ small numbered file under ``_versions`` name the folders that now make up the ta
 or the new ones, never a mixture. Nothing is deleted here; ``superseded_folders`` tells housekeeping what can go.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rollbook import files
 from rollbook.operators.lookups import collect_bounded
-from rollbook.operators.merges import apply_changes, conform, replace_keys
+from rollbook.operators.merges import apply_changes, conform, join_nulls_equal, replace_keys
 
 MAX_PARTITIONS = 200_000
 BUCKETS_SETTING = "spark.rollbook.tableBuckets"
 DEFAULT_BUCKETS = 8
 FEW_FOLDERS = 16
+MAX_LAYERS = 64
+LAYER = StructField("_layer", IntegerType())
 
 
 @dataclass(frozen=True)
@@ -52,13 +54,14 @@ class StoredTable:
     Every write takes ``notes``, which are committed together with the rows. Jobs record their progress there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, partitioning: Partitioning | None = None, version: int | None = None
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.partitioning = partitioning
-        self._state = {"version": 0, "partitioning": None, "folders": [], "notes": {}}
-        if versions := [name for name in files.names_in(spark, f"{self.folder}/_versions") if name[0].isdigit()]:
-            self._state = files.read_json(spark, f"{self.folder}/_versions/{versions[-1]}")
+        unwritten = {"version": 0, "partitioning": None, "layered_by": None, "folders": [], "notes": {}}
+        self._state = unwritten | _read_version(spark, self.folder, version)
 
     @property
     def version(self) -> int:
@@ -85,11 +88,23 @@ class StoredTable:
         """The stored rows of only those partitions in which ``rows`` fall."""
         return self._split_by(rows, StructType.fromJson(self._state["schema"]))[0]
 
+    def read_keys(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that have the keys of ``rows``, in the same columns. Only their layers are resolved."""
+        layers = self._layers(self._state["folders"], rows.schema)
+        return self._resolved(join_nulls_equal(layers, rows.select(*key), key, "left_semi"))
+
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, [], notes)
 
+    def replace_near(self, changes: DataFrame, rows: DataFrame, **notes) -> None:
+        """Make ``rows`` the whole table, given that it differs from them only in the partitions of ``changes``."""
+        if (touched := self._touched(changes)) is not None:
+            rows = rows.where(self.partitioning.label.isin(*touched))
+        self._commit(rows, self._folders_beside(touched), notes)
+
     def append(self, rows: DataFrame, **notes) -> None:
+        self.compact()
         self._commit(rows, self._state["folders"], notes)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
@@ -101,8 +116,22 @@ class StoredTable:
         self._commit(combine(stored, rows), kept, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> None:
-        """Put ``rows`` in place of the stored rows that have their keys."""
-        self.merge(rows, lambda stored, new: replace_keys(stored, new, key), **notes)
+        """Put ``rows`` in place of the stored rows that have their keys.
+
+        A table with partitions rewrites those that the rows fall in. One without adds the rows as a layer that hides
+        the older rows of their keys on reading, so the write costs only what changed.
+        """
+        if self.partitioning:
+            self.merge(rows, lambda stored, new: replace_keys(stored, new, key), **notes)
+            return
+        if self._state["layered_by"] != list(key) or len(self._state["folders"]) >= MAX_LAYERS:
+            self.compact()
+        self._commit(rows, self._state["folders"], notes, layered_by=list(key) if self._state["folders"] else None)
+
+    def compact(self) -> None:
+        """Fold the layers that upserts have added into one. This happens by itself at ``MAX_LAYERS``."""
+        if self._state["layered_by"]:
+            self.replace(self.read())
 
     def apply(self, changes: DataFrame, key: Sequence[str], schema: StructType, **notes) -> None:
         """Carry out the staged inserts, updates and deletes that ``compare_rows`` found."""
@@ -111,6 +140,7 @@ class StoredTable:
 
     def expose_as(self, view: str) -> None:
         """Point a catalog view at the present version, so that SQL readers and dashboards have a lasting name."""
+        self.compact()
         folders = f"{self.folder}/{{{','.join(self._state['folders'])}}}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folders}`")
 
@@ -122,31 +152,49 @@ class StoredTable:
         return [f"{self.folder}/{name}" for name in settled if name not in live]
 
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        return self._resolved(self._layers(folders, schema))
+
+    def _layers(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        schema = StructType([*schema, LAYER]) if self._state["layered_by"] else schema
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))
 
-    def _split_by(self, changes: DataFrame, schema: StructType) -> tuple[DataFrame, list[str]]:
-        """The stored rows of the partitions that ``changes`` touch, and the folders of the others."""
-        folders = self._state["folders"]
+    def _resolved(self, layers: DataFrame) -> DataFrame:
+        if not self._state["layered_by"]:
+            return layers
+        newest_first = Window.partitionBy(*self._state["layered_by"]).orderBy(F.desc_nulls_last(LAYER.name))
+        return layers.withColumn(LAYER.name, F.rank().over(newest_first)).where(f"{LAYER.name} = 1").drop(LAYER.name)
+
+    def _touched(self, changes: DataFrame) -> set[str] | None:
+        """The partitions in which ``changes`` fall; None unless the table is stored in those."""
         if self.partitioning is None or self.partitioning.name != self._state["partitioning"]:
-            return self._scan(folders, schema), []
+            return None
         labels = changes.select(self.partitioning.label).distinct()
-        touched = {label for (label,) in collect_bounded(labels, MAX_PARTITIONS, "partitions")}
-        kept = [folder for folder in folders if folder.split("=")[-1] not in touched]
-        return self._scan(sorted(set(folders) - set(kept)), schema), kept
+        return {label for (label,) in collect_bounded(labels, MAX_PARTITIONS, "partitions")}
+
+    def _folders_beside(self, touched: set[str] | None) -> list[str]:
+        folders = [] if touched is None else self._state["folders"]
+        return [folder for folder in folders if folder.split("=")[-1] not in touched]
+
+    def _split_by(self, changes: DataFrame, schema: StructType) -> tuple[DataFrame, list[str]]:
+        """The stored rows of the partitions that ``changes`` touch, and the folders of the others."""
+        kept = self._folders_beside(self._touched(changes))
+        return self._scan(sorted(set(self._state["folders"]) - set(kept)), schema), kept
 
-    def _commit(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
+    def _commit(self, rows: DataFrame, kept: list[str], notes: dict, layered_by: list[str] | None = None) -> None:
         version = self.version + 1
         partitioning = self.partitioning.name if self.partitioning else None
+        written = rows.withColumn(LAYER.name, F.lit(version)) if layered_by else rows
         state = {
             "version": version,
             "schema": rows.schema.jsonValue(),
             "partitioning": partitioning if not kept or partitioning == self._state["partitioning"] else None,
-            "folders": kept + self._write(rows, f"data-{version:08d}-{uuid4().hex[:12]}"),
+            "layered_by": layered_by,
+            "folders": kept + self._write(written, f"data-{version:08d}-{uuid4().hex[:12]}"),
             "notes": self.notes | notes,
         }
-        files.create_json(self.spark, f"{self.folder}/_versions/{version:08d}.json", state)
+        _create_version(self.spark, self.folder, state)
         self._state = state
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
@@ -163,5 +211,44 @@ class StoredTable:
         return [f"{name}/{part}" for part in files.names_in(self.spark, path) if part.startswith(f"{column}=")]
 
 
+class TableSet:
+    """Stored tables in ``<folder>/<name>`` that change together: ``tables[name]`` reads all as one run left them."""
+
+    def __init__(self, spark: SparkSession, folder: str, **partitionings: Partitioning):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+        self.partitionings = partitionings
+        self._state = {"version": 0, "tables": {}} | _read_version(spark, self.folder)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._table(name, self._state["tables"][name]).read()
+
+    def replace(
+        self, tables: Mapping[str, DataFrame], check: Callable[[dict[str, DataFrame]], None] = lambda written: None
+    ) -> None:
+        """Write all ``tables``, and switch to them unless ``check`` raises on what was written."""
+        stored = {name: self._table(name) for name in tables}
+        for name, table in stored.items():
+            table.replace(tables[name])
+        check({name: table.read() for name, table in stored.items()})
+        state = {"version": self._state["version"] + 1, "tables": {name: stored[name].version for name in stored}}
+        _create_version(self.spark, self.folder, state)
+        self._state = state
+
+    def _table(self, name: str, version: int | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", self.partitionings.get(name), version)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(1).select().limit(0), schema)
+
+
+def _read_version(spark: SparkSession, folder: str, version: int | None = None) -> dict:
+    """The numbered version file, by default the latest; empty if there is none."""
+    names = files.names_in(spark, f"{folder}/_versions")
+    version = version or max((int(name.removesuffix(".json")) for name in names if name[0].isdigit()), default=0)
+    return files.read_json(spark, f"{folder}/_versions/{version:08d}.json") if version else {}
+
+
+def _create_version(spark: SparkSession, folder: str, state: dict) -> None:
+    files.create_json(spark, f"{folder}/_versions/{state['version']:08d}.json", state)

@@ -63,3 +63,19 @@ def test_an_empty_table_differs_from_a_missing_one(spark, frame, tmp_path, by_te
         table.read()
     table.replace(frame(SCHEMA, []))
     assert table.read().isEmpty() and table.read().columns == ["key", "value"]
+
+
+def test_upserts_add_layers_that_any_reader_resolves_until_they_are_folded(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.stored.MAX_LAYERS", 3)
+    table = StoredTable(spark, tmp_path)
+    table.upsert(frame(SCHEMA, [(1, "a"), (2, "b"), (2, "b"), (None, "c")]), ["key"])
+    first_files = set(table.read().inputFiles())
+    table.upsert(frame(SCHEMA, [(2, "B"), (None, "C")]), ["key"])
+    table.upsert(frame(SCHEMA, [(2, "x"), (2, "y")]), ["key"])
+    assert_rows(StoredTable(spark, tmp_path).read(), [(1, "a"), (2, "x"), (2, "y"), (None, "C")])
+    assert_rows(table.read_keys(frame(SCHEMA, [(None, "?"), (9, "?")]), ["key"]), [(None, "C")])
+    assert first_files < set(table.read().inputFiles())
+
+    table.upsert(frame(SCHEMA, [(1, "A")]), ["key"])
+    assert_rows(table.read(), [(1, "A"), (2, "x"), (2, "y"), (None, "C")])
+    assert first_files.isdisjoint(table.read().inputFiles())
