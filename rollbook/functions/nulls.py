@@ -20,3 +20,8 @@ def is_true(condition: Column) -> Column:
 def count_entries(entries: ColumnLike, test: Callable[[Column], Column] | None = None) -> Column:
     """The number of list entries, or of those that pass ``test``. A null list is empty."""
     return or_default(F.array_size(F.filter(entries, test) if test else entries), 0)
+
+
+def row_hash(*columns: str) -> Column:
+    """A hash of flat columns that also depends on which of them are null; Spark's own hashes skip nulls."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

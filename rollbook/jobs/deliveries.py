@@ -7,12 +7,13 @@ reuses yesterday's file name is not mistaken for it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.nulls import row_hash
 from rollbook.sources.stored import StoredTable
 
 
 def fingerprint(*columns: str) -> Column:
     """An aggregate that identifies a bag of rows, whatever their order: their number and the sum of their hashes."""
-    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash(*columns).cast("decimal(38,0)")))
 
 
 def fingerprint_of(rows: DataFrame) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.enrolments import PROGRAMME, STATUSES, TYPES, has_status, has_type
-from rollbook.functions.nulls import is_true
+from rollbook.functions.nulls import is_true, row_hash
 from rollbook.functions.text import tidy_upper
 from rollbook.jobs.deliveries import applied, fingerprint_of, is_applied
 from rollbook.operators.lookups import decode
@@ -13,7 +13,7 @@ from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.delimited import UNREADABLE_TEXT, read_extract
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import columns_of
-from rollbook.sources.stored import Partitioning, StoredTable
+from rollbook.sources.stored import Partitioning, StoredTable, TableSet
 
 EXTRACT_SCHEMA = columns_of(
     "enrolments",
@@ -23,39 +23,43 @@ LEVELS_SCHEMA = columns_of("enrolments", "e_id", "e_module", "e_level")
 
 
 def land_enrolment_extract(spark: SparkSession, extract: str, target: str | None = None) -> DataFrame:
-    """Add a CSV extract to ``<target>/enrolments``, and its unreadable records to ``<target>/quarantine``.
+    """Merge a CSV extract into ``<target>/enrolments``, and its unreadable records into ``<target>/quarantine``.
 
-    An extract that has been loaded before adds nothing. Returns every stored record with its ``outcome``; a
-    quarantined one shows only its id.
+    A record takes the place of any earlier one with its id, and a corrected one leaves the quarantine. Records without
+    an id are known by their content. An extract that has been loaded before changes nothing.
+
+    Returns every stored record with its latest ``outcome``; a quarantined one shows only its id, though an earlier
+    good version of it stays in the table.
     """
     target = target or scratch_folder(spark, "enrolment-extracts")
     loaded, quarantine = StoredTable(spark, f"{target}/enrolments"), StoredTable(spark, f"{target}/quarantine")
     with scratch_scope(spark):
         parsed = stage(read_extract(spark, extract, EXTRACT_SCHEMA))
-        is_readable = F.isnull(UNREADABLE_TEXT)
-        good = parsed.where(is_readable).drop(UNREADABLE_TEXT)
-        bad = parsed.where(~is_readable).select("e_id", UNREADABLE_TEXT, F.lit(extract).alias("extract"))
-        delivery = fingerprint_of(parsed)
-        for table, rows in ((quarantine, bad), (loaded, good)):
-            if not is_applied(table, delivery):
-                table.append(rows, **applied(table, delivery))
+        is_readable, delivery = F.isnull(UNREADABLE_TEXT), fingerprint_of(parsed)
+        if not is_applied(quarantine, delivery):
+            bad = parsed.where(~is_readable).select("e_id", UNREADABLE_TEXT, F.lit(extract).alias("extract"))
+            earlier = quarantine.read_or_empty(bad.schema)
+            not_resent = earlier.join(parsed, "e_id", "left_anti").join(bad, UNREADABLE_TEXT, "left_anti")
+            quarantine.replace(bad.unionByName(not_resent), **applied(quarantine, delivery))
+        if not is_applied(loaded, delivery):
+            stand_in = F.when(F.isnull("e_id"), row_hash(*EXTRACT_SCHEMA.names)).alias("content_id")
+            good = parsed.where(is_readable).select(*EXTRACT_SCHEMA.names, stand_in)
+            loaded.upsert(good, ["e_id", "content_id"], **applied(loaded, delivery))
     set_aside = quarantine.read().select("e_id", F.lit("quarantined").alias("outcome"))
-    return loaded.read().withColumn("outcome", F.lit("loaded")).unionByName(set_aside, allowMissingColumns=True)
+    accepted = loaded.read().drop("content_id").join(set_aside, "e_id", "left_anti")
+    return accepted.withColumn("outcome", F.lit("loaded")).unionByName(set_aside, allowMissingColumns=True)
 
 
 def clean_enrolment_codes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Tidy the hand-keyed codes, store good rows by academic year and quarantine the rest with their ``problem``.
 
-    Replaces ``<target>/enrolments`` and ``<target>/quarantine``, and returns the codes of both.
+    Replaces the :class:`TableSet` of ``enrolments`` and ``quarantine`` in ``target``, and returns the codes of both.
     """
-    target = target or scratch_folder(spark, "clean-enrolments")
     by_year = Partitioning("academic_year", F.col("ay_startyear"), few_per_task=True)
-    good = StoredTable(spark, f"{target}/enrolments", by_year)
-    quarantine = StoredTable(spark, f"{target}/quarantine")
-    cleaned = with_clean_codes(open_records(spark, source))
-    quarantine.replace(cleaned.where("problem IS NOT NULL"))
-    good.replace(cleaned.where("problem IS NULL").drop("problem"))
-    stored = good.read().unionByName(quarantine.read(), allowMissingColumns=True)
+    tables = TableSet(spark, target or scratch_folder(spark, "clean-enrolments"), enrolments=by_year)
+    cleaned, is_good = with_clean_codes(open_records(spark, source)), F.isnull("problem")
+    tables.replace({"quarantine": cleaned.where(~is_good), "enrolments": cleaned.where(is_good).drop("problem")})
+    stored = tables["enrolments"].unionByName(tables["quarantine"], allowMissingColumns=True)
     return stored.select("e_id", "e_type", "e_status", "e_level", "ay_startyear", "problem")
 
 

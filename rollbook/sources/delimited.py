@@ -3,9 +3,13 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rollbook.operators.lookups import collect_bounded
+
 UNREADABLE_TEXT = "unreadable_text"
+MAX_FILES = 1_000_000
 
 # Quotes are doubled, a null is an empty field and an empty text is "".
 DIALECT = {
@@ -27,19 +31,27 @@ def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
     A record that does not fit keeps the values that do, and has its text in ``unreadable_text``. Spark parses
     only the columns that a plan uses, so stage the result before filtering on that column. Since records may
-    span lines, each file is read by one task: a large extract should come as many files.
+    span lines, each file is read by one task: a large extract should come as many files. Each file may end its lines
+    with a line feed, or with a carriage return and a line feed.
     """
-    return (
-        spark.read.schema(StructType([*schema, StructField(UNREADABLE_TEXT, StringType())]))
-        .options(**DIALECT, lineSep=_line_ending(spark, path), multiLine=True, enforceSchema=False)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE_TEXT)
-        # With the default marker for null, which is empty, "" would be read as null too.
-        .option("nullValue", uuid4().hex)
-        .csv(path)
-    )
-
-
-def _line_ending(spark: SparkSession, path: str) -> str:
-    """How the header ends. Left to find this out itself, the parser would also rewrite line breaks inside values."""
-    header = spark.read.option("lineSep", "\n").text(path).first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+    def read(line_ending: str) -> DataFrame:
+        return (
+            spark.read.schema(StructType([*schema, StructField(UNREADABLE_TEXT, StringType())]))
+            .options(**DIALECT, lineSep=line_ending, multiLine=True, enforceSchema=False)
+            .options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE_TEXT)
+            # With the default marker for null, which is empty, "" would be read as null too.
+            .option("nullValue", uuid4().hex)
+            .csv(path)
+        )
+
+    has_returns = F.col("_metadata.file_path").isin(_files_with_returns(spark, path))
+    return read("\n").where(~has_returns).unionByName(read("\r\n").where(has_returns))
+
+
+def _files_with_returns(spark: SparkSession, path: str) -> list[str]:
+    """The files whose header ends so. Left to find that out, the parser would also rewrite line breaks in values."""
+    lines = spark.read.option("lineSep", "\n").text(path).where("_metadata.file_block_start = 0")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    headers = numbered.groupBy("file_path").agg(F.min_by(F.col("value").endswith("\r"), "line").alias("has_return"))
+    return [header.file_path for header in collect_bounded(headers.where("has_return"), MAX_FILES, "files")]

@@ -130,3 +130,19 @@ def test_building_the_latest_states_resumes_and_picks_up_new_rows(spark, college
     deliver(source, "audit_trail", [(1, "delete", MAY, AS_OF)])
     assert_rows(audit_latest_state_merge(spark, source, target), [(1, MARCH, MAY, "delete", True)])
     assert StoredTable(spark, target).version == 3
+
+
+def test_a_resent_record_replaces_its_earlier_self(spark, tmp_path):
+    def land(*records: str):
+        (tmp_path / "extract.csv").write_text("\n".join([",".join(EXTRACT_SCHEMA.names), *records, ""]))
+        landed = land_enrolment_extract(spark, str(tmp_path / "extract.csv"), str(tmp_path / "target"))
+        return landed.select("e_id", "e_parent", "e_student", "outcome")
+
+    # The records are made up, and 'unknown' is deliberately unreadable. The first two differ only in where a null is.
+    land("1,5,,6,CS,1,L3,,,")
+    assert_rows(land("1,,5,6,CS,1,L3,,,"), [(1, None, 5, "loaded")])
+    land("1,,5,6,CS,1,L3,,,", "2,,7,6,CS,1,L3,,unknown,", ",,8,6,CS,1,L3,,,")
+    corrected = land("1,,5,6,CS,1,L3,,,", "2,,7,6,CS,1,L3,,,", ",,8,6,CS,1,L3,,,")
+    assert_rows(corrected, [(1, None, 5, "loaded"), (2, None, 7, "loaded"), (None, None, 8, "loaded")])
+    spoiled = land("1,,5,6,CS,1,L3,,unknown,", ",,9,6,CS,1,L3,,,").select("e_id", "outcome")
+    assert_rows(spoiled, [(1, "quarantined"), (2, "loaded"), (None, "loaded"), (None, "loaded")])

@@ -109,3 +109,10 @@ def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one():
     assert scratch.scratch_folder(shared, "test").startswith("hdfs:///shared/rollbook/test-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster_session({}), "test")
+
+
+def test_each_file_of_an_extract_has_its_own_line_ending(spark, tmp_path):
+    (tmp_path / "unix.csv").write_bytes(b'id,note\n1,"a\r\nb"\n2,c\n')
+    (tmp_path / "from windows.csv").write_bytes(b'id,note\r\n3,"a\nb"\r\n4,c\r\n')
+    rows = read_extract(spark, str(tmp_path), record(id=ID, note=TEXT))
+    assert_rows(rows, [(1, "a\r\nb", None), (2, "c", None), (3, "a\nb", None), (4, "c", None)])
