@@ -5,7 +5,9 @@ its table. Its progress and state are kept under ``target``, so it can be schedu
 stopped at any point. The tables that a job only looks things up in are taken as fixed: to apply a change in them
 to earlier rows, start a new ``target``.
 
-Corrections reach these records years late, so no job has a watermark and no row is ever too late. State about
-people and classes lives in Spark's state store, for which ``build_session`` selects RocksDB. The audit trail is too
-large for that, and is remembered in a table divided by time.
+Corrections reach these records years late, so no job has a watermark and no row is ever too late. Aggregates and
+distinct pairs live in Spark's state store, for which ``build_session`` selects RocksDB. Audit events and the sides of
+a join are remembered in tables. Hot keys are looked for anew in every run or batch.
+
+The streamed table may be a folder, a catalog table or a streaming DataFrame. A batch DataFrame is refused.
 """

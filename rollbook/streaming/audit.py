@@ -17,7 +17,6 @@ from rollbook.scratch import scratch_folder, stage
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.stored import Partitioning, StoredTable
 from rollbook.streaming.sinks import awaits, for_each_batch, upsert_stream
-from rollbook.streaming.skew import remembered_hot_keys
 
 SESSION_GAP_MINUTES = 30
 
@@ -44,11 +43,11 @@ def stream_time_at_address(
     )
     crowded = records.hot_keys("students", "p_personaddress")
     addresses = residents.selectExpr("address_id AS sat_id").distinct()
-    flooding = remembered_hot_keys(records, target, "audit_trail", "sat_id")
+    flooding = records.hot_keys("audit_trail", "sat_id")
     trail = salted_join(records.stream("audit_trail", files_per_batch), addresses, ["sat_id"], "left_semi", flooding)
     stays = upsert_stream(
         first_inserts(trail).withColumnRenamed("sat_id", "address_id"),
-        StoredTable(spark, target, Partitioning.by_hash(spark, "student_id")),
+        StoredTable(spark, target),
         key=["student_id"],
         prepare=lambda changed: salted_join(residents, changed, ["address_id"], hot=crowded),
     )
@@ -68,7 +67,7 @@ def stream_audit_hourly(
     )
     by_year = Partitioning("year", F.year(day_of("hour_start")), few_per_task=True)
     table = StoredTable(spark, target or scratch_folder(spark, "audit-hours"), by_year)
-    return _merge_events(rows, table, summarise=_hourly_counts, combine=_add_counts)
+    return _merge_events(rows, table, _add_hourly_counts)
 
 
 def stream_audit_edit_sessions(
@@ -87,16 +86,11 @@ def stream_audit_edit_sessions(
         .select("sat_id", "sat_start")
         .dropna()
     )
-    table = StoredTable(spark, target or scratch_folder(spark, "edit-sessions"), Partitioning.by_hash(spark, "sat_id"))
-    return _merge_events(edits, table, summarise=_bursts, combine=_extend_sessions)
+    table = StoredTable(spark, target or scratch_folder(spark, "edit-sessions"))
+    return _merge_events(edits, table, _extend_sessions)
 
 
-def _merge_events(
-    rows: DataFrame,
-    table: StoredTable,
-    summarise: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
+def _merge_events(rows: DataFrame, table: StoredTable, merge: Callable[..., None]) -> DataFrame:
     """Merge a summary of each batch's distinct rows, given with their ``deliveries`` and whether each ``is_new``.
 
     Rows seen so far are appended to ``<table>/seen`` under the quarter in which they happened, and a batch is looked
@@ -108,7 +102,7 @@ def _merge_events(
     def store(batch: DataFrame, number: int) -> None:
         events = _mark_new(stage(batch.groupBy(*rows.columns).agg(F.count("*").alias("deliveries"))), seen)
         if awaits(table, number):
-            table.merge(summarise(events), combine, last_batch=number)
+            merge(table, events, last_batch=number)
         if awaits(seen, number):
             seen.append(events.where("is_new").select(*rows.columns), last_batch=number)
 
@@ -125,9 +119,10 @@ def _mark_new(events: DataFrame, seen: StoredTable) -> DataFrame:
     return stage(events.join(repeats, nearby.columns, "left").fillna(True, "is_new"))
 
 
-def _hourly_counts(events: DataFrame) -> DataFrame:
+def _add_hourly_counts(table: StoredTable, events: DataFrame, **notes) -> None:
     by_hour = events.groupBy(hour_of("sat_start").alias("hour_start"), "action")
-    return by_hour.agg(F.sum("deliveries").alias("deliveries"), F.count_if("is_new").alias("changes"))
+    counts = by_hour.agg(F.sum("deliveries").alias("deliveries"), F.count_if("is_new").alias("changes"))
+    table.merge(stage(counts), _add_counts, **notes)
 
 
 def _add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
@@ -145,13 +140,14 @@ def _bursts(edits: DataFrame) -> DataFrame:
     )
 
 
-def _extend_sessions(stored: DataFrame, bursts: DataFrame) -> DataFrame:
+def _extend_sessions(table: StoredTable, edits: DataFrame, **notes) -> None:
+    """Store anew the sessions of the edited records, and of no others."""
+    bursts = stage(_bursts(edits))
     in_order = Window.partitionBy("sat_id").orderBy("first_edit")
     last_so_far = F.max("last_edit").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = is_true(F.col("first_edit") <= add_minutes(last_so_far, SESSION_GAP_MINUTES))
-    edited = bursts.select("sat_id").distinct()
     extended = (
-        stored.join(edited, "sat_id", "left_semi")
+        table.read_keys(bursts, ["sat_id"])
         .unionByName(bursts)
         .withColumn("opens", ~continues)
         .withColumn("session", F.count_if("opens").over(in_order))
@@ -162,4 +158,4 @@ def _extend_sessions(stored: DataFrame, bursts: DataFrame) -> DataFrame:
             F.sum("edits").alias("edits"),
         )
     )
-    return stored.join(edited, "sat_id", "left_anti").unionByName(extended.drop("session"))
+    table.upsert(extended.drop("session"), ["sat_id"], **notes)

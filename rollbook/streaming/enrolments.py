@@ -6,11 +6,21 @@ from pyspark.sql import functions as F
 from rollbook.functions.enrolments import COURSE, CURRENT, PROGRAMME, has_status, has_type, is_funded_under, is_live
 from rollbook.operators.skew import salted_join
 from rollbook.plans.links import module_links, of_known_modules
-from rollbook.scratch import scratch_folder
+from rollbook.scratch import scratch_folder, stage
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.stored import Partitioning, StoredTable
-from rollbook.streaming.sinks import append_stream, upsert_stream
-from rollbook.streaming.skew import remembered_hot_keys, thin_copies
+from rollbook.sources.stored import StoredTable
+from rollbook.streaming.sinks import awaits, for_each_batch, upsert_stream
+from rollbook.streaming.skew import thin_copies
+
+COURSE_COLUMNS = (
+    "e_id AS course_enrolment",
+    "e_parent AS programme_enrolment",
+    "e_student AS student_id",
+    "e_module AS course_id",
+    "ei_ilraimtype",
+)
+PROGRAMME_COLUMNS = ("e_id AS programme_enrolment", "e_module AS programme_id", "e_level AS prog_level")
+MATCH_COLUMNS = ("course_enrolment", "programme_enrolment", "student_id", "course_id", "programme_id", "prog_level")
 
 
 def stream_activity_headcount(
@@ -28,8 +38,8 @@ def stream_activity_headcount(
         .where(has_status(CURRENT) & F.isnotnull("e_student"))
         .selectExpr("e_id", "e_module AS module_id", "e_student", "e_start")
     )
-    crowded = remembered_hot_keys(records, target, "enrolments", "e_module")
-    repeated = remembered_hot_keys(records, target, "enrolments", "e_module", "e_student")
+    crowded = records.hot_keys("enrolments", "e_module")
+    repeated = records.hot_keys("enrolments", "e_module", "e_student")
     class_links = of_known_modules(module_links(records), records)
 
     def per_activity(rows: DataFrame, column: str) -> DataFrame:
@@ -43,31 +53,39 @@ def stream_activity_headcount(
         .groupBy("activity_id")
         .agg(F.count("e_student").cast("int").alias("no_of_students"), F.max("e_start").alias("latest_start"))
     )
-    table = StoredTable(spark, target, Partitioning.by_hash(spark, "activity_id"))
-    return upsert_stream(headcounts, table, ["activity_id"])
+    return upsert_stream(headcounts, StoredTable(spark, target), ["activity_id"])
 
 
 def stream_course_programme_match(
     spark: SparkSession, source: Source, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Each funded live course with its live programme, matched exactly once whichever of the two arrives first."""
+    """Each funded live course with its live programme, matched exactly once whichever of the two arrives first.
+
+    The programmes seen so far are kept in ``<target>/programmes``. Of the courses, only those that came before their
+    programme are kept, in ``<target>/early_courses``.
+    """
     records = open_records(spark, source)
-    target = target or scratch_folder(spark, "course-matches")
-    live = records.stream("enrolments", files_per_batch).where(is_live(records.year))
-    courses = live.where(has_type(COURSE)).selectExpr(
-        "e_id AS course_enrolment",
-        "e_parent AS programme_enrolment",
-        "e_student AS student_id",
-        "e_module AS course_id",
-        "ei_ilraimtype",
-    )
-    programmes = live.where(has_type(PROGRAMME)).selectExpr(
-        "e_id AS programme_enrolment", "e_module AS programme_id", "e_level AS prog_level"
-    )
-    crowded = remembered_hot_keys(records, target, "enrolments", "e_parent")
-    matches = (
-        salted_join(courses, programmes, ["programme_enrolment"], hot=crowded)
-        .where(is_funded_under("prog_level", "ei_ilraimtype"))
-        .select("course_enrolment", "programme_enrolment", "student_id", "course_id", "programme_id", "prog_level")
-    )
-    return append_stream(matches, target)
+    matches = StoredTable(spark, target or scratch_folder(spark, "course-matches"))
+    early, known = (StoredTable(spark, f"{matches.folder}/{name}") for name in ("early_courses", "programmes"))
+
+    def match(batch: DataFrame, number: int) -> None:
+        arrived, parent = stage(batch), ["programme_enrolment"]
+        courses = arrived.where(has_type(COURSE)).selectExpr(*COURSE_COLUMNS).dropna(subset=parent)
+        programmes = arrived.where(has_type(PROGRAMME)).selectExpr(*PROGRAMME_COLUMNS)
+        all_programmes = known.read_or_empty(programmes.schema).union(programmes).withColumn("found", F.lit(True))
+        looked_up = stage(salted_join(courses, all_programmes, parent, "left"))
+        released = salted_join(early.read_or_empty(courses.schema), programmes, parent)
+        pairs = looked_up.where("found").drop("found").unionByName(released)
+        # Each table is written before those that it is computed from, so a repeated batch computes the same rows.
+        for table, rows in (
+            (matches, pairs.where(is_funded_under("prog_level", "ei_ilraimtype")).select(*MATCH_COLUMNS)),
+            (early, looked_up.where("found IS NULL").select(*courses.columns)),
+            (known, programmes),
+        ):
+            if awaits(table, number):
+                table.append(rows, last_batch=number)
+
+    live = records.stream("enrolments", files_per_batch).where(is_live(records.year) & has_type(COURSE, PROGRAMME))
+    needed = ["e_id", "e_parent", "e_student", "e_module", "e_type", "e_level", "ei_ilraimtype"]
+    for_each_batch(live.select(*needed), matches, match)
+    return matches.read()

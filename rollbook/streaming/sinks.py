@@ -9,10 +9,16 @@ from rollbook.scratch import scratch_scope, stage
 from rollbook.sources.stored import StoredTable, no_rows
 
 
-def append_stream(rows: DataFrame, target: str) -> DataFrame:
-    """Append a stream to the Parquet folder ``<target>/rows``, and return all that it holds."""
-    _catch_up(rows.writeStream.format("parquet").option("path", f"{target}/rows"), target)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{target}/rows")
+def append_stream(rows: DataFrame, table: StoredTable, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append what ``prepare`` makes of each staged batch, and return the table."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        arrived = stage(batch)
+        if awaits(table, number):
+            table.append(prepare(arrived), last_batch=number)
+
+    for_each_batch(rows, table, append)
+    return table.read()
 
 
 def upsert_stream(

@@ -5,28 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook import files
 from rollbook.operators.skew import HotKeys
-from rollbook.sources.records import Records
 
-
-def remembered_hot_keys(records: Records, target: str, table: str, *columns: str) -> HotKeys:
-    """The keys that were hot when the stream in ``target`` first ran.
-
-    Later runs thus need not probe the whole table again, and salts that are part of stored state stay valid.
-    """
-    path = f"{target}/_hot_keys/{'.'.join([table, *columns])}.json"
-    if not files.exists(records.spark, path):
-        files.create_json(records.spark, path, dict(records.hot_keys(table, *columns).salts))
-    return HotKeys({int(key_hash): salts for key_hash, salts in files.read_json(records.spark, path).items()})
+# A stream must keep the same stateful steps from run to run, so without hot keys one arbitrary hash stands in.
+_STAND_IN = HotKeys({0: 1})
 
 
 def thin_copies(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
     """Reduce the copies of each hot key to one per salt, ahead of a ``dropDuplicates`` that removes the rest.
 
-    A stream is de-duplicated only after its shuffle, so one task would otherwise receive all the copies.
+    A stream is de-duplicated only after its shuffle, so one task would otherwise receive all the copies. Since that
+    later step has the last word, ``hot`` may differ from one run to the next.
     """
-    if not hot:
-        return rows
+    hot = hot or _STAND_IN
     salted = rows.where(hot.include(*key)).withColumn("_salt", F.pmod(F.hash("*"), hot.salts_for(*key)))
     return rows.where(~hot.include(*key)).unionByName(salted.dropDuplicates([*key, "_salt"]).drop("_salt"))

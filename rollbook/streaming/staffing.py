@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.clock import dated
 from rollbook.operators.recurrence import each_lesson
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import hot_keys, salted_join
 from rollbook.plans.timetable.lessons import coming_lesson_series
 from rollbook.scratch import scratch_folder
 from rollbook.sources.records import Source, open_records
+from rollbook.sources.stored import StoredTable
 from rollbook.streaming.sinks import append_stream
-from rollbook.streaming.skew import remembered_hot_keys, thin_copies
+from rollbook.streaming.skew import thin_copies
 
 
 @dated
@@ -29,15 +30,15 @@ def stream_staff_lessons(
     links = records.stream("staff_activities", files_per_batch).selectExpr(
         "sa_id", "sa_activitystaff AS staff_id", "sa_activity AS activity_id"
     )
-    repeated = remembered_hot_keys(records, target, "staff_activities", "sa_activitystaff", "sa_activity")
+    repeated = records.hot_keys("staff_activities", "sa_activitystaff", "sa_activity")
     new_links = thin_copies(links.dropna(subset=pair), pair, repeated).select(*pair).dropDuplicates()
+    staff, series = records["staff"].select("staff_id"), coming_lesson_series(records, as_of, "a_name")
 
-    busy_staff = remembered_hot_keys(records, target, "staff_activities", "sa_activitystaff")
-    shared_activities = remembered_hot_keys(records, target, "staff_activities", "sa_activity")
-    of_staff = salted_join(new_links, records["staff"].select("staff_id"), ["staff_id"], hot=busy_staff)
-    series = coming_lesson_series(records, as_of, "a_name")
-    bookings = salted_join(of_staff, series, ["activity_id"], hot=shared_activities)
-    lessons = each_lesson(bookings, records.year.first_monday).selectExpr(
-        "staff_id", "activity_id", "lesson_start", "lesson_end", "a_name AS activity_name"
-    )
-    return append_stream(lessons, target)
+    def lessons_of(batch: DataFrame) -> DataFrame:
+        of_staff = salted_join(batch, staff, ["staff_id"])
+        bookings = salted_join(of_staff, series, ["activity_id"], hot=hot_keys(batch, "activity_id"))
+        return each_lesson(bookings, records.year.first_monday).selectExpr(
+            "staff_id", "activity_id", "lesson_start", "lesson_end", "a_name AS activity_name"
+        )
+
+    return append_stream(new_links, StoredTable(spark, target), lessons_of)

@@ -5,7 +5,9 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook import Records, open_records
 from rollbook.catalog import catalog
+from rollbook.errors import NotStreamable
 from rollbook.statements import statement
 from rollbook.streaming.audit import stream_audit_edit_sessions, stream_audit_hourly
 from tests.college import at, deliver, messy_college
@@ -68,3 +70,25 @@ def test_a_stop_between_counting_and_remembering_doubles_nothing(spark, college,
         stream_audit_hourly(spark, source, str(tmp_path))
     deliver(source, "audit_trail", edits("09:10", "09:20"))
     assert_rows(stream_audit_hourly(spark, source, str(tmp_path)), [(at("2025-01-10 09:00"), "update", 4, 3)])
+
+
+def test_a_small_batch_rewrites_no_other_records_sessions(spark, college, tmp_path):
+    source = college(audit_trail=[(record_id, *edits("09:00")[0][1:]) for record_id in range(1000)])
+    before = set(stream_audit_edit_sessions(spark, source, str(tmp_path)).inputFiles())
+    deliver(source, "audit_trail", [(record_id, *edits("09:10")[0][1:]) for record_id in range(40)])
+    sessions = stream_audit_edit_sessions(spark, source, str(tmp_path))
+    assert_rows(sessions.groupBy("edits").count(), [(1, 960), (2, 40)])
+    assert spark.read.parquet(*set(sessions.inputFiles()) - before).count() == 40
+
+
+def test_a_stream_reads_the_table_it_is_given_or_refuses_it(spark, college):
+    records = open_records(spark, college(audit_trail=edits("09:00")))
+    other = open_records(spark, college(audit_trail=edits("14:00", "14:10")))
+    expected = [(at("2025-01-10 14:00"), "update", 2, 2)]
+    assert_rows(stream_audit_hourly(spark, records.replacing(audit_trail=other.stream("audit_trail"))), expected)
+
+    spark.sql("CREATE DATABASE streamed")
+    other["audit_trail"].write.saveAsTable("streamed.audit_trail")
+    assert_rows(stream_audit_hourly(spark, Records.from_catalog(spark, "streamed"), files_per_batch=1), expected)
+    with pytest.raises(NotStreamable, match="audit_trail"):
+        stream_audit_hourly(spark, records.replacing(audit_trail=other["audit_trail"]))
