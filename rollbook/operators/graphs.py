@@ -4,7 +4,6 @@ Each pass is staged in the shared checkpoint folder, so plans stay short and a l
 share of one pass. No node's neighbours are ever gathered into one row, and no algorithm has a limit on passes.
 """
 
-import itertools
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,7 +22,7 @@ def groups_sharing_values(rows: DataFrame, node: str, value: Sequence[str]) -> D
     The holders of a value are tied to the smallest of them instead of to each other, which connects the same
     nodes with one edge per row. The result is that of :func:`connected_components`.
     """
-    edges = with_group_totals(rows, value, a=F.min(node)).withColumnRenamed(node, "b")
+    edges = with_group_totals(stage(rows), value, a=F.min(node)).withColumnRenamed(node, "b")
     return connected_components(edges).withColumnRenamed("node", node)
 
 
@@ -70,44 +69,6 @@ def follow_parents(links: DataFrame) -> DataFrame:
     )
 
 
-def greedy_colouring(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give every node the lowest ``colour``, from 1, that none of its neighbours has.
-
-    ``nodes`` holds ``node``, its ``degree``, and a ``colour`` that is null unless it is fixed beforehand. In each pass
-    every other node that could have a lower colour bids for a random free one, and takes it unless a neighbour outbids
-    it. Colours only fall, so the passes end; and since rivals scatter, even a large clique needs only a few dozen.
-    """
-    neighbours = stage(_both_ways(_undirected(edges)).join(nodes.where("colour IS NULL"), "node", "left_semi"))
-    colours = nodes.selectExpr("node", "degree", "colour", "colour IS NULL AS movable")
-    for attempt in itertools.count():
-        bids = stage(_colour_bids(colours, neighbours, attempt))
-        if bids.isEmpty():
-            return colours.select("node", "colour")
-        rivals = neighbours.join(bids, "node").join(bids.toDF("other", "other_rank", "bid"), ["other", "bid"])
-        granted = bids.join(rivals.where("other_rank > rank").select("node").distinct(), "node", "left_anti")
-        recoloured = colours.join(granted, "node", "left").withColumn("colour", F.coalesce("bid", "colour"))
-        colours = stage(recoloured.select(*colours.columns))
-
-
-def vertex_cover(edges: DataFrame) -> DataFrame:
-    """A small set of nodes whose removal leaves no edge (``a``, ``b``), and from which none can be spared.
-
-    The smallest such set is NP-hard to find. In each pass, nodes with fewer remaining edges than all their
-    neighbours stay, and those neighbours are removed.
-    """
-    removed = []
-    edges = stage(_undirected(edges))
-    while not removed or not edges.isEmpty():
-        neighbours = _both_ways(edges)
-        degrees = stage(neighbours.groupBy("node").count())
-        ranks = degrees.select("node", F.struct("count", F.xxhash64("node"), "node").alias("rank"))
-        lowest = _with_both_ranks(neighbours, ranks).groupBy("node").agg(F.expr("every(rank < other_rank) AS stays"))
-        crowded_out = neighbours.join(lowest.where("stays"), "node", "left_semi").select(F.col("other").alias("node"))
-        removed.append(stage(crowded_out.distinct()))
-        edges = stage(edges.join(removed[-1].toDF("a"), "a", "left_anti").join(removed[-1].toDF("b"), "b", "left_anti"))
-    return _union(removed)
-
-
 def _lowest_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
     def height(end: str) -> Column:
         return F.xxhash64(end, F.lit(attempt)) if attempt else F.col(end)
@@ -143,33 +104,6 @@ def _double_stride(walks: DataFrame) -> DataFrame:
     return extended.unionByName(still_needed.withColumn("carried", F.lit(True)))
 
 
-def _colour_bids(colours: DataFrame, neighbours: DataFrame, attempt: int) -> DataFrame:
-    """``node``, ``rank`` and ``bid``: the first free colour from a random one on, cycling below the node's own.
-
-    That is the random colour, colour 1, or one after a neighbour's. Nodes that have the furthest to fall rank highest.
-    """
-    chance = F.xxhash64("node", F.lit(attempt))
-    ceiling = F.coalesce("colour", F.col("degree") + 2)
-    bidders = colours.where("movable AND colour IS DISTINCT FROM 1").select(
-        "node",
-        F.struct(F.isnull("colour"), ceiling, chance, "node").alias("rank"),
-        ceiling.alias("ceiling"),
-        (1 + F.pmod(chance, ceiling - 1)).cast("int").alias("aim"),
-    )
-    around_taken = neighbours.join(colours.selectExpr("node AS other", "colour").dropna(), "other").selectExpr(
-        "node", "inline(array(struct(colour, true AS taken), struct(colour + 1 AS colour, false AS taken)))"
-    )
-    return (
-        around_taken.unionByName(bidders.selectExpr("node", "explode(array(1, aim)) AS colour", "false AS taken"))
-        .groupBy("node", "colour")
-        .agg(F.bool_or("taken").alias("taken"))
-        .join(bidders, "node")
-        .where("NOT taken AND colour < ceiling")
-        .groupBy("node", "rank")
-        .agg(F.expr("min_by(colour, pmod(colour - aim, ceiling)) AS bid"))
-    )
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -178,10 +112,6 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
 
 
-def _with_both_ranks(neighbours: DataFrame, ranks: DataFrame) -> DataFrame:
-    return neighbours.join(ranks, "node").join(ranks.toDF("other", "other_rank"), "other")
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace ``column`` by its label, where it has one."""
     labels = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))

@@ -25,6 +25,7 @@ from rollbook.functions.weeks import (
     to_ticks,
 )
 from rollbook.operators.columns import compute_once
+from rollbook.operators.skew import HotKeys, hot_keys, multiplying_join, with_group_totals
 
 SERIES_COLUMNS = ("start_minute", "minutes", "weeks")
 CELL_MINUTES = 30
@@ -96,12 +97,12 @@ def each_cell(series: DataFrame) -> DataFrame:
     )
 
 
-def clashing_series(bookings: DataFrame, person: Sequence[str], series_id: str) -> DataFrame:
+def clashing_series(bookings: DataFrame, person: Sequence[str], series_id: str, busy: HotKeys) -> DataFrame:
     """The pairs of different weekly series for which one person is booked at the same time.
 
     Two lessons overlap exactly when one starts while the other is running, so each booking is looked up once,
     in the half-hour in which it starts, among the person's bookings that run then. Bookings at other times
-    never meet, and a much-booked person is spread over the cells of the week.
+    never meet, and the pairs of ``busy`` people are made by many tasks even if all fall in one half-hour.
 
     One row per person and pair: the structs ``a`` and ``b`` (``id``, ``start_minute``, ``end_minute``) with
     ``a.id < b.id``, and the ``weeks`` in which they clash.
@@ -116,14 +117,37 @@ def clashing_series(bookings: DataFrame, person: Sequence[str], series_id: str)
     starts_later = (running.start_minute < starting.start_minute) | (
         (running.start_minute == starting.start_minute) & (running.id < starting.id)
     )
+    starts = side(bookings.withColumn("cell", _cell_of("start_minute")), "starting")
     return (
-        side(each_cell(bookings), "running")
-        .join(side(bookings.withColumn("cell", _cell_of("start_minute")), "starting"), [*person, "cell"])
+        multiplying_join(side(each_cell(bookings), "running"), starts, [*person, "cell"], busy, sized_by=person)
         .withColumn("weeks", shared_weeks("running_weeks", "starting_weeks"))
         .where(starts_later & (starting.start_minute < running.end_minute) & (F.col("weeks") != 0))
         .select(*person, F.least(running, starting).alias("a"), F.greatest(running, starting).alias("b"), "weeks")
     )
 
 
+def simultaneous_series(bookings: DataFrame, person: Sequence[str], series_id: str, busy: HotKeys) -> DataFrame:
+    """The clashes as groups instead of pairs: each series with the ``minute`` and ``week`` of every start it runs at.
+
+    Two series of a person clash exactly when they share such a moment. A thousand simultaneous bookings make a
+    thousand rows for each week, not half a million. Minutes at which a person has only one series are left out.
+    """
+    starts = (
+        bookings.groupBy(*person, F.col("start_minute").alias("minute"))
+        .agg(F.bit_or("weeks").alias("start_weeks"))
+        .withColumn("cell", _cell_of("minute"))
+    )
+    running = (
+        multiplying_join(each_cell(bookings), starts, [*person, "cell"], busy, sized_by=person)
+        .where("minute >= start_minute AND minute < start_minute + minutes")
+        .select(*person, "minute", series_id, shared_weeks("weeks", "start_weeks").alias("weeks"))
+        .where("weeks != 0")
+    )
+    # Only a busy person can have a crowded minute.
+    crowded = busy and hot_keys(running, *person, "minute")
+    counted = with_group_totals(running, [*person, "minute"], crowded, together=F.count("*"))
+    return each_week(counted.where("together > 1").drop("together"))
+
+
 def _cell_of(minute: ColumnLike) -> Column:
     return divide(minute, CELL_MINUTES).cast("int")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.nulls import or_default
 from rollbook.operators.ordered import over_groups, row_number
-from rollbook.operators.skew import hot_keys, with_group_totals
+from rollbook.operators.skew import hot_keys, salted_join, with_group_totals
 from rollbook.scratch import stage
 
 # Keeps the pruning bounds on the safe side of floating-point error.
@@ -47,6 +47,24 @@ def count_members(holdings: DataFrame, memberships: DataFrame, holder: str, grou
     )
 
 
+def with_first_equal_group(memberships: DataFrame, group: str, member: str) -> DataFrame:
+    """One row per group, with the ``first`` of the groups that have exactly its members and the number of ``equals``.
+
+    ``memberships`` has distinct (group, member) rows. Member sets are compared by their size and 128 bits of hash, so
+    none is ever gathered.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), member)) for half in range(2))
+    signed = stage(memberships.groupBy(group).agg(F.struct(F.count("*"), *halves).alias("_members")))
+    return with_group_totals(signed, ["_members"], first=F.min(group), equals=F.count("*")).drop("_members")
+
+
+def distinct_groups(memberships: DataFrame, group: str, member: str) -> DataFrame:
+    """The staged memberships of one group for each distinct set of members, with the ``equals`` that it stands for."""
+    memberships = stage(memberships)
+    firsts = with_first_equal_group(memberships, group, member).where(F.col(group) == F.col("first")).drop("first")
+    return stage(salted_join(memberships, firsts, [group]))
+
+
 def similar_groups(memberships: DataFrame, group: str, member: str, threshold: float, min_size: int = 1) -> DataFrame:
     """Every pair of groups ``a`` < ``b`` whose Jaccard ``similarity`` reaches ``threshold``, with ``shared`` members.
 

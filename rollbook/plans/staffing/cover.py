@@ -10,10 +10,11 @@ from rollbook.functions.dates import day_of, moment
 from rollbook.functions.enrolments import CLASS, has_type
 from rollbook.functions.nulls import or_default
 from rollbook.functions.periods import Span, overlaps
-from rollbook.functions.weeks import earliest_week, shared_weeks, to_ticks, weeks_until
+from rollbook.functions.weeks import DAY, earliest_week, shared_weeks, to_ticks, weeks_until
 from rollbook.operators.intervals import coverage_changes
 from rollbook.operators.ordered import top_per_group
 from rollbook.operators.recurrence import each_lesson, moment_in_week
+from rollbook.operators.skew import hot_pairings, multiplying_join
 from rollbook.plans.links import module_links, staff_links
 from rollbook.plans.staffing.teachers import appointed_teachers, teaching_appointment_ends
 from rollbook.plans.staffing.workload import staff_bookings
@@ -43,7 +44,7 @@ def cover_candidates(
         .join(references, "module_id")
         .select("activity_id", "lesson_start", *need)
     )
-    experienced = (
+    experienced = stage(
         records["class_teachers"]
         .join(references, F.col("class_id") == F.col("module_id"))
         .select("m_reference", "staff_id")
@@ -52,13 +53,10 @@ def cover_candidates(
     )
     diaries = stage(_diaries(records, week_start))
     week_minutes = stage(diaries.groupBy("staff_id").agg(F.sum("minutes_in_week").alias("week_minutes")))
-    is_busy = (F.col("staff_id") == F.col("busy_staff")) & overlaps(lesson_span(), Span.of("busy_from", "busy_until"))
-    free = (
-        lessons.select(*need)
-        .distinct()
-        .join(experienced.join(week_minutes, "staff_id", "left").fillna(0, "week_minutes"), "m_reference")
-        .join(diaries.withColumnRenamed("staff_id", "busy_staff"), is_busy, "left_anti")
-    )
+    teachers = experienced.join(week_minutes, "staff_id", "left").fillna(0, "week_minutes")
+    needs = lessons.select(*need).distinct()
+    shared = hot_pairings(needs.select("m_reference").union(experienced.select("m_reference")), "m_reference")
+    free = _without_busy(multiplying_join(teachers, needs, ["m_reference"], shared), diaries)
 
     least_busy = ["week_minutes", "staff_id"]
     shortlists = stage(top_per_group(free, need, least_busy, choices, "choice"))
@@ -127,6 +125,14 @@ def class_teacher_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _without_busy(offers: DataFrame, diaries: DataFrame) -> DataFrame:
+    """The offers of a teacher for a time at which the diary is free. Lessons are shorter than a day."""
+    days = F.sequence(F.floor(F.col("busy_from") / DAY) - 1, F.floor(F.col("busy_until") / DAY))
+    entries = diaries.withColumnRenamed("staff_id", "busy_staff").withColumn("day", F.explode(days))
+    same_day = (F.col("staff_id") == F.col("busy_staff")) & (F.floor(F.col("starts") / DAY) == F.col("day"))
+    return offers.join(entries, same_day & overlaps(lesson_span(), Span.of("busy_from", "busy_until")), "left_anti")
+
+
 def _diaries(records: Records, week_start: date) -> DataFrame:
     """When each person is busy: one row per start, in the week and, for overnight lessons, its two neighbours."""
     weeks = weeks_around(records.year, week_start, margin=1)

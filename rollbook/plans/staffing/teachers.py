@@ -10,7 +10,7 @@ from rollbook.functions.nulls import count_entries
 from rollbook.functions.periods import in_progress, not_ended
 from rollbook.functions.text import flag_label
 from rollbook.operators.lookups import decode
-from rollbook.operators.skew import left_join_many
+from rollbook.operators.skew import hot_pairings, left_join_many, multiplying_join
 from rollbook.plans.links import all_module_links, all_staff_links, with_classes
 from rollbook.sources.records import Records, Source, open_records
 
@@ -84,7 +84,9 @@ def teacher_class_activities(spark: SparkSession, source: Source, as_of: datetim
     A pair repeats for each further link between its class and its activity.
     """
     records = open_records(spark, source)
-    pairs = current_assignments(records, as_of).join(_running_activities_of_staff(records, as_of), "staff_id")
+    running, assigned = _running_activities_of_staff(records, as_of), current_assignments(records, as_of)
+    duties = all_staff_links(records).select("staff_id").union(assigned.select("staff_id")).dropna()
+    pairs = multiplying_join(running, assigned, ["staff_id"], hot_pairings(duties, "staff_id"))
     repeated = records.hot_keys("module_activities", "ma_activitymodule", "ma_activity")
     linked = left_join_many(pairs, _class_links(records), ["class_id", "activity_id"], repeated)
     return linked.select(*CLASS_ACTIVITY_COLUMNS)

@@ -9,7 +9,7 @@ from rollbook.clock import dated
 from rollbook.functions.weeks import single_week
 from rollbook.operators.recurrence import clashing_series, each_week, moment_in_week
 from rollbook.operators.sets import count_members
-from rollbook.operators.skew import spread
+from rollbook.operators.skew import hot_pairings, spread
 from rollbook.plans.links import rosters, staff_links
 from rollbook.plans.staffing.teachers import current_assignments
 from rollbook.plans.timetable.lessons import lesson_series
@@ -52,7 +52,8 @@ def teacher_clashes(spark: SparkSession, source: Source) -> DataFrame:
     records = open_records(spark, source)
     first_monday = records.year.first_monday
     overlap = F.least("a.end_minute", "b.end_minute") - F.greatest("a.start_minute", "b.start_minute")
-    return each_week(clashing_series(staff_bookings(records), ["staff_id"], "activity_id")).select(
+    busy = hot_pairings(records["staff_activities"].dropna(), "sa_activitystaff")
+    return each_week(clashing_series(staff_bookings(records), ["staff_id"], "activity_id", busy)).select(
         "staff_id",
         F.col("a.id").alias("activity_a"),
         F.col("b.id").alias("activity_b"),

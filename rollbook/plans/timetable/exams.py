@@ -1,40 +1,20 @@
 """Exam scheduling."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.functions.enrolments import COURSE
-from rollbook.operators.graphs import greedy_colouring
-from rollbook.operators.ordered import over_groups, row_number
-from rollbook.operators.sets import count_members
+from rollbook.operators.cliques import greedy_colouring
+from rollbook.operators.sets import distinct_groups
 from rollbook.plans.links import rosters
-from rollbook.scratch import stage
 from rollbook.sources.records import Source, open_records
 
 
 def exam_sittings(spark: SparkSession, source: Source) -> DataFrame:
     """A sitting for every current course, such that no student has two exams at once and no exam could be earlier.
 
-    ``conflicts`` is the number of courses with which a course shares a student.
-
-    The courses of the busiest student all conflict, so they simply take the first sittings in turn. Even a
-    placeholder student who is enrolled on everything therefore adds no pairs. Only the other courses look up
-    their conflicts, and are then coloured with the sittings that those leave free.
+    ``conflicts`` is the number of courses with which a course shares a student. Students on the same courses count as
+    one, and no pairs of courses are listed, however many a placeholder student is enrolled on.
     """
-    entries = stage(rosters(open_records(spark, source), COURSE).withColumnRenamed("module_id", "node"))
-    reach = count_members(entries, entries.withColumnRenamed("node", "other"), "node", "student_id", "other")
-
-    busiest = entries.groupBy("student_id").count().orderBy(F.desc("count"), "student_id").limit(1)
-    their_courses = stage(entries.join(busiest, "student_id", "left_semi"))
-    seated_first = over_groups(their_courses, ["student_id"], ["node"], colour=row_number())
-    courses = stage(
-        reach.join(seated_first, "node", "left").selectExpr("node", "members - 1 AS degree", "int(colour) AS colour")
-    )
-
-    conflicts = (
-        entries.join(their_courses, "node", "left_anti")
-        .withColumnRenamed("node", "a")
-        .join(entries.withColumnRenamed("node", "b"), "student_id")
-    )
-    sittings = courses.drop("colour").join(greedy_colouring(courses, conflicts), "node")
-    return sittings.selectExpr("node AS course_id", "degree AS conflicts", "colour AS sitting")
+    entries = rosters(open_records(spark, source), COURSE).selectExpr("student_id AS clique", "module_id AS node")
+    sittings = greedy_colouring(distinct_groups(entries, "clique", "node").drop("equals"))
+    return sittings.selectExpr("node AS course_id", "degree AS conflicts", "int(colour + 1) AS sitting")

@@ -7,23 +7,21 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import MINUTES_PER_DAY, days_between, minute_of_week, minutes_between
 from rollbook.functions.nulls import count_entries
-from rollbook.functions.weeks import MAX_WEEKS, MINUTES_PER_WEEK, earliest_week, shared_weeks, single_week
-from rollbook.operators.graphs import vertex_cover
+from rollbook.functions.weeks import MAX_WEEKS, MINUTES_PER_WEEK, shared_weeks, single_week
+from rollbook.operators.cliques import vertex_cover
 from rollbook.operators.lookups import collect_bounded
-from rollbook.operators.recurrence import SERIES_COLUMNS, clashing_series, each_cell
-from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.operators.recurrence import SERIES_COLUMNS, each_cell, simultaneous_series
+from rollbook.operators.sets import distinct_groups
+from rollbook.operators.skew import HotKeys, hot_keys, salted_join
 from rollbook.plans import links
 from rollbook.plans.timetable.lessons import lesson_series
 from rollbook.scratch import stage
 from rollbook.sources.records import Records, Source, open_records
 
-PERSON = ["is_staff", "person"]
+PERSON = ["person"]
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 WEEKEND_BEGINS = WEEKDAYS.index("Sat") * MINUTES_PER_DAY
 
-# More bookings than this for one person at one moment are resolved as a group instead of clash by clash.
-PILE_UP = 8
-
 
 def timetable_clash_repair(spark: SparkSession, source: Source) -> DataFrame:
     """A short list of moves after which no teacher or student is booked twice this year.
@@ -37,12 +35,13 @@ def timetable_clash_repair(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = open_records(spark, source)
     series = stage(lesson_series(records))
-    attendees = stage(_attendees(records, series))
-    giving_way = _giving_way(attendees.join(series, "activity_id"))
+    attendees = _attendees(records, series)
+    busy = hot_keys(attendees, *PERSON)
+    giving_way = stage(_giving_way(salted_join(attendees, series, ["activity_id"]), busy))
 
     movers = series.join(giving_way, "activity_id", "left_semi")
     staying = series.join(giving_way, "activity_id", "left_anti")
-    placed = _place(movers.withColumn("options", _possible_starts(records)), staying, attendees)
+    placed = _place(movers.withColumn("options", _possible_starts(records)), staying, attendees, busy)
     moves = movers.join(placed.selectExpr("activity_id", "start_minute AS new_minute"), "activity_id", "left")
     return moves.where("new_minute IS DISTINCT FROM start_minute").select(
         "activity_id",
@@ -55,26 +54,22 @@ def timetable_clash_repair(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _attendees(records: Records, series: DataFrame) -> DataFrame:
+    """Each ``person`` with their activities. Students on the same modules are bound alike, and count as one."""
     staff = links.staff_links(records).join(series, "activity_id", "left_semi")
-    students = links.for_each_student(links.module_links(records).join(series, "activity_id", "left_semi"), records)
-    return staff.selectExpr("activity_id", "true AS is_staff", "staff_id AS person").unionByName(
-        students.selectExpr("activity_id", "false AS is_staff", "student_id AS person").distinct()
+    rosters = distinct_groups(links.rosters(records), "student_id", "module_id")
+    students = salted_join(rosters, links.module_links(records).join(series, "activity_id", "left_semi"), ["module_id"])
+    return stage(
+        staff.selectExpr("activity_id", "'staff ' || staff_id AS person").unionByName(
+            students.selectExpr("activity_id", "string(student_id) AS person").distinct()
+        )
     )
 
 
-def _giving_way(bookings: DataFrame) -> DataFrame:
-    """Few activities without which there is no clash.
-
-    Of a person's activities whose first lessons start together, at most one can stay. Where many do, the others are
-    taken out first, so that a placeholder teacher or student does not fill the clash graph with all their pairs.
-    """
-    same_moment = [*PERSON, "start_minute", "first_week"]
-    starts = bookings.withColumn("first_week", earliest_week("weeks"))
-    piles = starts.groupBy(*same_moment).agg(F.min("activity_id").alias("first"), F.count("*").alias("size"))
-    piled_up = starts.join(stage(piles.where(F.col("size") > PILE_UP)), same_moment).where("activity_id != first")
-    taken_out = stage(piled_up.select("activity_id").distinct())
-    clashes = clashing_series(bookings.join(taken_out, "activity_id", "left_anti"), PERSON, "activity_id")
-    return vertex_cover(clashes.selectExpr("a.id AS a", "b.id AS b")).toDF("activity_id").unionByName(taken_out)
+def _giving_way(bookings: DataFrame, busy: HotKeys) -> DataFrame:
+    """Few activities without which there is no clash: of those that a person has at one moment, one can stay."""
+    together = simultaneous_series(bookings, PERSON, "activity_id", busy)
+    moments = together.select(F.concat_ws(" ", *PERSON, "minute", "week"), "activity_id").toDF("clique", "node")
+    return vertex_cover(distinct_groups(moments, "clique", "node").drop("equals")).toDF("activity_id")
 
 
 def _possible_starts(records: Records) -> Column:
@@ -109,7 +104,7 @@ def _possible_starts(records: Records) -> Column:
     return F.array_union(F.array("start_minute"), F.sort_array(F.transform(fitting.start, preference)).start)
 
 
-def _place(movers: DataFrame, staying: DataFrame, attendees: DataFrame) -> DataFrame:
+def _place(movers: DataFrame, staying: DataFrame, attendees: DataFrame, busy: HotKeys) -> DataFrame:
     """The movers that find room, as weekly series at their new times.
 
     In each pass all waiting movers bid for one of their free ``options`` at once. Those that nobody outranks
@@ -119,7 +114,7 @@ def _place(movers: DataFrame, staying: DataFrame, attendees: DataFrame) -> DataF
     movers_attendees = stage(attendees.join(movers, "activity_id", "left_semi"))
     while True:
         diaries = _diaries((movers_attendees if placed else attendees).join(booked, "activity_id"))
-        waiting = stage(_strike_out(waiting, movers_attendees, diaries).where(F.size("options") > 0))
+        waiting = stage(_strike_out(waiting, movers_attendees, diaries, busy).where(F.size("options") > 0))
         if placed and waiting.isEmpty():
             return reduce(DataFrame.unionByName, placed)
         booked = stage(_winning_bids(_bids(waiting, attempt=len(placed)), movers_attendees))
@@ -160,12 +155,12 @@ def _diaries(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _strike_out(waiting: DataFrame, attendees: DataFrame, diaries: DataFrame) -> DataFrame:
+def _strike_out(waiting: DataFrame, attendees: DataFrame, diaries: DataFrame, busy: HotKeys) -> DataFrame:
     """Remove the options at which one of a mover's people is busy."""
     overlapping = F.expr("filter(options, start -> start < busy_to AND start + minutes > busy_from)")
     concerned = attendees.join(waiting, "activity_id", "left_semi")
     blocked = (
-        salted_join(concerned, diaries, PERSON, hot=hot_keys(attendees, *PERSON))
+        salted_join(concerned, diaries, PERSON, hot=busy)
         .groupBy("activity_id", "busy_from", "busy_to")
         .agg(F.bit_or("weeks").alias("busy_weeks"))
         .join(waiting, "activity_id")

@@ -12,10 +12,12 @@ from rollbook.functions.nulls import or_default
 from rollbook.functions.weeks import earliest_week
 from rollbook.operators.ordered import max_before, over_groups
 from rollbook.operators.recurrence import clashing_series, each_lesson, moment_in_week
-from rollbook.operators.skew import with_group_totals
+from rollbook.operators.sets import distinct_groups
+from rollbook.operators.skew import hot_pairings, salted_join, with_group_totals
 from rollbook.plans import links
 from rollbook.plans.learners.cohort import cohort_students
 from rollbook.plans.timetable.lessons import lesson_series, only_weeks, weeks_around
+from rollbook.scratch import stage
 from rollbook.sources.records import Records, Source, open_records
 
 
@@ -45,18 +47,23 @@ def student_week_timetable(
 
 
 def student_clashes(spark: SparkSession, source: Source) -> DataFrame:
-    """Pairs of activities that run at the same time and share students: how many, how often, and from when."""
+    """Pairs of activities that run at the same time and share students: how many, how often, and from when.
+
+    Students on the same modules have the same clashes, so those are worked out for one of them.
+    """
     records = open_records(spark, source)
-    bookings = links.for_each_student(links.module_links(records).join(lesson_series(records), "activity_id"), records)
+    rosters, students = distinct_groups(links.rosters(records), "student_id", "module_id"), ["student_id", "equals"]
+    class_series = links.module_links(records).join(lesson_series(records), "activity_id")
+    bookings = stage(salted_join(rosters, class_series, ["module_id"]).drop("module_id").distinct())
     return (
-        clashing_series(bookings, ["student_id"], "activity_id")
+        clashing_series(bookings, students, "activity_id", hot_pairings(bookings, *students))
         .groupBy(
             F.col("a.id").alias("activity_a"),
             F.col("b.id").alias("activity_b"),
             F.greatest("a.start_minute", "b.start_minute").alias("clash_minute"),
             "weeks",
         )
-        .agg(F.count_distinct("student_id").alias("students"))
+        .agg(F.sum("equals").alias("students"))
         .select(
             "activity_a",
             "activity_b",

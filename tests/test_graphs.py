@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from rollbook.operators import graphs
+from rollbook.operators import cliques, graphs
 from tests.comparing import assert_rows
 
 
@@ -55,20 +55,25 @@ def test_parents_are_followed_through_long_chains_and_loops(frame):
     )
 
 
+def as_cliques(frame, edges):
+    """Each edge as a clique of its own, and the six nodes from 500 as one more."""
+    rows = {(number, node) for number, ends in enumerate([*edges, range(500, 506)]) for node in ends}
+    return frame("clique long, node long", rows)
+
+
 def test_every_node_gets_the_lowest_colour_that_its_neighbours_leave(frame, edges):
     neighbours = neighbours_of(edges) | {900: set()}
-    fixed = {500: 1, 501: 2}
-    nodes = frame("node long, degree long, colour int", [(n, len(neighbours[n]), fixed.get(n)) for n in neighbours])
-    colours = dict(graphs.greedy_colouring(nodes, frame("a long, b long", edges)).collect())
-    assert colours.keys() == neighbours.keys() and fixed.items() <= colours.items()
+    coloured = cliques.greedy_colouring(as_cliques(frame, edges)).collect()
+    assert_rows([row[:2] for row in coloured], [(node, len(others)) for node, others in neighbours.items()])
+    colours = {row.node: row.colour for row in coloured}
     for node, colour in colours.items():
         taken = {colours[other] for other in neighbours[node]}
-        assert colour not in taken and taken >= set(range(1, colour))
+        assert colour not in taken and taken >= set(range(colour))
 
 
 def test_a_cover_touches_every_edge_and_wastes_no_node(frame, edges):
     neighbours = neighbours_of(edges)
-    cover = [node for (node,) in graphs.vertex_cover(frame("a long, b long", edges)).collect()]
+    cover = [node for (node,) in cliques.vertex_cover(as_cliques(frame, edges)).collect()]
     assert len(cover) == len(set(cover))
     assert all(a in cover or b in cover for a, b in edges if a != b)
     assert all(neighbours[node] - set(cover) for node in cover)

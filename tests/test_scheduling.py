@@ -111,3 +111,13 @@ def test_a_sunday_night_activity_cannot_stay_across_next_mondays_lessons(spark,
     )
     moves = timetable_clash_repair(spark, source).select("activity_id", "new_day", "new_start")
     assert moves.collect() == [(1, "Fri", "09:00")]
+
+
+def test_who_stays_in_a_pile_depends_on_their_other_clashes(spark, college):
+    piles = [(10 * pile + member, pile) for pile in range(6) for member in range(9)]
+    second_teachers = [(10 * pile + member, 100 + pile) for pile in range(6) for member in (0, 9)]
+    source = college(
+        activities=[activity(n, "2024-09-02 09:00", "2025-06-23 10:00") for n in range(60)],
+        staff_activities=[(n, *link) for n, link in enumerate(piles + second_teachers)],
+    )
+    assert timetable_clash_repair(spark, source).groupBy("outcome").count().collect() == [("moved", 48)]
