@@ -1,7 +1,6 @@
 """How many students each course should plan for."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +9,21 @@ from rollbook.models.results import publish
 from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Records, Source, open_records
 
-MIN_COURSES_TO_FIT = 30
+# Without evidence a course keeps its latest relative size. The fit is pulled towards that by this ridge penalty.
+PRIOR_WEIGHTS, RIDGE = np.array([1.0, 0.0, 0.0]), 0.5
 
-# A college's first full year can be hundreds of times the stray rows before it, which says nothing of the next.
-MAX_GROWTH = 3.0
+# Growth that was seen among this many students is half believed. A college's first full year can be hundreds of times
+# the stray rows before it, which says nothing of the next.
+HALF_CREDIBLE_STUDENTS = 10
 
 
 def course_demand_forecast(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """This year's number of students for each course that ran last year, forecast from earlier years alone.
 
     The average course is taken to grow as it did last year. A course's size relative to the average comes from a
-    regression, fitted one year back, on its relative size in the latest year and over all years so far. The
-    scores are the mean absolute errors of the forecast and of simply repeating last year.
+    ridge regression, fitted one year back, on its relative size in the latest year and over all years so far. The
+    less history there is, the nearer both stay to repeating last year. The scores are the mean absolute errors of
+    the forecast and of doing just that.
     """
     records = open_records(spark, source)
     target = target or scratch_folder(spark, "demand-forecast")
@@ -61,27 +63,33 @@ def _known_before(demand: DataFrame, year: int) -> DataFrame:
 
 
 def _forecast(past: DataFrame, present: DataFrame) -> DataFrame:
-    then = past.agg(*_averages(), F.avg("actual_students").alias("actual"), F.count("*").alias("courses")).first()
-    now = present.agg(*_averages()).first()
-    courses = _relative_sizes(present, now).withColumn("relative_size", F.col("latest"))
-    if then.courses >= MIN_COURSES_TO_FIT and then.actual:
-        examples = _relative_sizes(past, then).withColumn("label", F.col("actual_students") / then.actual)
-        model = LinearRegression(solver="normal", regParam=0.001, predictionCol="relative_size").fit(examples)
-        courses = model.transform(courses.drop("relative_size"))
-    growth = min(then.actual / then.latest, MAX_GROWTH) if then.courses else 1.0
-    forecast = F.greatest(F.col("relative_size") * F.lit(now.latest) * growth, F.lit(0.0))
-    return courses.select("m_reference", "last_year_students", "actual_students", forecast.alias("forecast"))
-
-
-def _averages() -> list[Column]:
-    return [F.avg("last_year_students").alias("latest"), F.avg("students_so_far").alias("so_far")]
-
-
-def _relative_sizes(courses: DataFrame, average: Row) -> DataFrame:
-    relative = courses.withColumns(
-        {
-            "latest": F.col("last_year_students") / F.lit(average.latest),
-            "so_far": F.col("students_so_far") / F.lit(average.so_far),
-        }
-    )
-    return VectorAssembler(inputCols=["latest", "so_far"], outputCol="features").transform(relative)
+    then, now = _averages(past), _averages(present)
+    weights, growth = PRIOR_WEIGHTS, 1.0
+    if then.actual:
+        weights = _ridge_fit(past, _features(then), F.col("actual_students") / then.actual)
+        growth = (then.actual / then.latest) ** (then.students / (then.students + HALF_CREDIBLE_STUDENTS))
+    relative_size = sum(feature * float(weight) for feature, weight in zip(_features(now), weights))
+    forecast = F.greatest(relative_size * F.lit(now.latest) * growth, F.lit(0.0))
+    return present.select("m_reference", "last_year_students", "actual_students", forecast.alias("forecast"))
+
+
+def _averages(courses: DataFrame) -> Row:
+    return courses.selectExpr(
+        "avg(last_year_students) AS latest",
+        "avg(students_so_far) AS so_far",
+        "avg(actual_students) AS actual",
+        "sum(last_year_students) AS students",
+    ).first()
+
+
+def _features(average: Row) -> list[Column]:
+    """A course's relative size in the latest year and so far, and a constant."""
+    latest, so_far = F.col("last_year_students"), F.col("students_so_far")
+    return [latest / F.lit(average.latest), so_far / F.lit(average.so_far), F.lit(1.0)]
+
+
+def _ridge_fit(examples: DataFrame, features: list[Column], label: Column) -> np.ndarray:
+    """Solve the normal equations, whose sums Spark takes in one pass."""
+    sums = examples.agg(*(F.sum(one * other) for one in features for other in [*features, label])).first()
+    products = np.array(tuple(sums)).reshape(len(features), -1)
+    return np.linalg.solve(products[:, :-1] + RIDGE * np.eye(len(features)), products[:, -1] + RIDGE * PRIOR_WEIGHTS)

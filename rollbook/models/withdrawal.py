@@ -20,7 +20,7 @@ from rollbook.plans.learners.cohort import has_support_plan
 from rollbook.scratch import scratch_folder, scratch_scope, stage
 from rollbook.sources.records import Records, Source, open_records
 
-FEATURES = ["level", "age_band", "support_plan", "weeks_into_year", "school_effect"]
+FEATURES = ["level", "age_band", "support_plan", "lateness", "school_effect"]
 SCHOOLS_SCHEMA = "school string, starters bigint, excess double"
 
 # A school's record counts for half once it has this many earlier enrolments.
@@ -66,8 +66,8 @@ def programme_starts(records: Records) -> DataFrame:
             or_default(tidy_upper("e_level"), "unknown").alias("level"),
             F.when(age < 20, "young").when(age >= 20, "adult").otherwise("unknown").alias("age_band"),
             is_true(F.col("support_plan")).alias("support_plan"),
-            # Starts after the autumn term are too few to learn a slope from.
-            F.least(or_default(days_into_year / 7, 0), F.lit(16)).alias("weeks_into_year"),
+            # Each further week matters less, so the few very late starts do not set the slope.
+            F.log1p(or_default(days_into_year / 7, 0)).alias("lateness"),
             is_true(has_status(WITHDRAWN)).cast("double").alias("withdrawn"),
         )
     )
