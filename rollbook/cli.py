@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from rollbook.catalog import catalog
 from rollbook.errors import Refusal
 from rollbook.jobs.enrolment_loads import land_enrolment_extract
+from rollbook.jobs.flat_tables import nest_flat_tables
 from rollbook.scratch import scratch_scope
 from rollbook.session import build_session
 from rollbook.sources.delimited import write_extract
@@ -40,8 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _commands() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs on the source tables, and the one that reads a file instead."""
-    return catalog() | {"land_enrolment_extract": land_enrolment_extract}
+    """The jobs on the source tables, and those that read an export instead."""
+    return catalog() | {"land_enrolment_extract": land_enrolment_extract, "nest_flat_tables": nest_flat_tables}
 
 
 def _deliver(result: DataFrame, output: str | None, output_format: str) -> None:

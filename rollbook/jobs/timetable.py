@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from rollbook.clock import dated
 from rollbook.errors import CalendarError, KeyViolation
 from rollbook.functions.dates import moment, monday_of
+from rollbook.functions.nulls import row_hash
 from rollbook.operators.merges import KEEP, UPDATE, compare_rows
-from rollbook.plans.timetable.grid import corrected_timetable, published_timetable
+from rollbook.plans.timetable.grid import corrected_timetable, mapped_timetable, published_timetable
 from rollbook.scratch import scratch_folder, scratch_scope, stage
-from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.schemas import DATE, ID, record
+from rollbook.sources.records import Records, Source, declared_columns, open_records
+from rollbook.sources.schemas import DATE, ID, TEXT, TIME, record
 from rollbook.sources.stored import Partitioning, StoredTable
 
 log = logging.getLogger(__name__)
 
 ROW_KEY = ("calendar_date", "lesson_num", "activity_id", "staff_id", "module_id")
+DATE_MAP_SCHEMA = record(actual_date=TIME, actual_end=TIME, week_pattern=TEXT, mapped_date=TIME)
 
 
 @dated
@@ -48,8 +50,30 @@ def refresh_teacher_timetable_corrected(
     target: str | None = None,
     view: str | None = None,
 ) -> DataFrame:
-    """Replace the stored teacher timetable with one that has true overlaps, all series and whole headcounts."""
-    return _reload(corrected_timetable, open_records(spark, source), as_of, target, view)
+    """Replace the stored teacher timetable with one that has true overlaps, all series and whole headcounts.
+
+    It is stored by week, so that ``merge_teacher_timetable`` can keep it up to date.
+    """
+    return _reload(corrected_timetable, open_records(spark, source), as_of, target, view, _by_week())
+
+
+@dated
+def refresh_timetable_from_map(
+    spark: SparkSession,
+    source: Source,
+    date_map: str | DataFrame,
+    as_of: datetime | None = None,
+    target: str | None = None,
+    view: str | None = None,
+) -> DataFrame:
+    """Replace the stored teacher timetable with the corrected one, by the college's own map of patterns to dates.
+
+    ``date_map`` is a DataFrame or a Parquet table in the form of ``week_pattern_dates``, which may leave out closures
+    and move days. No pattern is interpreted here, so a series that the map lacks has no lessons.
+    """
+    found = spark.read.parquet(date_map) if isinstance(date_map, str) else date_map
+    timetable = partial(mapped_timetable, date_map=declared_columns(found, "date_map", DATE_MAP_SCHEMA))
+    return _reload(timetable, open_records(spark, source), as_of, target, view)
 
 
 def timetable_refresh_sequence(
@@ -95,16 +119,19 @@ def merge_teacher_timetable(
     leads to. It is stored first, so a run that stops in between repeats the list rather than losing it.
     """
     target = target or scratch_folder(spark, "timetable")
-    table = StoredTable(spark, target, Partitioning("week", monday_of("calendar_date")))
+    table = StoredTable(spark, target, _by_week())
     new = corrected_timetable(open_records(spark, source), as_of)
-    differences = stage(compare_rows(table.read_or_empty(new.schema), new, ROW_KEY).where(F.col("change") != KEEP))
+    # Only a narrow outline of each row is shuffled. The weeks that differ are then written straight from their plan.
+    outline = [*ROW_KEY, "no_of_students", row_hash(*new.columns).alias("details")]
+    comparison = compare_rows(table.read_or_empty(new.schema).select(*outline), new.select(*outline), ROW_KEY)
+    differences = stage(comparison.where(F.col("change") != KEEP))
     changes = differences.selectExpr(
         *ROW_KEY, "change", "old.no_of_students AS old_students", "new.no_of_students AS new_students"
     ).where((F.col("change") != UPDATE) | (F.col("old_students") != F.col("new_students")))
 
     if not table.exists or not differences.isEmpty():
         StoredTable(spark, f"{target}/changes/{table.version + 1}").replace(changes, as_of=as_of.isoformat())
-        table.apply(differences, ROW_KEY, new.schema, as_of=as_of.isoformat())
+        table.replace_near(differences, new, as_of=as_of.isoformat())
     return changes
 
 
@@ -114,10 +141,16 @@ def _reload(
     as_of: datetime,
     target: str | None,
     view: str | None,
+    partitioning: Partitioning | None = None,
 ) -> DataFrame:
-    table = StoredTable(records.spark, target or scratch_folder(records.spark, "timetable"))
+    table = StoredTable(records.spark, target or scratch_folder(records.spark, "timetable"), partitioning)
     with scratch_scope(records.spark):
         table.replace(timetable(records, as_of), as_of=as_of.isoformat())
     if view:
         table.expose_as(view)
     return table.read()
+
+
+def _by_week() -> Partitioning:
+    """A year has few weeks, so every task writes to each of them and the wide rows need no shuffle."""
+    return Partitioning("week", monday_of("calendar_date"), few_per_task=True)

@@ -67,7 +67,7 @@ def course_planned_hours(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def course_fee_details(spark: SparkSession, source: Source) -> DataFrame:
-    """What the fees office needs of each live course: its session, length, planned end and why its fee changed."""
+    """For the fees office: each live course's session and length, its programme's planned end, why its fee changed."""
     return live_courses(open_records(spark, source)).select(
         "enrolment_id",
         "StudentID",

@@ -4,7 +4,7 @@ Activities are joined to their staff, classes and headcounts while they are stil
 expanded to occurrences only on the way into the grid, so the large result is never shuffled.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,21 @@ from rollbook.functions.dates import day_serial, time_of_day, whole_minute
 from rollbook.functions.nulls import or_default
 from rollbook.functions.periods import fills_slot, overlaps
 from rollbook.functions.text import join_all
+from rollbook.functions.weeks import MINUTE, to_ticks
 from rollbook.operators.intervals import OverlapRule, fill_slots
 from rollbook.operators.keys import require_key
 from rollbook.operators.recurrence import each_lesson
-from rollbook.operators.skew import spread
+from rollbook.operators.skew import salted_join, spread
 from rollbook.plans import links
 from rollbook.plans.timetable import staging
-from rollbook.plans.timetable.lessons import grid_slots, lesson_series, lesson_span, slot_span
+from rollbook.plans.timetable.lessons import (
+    grid_slots,
+    lesson_minutes,
+    lesson_series,
+    lesson_span,
+    only_weeks,
+    slot_span,
+)
 from rollbook.scratch import stage
 from rollbook.sources.calendar import PlanningWindow
 from rollbook.sources.records import Records, Source, open_records
@@ -43,7 +51,9 @@ def published_timetable(records: Records, as_of: datetime) -> DataFrame:
 
     counted = series.join(headcounts, "activity_id", "left")
     bookings = links.with_classes(counted, links.all_module_links(records), records)
-    occurrences = staging.each_occurrence(_labelled(bookings, F.col("a_start")), records.year)
+    past = F.greatest(_last_week(records, window) - F.col("first_week"), F.lit(0))
+    coming = bookings.withColumns({"marks": F.substr("marks", past + 1), "first_week": F.col("first_week") + past})
+    occurrences = staging.each_occurrence(_labelled(coming, F.col("a_start")), records.year)
     return _on_grid(records, window, occurrences, fills_slot)
 
 
@@ -55,17 +65,33 @@ def corrected_timetable(records: Records, as_of: datetime) -> DataFrame:
     """
     window = PlanningWindow.read(records["timeslots"], as_of)
     series = lesson_series(records, "a_name", "a_reference", "a_start", "a_end")
-    classes = stage(links.module_links(records).join(series, "activity_id", "left_semi"))
-    counted = series.join(staging.combined_headcounts(records, classes), "activity_id", "left")
-    bookings = (
-        links.with_classes(counted.fillna(0, "no_of_students"), classes, records)
-        .join(links.staff_links(records), "activity_id")
-        .join(records["staff"].select("staff_id", *staging.STAFF_DETAILS), "staff_id")
-    )
+    bookings = _bookings(records, only_weeks(series, F.lit(-1 << _last_week(records, window))))
     lessons = each_lesson(stage(_labelled(bookings, whole_minute("a_start"))), records.year.first_monday)
     return _on_grid(records, window, lessons, overlaps)
 
 
+def mapped_timetable(records: Records, as_of: datetime, date_map: DataFrame) -> DataFrame:
+    """The corrected timetable, with lessons on the dates that ``date_map`` gives their series and on no others."""
+    window = PlanningWindow.read(records["timeslots"], as_of)
+    series = ["a_start", "a_end", "a_weekpattern"]
+    coming = date_map.where(F.col("mapped_date") >= window.week_start - timedelta(days=1))
+    dates = stage(coming.toDF(*series, "mapped_date").distinct())
+    activities = records["activities"].join(dates, series, "left_semi").withColumn("minutes", lesson_minutes())
+    bookings = _bookings(records, activities.where("minutes > 0").withColumnRenamed("a_id", "activity_id"))
+
+    start = whole_minute("mapped_date")
+    starts = to_ticks(start, records.year.first_monday)
+    lessons = salted_join(stage(spread(bookings).withColumn("detls", _details())), dates, series).withColumns(
+        {
+            "starts": starts,
+            "ends": starts + F.col("minutes").cast("long") * MINUTE,
+            "from_time": time_of_day(start),
+            "to_time": time_of_day(start + F.col("minutes") * F.expr("INTERVAL 1 MINUTE")),
+        }
+    )
+    return _on_grid(records, window, lessons, overlaps)
+
+
 @dated
 def teacher_day_grid(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """The published timetable as the dashboard shows it: one line per teacher and day, one column per lesson.
@@ -92,12 +118,32 @@ def teacher_day_grid(spark: SparkSession, source: Source, as_of: datetime | None
     )
 
 
+def _last_week(records: Records, window: PlanningWindow) -> int:
+    """The earliest week worth expanding: a lesson on its Sunday night may reach into this one."""
+    return max((window.week_start - records.year.first_monday).days // 7 - 1, 0)
+
+
+def _bookings(records: Records, series: DataFrame) -> DataFrame:
+    """Each series once per member of staff and class, with its students counted across all its classes."""
+    classes = stage(links.module_links(records).join(series, "activity_id", "left_semi"))
+    counted = series.join(staging.combined_headcounts(records, classes), "activity_id", "left")
+    return (
+        links.with_classes(counted.fillna(0, "no_of_students"), classes, records)
+        .join(links.staff_links(records), "activity_id")
+        .join(records["staff"].select("staff_id", *staging.STAFF_DETAILS), "staff_id")
+    )
+
+
+def _details() -> Column:
+    return join_all(",", "a_reference", "staff_reference", "no_of_students")
+
+
 def _labelled(bookings: DataFrame, start: Column) -> DataFrame:
     """Add the texts that all occurrences of a booking share, so that they are formatted once."""
     labels = {
         "from_time": time_of_day(start),
         "to_time": time_of_day(whole_minute("a_end")),
-        "detls": join_all(",", "a_reference", "staff_reference", "no_of_students"),
+        "detls": _details(),
     }
     return spread(bookings).withColumns(labels)
 

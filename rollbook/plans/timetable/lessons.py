@@ -119,11 +119,16 @@ def with_weekly_series(activities: DataFrame, year: AcademicYear) -> DataFrame:
     return compute_once(
         with_marks(activities, "a_weekpattern", "a_start", this_year, year.first_monday),
         start_minute=divide("offset", MINUTE).cast("int"),
-        minutes=F.pmod(minute_of_day("a_end") - minute_of_day("a_start"), F.lit(MINUTES_PER_DAY)),
+        minutes=lesson_minutes(),
         weeks=marked_weeks("marks", "first_week"),
     )
 
 
+def lesson_minutes() -> Column:
+    """The length of each of an activity's lessons. One that ends earlier in the day than it starts runs overnight."""
+    return F.pmod(minute_of_day("a_end") - minute_of_day("a_start"), F.lit(MINUTES_PER_DAY))
+
+
 def only_weeks(series: DataFrame, weeks: Column) -> DataFrame:
     """Keep only the lessons in ``weeks``, and only the series that have some."""
     return series.withColumn("weeks", shared_weeks("weeks", weeks)).where("weeks != 0")

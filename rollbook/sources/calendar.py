@@ -43,6 +43,12 @@ class Calendar:
             raise CalendarError(f"the calendar has {len(found)} current years instead of one")
         return found[0]
 
+    def year_at(self, as_of: datetime) -> AcademicYear:
+        found = [year for year in self.years if year.start <= as_of <= year.end]
+        if len(found) != 1:
+            raise CalendarError(f"{as_of} is in {len(found)} academic years instead of one")
+        return found[0]
+
     def year_of(self, timestamp: ColumnLike) -> Column:
         """The start year of the academic year that holds ``timestamp``; null if none does."""
         return self._look_up(lambda year: year.contains(timestamp), lambda year: year.start_year).cast("int")

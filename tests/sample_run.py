@@ -4,9 +4,11 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 from rollbook.catalog import catalog
+from rollbook.plans.timetable.lessons import week_pattern_dates
 
 AS_OF = datetime(2025, 1, 15, 12)
 AUTUMN_CENSUS = datetime(2024, 10, 16, 12)
+RETENTION_CUTOFF = datetime(2023, 8, 1)
 OPENING_DAY = date(2024, 9, 4)
 
 # Today, a back-dated run, next week twice, and a day after the grid has ended.
@@ -16,6 +18,7 @@ PARAMETERS = {
     "applications_for_year": {"pattern": "24/%"},
     "module_roll_upsert": {"opening_day": OPENING_DAY},
     "nightly_reporting_run": {"reports_per_attempt": 2},
+    "purge_expired_learners": {"cutoff": RETENTION_CUTOFF},
     "timetable_key_violations": {"as_of": AUTUMN_CENSUS},
     "timetable_refresh_sequence": {"moments": REHEARSAL},
 }
@@ -23,4 +26,6 @@ PARAMETERS = {
 
 def job(name: str):
     """The named job as a function of ``(spark, source)``."""
+    if name == "refresh_timetable_from_map":
+        return lambda spark, source: catalog()[name](spark, source, week_pattern_dates(spark, source))
     return partial(catalog()[name], **PARAMETERS.get(name, {}))

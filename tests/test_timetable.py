@@ -3,13 +3,15 @@
 import logging
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook import StoredTable, open_records
-from rollbook.errors import CalendarError, KeyViolation
+from rollbook.errors import CalendarError, KeyViolation, SchemaMismatch
 from rollbook.jobs.timetable import (
     merge_teacher_timetable,
     refresh_teacher_timetable,
+    refresh_teacher_timetable_corrected,
     timetable_refresh_sequence,
 )
 from rollbook.plans.staffing.teachers import teacher_class_activities, teacher_class_linked_activities
@@ -160,3 +162,23 @@ def test_a_sunday_night_lesson_clashes_with_the_next_weeks_monday(spark, college
         staff_activities=[(n, n, 5) for n in (1, 2, 3)],
     )
     assert_rows(teacher_clashes(spark, source), [(5, 1, 2, at("2025-01-20 00:30"), at("2025-01-19 23:00"), 30)])
+
+
+@pytest.mark.parametrize("reload", [refresh_teacher_timetable, refresh_teacher_timetable_corrected])
+def test_a_missing_column_cannot_empty_the_timetable(spark, college, tmp_path, reload):
+    source = college(**ONE_CLASS)
+    reload(spark, source, target=str(tmp_path))
+    file = f"{source}/activities.parquet/part-000.parquet"
+    pq.write_table(pq.read_table(file).drop_columns("a_weekpattern"), file)
+    with pytest.raises(SchemaMismatch, match="a_weekpattern is missing"):
+        reload(spark, source, target=str(tmp_path))
+    assert StoredTable(spark, tmp_path).version == 1
+
+
+def test_a_merge_after_a_reload_rewrites_only_the_week_that_changed(spark, college, tmp_path):
+    before = refresh_teacher_timetable_corrected(spark, college(**ONE_CLASS), target=str(tmp_path)).inputFiles()
+    shortened = college(**ONE_CLASS | {"activities": [activity(1, "2024-09-04 09:00", "2025-01-22 10:00")]})
+    merge_teacher_timetable(spark, shortened, target=str(tmp_path))
+    after = StoredTable(spark, tmp_path).read()
+    assert {file.split("/")[-2] for file in set(before) ^ set(after.inputFiles())} == {"week=2025-01-27"}
+    assert_rows(after, corrected_timetable(open_records(spark, shortened), AS_OF))
