@@ -1,5 +1,7 @@
-"""Comparing Spark results with SQL that DuckDB runs over the same files."""
+"""Comparing Spark results with SQL that DuckDB runs over the same files, and looking at their plans."""
 
+import contextlib
+import io
 from collections import Counter
 from pathlib import Path
 
@@ -45,3 +47,9 @@ def assert_matches_sql(result: DataFrame, folder, sql: str, may_be_empty: bool =
         expected = relation.fetchall()
     assert expected or may_be_empty, "the comparison would prove nothing"
     assert_rows(result, expected)
+
+
+def plan_of(rows) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from rollbook import build_session, clock, files
 from rollbook.operators.skew import HOT_KEY_SETTING
 from tests.college import messy_college, write_tables
+from tests.comparing import plan_of
 from tests.sample_run import AS_OF
 
 
@@ -85,3 +86,17 @@ def stop_before_commit(monkeypatch):
         monkeypatch.setattr(files, "create_json", stop_once)
 
     return arm
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of everything that is staged or stored during a test."""
+    plans, frame_class = [], type(spark.range(0))
+    writer_of = frame_class.write.fget
+
+    def write(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(write))
+    return plans

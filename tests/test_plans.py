@@ -1,7 +1,5 @@
 """Properties of the physical plans that small tables would hide, and tables without rows."""
 
-import contextlib
-import io
 import re
 from datetime import date
 
@@ -13,7 +11,7 @@ from rollbook.plans.staffing.cover import cover_candidates
 from rollbook.plans.staffing.teachers import teacher_activities
 from rollbook.statements import statement, statement_files
 from tests.college import timeslots, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from tests.sample_run import job
 
 UNSCALABLE = {
@@ -24,31 +22,11 @@ UNSCALABLE = {
 }
 
 
-def plan_of(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), timeslots=timeslots(first=date(2024, 10, 14)))
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of everything that is staged or stored during a test."""
-    plans, frame_class = [], type(spark.range(0))
-    writer_of = frame_class.write.fget
-
-    def write(rows):
-        plans.append(plan_of(rows))
-        return writer_of(rows)
-
-    monkeypatch.setattr(frame_class, "write", property(write))
-    return plans
-
-
 @pytest.mark.parametrize("name", catalog())
 def test_every_job_has_scalable_plans_and_copes_with_empty_tables(spark, empty, written_plans, name):
     result = job(name)(spark, empty)
