@@ -56,7 +56,7 @@ def score_documents(
     A text's tokens are its words, with A-Z lower-cased, and one end; a null or empty text is the end alone. Beside
     ``doc_id`` (null is passed on), ``held_out`` and ``n_tokens``, the columns are:
 
-    - ``vocabulary_score``: the log10 probability of the text, summed over all segmentations, by the vocabulary's scores.
+    - ``vocabulary_score``: the text's log10 probability, summed over all segmentations, by the vocabulary's scores.
     - ``score``: the same after ``refits`` steps of expectation maximisation have adapted those scores to all training
       words. The pieces never change and their scores remain the prior, so without training rows the two are equal.
     - ``base_score``: a yardstick that takes whole tokens by their training counts plus one half; ``n_known``, the

@@ -81,7 +81,7 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _survey(texts: DataFrame, stop_share: float) -> tuple[CorpusStatistics, np.ndarray]:
-    """BM25's statistics and the bytes of each topic, over all documents. They are summed as one vector of fixed size."""
+    """BM25's statistics and the bytes of each topic, over all documents. They add up in one vector of fixed size."""
     bounds = np.cumsum([FREQUENCY_SLOTS, TOPICS, 2])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

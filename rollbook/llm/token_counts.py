@@ -27,9 +27,9 @@ def count_tokens(
     """One row for each document in the files at ``path``, which hold nothing but ids of the NumPy type ``dtype``.
 
     The columns are the file's ``path``, the ``document``'s number in it from 0, its ``start`` there in tokens, its
-    ``n_tokens`` without the separator, and whether it is ``terminated`` by one. Two separators in a row enclose an empty
-    document. Tokens after a file's last separator are an unterminated document, and an empty file has no documents. A
-    file that ends in the middle of an id is refused.
+    ``n_tokens`` without the separator, and whether it is ``terminated`` by one. Two separators in a row enclose an
+    empty document. Tokens after a file's last separator are an unterminated document, and an empty file has no
+    documents. A file that ends in the middle of an id is refused.
     """
     if block_tokens < 1 or not 0 <= separator <= np.iinfo(dtype).max:
         raise ValueError("block_tokens must be positive, and the separator must fit the type of the ids")

@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple]:
         (3, " \t\r\n\x0b\x0c ", "books"),
         (4, "One", "web"),
         (5, "one", "web"),
-        (6, "É\N{NO-BREAK SPACE} é\N{IDEOGRAPHIC SPACE} \x1c x\x85 \U0001f600 \x00 it's  <|endoftext|> fine.\n\n", ""),
+        (6, "É\N{NO-BREAK SPACE} é\N{IDEOGRAPHIC SPACE} \x1c x\x85 \U0001f600 \x00 it's  <|endoftext|> ok.\n\n", ""),
         (7, prose(7, 30_000), "books"),
         (8, "x" * 5_000 + " " + "7" * 6_000, None),
         (None, prose(9, 40), "web"),

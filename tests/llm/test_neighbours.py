@@ -51,7 +51,8 @@ def test_recall_and_exact_scores_on_the_sample(spark, sample):
     vectors, queries = np.array([row.embedding for row in rows]), np.arange(0, len(rows), 20)
     found = sorted(embedding_neighbours(spark, sample).collect())
     assert [row[:2] for row in found] == [(query, rank) for query in queries for rank in range(1, 21)]
-    assert [row.score for row in found] == pytest.approx([vectors[r.query_id] @ vectors[r.vec_id] for r in found], 1e-12)
+    exact_scores = [vectors[row.query_id] @ vectors[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact_scores, rel=1e-12)
     assert len({(row.query_id, row.vec_id) for row in found} & exact_pairs(vectors, queries, 20)) >= 0.9 * len(found)
 
 

@@ -43,7 +43,7 @@ def test_covering_recovers_two_conjunctions_despite_wrong_labels():
 
     predicted = np.any([np.all([part.holds(examples) for part in rule], axis=0) for rule in learned.rules], axis=0)
     assert (predicted == truth)[4000:].mean() > 0.99
-    assert sorted({part.feature for part in rule} for rule in learned.rules) in ([{"z"}, {"x", "y"}], [{"x", "y"}, {"z"}])
+    assert sorted(sorted({part.feature for part in rule}) for rule in learned.rules) == [["x", "y"], ["z"]]
     assert DecisionList.from_json(learned.to_json()) == learned
 
 

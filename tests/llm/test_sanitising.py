@@ -35,7 +35,9 @@ def plain_identifiers(text: str) -> list[tuple]:
         luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     found = [(kind, *m.span()) for kind in SHAPES for m in re.finditer(SHAPES[kind], text) if passes(kind, m[0])]
     return sorted(found, key=lambda span: span[1])
@@ -81,8 +83,9 @@ def test_disclosure_matches_brute_force(documents):
         return sum(set(items) <= set(text.split()) for text in texts) / len(texts)
 
     def reveals(term: str, entity: str) -> bool:
-        attested = len({text for text in texts if {term, entity} <= set(text.split())}) >= 2
-        return attested and math.log(share(term, entity) / share(term) / share(entity)) >= -0.6 * math.log(share(entity))
+        if len({text for text in texts if {term, entity} <= set(text.split())}) < 2:
+            return False
+        return math.log(share(term, entity) / share(term) / share(entity)) >= -0.6 * math.log(share(entity))
 
     expected = [
         (doc_id, term)
@@ -91,7 +94,7 @@ def test_disclosure_matches_brute_force(documents):
         if "@" not in term and any(reveals(term, entity) for entity in words if "@" in entity)
     ]
     found = find_personal_data(documents(list(enumerate(texts))), Policy(max_disclosure=0.6)).collect()
-    flagged = [(row.doc_id, texts[row.doc_id][s.start : s.end]) for row in found for s in row.spans if s.kind != "email"]
+    flagged = [(n, texts[n][start:end]) for n, spans, _ in found for kind, start, end in spans if kind != "email"]
     assert 20 < len(expected) < 300
     assert_rows(flagged, expected)
 
@@ -105,7 +108,8 @@ def test_odd_rows_keep_their_columns_and_no_identifier_survives(documents):
     docs = documents(odd_rows() + [(None, text, "web") for text in marked])
     cleaned = sanitise(docs, Policy(names=["Jo Bloggs"]))
     assert cleaned.dtypes == docs.dtypes
-    assert_rows(cleaned.select("doc_id", "text", "source"), odd_rows() + [(None, new, "web") for new in marked.values()])
+    expected = odd_rows() + [(None, text, "web") for text in marked.values()]
+    assert_rows(cleaned.select("doc_id", "text", "source"), expected)
 
 
 def test_the_sample_report_lists_the_plain_matches(spark, sample):
