@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import ragged
 from rollbook.llm.tables import look_up
-from rollbook.llm.tasks import Columns, entries, map_groups
+from rollbook.llm.tasks import Columns, map_groups
 from rollbook.scratch import stage
 
 CORE, RIM, GUESTS = range(3)
@@ -78,14 +78,18 @@ def _into_tiles(members: DataFrame) -> DataFrame:
         "region",
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
-        *["block", "label", "copies", "guest", "size", "shingles"],
+        *["block", "label", "copies", "guest", "earlier", "size", "shingles"],
     )
 
 
 def _join_tile(tile: pa.RecordBatch, percent: int) -> Columns:
     block, copies, guest, size = (tile[name].to_numpy() for name in ("block", "copies", "guest", "size"))
-    left, right, shared = _overlapping_pairs(entries(tile, "shingles"), size, percent)
+    overlaps = _overlaps(tile["shingles"])
+    left, right = np.nonzero(np.triu(overlaps >= (size * percent / 100)[:, None], 1))
+    shared = overlaps[left, right].astype(np.int64)
     linked = (100 * shared >= percent * (size[left] + size[right] - shared)) & (guest[left] & guest[right] == 0)
+    if len(tile["earlier"].flatten()):
+        linked &= _overlaps(tile["earlier"])[left, right] == 0
     if tile["low"][0] != tile["high"][0]:
         linked &= block[left] != block[right]
     left, right = left[linked], right[linked]
@@ -99,8 +103,9 @@ def _join_tile(tile: pa.RecordBatch, percent: int) -> Columns:
     }
 
 
-def _overlapping_pairs(shingles: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """The pairs ``left < right`` that share at least ``percent`` of the left set, and how many shingles they share."""
+def _overlaps(sets: pa.ListArray) -> np.ndarray:
+    """A matrix whose upper triangle says how many shingles each two of the sets share."""
+    shingles, size = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
     count, order = len(size), np.argsort(shingles, kind="stable")
     shingles, holder = shingles[order], np.repeat(np.arange(count), size)[order]
     firsts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
@@ -116,9 +121,7 @@ def _overlapping_pairs(shingles: np.ndarray, size: np.ndarray, percent: int) ->
         has = np.zeros((count, len(some)), np.float32)
         has[holder[ragged.ranges(firsts[some], holders[some])], np.repeat(np.arange(len(some)), holders[some])] = 1
         shared += (has @ has.T).astype(np.int32)
-
-    left, right = np.nonzero(np.triu(shared >= (size * percent / 100)[:, None], 1))
-    return left, right, shared[left, right].astype(np.int64)
+    return shared
 
 
 def _least_connected(labels: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:

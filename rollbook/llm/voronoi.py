@@ -14,12 +14,16 @@ is, and nearer than ``1 - MARGIN``. Such an x is copied into P's region as a gue
 is in fewer than ``1 / MARGIN`` windows. Guests go only to pivots earlier than their own, so no pair meets twice.
 
 **Recursion.** A region that is too large for one task is divided again with pivots of its own, as long as that helps.
+
+**Patchworks.** Sets pieced together from common passages are near no pivot, and their region stops shrinking. But two
+sets within e share a shingle that is among the rarest share e of both. So as a last division, each such set is copied
+to the pivots of its rarest shingles, and a pair belongs to the first of these that both have.
 """
 
 import itertools
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.tables import look_up
@@ -35,50 +39,60 @@ SET_WEIGHT = 200
 # A region that keeps more than this share of its parent is not divided again.
 SHRINKAGE = 0.7
 
+MEMBER = ("region", "guest", "region_weight", "node", "size")
+
 
 def voronoi_regions(sets: DataFrame, percent: int, capacity: int) -> DataFrame:
     """The members of the final regions of ``sets`` (``node``, ``size``, ``shingles``), for e = 1 - percent / 100.
 
-    Each row has a ``region``, a ``node``, its ``weight``, and two marks:
+    Each row has a ``region``, a ``node``, its ``weight``, and three marks:
 
     - ``guest`` has one bit for each division at which it came in through a window, the latest lowest. A region answers
       for the pairs that have no such bit in common.
+    - ``earlier`` lists the pivots before this region's that a patchwork was copied to. Nor may a pair share one.
     - ``core`` members are no guests and lie within e / 2 of the set that made the pivot, so all of them are linked.
 
     A region weighs at most ``capacity``, unless no pivots can part its members.
     """
     members = sets.selectExpr("0L AS region", "0L AS guest", f"{OUTER}L AS region_weight", "node", "size", "shingles")
-    finished = []
+    columns, finished = ["region", "node", "weight", "guest", "earlier", "core", "region_weight"], []
+    is_loose = (F.col("region_weight") > capacity) & (100 * F.col("mean_share") < percent)
+    has_shrunk = F.col("region_weight") <= SHRINKAGE * F.col("parent_weight")
+
+    def with_sets(placed: DataFrame) -> DataFrame:
+        return look_up(sets, placed.select("region", "guest", "region_weight", "node"), ["node"])
+
     for depth in itertools.count():
-        placed = _with_region_totals(stage(_place(_near_pivots(members, percent, depth), percent)))
-        divisible = (
-            (F.col("region_weight") > capacity)
-            & (F.col("region_weight") <= SHRINKAGE * F.col("parent_weight"))
-            & (100 * F.col("mean_share") < percent)
-        )
-        finished.append(placed.where(~divisible).select("region", "node", "weight", "guest", "core", "region_weight"))
-        if (crowded := placed.where(divisible)).count() == 0:
-            return reduce(DataFrame.unionByName, finished)
-        members = look_up(sets, crowded.select("region", "guest", "region_weight", "node"), ["node"])
+        placed = _with_region_totals(stage(_place(_near_pivots(_claims(members, depth), percent), percent)))
+        finished.append(placed.where(~is_loose))
+        loose = dict(placed.where(is_loose).groupBy(has_shrunk).count().collect())
+        if False in loose:
+            patchworks = _claims(with_sets(placed.where(is_loose & ~has_shrunk)), depth)
+            finished.append(_with_region_totals(stage(_place_by_rarest(patchworks, percent))))
+        if True not in loose:
+            return reduce(DataFrame.union, (regions.select(*columns) for regions in finished))
+        members = with_sets(placed.where(is_loose & has_shrunk))
+
+
+def _claims(members: DataFrame, depth: int) -> DataFrame:
+    """Each member's shingles, with their ``holders`` in its region, their ``pivot`` and the size of its maker."""
+    held, turn = members.select(*MEMBER, F.explode("shingles").alias("shingle")), F.xxhash64(F.lit(depth), "node")
+    return with_group_totals(
+        held, ["region", "shingle"], pivot=F.min(turn), pivot_size=F.min_by("size", turn), holders=F.count("*")
+    )
 
 
-def _near_pivots(members: DataFrame, percent: int, depth: int) -> DataFrame:
+def _near_pivots(claims: DataFrame, percent: int) -> DataFrame:
     """Each member's pivots that are nearer than ``1 - MARGIN``, nearest first.
 
     A member that has more than the share e of its shingles to itself is further than e from all others, and goes.
     """
-    member = ["region", "guest", "region_weight", "node", "size"]
-    held = members.select(*member, F.explode("shingles").alias("shingle"))
-    turn = F.xxhash64(F.lit(depth), "node")
-    claimed = with_group_totals(
-        held, ["region", "shingle"], pivot=F.min(turn), pivot_size=F.min_by("size", turn), holders=F.count("*")
-    )
-    overlaps = claimed.groupBy(*member, "pivot", "pivot_size").agg(
+    overlaps = claims.groupBy(*MEMBER, "pivot", "pivot_size").agg(
         F.count("*").alias("overlap"), F.count_if(F.col("holders") == 1).alias("private")
     )
     near = F.when(100 * F.col("overlap") > MARGIN_PERCENT * F.col("size"), F.struct("overlap", "pivot", "pivot_size"))
     return (
-        overlaps.groupBy(*member)
+        overlaps.groupBy(*MEMBER)
         .agg(F.sort_array(F.collect_list(near), asc=False).alias("near"), F.sum("private").alias("private"))
         .where(100 * F.col("private") <= (100 - percent) * F.col("size"))
     )
@@ -101,12 +115,34 @@ def _place(members: DataFrame, percent: int) -> DataFrame:
         "node",
         (size + SET_WEIGHT).alias("weight"),
         guest.alias("guest"),
+        F.array().cast("array<long>").alias("earlier"),
         ((guest == 0) & within_half_reach).alias("core"),
         (overlap / size).alias("share"),
         F.col("region_weight").alias("parent_weight"),
     )
 
 
+def _place_by_rarest(claims: DataFrame, percent: int) -> DataFrame:
+    """One row for each member and each pivot of its rarest shingles: one more of those than a linked set can lack."""
+    rarer = F.row_number().over(Window.partitionBy("region", "node").orderBy("holders", "shingle")) - 1
+    return (
+        claims.withColumn("rarer", rarer.cast("long"))
+        .where((100 * F.col("rarer") <= (100 - percent) * F.col("size")) & (F.col("holders") > 1))
+        .groupBy(*MEMBER)
+        .agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
+        .select("*", F.posexplode("pivots").alias("choice", "pivot"))
+        .select(
+            F.xxhash64("region", "pivot").alias("region"),
+            "node",
+            (F.col("size") + F.col("choice") + SET_WEIGHT).alias("weight"),
+            "guest",
+            F.slice("pivots", 1, F.col("choice")).alias("earlier"),
+            F.lit(False).alias("core"),
+            F.lit(0.0).alias("share"),
+        )
+    )
+
+
 def _with_region_totals(placed: DataFrame) -> DataFrame:
     """Add each region's weight and how closely it surrounds its pivot. Regions of one member go."""
     totals = placed.groupBy("region").agg(

@@ -28,7 +28,7 @@ def tangled_rows(seed: int) -> list[tuple]:
     """Copies near and far, a chain that drifts, nested prefixes, and patchworks of shared passages."""
     chance, template, long = random.Random(seed), prose(1, 200), prose(2, 400).split()
     passages = [prose(100 + number, 25) for number in range(40)]
-    patchworks = [" ".join(chance.sample(passages, 5)) for _ in range(60)]
+    patchworks = [" ".join(chance.sample(passages, 5)) for _ in range(150)]
     texts = [
         *[template] * 5,
         *(f"{template} ending{number}" for number in range(40)),
@@ -71,9 +71,13 @@ def test_regions_recurse_and_every_close_pair_meets_exactly_once(frame):
 
     regions = {node: {} for node in range(len(sets))}
     for member in members.collect():
-        regions[member.node][member.region] = member.guest
+        regions[member.node][member.region] = member
+
+    def answers(one, other) -> bool:
+        return not one.guest & other.guest and set(one.earlier).isdisjoint(other.earlier)
+
     close = [(a, b) for a in regions for b in range(a) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
-    meetings = {sum(not regions[a][r] & regions[b][r] for r in regions[a].keys() & regions[b]) for a, b in close}
+    meetings = {sum(answers(regions[a][r], regions[b][r]) for r in regions[a].keys() & regions[b]) for a, b in close}
     assert len(close) > 100 and meetings == {1}
     assert members.groupBy("region").count().agg(F.max("count")).first()[0] < len(sets) / 3
 
