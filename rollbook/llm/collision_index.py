@@ -33,7 +33,7 @@ class Hashing:
     miss_probability: float = 0.1
     """The chance that a point right at the radius stays below the collision threshold. Nearer points fare better."""
     growth: float = 1.06
-    """The factor by which the radius grows from one round to the next."""
+    """The factor by which the radius grows each time the windows are widened."""
     seed: int = 0
 
     def __post_init__(self) -> None:

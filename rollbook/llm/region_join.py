@@ -1,11 +1,12 @@
 """The exact join inside the final Voronoi regions. Links are counted and merged where they are found, never listed.
 
 A region that fits a task is one tile. A larger one, such as a great many near copies, is cut into blocks, and each
-pair of blocks that may hold unknown links is a tile. Its core is known to be linked and its guests meet elsewhere, so
-neither is compared with its own kind.
+pair of blocks that may hold unknown links is a tile. Its core members are known to be linked, its remote ones known
+not to be, and its guests meet elsewhere. So only the rest, its rim, is compared with its own kind.
 """
 
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from rollbook.llm.tables import look_up
 from rollbook.llm.tasks import Columns, map_groups
 from rollbook.scratch import stage
 
-CORE, RIM, GUESTS = range(3)
+KINDS = RIM, CORE, REMOTE, GUESTS = range(4)
 
 # Shingles with more holders in a tile are counted by a matrix product, so many shingles at a time.
 FEW_HOLDERS, MATRIX_COLUMNS = 12, 2048
@@ -33,6 +34,7 @@ def join_regions(sets: DataFrame, members: DataFrame, percent: int, capacity: in
     kind = (
         F.when(F.col("region_weight") <= capacity, RIM)
         .when(F.col("core"), CORE)
+        .when(F.col("remote"), REMOTE)
         .when(F.col("guest") % 2 == 1, GUESTS)
         .otherwise(RIM)
     )
@@ -52,28 +54,26 @@ def join_regions(sets: DataFrame, members: DataFrame, percent: int, capacity: in
 
 
 def _summarise(members: DataFrame, capacity: int) -> DataFrame:
-    """Per region: what stands for its core, and the ``bounds`` between the block numbers of the three kinds."""
+    """Per region: what stands for its core, and the ``bounds`` between the block numbers of the kinds."""
 
     def of_kind(kind: int, column: str) -> Column:
         return F.when(F.col("kind") == kind, F.col(column))
 
-    core, rim, guests = (
-        F.least(F.count(of_kind(kind, "node")), F.ceil(F.sum(of_kind(kind, "weight")) / capacity))
-        for kind in (CORE, RIM, GUESTS)
+    blocks = (
+        F.least(F.count(of_kind(kind, "node")), F.ceil(F.sum(of_kind(kind, "weight")) / capacity)) for kind in KINDS
     )
     return members.groupBy("region").agg(
-        F.array(F.lit(0), core, core + rim, core + rim + guests).alias("bounds"),
+        F.array(*accumulate(blocks, initial=F.lit(0))).alias("bounds"),
         F.min(of_kind(CORE, "label")).alias("core_label"),
         F.sum(of_kind(CORE, "copies")).alias("core_copies"),
     )
 
 
 def _into_tiles(members: DataFrame) -> DataFrame:
-    bounds, kind = F.coalesce("bounds", F.lit([0, 0, 1, 1])), F.col("kind")
+    bounds, kind = F.coalesce("bounds", F.lit([0, 1])), F.col("kind")
     block = bounds[kind] + F.pmod(F.xxhash64("node"), bounds[kind + 1] - bounds[kind])
-    first_partner = F.when(kind == CORE, bounds[RIM]).otherwise(0)
-    last_partner = F.when(kind == GUESTS, bounds[GUESTS]).otherwise(bounds[GUESTS + 1]) - 1
-    partners = F.when(first_partner <= last_partner, F.sequence(first_partner, last_partner))
+    blocks = F.sequence(F.lit(0), F.array_max(bounds) - 1)
+    partners = F.filter(blocks, lambda other: (kind == RIM) | (other < bounds[kind]) | (other >= bounds[kind + 1]))
     return members.select("*", block.alias("block"), F.explode(partners).alias("partner")).select(
         "region",
         F.least("block", "partner").alias("low"),

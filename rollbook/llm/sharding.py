@@ -89,7 +89,7 @@ def shard_capacities(keys: int, shards: int, slack: float) -> list[int]:
 
 
 def fill_clockwise(ring: Sequence[Node], keys_per_arc: Mapping[int, int], capacities: Sequence[int]) -> list[Run]:
-    """Where the keys go, given how many lie in each arc. Arc ``i`` ends at node ``i``; the last wraps round."""
+    """Where the keys go, given how many lie in each arc. Arc ``i`` ends at node ``i``; the last at node 0."""
     runs, loads, rank = [], [0] * len(capacities), 0
     for node, waiting in sorted(keys_per_arc.items()):
         while waiting:

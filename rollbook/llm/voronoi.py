@@ -45,17 +45,18 @@ MEMBER = ("region", "guest", "region_weight", "node", "size")
 def voronoi_regions(sets: DataFrame, percent: int, capacity: int) -> DataFrame:
     """The members of the final regions of ``sets`` (``node``, ``size``, ``shingles``), for e = 1 - percent / 100.
 
-    Each row has a ``region``, a ``node``, its ``weight``, and three marks:
+    Each row has a ``region``, a ``node``, its ``weight``, and four marks:
 
     - ``guest`` has one bit for each division at which it came in through a window, the latest lowest. A region answers
       for the pairs that have no such bit in common.
     - ``earlier`` lists the pivots before this region's that a patchwork was copied to. Nor may a pair share one.
     - ``core`` members are no guests and lie within e / 2 of the set that made the pivot, so all of them are linked.
+    - ``remote`` members have so many shingles to themselves that no two of them are linked.
 
     A region weighs at most ``capacity``, unless no pivots can part its members.
     """
     members = sets.selectExpr("0L AS region", "0L AS guest", f"{OUTER}L AS region_weight", "node", "size", "shingles")
-    columns, finished = ["region", "node", "weight", "guest", "earlier", "core", "region_weight"], []
+    columns, finished = ["region", "node", "weight", "guest", "earlier", "core", "remote", "region_weight"], []
     is_loose = (F.col("region_weight") > capacity) & (100 * F.col("mean_share") < percent)
     has_shrunk = F.col("region_weight") <= SHRINKAGE * F.col("parent_weight")
 
@@ -117,6 +118,7 @@ def _place(members: DataFrame, percent: int) -> DataFrame:
         guest.alias("guest"),
         F.array().cast("array<long>").alias("earlier"),
         ((guest == 0) & within_half_reach).alias("core"),
+        ((100 + percent) * F.col("private") > reach * size).alias("remote"),
         (overlap / size).alias("share"),
         F.col("region_weight").alias("parent_weight"),
     )
@@ -138,6 +140,7 @@ def _place_by_rarest(claims: DataFrame, percent: int) -> DataFrame:
             "guest",
             F.slice("pivots", 1, F.col("choice")).alias("earlier"),
             F.lit(False).alias("core"),
+            F.lit(False).alias("remote"),
             F.lit(0.0).alias("share"),
         )
     )

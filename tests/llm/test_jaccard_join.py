@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm import region_join
 from rollbook.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from rollbook.llm.queries import near_duplicate_groups
 from rollbook.llm.voronoi import voronoi_regions
@@ -82,6 +83,14 @@ def test_regions_recurse_and_every_close_pair_meets_exactly_once(frame):
     assert members.groupBy("region").count().agg(F.max("count")).first()[0] < len(sets) / 3
 
 
+def test_a_flood_of_close_copies_is_counted_without_being_compared(documents, monkeypatch):
+    template, tiled, into_tiles = prose(1, 200), [], region_join._into_tiles
+    monkeypatch.setattr(region_join, "_into_tiles", lambda members: tiled.append(into_tiles(members)) or tiled[-1])
+    joined = jaccard_join(documents([(number, f"{template} ending{number}") for number in range(3000)]))
+    assert joined.select("component_id", "n_links").distinct().collect() == [(0, 2999)]
+    assert tiled[0].isEmpty()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(documents):
     docs = documents([*odd_rows(), (31, edited(prose(20, 60), 1, 1), "web"), (30, prose(21, 60), "web")])
     kept = drop_near_duplicates(docs)
