@@ -4,9 +4,12 @@ A delivery is known by its content. So one that is sent again under another name
 reuses yesterday's file name is not mistaken for it.
 """
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook import files
 from rollbook.functions.nulls import row_hash
 from rollbook.sources.stored import StoredTable
 
@@ -21,9 +24,18 @@ def fingerprint_of(rows: DataFrame) -> str:
 
 
 def is_applied(table: StoredTable, delivery: str) -> bool:
-    return delivery in table.notes.get("deliveries", [])
+    return delivery == table.notes.get("delivery") or files.exists(table.spark, _marker(table, delivery))
 
 
 def applied(table: StoredTable, delivery: str) -> dict:
-    """The notes that mark ``delivery`` as applied. Committed with its rows, they cannot get out of step with them."""
-    return {"deliveries": [*table.notes.get("deliveries", []), delivery]}
+    """The note that marks ``delivery`` as applied. Committed with its rows, it cannot get out of step with them.
+
+    The note that it replaces first becomes a marker file, so commits do not grow with the table's history.
+    """
+    if (last := table.notes.get("delivery")) and not files.exists(table.spark, _marker(table, last)):
+        files.create_file(table.spark, _marker(table, last), b"")
+    return {"delivery": delivery}
+
+
+def _marker(table: StoredTable, delivery: str) -> str:
+    return f"{table.folder}/_deliveries/{quote(delivery, safe='')}"

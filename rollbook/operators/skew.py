@@ -147,7 +147,8 @@ def _heaviest(loads: DataFrame, threshold: float) -> HotKeys:
     tasks = task_count(loads.sparkSession)
     totals = loads.rollup("hash").agg(F.sum("load").alias("total")).where(F.col("total") >= threshold)
     found = dict(totals.orderBy(F.desc("total")).take(1 + 2 * tasks))
-    share = found.pop(None, 0) / tasks
+    # However many tasks there are, a key is not cut finer than its load warrants: each salt copies the other side.
+    share = max(found.pop(None, 0) / tasks, threshold / SALTS_PER_SHARE)
     shares = {key_hash: load / share for key_hash, load in found.items() if load >= share / 2}
     return HotKeys({key_hash: 2 ** math.ceil(math.log2(size * SALTS_PER_SHARE)) for key_hash, size in shares.items()})
 

@@ -30,20 +30,18 @@ def slot_utilisation(spark: SparkSession, source: Source, as_of: datetime | None
     records = open_records(spark, source)
     running = stage(_weekly_slots_of_activities(records))
     teachers = appointed_teachers(spark, records, as_of)
-    staff = links.staff_links(records).join(running, "activity_id")
+    flags = teachers.selectExpr("staff_id", "true AS is_teacher")
+    staff = links.staff_links(records).join(flags, "staff_id", "left").join(running, "activity_id")
     classes = _busy_weeks(links.module_links(records).join(running, "activity_id"), "module_id")
-    counted = {
-        "running_activities": (running, "activity_id"),
-        "busy_staff": (staff, "staff_id"),
-        "busy_students": (links.for_each_student(classes, records), "student_id"),
-        "busy_teachers": (staff.join(teachers, "staff_id", "left_semi"), "staff_id"),
-    }
     slots = records["timeslots"].select("calendar_date", "lesson_num")
-    for name, (bookings, who) in counted.items():
-        counts = _count_per_slot(bookings, who).withColumnRenamed("count", name)
+    for counts in (
+        _count_per_slot(running, "activity_id", running_activities="*"),
+        _count_per_slot(staff, "staff_id", "is_teacher", busy_staff="*", busy_teachers="is_teacher"),
+        _count_per_slot(links.for_each_student(classes, records), "student_id", busy_students="*"),
+    ):
         slots = slots.join(counts, ["calendar_date", "lesson_num"], "left")
     free_teachers = teachers.agg(F.count("*")).scalar() - F.col("busy_teachers")
-    return slots.fillna(0, list(counted)).withColumn("free_teachers", free_teachers).drop("busy_teachers")
+    return slots.fillna(0).withColumn("free_teachers", free_teachers).drop("busy_teachers")
 
 
 def _weekly_slots_of_activities(records: Records) -> DataFrame:
@@ -57,13 +55,15 @@ def _weekly_slots_of_activities(records: Records) -> DataFrame:
     )
 
 
-def _busy_weeks(bookings: DataFrame, who: str) -> DataFrame:
-    return bookings.groupBy(who, *WEEKLY_SLOT).agg(F.bit_or("weeks").alias("weeks"))
+def _busy_weeks(bookings: DataFrame, *who: str) -> DataFrame:
+    return bookings.groupBy(*who, *WEEKLY_SLOT).agg(F.bit_or("weeks").alias("weeks"))
 
 
-def _count_per_slot(bookings: DataFrame, who: str) -> DataFrame:
+def _count_per_slot(bookings: DataFrame, *who: str, **counted: str) -> DataFrame:
+    """Per slot, how many of those ``who`` are busy have a value in each ``counted`` column."""
+    alike = _busy_weeks(bookings, *who).groupBy(*WEEKLY_SLOT, "weeks")
     return (
-        each_week(_busy_weeks(bookings, who).groupBy(*WEEKLY_SLOT, "weeks").count())
+        each_week(alike.agg(*(F.count(column).alias(name) for name, column in counted.items())))
         .groupBy(F.date_add("first_date", 7 * F.col("week")).alias("calendar_date"), "lesson_num")
-        .agg(F.sum("count").alias("count"))
+        .agg(*(F.sum(name).alias(name) for name in counted))
     )

@@ -7,6 +7,7 @@ import pytest
 from rollbook import StoredTable, open_records
 from rollbook.errors import KeyViolation
 from rollbook.jobs.audit_loads import AuditArchive, LatestStates, audit_latest_state_merge
+from rollbook.jobs.deliveries import is_applied
 from rollbook.jobs.enrolment_counts import module_roll_upsert
 from rollbook.jobs.enrolment_loads import (
     EXTRACT_SCHEMA,
@@ -118,7 +119,8 @@ def test_a_late_row_never_displaces_a_newer_state(spark, frame, tmp_path):
     late = [(1, "update", APRIL, MAY), (1, "insert", MARCH, MAY), (2, "update", APRIL, MAY)]
     states.load("late", frame(AUDIT_ROWS, late))
     assert_rows(states.table.read(), [(1, MARCH, APRIL, "delete", True), (2, APRIL, APRIL, "update", False)])
-    assert states.table.notes == {"deliveries": ["first", "late"]}
+    assert [is_applied(states.table, name) for name in ("first", "late", "next")] == [True, True, False]
+    assert states.table.notes == {"delivery": "late"}
 
 
 def test_building_the_latest_states_resumes_and_picks_up_new_rows(spark, college, tmp_path, stop_before_commit):
