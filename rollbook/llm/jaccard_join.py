@@ -2,7 +2,7 @@
 
 1. Equal texts become one set of word shingles, weighted by its copies.
 2. The first pivot is the set of all shingles that two different texts have. A text that is further from it than the
-   join's radius is further than that from every other text. Most texts end here, and are never shuffled.
+   join's radius is further than that from every other text. Most texts end here (:mod:`rollbook.llm.isolation`).
 3. The others are divided recursively into Voronoi regions with windows (:mod:`rollbook.llm.voronoi`).
 4. Every region is joined exactly (:mod:`rollbook.llm.region_join`), and the links are merged into components.
 
@@ -18,17 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import ragged
+from rollbook.llm.isolation import is_probed, without_isolated
 from rollbook.llm.region_join import join_regions
 from rollbook.llm.tables import digest_of, document_id, look_up, unpack_rows, whole_text
-from rollbook.llm.tasks import Columns, by_bucket, entries, list_array, map_groups, map_texts
+from rollbook.llm.tasks import Columns, list_array, map_texts
 from rollbook.llm.voronoi import voronoi_regions
 from rollbook.llm.words import shingle_sets
 from rollbook.operators.graphs import connected_components
-from rollbook.operators.skew import task_count
 from rollbook.scratch import stage
 
-SHINGLES_PER_BUCKET = 1_000_000
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -77,15 +75,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Every row's ``digest`` and ``size``; and for the digests with any link, ``component`` and ``n_links``."""
     texts = docs.select(document_id(), whole_text()).withColumn("digest", digest_of(F.col("text")))
-    profiles = stage(
-        map_texts(texts, partial(_profile, width=similarity.width), "doc_id long, digest binary, size long")
-    )
+    profile = partial(_profile, similarity=similarity)
+    profiles = stage(map_texts(texts, profile, "doc_id long, digest binary, size long, probed long"))
     distinct = stage(
         profiles.where("size > 0 AND doc_id IS NOT NULL")
-        .groupBy("digest", "size")
+        .groupBy("digest", "size", "probed")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    sets = _shingle_sets(texts, stage(_near_shared_shingles(texts, distinct, similarity)), similarity.width)
+    suspects = stage(without_isolated(distinct, texts, similarity.percent, similarity.width))
+    sets = _shingle_sets(texts, suspects, similarity.width)
     members = voronoi_regions(sets, similarity.percent, similarity.region_capacity)
     links = stage(join_regions(sets, members, similarity.percent, similarity.region_capacity))
 
@@ -100,74 +98,10 @@ def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
     return profiles, stage(groups)
 
 
-def _profile(chunk: pa.RecordBatch, width: int) -> Columns:
-    _, offsets = shingle_sets(chunk["text"], width)
-    return {"doc_id": chunk["doc_id"], "digest": chunk["digest"], "size": np.diff(offsets)}
-
-
-def _near_shared_shingles(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of ``distinct`` but for those that are proven to have too many shingles that no other text has.
-
-    Such a proof needs only some of the shingles, so only those in a part of the hash range are looked up: twice the
-    share that the proof needs. Bad luck or a hash collision can only keep a text in.
-    """
-    reach = 100 - similarity.percent
-    share = min(1.0, max(2 * reach, 10) / 100)
-    looked_up = share * (distinct.agg(F.sum("size")).first()[0] or 0)
-    buckets = max(task_count(texts.sparkSession), int(looked_up // SHINGLES_PER_BUCKET))
-
-    offered = map_texts(
-        texts.select(F.xxhash64("digest").alias("holder"), "text"),
-        partial(_offer_shingles, width=similarity.width, share=share, buckets=buckets),
-        "bucket long, shingles array<int>, holders array<long>",
-    )
-    partial_counts = map_groups(
-        offered,
-        ["bucket"],
-        partial(_count_private, buckets=buckets),
-        "bucket long, holders array<long>, counts array<int>",
-    )
-    private = map_groups(partial_counts, ["bucket"], _add_counts, "holder long, private long")
-    return (
-        distinct.join(private, F.xxhash64("digest") == F.col("holder"), "left")
-        .where(100 * F.zeroifnull("private") <= reach * F.col("size"))
-        .select(*distinct.columns)
-    )
-
-
-def _offer_shingles(chunk: pa.RecordBatch, width: int, share: float, buckets: int) -> Columns:
-    """Each looked-up shingle of the chunk once, so that even the commonest costs its bucket one entry per chunk."""
-    shingles, offsets = shingle_sets(chunk["text"], width)
-    chosen = np.flatnonzero(shingles & 0xFF < 256 * share)
-    holders = chunk["holder"].to_numpy()[ragged.owners_of(offsets)[chosen]]
-    shingles, holders = _sole_holders(shingles[chosen], holders)
-    # In the order of their holders, the lists compress to little more than the shingles.
-    order = np.argsort(holders)
-    shingles, holders = shingles[order], holders[order]
-    return by_bucket((shingles >> 8) % buckets, shingles=(shingles >> 32).astype(np.int32), holders=holders)
-
-
-def _count_private(bucket: pa.RecordBatch, buckets: int) -> Columns:
-    _, holders = _sole_holders(entries(bucket, "shingles"), entries(bucket, "holders"))
-    holders, counts = np.unique(holders[holders != 0], return_counts=True)
-    return by_bucket(holders % buckets, holders=holders, counts=counts.astype(np.int32))
-
-
-def _add_counts(bucket: pa.RecordBatch) -> Columns:
-    counts = pa.table({name: bucket[name].flatten() for name in ("holders", "counts")})
-    totals = counts.group_by("holders", use_threads=False).aggregate([("counts", "sum")])
-    return {"holder": totals["holders"].to_numpy(), "private": totals["counts_sum"].to_numpy()}
-
-
-def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles, each with its only holder, or with 0 if it has several."""
-    order = np.argsort(shingles)
-    shingles, holders = shingles[order], holders[order]
-    is_first = np.ones(len(shingles), bool)
-    is_first[1:] = shingles[1:] != shingles[:-1]
-    sole = holders[is_first]
-    sole[np.cumsum(is_first)[1:][~is_first[1:] & (holders[1:] != holders[:-1])] - 1] = 0
-    return shingles[is_first], sole
+def _profile(chunk: pa.RecordBatch, similarity: Similarity) -> Columns:
+    shingles, offsets = shingle_sets(chunk["text"], similarity.width)
+    probed = ragged.sums(is_probed(shingles, similarity.percent), offsets)
+    return {"doc_id": chunk["doc_id"], "digest": chunk["digest"], "size": np.diff(offsets), "probed": probed}
 
 
 def _shingle_sets(texts: DataFrame, chosen: DataFrame, width: int) -> DataFrame:

@@ -11,7 +11,8 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,12 +42,21 @@ def map_texts(
 
 
 def map_groups(
-    rows: DataFrame, key: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    key: Sequence[str],
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    number: Column | None = None,
 ) -> DataFrame:
-    """Apply ``function`` to each group. The caller sees to it that groups are bounded in size."""
-    # Groups cost far more than their bytes suggest, so Spark is not left to merge the tasks.
-    dealt = rows.repartition(task_count(rows.sparkSession), *key)
-    return stream_groups(dealt, key, lambda batches: [function(pa.concat_batches(list(batches)))], schema)
+    """Apply ``function`` to each group. The caller sees to it that groups are bounded in size.
+
+    Groups cost far more than their bytes suggest, so Spark is not left to merge the tasks. Groups that have a
+    consecutive ``number`` are dealt to the tasks in turn, which is more even than by hash.
+    """
+    tasks = task_count(rows.sparkSession)
+    task = F.pmod(F.xxhash64(*key) if number is None else number, F.lit(tasks)).cast("int")
+    dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
+    return stream_groups(dealt, ["task", *key], lambda batches: [function(pa.concat_batches(list(batches)))], schema)
 
 
 def stream_groups(
