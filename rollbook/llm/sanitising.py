@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import ragged
 from rollbook.llm.identifiers import TELLTALES, Span, digits_of, find_identifiers
-from rollbook.llm.tables import broadcast_if_few, digest_of, look_up, unpack_rows, whole_text
+from rollbook.llm.tables import digest_of, look_up, unpack_rows, whole_text
 from rollbook.llm.tasks import CHUNK_BYTES, Columns, list_array, map_texts, ship_library
 from rollbook.llm.words import TERMS, Words
 from rollbook.operators.skew import with_group_totals
@@ -95,8 +95,8 @@ def _revealing_terms(texts: DataFrame, suspects: DataFrame, policy: Policy) -> D
     attested = stage(counted.where(F.col("texts") >= policy.min_texts))
 
     counts = map_texts(texts, _count_terms, "term long, documents long", 4 * CHUNK_BYTES)
-    wanted = counts.join(broadcast_if_few(stage(attested.select("term").distinct())), "term", "left_semi")
-    frequencies = stage(wanted.groupBy("term").agg(F.sum("documents").alias("with_term")))
+    frequencies = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    frequencies = stage(frequencies.join(attested.select("term").distinct(), "term"))
 
     prior = F.col("with_entity") / max(texts.count(), 1)
     # The disclosure's bound, with the logarithms taken off both sides.

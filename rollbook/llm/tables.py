@@ -44,11 +44,6 @@ def long_array(values: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
-def broadcast_if_few(staged: DataFrame) -> DataFrame:
-    """Mark a staged table of narrow rows for broadcast if it has few. For joins that can have no hot key."""
-    return F.broadcast(staged) if staged.count() <= MAX_BROADCAST_ROWS else staged
-
-
 def look_up(
     rows: DataFrame, staged: DataFrame, key: Sequence[str], how: str = "inner", size: int | None = None
 ) -> DataFrame:
