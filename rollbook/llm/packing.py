@@ -55,19 +55,19 @@ def pack_related(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packi
     go to the smaller id.
     """
     texts = docs.select(document_id(), whole_text()).withColumn("text_hash", F.xxhash64("text"))
-    corpus, topic_bytes = _survey(texts, packing.stop_share)
+    corpus, topic_bytes = _measure_corpus(texts, packing.stop_share)
     routed = map_texts(
         texts.withColumn("lot", F.xxhash64("doc_id", "text_hash") / 2.0**64 + 0.5),
         partial(_route, topic_bytes=topic_bytes, shard_bytes=packing.shard_bytes),
-        "shard long, doc_id long, text_hash long, text string",
+        "shard int, doc_id long, text_hash long, text string",
     )
     copy = F.row_number().over(Window.partitionBy("shard", "doc_id", "text_hash").orderBy("doc_id")) - 1
     return stream_groups(
-        routed.repartition(task_count(docs.sparkSession), "shard").withColumn("copy", copy),
+        routed.repartitionById(task_count(docs.sparkSession), "shard").withColumn("copy", copy),
         ["shard"],
         partial(_pack_shard, tokenizer=tokenizer, corpus=corpus, packing=packing),
         "doc_id long, text_hash long, copy int, start long, length long, doc_tokens long, "
-        "shard long, sequence long, offset long, relevance double, ids binary",
+        "shard int, sequence long, offset long, relevance double, ids binary",
     )
 
 
@@ -80,7 +80,7 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
     return located.withColumn("sequence_id", F.col("sequence_id") + F.col("sequence")).drop("shard", "sequence")
 
 
-def _survey(texts: DataFrame, stop_share: float) -> tuple[CorpusStatistics, np.ndarray]:
+def _measure_corpus(texts: DataFrame, stop_share: float) -> tuple[CorpusStatistics, np.ndarray]:
     """BM25's statistics and the bytes of each topic, over all documents. They add up in one vector of fixed size."""
     bounds = np.cumsum([FREQUENCY_SLOTS, TOPICS, 2])
 
@@ -105,7 +105,7 @@ def _route(chunk: pa.RecordBatch, topic_bytes: np.ndarray, shard_bytes: int) ->
     topics = TermCounts.of(chunk["text"]).topics()
     position = ragged.offsets_of(topic_bytes)[topics] + chunk["lot"].to_numpy() * topic_bytes[topics]
     carried = {name: chunk[name] for name in ("doc_id", "text_hash", "text")}
-    return {"shard": (position // shard_bytes).astype(np.int64), **carried}
+    return {"shard": (position // shard_bytes).astype(np.int32), **carried}
 
 
 def _pack_shard(
