@@ -20,14 +20,16 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     """Learn which documents to reject from ``labels`` (``doc_id``, and ``quality``: 0 is bad, 1 good).
 
     The rules are fitted on the statistics of at most ``max_examples`` labelled documents, chosen by the hash of their
-    ids. Labels are ignored if they hold a null or their document is missing or too short to measure. A document with
-    both labels counts as good. Without examples of both kinds the list is empty and rejects nothing.
+    ids. What the fixed rules cover is set aside first, since rules that only imitate them would also hit good texts.
+
+    Labels with a null or without a document are ignored, and a document with both labels counts as good. Without
+    examples of both kinds the list is empty and rejects nothing.
     """
     lot = F.xxhash64("doc_id")
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.max("quality") == 0).alias("bad"))
     chosen = F.broadcast(verdicts.orderBy(lot).limit(max_examples))
-    measured = with_text_statistics(docs.select("doc_id", whole_text()).join(chosen, "doc_id"))
-    examples = measured.where(F.col("n_words") >= MIN_WORDS).select(
+    measured = _judged(docs.select("doc_id", whole_text()).join(chosen, "doc_id"), DecisionList())
+    examples = measured.where("NOT base_failed").select(
         lot.alias("lot"), "bad", *(value.alias(name) for name, value in _features().items())
     )
     rows = examples.distinct().orderBy(*examples.columns).limit(max_examples).drop("lot").collect()

@@ -6,6 +6,7 @@ import pytest
 
 from rollbook.llm.decision_list import Condition, DecisionList, learn_decision_list
 from rollbook.llm.quality_rules import judge_quality, keep_good_documents, learn_quality_rules
+from rollbook.llm.queries import quality_verdicts
 from rollbook.llm.tables import read_table
 from tests.comparing import assert_rows
 from tests.llm.corpus import odd_rows, prose, words_of
@@ -62,6 +63,11 @@ def test_rules_hold_on_documents_they_were_not_learned_from(spark, sample):
     assert kept[1] >= 0.98 * judged[1] and kept[0] <= 0.1 * judged[0]
 
 
+def test_the_sample_loses_no_good_document_to_a_learned_rule(spark, sample):
+    verdicts = quality_verdicts(spark, sample).join(read_table(spark, sample, "labels"), "doc_id")
+    assert verdicts.where("quality = 1 AND NOT base_failed AND NOT kept").collect() == []
+
+
 def test_the_first_matching_rule_is_named_and_kept_rows_are_unchanged(documents):
     symbols, capitals = Condition("symbols_per_word", True, 0.5), Condition("capital_share", True, 0.3)
     rules = DecisionList(((symbols, capitals), (symbols,)))
