@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import over_pieces, row_number
 from rollbook.operators.sets import with_first_equal_group
 from rollbook.operators.skew import HotKeys, hot_keys, hot_pairings, multiplying_join, salted_join, with_group_totals
 from rollbook.scratch import stage
@@ -22,7 +21,9 @@ WORD = 62
 
 def degrees(cliques: DataFrame) -> DataFrame:
     """Each ``node``'s number of distinct neighbours, as ``degree``. Nodes in the same cliques are counted as one."""
-    nodes = stage(over_pieces(with_first_equal_group(cliques, "node", "clique"), [], ["node"], number=row_number()))
+    # Serial numbers are consecutive within each task, which is enough to fill the words of a bitmap.
+    serial = F.monotonically_increasing_id()
+    nodes = stage(with_first_equal_group(cliques, "node", "clique").withColumn("number", serial))
     numbered = salted_join(cliques, nodes, ["node"])
     asking = numbered.where("node = first").select("clique", "node")
     around = _numbers_around(asking, numbered, hot_pairings(cliques, "clique"))

@@ -3,13 +3,15 @@
 import pytest
 
 from rollbook.catalog import catalog
+from rollbook.sources.schemas import SCHEMAS
 from rollbook.statements import statement, statement_files
 from tests.college import at, messy_college, write_tables
 from tests.comparing import assert_matches_sql
 from tests.sample_run import AS_OF, job
 
 STATED = [name for name in catalog() if name in statement_files()]
-NEED_TIMETABLE_KEYS = {"refresh_teacher_timetable", "teacher_day_grid", "nightly_reporting_run"}
+NEED_KEYS = {"refresh_teacher_timetable", "teacher_day_grid", "nightly_reporting_run"}
+SPECIAL_TABLES = {"purge_expired_learners": "messy_with_leavers"} | dict.fromkeys(NEED_KEYS, "messy_with_keys")
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +19,19 @@ def messy_with_keys(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("keyed"), **messy_college(keep_timetable_keys=True))
 
 
+@pytest.fixture(scope="module")
+def messy_with_leavers(tmp_path_factory):
+    """Every other student has left, and most of all enrolments ended long ago."""
+    tables = messy_college()
+    for left in tables["students"][::2]:
+        left["student_status"] = "2"
+    for number, row in enumerate(tables["enrolments"]):
+        if number % 20:
+            columns = row if isinstance(row, dict) else zip(SCHEMAS["enrolments"].names, row)
+            tables["enrolments"][number] = dict(columns, e_end=at("2022-06-30"))
+    return write_tables(tmp_path_factory.mktemp("leavers"), **tables)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_college(spark, sample, name):
     assert_matches_sql(job(name)(spark, sample), sample, statement(name))
@@ -24,8 +39,8 @@ def test_on_the_sample_college(spark, sample, name):
 
 @pytest.mark.usefixtures("hot_keys_everywhere")
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_and_skewed_rows(spark, messy, messy_with_keys, name):
-    source = messy_with_keys if name in NEED_TIMETABLE_KEYS else messy
+def test_on_messy_and_skewed_rows(spark, request, name):
+    source = request.getfixturevalue(SPECIAL_TABLES.get(name, "messy"))
     assert_matches_sql(job(name)(spark, source), source, statement(name))
 
 
