@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook.errors import WriteConflict
 
@@ -36,16 +37,24 @@ def reads_at_most(rows: DataFrame, size: int) -> bool:
 
 def stored_row_count(rows: DataFrame) -> int | None:
     """The rows in the Parquet files that ``rows`` come from, by their footers; None unless the files are few."""
-    java, settings = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
-    as_input = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
-    open_parquet = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader").open
     counts = []
     for _, location in _few_inputs(rows):
-        with closing(open_parquet(as_input(location, settings))) as reader:
+        with _open_parquet(rows.sparkSession, location) as reader:
             counts.append(reader.getRecordCount())
     return sum(counts) if counts else None
 
 
+def stored_schema(rows: DataFrame) -> StructType | None:
+    """The columns of the first Parquet file that ``rows`` come from, if any. Unlike inference, this runs no job."""
+    spark, paths = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(paths):
+        return None
+    converter = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
+    with _open_parquet(spark, _locate(spark, unquote(paths[0]))[1]) as reader:
+        found = converter(spark._jsparkSession.sessionState().conf()).convert(reader.getFileMetaData().getSchema())
+    return StructType.fromJson(json.loads(found.json()))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -92,6 +101,16 @@ def _few_inputs(rows: DataFrame) -> list[tuple]:
     return [_locate(rows.sparkSession, unquote(path)) for path in paths] if len(paths) <= MAX_FILES_TO_MEASURE else []
 
 
+def _open_parquet(spark: SparkSession, location) -> closing:
+    def parquet(name: str):
+        return getattr(spark._jvm, f"org.apache.parquet.{name}")
+
+    settings = spark._jsc.hadoopConfiguration()
+    file = parquet("hadoop.util.HadoopInputFile").fromPath(location, settings)
+    options = parquet("HadoopReadOptions").builder(settings).build()
+    return closing(parquet("hadoop.ParquetFileReader").open(file, options))
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -39,7 +39,7 @@ class Records:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = declared_columns(self._as_found(name), name, SCHEMAS[name])
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -88,6 +88,14 @@ class Records:
         """The current academic year."""
         return self.calendar.current
 
+    def _open(self, name: str) -> DataFrame:
+        """A file's footer settles the usual case. Otherwise Spark looks, since a column may be in folder names."""
+        if name not in self._given:
+            declared = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            if not schema_faults(name, files.stored_schema(declared) or declared.schema):
+                return declared
+        return declared_columns(self._as_found(name), name, SCHEMAS[name])
+
     def _as_found(self, name: str) -> DataFrame:
         if name not in self._given:
             return self.spark.read.parquet(self._path(name))
