@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.nulls import or_default
 from rollbook.operators.ordered import over_groups, row_number
-from rollbook.operators.skew import hot_keys, salted_join, with_group_totals
+from rollbook.operators.skew import hot_keys, hot_pairings, multiplying_join, salted_join, with_group_totals
 from rollbook.scratch import stage
 
 # Keeps the pruning bounds on the safe side of floating-point error.
@@ -71,19 +71,44 @@ def similar_groups(memberships: DataFrame, group: str, member: str, threshold: f
     ``memberships`` has distinct (group, member) rows. The result is exact. With each group's members ordered
     from the rarest to the most common, two similar groups must share one near the front of both lists (prefix
     and positional filtering: Xiao, Wang, Lin and Yu, 2008). So a member of every group proposes no pairs, and a
-    group of everybody meets only groups of about its own size.
+    group of everybody meets only groups of about its own size. Groups with the same members are compared as one,
+    and their pairs are listed only on the way out, by as many tasks as that needs.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"a similarity threshold is above 0 and at most 1, not {threshold}")
-    members = stage(memberships.select(F.col(group).alias("id"), F.col(member).alias("member")))
+    memberships = stage(memberships.select(F.col(group).alias("id"), F.col(member).alias("member")))
+    groups = stage(with_first_equal_group(memberships, "id", "member"))
+    members = stage(salted_join(memberships, groups.where("id = first").drop("first"), ["id"]))
+    with_themselves = (
+        members.where("equals > 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= min_size)
+        .selectExpr("id AS a", "id AS b", "shared", "1D AS similarity")
+    )
+    return _for_equal_groups(_similar_sets(members.drop("equals"), threshold, min_size).union(with_themselves), groups)
+
+
+def _for_equal_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Repeat each pair (``a``, ``b``) for every two different ``groups`` whose ``first`` equals those are."""
+    lefts, rights = groups.selectExpr("first AS a", "id AS one"), groups.selectExpr("first AS b", "id AS other")
+    halves = stage(multiplying_join(lefts, pairs, ["a"], hot_pairings(lefts, "a")))
+    return (
+        multiplying_join(halves, rights, ["b"], hot_pairings(halves, "b"))
+        .where("a != b OR one < other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "shared", "similarity")
+    )
+
+
+def _similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     bound = threshold * SLACK
     fronts = stage(_rarest_first(members, min_size).where(F.col("remaining") >= bound * F.col("size")))
 
     small, large = F.col("small"), F.col("large")
     needed = bound / (1 + bound) * (small.size + large.size)
+    sides = (fronts.select("member", F.struct("size", "id", "remaining").alias(side)) for side in ("small", "large"))
     candidates = (
-        fronts.select("member", F.struct("size", "id", "remaining").alias("small"))
-        .join(fronts.select("member", F.struct("size", "id", "remaining").alias("large")), "member")
+        multiplying_join(*sides, ["member"], hot_pairings(fronts, "member"))
         .where((small < large) & (F.least(small.remaining, large.remaining) >= needed))
         .select(small.id.alias("small"), large.id.alias("large"), (small.size + large.size).alias("sizes"))
         .distinct()

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import open_records
-from rollbook.operators import cliques, skew
+from rollbook.operators import cliques, sets, skew
 from rollbook.plans.staffing import cover
 from rollbook.plans.staffing.teachers import teacher_class_activities
 from rollbook.plans.staffing.workload import teacher_clashes
 from rollbook.plans.timetable import students
+from rollbook.plans.timetable.blocks import similar_class_rosters
 from rollbook.plans.timetable.exams import exam_sittings
 from rollbook.statements import statement
 from rollbook.streaming import enrolments
@@ -113,6 +114,17 @@ def test_one_reference_that_every_class_and_teacher_shares(spark, college, resul
     assert_shared(offers[0], 200 * 400)
 
 
+def test_hundreds_of_equal_rosters_are_compared_once_and_listed_by_several_tasks(spark, college, results_of):
+    rosters = {number: range(5) for number in range(600)} | {600: range(6), 601: range(6), 602: [9], 603: [9]}
+    source = college(enrolments=[enrolment(10 * n + who, "CL", who, n) for n in rosters for who in rosters[n]])
+    compared = results_of(sets, "_similar_sets")
+    pairs = similar_class_rosters(spark, source)
+    assert_rows(compared[0], [(0, 600, 5, 5 / 6)])
+    assert_shared(pairs, 602 * 601 // 2)
+    kinds = pairs.where("class_a < class_b").distinct().groupBy("shared_students", "similarity").count()
+    assert_rows(kinds, [(5, 1.0, 600 * 599 // 2), (5, 5 / 6, 1200), (6, 1.0, 1)])
+
+
 def test_exams_of_three_students_on_two_thousand_courses_each_stage_no_pairs(spark, college, results_of):
     taken = {who: range(1000 * who, 1000 * who + 2000) for who in range(3)}
     source = college(enrolments=[enrolment(10_000 * who + n, "CS", who, n) for who in taken for n in taken[who]])
