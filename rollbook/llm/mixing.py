@@ -5,18 +5,21 @@ virtual finish time is the size of its queue up to and including it, divided by
 in the order of those times gives a stream in which every prefix, and not only the whole, has the target proportions.
 The stream is cut at the budget.
 
-Both running sums are taken over range partitions, so a source may hold any share of the rows.
+All running sums are taken over range partitions, so a source may hold any share of the rows, and there may be as many
+sources as documents.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.tables import digest_of, look_up, unpack_rows, whole_text, word_count
-from rollbook.operators.ordered import over_pieces, sum_before
+from rollbook.operators.ordered import over_pieces, row_number, sum_before
+from rollbook.operators.skew import hot_keys, multiplying_join
 from rollbook.scratch import stage
 
 Weights = Mapping[str, float] | Sequence[float]
@@ -66,9 +69,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), position: str | None
     Name a ``position`` column to get the number of words that come before each row in the fair order.
     """
     content = digest_of(F.to_json(F.struct("*")))
-    _, _, served = _serve(docs, recipe, content)
+    sized, _, served = _serve(docs, recipe, content)
     originals = docs.select(F.struct("*").alias("row"), content.alias("content")).dropDuplicates(["content"])
-    mixed = originals.join(served.select("content", "position"), "content")
+    mixed = multiplying_join(served.select("content", "position"), originals, ["content"], hot_keys(sized, "content"))
     if position is None:
         return unpack_rows(mixed)
     return unpack_rows(mixed.select("row", F.col("position").alias(position)), position)
@@ -77,23 +80,11 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), position: str | None
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``target`` to one row per ``source`` with its ``source_size``.
 
-    Targets are weight times a common level, but at most what the source can supply. Sources run dry in the order of
-    supply over weight. Supposing that those before some source do gives a level that is never too high, and for one
-    source it is exact, so the level is the greatest of these.
+    Targets are weight times a common level, but at most what the source can supply.
     """
-    supply, weight = F.col("source_size") * recipe.max_epochs, F.col("weight")
-    drying = Window.orderBy(F.try_divide(supply, weight), "source")
-    earlier = drying.rowsBetween(Window.unboundedPreceding, -1)
-    everything = drying.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    supplied = F.zeroifnull(F.sum(F.when(weight > 0, supply)).over(earlier))
-    remaining_weight = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
-    level = F.try_divide(F.sum("source_size").over(everything) * float(recipe.budget) - supplied, remaining_weight)
-    return (
-        sizes.withColumn("weight", _weight(recipe.weights))
-        .withColumn("level", level)
-        .withColumn("target", F.least(supply.cast("double"), F.zeroifnull(weight * F.max("level").over(everything))))
-        .drop("weight", "level")
-    )
+    weighted = stage(_with_weights(sizes, recipe.weights))
+    target = F.least(_supply(recipe), F.col("weight") * _level(weighted, recipe))
+    return weighted.withColumn("target", target).drop("weight")
 
 
 def _serve(docs: DataFrame, recipe: Recipe, content: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -102,7 +93,7 @@ def _serve(docs: DataFrame, recipe: Recipe, content: Column) -> tuple[DataFrame,
         docs.select(
             "doc_id",
             F.col("source").cast("string").alias("source"),
-            F.to_json(F.array(F.col("source").cast("string"))).alias("queue"),
+            digest_of(F.to_json(F.array(F.col("source").cast("string")))).alias("queue"),
             word_count(whole_text()).alias("size"),
             F.xxhash64(F.lit(recipe.seed), "doc_id").alias("lot"),
             content.alias("content"),
@@ -110,7 +101,7 @@ def _serve(docs: DataFrame, recipe: Recipe, content: Column) -> tuple[DataFrame,
         )
     )
     sizes = sized.groupBy("queue", "source").agg(F.sum("size").alias("source_size"))
-    targets = stage(source_targets(sizes, recipe).drop("source"))
+    targets = source_targets(sizes, recipe).drop("source")
     budget = recipe.budget * (targets.agg(F.sum("source_size")).first()[0] or 0)
 
     waiting = sized.where("size > 0").drop("doc_id", "source")
@@ -125,9 +116,31 @@ def _serve(docs: DataFrame, recipe: Recipe, content: Column) -> tuple[DataFrame,
     return sized, targets, stream.where(F.col("position") + F.col("size") <= budget)
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weights(sizes: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         entries = chain.from_iterable((F.lit(source), F.lit(float(weight))) for source, weight in weights.items())
-        return F.zeroifnull(F.try_element_at(F.create_map(*entries), F.col("source")))
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[turn % len(weights)]
+        return sizes.withColumn("weight", F.zeroifnull(F.try_element_at(F.create_map(*entries), F.col("source"))))
+    numbered = over_pieces(sizes.withColumn("last", F.isnull("source")), [], ["last", "source"], turn=row_number())
+    weight = F.lit([float(weight) for weight in weights])[(F.col("turn") - 1) % len(weights)]
+    return numbered.select(*sizes.columns, weight.alias("weight"))
+
+
+def _level(weighted: DataFrame, recipe: Recipe) -> float:
+    """The words per unit of weight. It rises while sources run dry and leave their excess to the others.
+
+    Each pass brings back at most two rows for each weight of the recipe, however many sources there are.
+    """
+    level = 0.0
+    while True:
+        by_state = weighted.groupBy("weight", (_supply(recipe) < F.col("weight") * level).alias("dry"))
+        groups = by_state.agg(F.count("*").alias("sources"), F.sum("source_size").alias("words")).collect()
+        supplied = recipe.max_epochs * sum(group.words for group in groups if group.dry)
+        left = recipe.budget * sum(group.words for group in groups) - supplied
+        open_weight = math.fsum(group.weight * group.sources for group in groups if not group.dry)
+        if not open_weight or left / open_weight <= level:
+            return level
+        level = left / open_weight
+
+
+def _supply(recipe: Recipe) -> Column:
+    return (F.col("source_size") * recipe.max_epochs).cast("double")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.mixing import Recipe, mix_report, mix_sources, source_targets
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.llm.corpus import odd_rows, prose, words_of
 
 
@@ -33,6 +33,20 @@ def test_what_a_source_cannot_supply_is_reshared(frame, budget):
     assert_rows(targets.select("source", "target"), reshared_targets(sizes, budget * sum(sizes.values())).items())
 
 
+def test_thousands_of_sources_get_their_targets_in_several_tasks(frame):
+    sizes = {f"host-{number}": number**3 % 1009 for number in range(3000)} | {None: 12}
+    targets = source_targets(frame("source string, source_size long", sizes.items()), Recipe(budget=2.9))
+    assert_rows(targets.select("source", "target"), reshared_targets(sizes, 2.9 * sum(sizes.values())).items())
+    assert "SinglePartition" not in plan_of(targets)
+
+
+@pytest.mark.usefixtures("hot_keys_everywhere")
+def test_a_flood_of_identical_rows_is_mixed_by_several_tasks(documents):
+    mixed = mix_sources(documents([(7, "one row again and again")] * 600))
+    sizes = [size for _, size in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600 and max(sizes) < 300
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_the_mix_is_that_of_serving_the_queues_one_document_at_a_time(documents):
     docs = documents(uneven_rows())
