@@ -67,8 +67,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     surplus = stage(grouped.groupBy("doc_id", "digest", stays).count().where("count > 1 OR NOT stays"))
 
     rows = docs.select(F.struct("*").alias("row"), document_id(), digest_of(whole_text()))
-    single = look_up(rows, surplus, ["doc_id", "digest"], "left_anti")
-    repeated = look_up(rows, surplus.where("stays"), ["doc_id", "digest"], "left_semi")
+    single = look_up(rows, surplus, ["doc_id", "digest"], "left_anti", row_keys=profiles)
+    repeated = look_up(rows, surplus.where("stays"), ["doc_id", "digest"], "left_semi", row_keys=profiles)
     return unpack_rows(single.unionByName(repeated.dropDuplicates(["doc_id", "digest"])))
 
 
@@ -83,7 +83,7 @@ def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     suspects = stage(without_isolated(distinct, texts, similarity.percent, similarity.width))
-    sets = _shingle_sets(texts, suspects, similarity.width)
+    sets = _shingle_sets(look_up(texts, suspects, ["doc_id", "digest"], row_keys=profiles), similarity.width)
     members = voronoi_regions(sets, similarity.percent, similarity.region_capacity)
     links = stage(join_regions(sets, members, similarity.percent, similarity.region_capacity))
 
@@ -104,14 +104,14 @@ def _profile(chunk: pa.RecordBatch, similarity: Similarity) -> Columns:
     return {"doc_id": chunk["doc_id"], "digest": chunk["digest"], "size": np.diff(offsets), "probed": probed}
 
 
-def _shingle_sets(texts: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+def _shingle_sets(chosen: DataFrame, width: int) -> DataFrame:
     """The staged sets of the ``chosen`` texts, each with a short ``node`` number and a ``label`` that sorts by id."""
 
     def with_shingles(chunk: pa.RecordBatch) -> Columns:
         carried = {name: chunk[name] for name in ("label", "copies", "size")}
         return {**carried, "shingles": list_array(*shingle_sets(chunk["text"], width))}
 
-    originals = look_up(texts, chosen, ["doc_id", "digest"]).dropDuplicates(["digest"])
+    originals = chosen.dropDuplicates(["digest"])
     sets = map_texts(
         originals.selectExpr("struct(doc_id, digest) AS label", "copies", "size", "text"),
         with_shingles,

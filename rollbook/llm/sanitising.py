@@ -73,22 +73,23 @@ def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
     may_mention = F.lit(True) if policy.names else F.col("text").rlike(TELLTALES)
     suspects = rows.where(may_mention).withColumn("digest", digest_of(F.col("text")))
 
-    revealing = stage(_revealing_terms(rows.select("text"), suspects.select("digest", "text"), policy))
+    listed = stage(_list_entities(suspects.select("digest", "text"), policy))
+    revealing = stage(_revealing_terms(rows.select("text"), suspects.select("digest", "text"), listed, policy))
     by_text = revealing.groupBy("digest").agg(F.collect_set("term").alias("terms"))
     ship_library(docs.sparkSession)
     rewrite = F.udf(partial(_rewrite, names=policy.names), f"struct<spans: {_SPANS}, text: string>", useArrow=True)
     rewritten = (
-        look_up(suspects, by_text, ["digest"], "left", size=revealing.count())
+        look_up(suspects, by_text, ["digest"], "left", size=revealing.count(), row_keys=listed)
         .select("row", rewrite("text", "terms").alias("new"))
         .select(F.col("row").withField("text", F.coalesce("new.text", "row.text")).alias("row"), "new.spans")
     )
     return rewritten.union(rows.where(~may_mention).select("row", F.array().cast(_SPANS)))
 
 
-def _revealing_terms(texts: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
+def _revealing_terms(texts: DataFrame, suspects: DataFrame, listed: DataFrame, policy: Policy) -> DataFrame:
     """Pairs of a text's ``digest`` and a ``term``, or a generalisation, that discloses too much of an entity in it."""
-    circles = stage(_circles(suspects, policy))
-    members = look_up(suspects, circles, ["digest"], "left_semi").dropDuplicates(["digest"])
+    circles = stage(_circles(listed, policy))
+    members = look_up(suspects, circles, ["digest"], "left_semi", row_keys=listed).dropDuplicates(["digest"])
     terms = stage(map_texts(members, _list_terms, "digest binary, terms array<long>"))
     pairs = look_up(terms, circles, ["digest"]).withColumn("term", F.explode("terms")).drop("terms")
     counted = with_group_totals(pairs, ["circle", "term"], texts=F.count("*"), with_both=F.sum("copies"))
@@ -104,15 +105,20 @@ def _revealing_terms(texts: DataFrame, suspects: DataFrame, policy: Policy) -> D
     return look_up(attested, frequencies, ["term"]).where(reveals).select("digest", "term")
 
 
-def _circles(suspects: DataFrame, policy: Policy) -> DataFrame:
-    """Each text's ``digest`` and ``copies`` with each ``circle`` it is in, and the documents ``with_entity``."""
+def _list_entities(suspects: DataFrame, policy: Policy) -> DataFrame:
+    """Each row's ``digest`` and the hashes of its ``entities``. No working table spells an entity out."""
 
     def list_entities(chunk: pa.RecordBatch) -> Columns:
         entities = [_entities(text, policy.names) for text in chunk["text"].to_pylist()]
         return {"digest": chunk["digest"], "entities": entities}
 
     listed = map_texts(suspects, list_entities, "digest binary, entities array<string>")
-    named = listed.select("digest", F.explode("entities").alias("entity")).withColumn("entity", F.xxhash64("entity"))
+    return listed.withColumn("entities", F.transform("entities", lambda entity: F.xxhash64(entity)))
+
+
+def _circles(listed: DataFrame, policy: Policy) -> DataFrame:
+    """Each text's ``digest`` and ``copies`` with each ``circle`` it is in, and the documents ``with_entity``."""
+    named = listed.select("digest", F.explode("entities").alias("entity"))
     mentions = stage(named.groupBy("digest", "entity").agg(F.count("*").alias("copies")))
     totals = {"texts": F.count("*"), "with_entity": F.sum("copies"), "circle": F.bit_xor(F.xxhash64("digest"))}
     attested = with_group_totals(mentions, ["entity"], **totals).where(F.col("texts") >= policy.min_texts)

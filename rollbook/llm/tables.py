@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import hot_keys, salted_join
 
 # Words are separated by the space and U+0009 to U+000D, which is exactly what \s means to the JVM.
 WORD = r"\S+"
@@ -45,15 +45,21 @@ def long_array(values: Iterable[int]) -> Column:
 
 
 def look_up(
-    rows: DataFrame, staged: DataFrame, key: Sequence[str], how: str = "inner", size: int | None = None
+    rows: DataFrame,
+    staged: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+    row_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join a staged table of narrow rows: by broadcast if it has few, otherwise by a shuffle that splits hot keys.
 
-    For a table of lists, pass the number of their elements as its ``size``.
+    For a table of lists, pass the number of their elements as its ``size``. If a narrow table holds the key of each of
+    ``rows``, pass it as ``row_keys``, and hot keys are found without another pass over the texts.
     """
     if (staged.count() if size is None else size) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(staged), list(key), how)
-    return salted_join(rows, staged, key, how)
+    return salted_join(rows, staged, key, how, hot_keys(rows if row_keys is None else row_keys, *key))
 
 
 def unpack_rows(packed: DataFrame, *added: str) -> DataFrame:
