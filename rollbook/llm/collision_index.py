@@ -110,10 +110,8 @@ class CollisionIndex:
             active = np.flatnonzero(wanting & (np.bitwise_count(verified).sum(axis=1) < len(self.ids)))
             radii[active] *= self.hashing.growth
 
-        contenders = np.flatnonzero(within | wanting[query])
-        order = contenders[np.lexsort((point[contenders], -score[contenders], query[contenders]))]
-        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        return query_ids[query[best]], self.ids[point[best]], score[best]
+        contenders = within | wanting[query]
+        return best_per_query(query_ids[query[contenders]], self.ids[point[contenders]], score[contenders], k)
 
     def _frequent(self, centres: np.ndarray, half_widths: np.ndarray) -> np.ndarray:
         """For each query, a bitmap of the points that reach the collision threshold."""
@@ -158,6 +156,15 @@ class BitCounter:
         return reached
 
 
+def best_per_query(
+    query: np.ndarray, point: np.ndarray, score: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` entries of each query with the highest scores. Ties go to the smaller point."""
+    order = np.lexsort((point, -score, query))
+    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    return query[best], point[best], score[best]
+
+
 def _norms(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths that neither overflow nor vanish for extreme components."""
     largest = np.abs(vectors).max(axis=1)

@@ -1,8 +1,10 @@
 """Approximate nearest neighbours by largest inner product, for query sets of any size.
 
 Rows and queries are each dealt into blocks by the hash of their ids, so equal vectors do not crowd one task. Every
-block of queries is searched in every block's :class:`CollisionIndex`, and the blocks' best are merged. Nothing is
-broadcast, and no task holds more than one block of each.
+query is searched in every block's :class:`CollisionIndex`, and the blocks' best are merged. Nothing is broadcast.
+
+The blocks meet in square tiles. A vector is sent once to each tile in its line, so tiles are as wide as a task's memory
+allows while every task still gets one. A task builds one index at a time and passes on only its tile's best.
 """
 
 import math
@@ -14,9 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.collision_index import CollisionIndex, Hashing
+from rollbook.llm.collision_index import CollisionIndex, Hashing, best_per_query
 from rollbook.llm.tasks import Columns, entries, map_groups
 from rollbook.operators.ordered import top_per_group
+from rollbook.operators.skew import task_count
+
+# A tile of several blocks holds about this many vector components at most, of its rows and of its queries each.
+TILE_COMPONENTS = 2**22
 
 
 def nearest_neighbours(
@@ -33,26 +39,36 @@ def nearest_neighbours(
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be positive")
-    row_blocks, query_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (rows, queries))
+    row_blocks, row_tiles, query_tiles = _tiling(rows, queries, block_rows)
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    def every(tiles: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def own(parts: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
-    indexed = _usable(rows).withColumn("row_block", own(row_blocks)).withColumn("query_block", every(query_blocks))
-    asked = _usable(queries).withColumn("row_block", every(row_blocks)).withColumn("query_block", own(query_blocks))
+    indexed = _usable(rows).withColumns({"block": own(row_blocks), "row_tile": own(row_blocks) % row_tiles})
+    asked = _usable(queries).withColumn("row_tile", every(row_tiles)).withColumn("query_tile", own(query_tiles))
     found = map_groups(
-        indexed.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True))),
-        ["dimension", "row_block", "query_block"],
-        partial(_search_block, k=k, hashing=hashing),
+        indexed.withColumn("query_tile", every(query_tiles)).unionByName(asked, allowMissingColumns=True),
+        ["dimension", "row_tile", "query_tile"],
+        partial(_search_tile, k=k, hashing=hashing),
         "query_id long, vec_id long, score double",
+        number=F.col("row_tile").cast("long") * query_tiles + F.col("query_tile"),
     )
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _tiling(rows: DataFrame, queries: DataFrame, block_rows: int) -> tuple[int, int, int]:
+    """The number of blocks of rows, and the numbers of tiles along the rows and along the queries."""
+    sides = [side.agg(F.count("*"), F.avg(F.array_size("embedding"))).first() for side in (rows, queries)]
+    row_blocks, query_blocks = (max(1, math.ceil(count / block_rows)) for count, _ in sides)
+    fitting = int(TILE_COMPONENTS / block_rows / max(dimension or 1 for _, dimension in sides))
+    width = max(1, min(fitting, math.isqrt(row_blocks * query_blocks // task_count(rows.sparkSession))))
+    return row_blocks, math.ceil(row_blocks / width), math.ceil(query_blocks / width)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     return rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda number: number != 0)).select(
@@ -63,12 +79,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _search_block(block: pa.RecordBatch, k: int, hashing: Hashing) -> Columns:
-    rows, queries = block.filter(pc.invert(block["is_query"])), block.filter(block["is_query"])
-    if not len(rows) or not len(queries):
-        return {"query_id": [], "vec_id": [], "score": []}
-    found = CollisionIndex(*_by_id(rows), hashing).search(*_by_id(queries), k)
-    return dict(zip(("query_id", "vec_id", "score"), found))
+def _search_tile(tile: pa.RecordBatch, k: int, hashing: Hashing) -> Columns:
+    """The best rows of all the tile's blocks for each of its queries, which are the vectors without a block."""
+    rows, queries = tile.filter(pc.is_valid(tile["block"])), tile.filter(pc.is_null(tile["block"]))
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    if len(queries):
+        asked = _by_id(queries)
+        for block in pc.unique(rows["block"]):
+            found = CollisionIndex(*_by_id(rows.filter(pc.equal(rows["block"], block))), hashing).search(*asked, k)
+            best = best_per_query(*map(np.append, best, found), k)
+    return dict(zip(("query_id", "vec_id", "score"), best))
 
 
 def _by_id(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

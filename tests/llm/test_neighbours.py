@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from rollbook.llm import neighbours
 from rollbook.llm.collision_index import BitCounter, CollisionIndex, Hashing
 from rollbook.llm.neighbours import nearest_neighbours
 from rollbook.llm.queries import embedding_neighbours
@@ -64,6 +65,17 @@ def test_many_blocks_are_merged(frame):
     assert len(found) == 1000 and len({(row.query_id, row.vec_id) for row in found} & exact) >= 950
 
 
+def test_wide_tiles_send_fewer_copies_and_find_the_same(frame, monkeypatch):
+    vectors = shaped_vectors("sphere")[:480]
+    rows = frame(SCHEMA, [(number, vector.tolist(), "extra") for number, vector in enumerate(vectors)])
+    queries = rows.where("vec_id % 2 = 0")
+    assert neighbours._tiling(rows, queries, 40) == (12, 3, 2)
+    in_wide_tiles = nearest_neighbours(rows, queries, 5, block_rows=40).collect()
+    monkeypatch.setattr(neighbours, "TILE_COMPONENTS", 40 * 32)
+    assert neighbours._tiling(rows, queries, 40) == (12, 12, 6)
+    assert_rows(nearest_neighbours(rows, queries, 5, block_rows=40), in_wide_tiles)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame):
     unusable = [None, [], [0, 0], [1, None], [float("nan"), 1], [1, float("-inf")]]
     usable = [(0, [1, 0]), (9, [2, 1]), (8, [2, 5]), (8, [2, 5]), (7, [-3, 0]), (None, [9, 9]), (6, [1, 1, 1])]
