@@ -45,8 +45,16 @@ DETECTORS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone_number),
 }
 
-# No identifier is without one of these characters.
-TELLTALES = "[0-9@]"
+# No identifier is without one of these traces, in the order of the kinds above; years, prices and handles have none.
+# They begin with one class of characters, which lets the JVM pass quickly over plain text.
+TELLTALES = (
+    r"[0-9@](?:"
+    r"(?<=@)[A-Za-z0-9-]++\.[A-Za-z0-9-]"
+    r"|(?:\.[0-9]++){3}"
+    r"|(?:[ -]?[0-9]){13}"
+    r"|(?<=\+[0-9])[ ().0-9-]{9}"
+    r")"
+)
 
 
 def find_identifiers(text: str) -> list[Span]:

@@ -9,8 +9,9 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from rollbook.llm.identifiers import find_identifiers
+from rollbook.llm.identifiers import TELLTALES, find_identifiers
 from rollbook.llm.queries import personal_data_spans
 from rollbook.llm.sanitising import Policy, find_personal_data, sanitise
 from rollbook.llm.tables import read_table
@@ -56,6 +57,17 @@ def test_long_runs_take_linear_time(run):
     assert time.process_time() - began < 10
 
 
+def test_the_screen_passes_every_text_with_an_identifier_but_not_everyday_numbers(frame):
+    chance = random.Random(0)
+    shortest = ["a@b.c", "0.0.0.0", "0" * 14, " ".join("0" * 14), "+1234567890"]
+    texts = shortest + ["".join(chance.choices(PARTS, k=chance.randrange(1, 7))) for _ in range(20_000)]
+    everyday = ["in 2024, 3.14 or 1,200.50", "ask @someone", "version 1.2.3", "+5 points", "2024-01-15"]
+    cases = [(text, True) for text in texts if plain_identifiers(text)] + [(text, False) for text in everyday]
+    assert all(map(plain_identifiers, shortest))
+    screened = frame("text string, wanted boolean", cases)
+    assert screened.where(F.col("text").rlike(TELLTALES) != F.col("wanted")).collect() == []
+
+
 def test_revealing_terms_are_generalised_or_removed_and_others_left(documents):
     rows = [
         (1, "Él: ann@mail.example of Zyxcombe, a Trombonist, says hello"),
