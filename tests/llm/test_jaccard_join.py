@@ -98,5 +98,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(documents):
     assert_rows(kept.select("doc_id", "text", "source"), {row for row in odd_rows() if row[0] != 5})
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_flood_of_identical_rows_is_dropped_through_the_salted_shuffle(documents):
+    rows = [(2, "one row again and again")] * 60 + [(3, "one row again and again"), (1, "something else")]
+    assert_rows(drop_near_duplicates(documents(rows)).select("doc_id"), [(1,), (2,)])
+
+
 def test_no_documents(documents):
     assert jaccard_join(documents([])).collect() == []
