@@ -54,11 +54,12 @@ def write_token_archive(docs: DataFrame, folder: str, tokenizer: Tokenizer, bloc
     with scratch_scope(spark):
         texts = docs.select(document_id(), whole_text())
         tokenised = map_texts(texts, tokenise, "doc_id long, ids binary", ENCODING_CHUNK_BYTES)
-        tokenised = stage(tokenised, compression="zstd")
+        # The serial number lets a range boundary fall within a flood of identical rows.
+        tokenised = stage(tokenised.withColumn("serial", F.monotonically_increasing_id()), compression="zstd")
         counts = _count_ids(tokenised, dtype, tokenizer.id_count)
         table = FrequencyTable.from_counts(counts)
 
-        blocks, order = int(counts.sum()) // block_tokens, ["doc_id", F.xxhash64("ids")]
+        blocks, order = int(counts.sum()) // block_tokens, ["doc_id", F.xxhash64("ids"), "serial"]
         parts = max(1, blocks // MAX_BLOCKS_PER_FILE, min(blocks // MIN_BLOCKS_PER_FILE, task_count(spark)))
         written = map_batches(
             tokenised.repartitionByRange(parts, *order).sortWithinPartitions(*order),

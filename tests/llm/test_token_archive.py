@@ -61,6 +61,17 @@ def test_odd_documents_make_the_round_trip_in_order(spark, documents, vocabulary
         read_token_archive(spark, str(folder)).collect()
 
 
+def test_a_flood_of_identical_rows_is_dealt_over_files(spark, documents, vocabulary, plain_ids, tmp_path):
+    text, folder = prose(0, 20), str(tmp_path / "archive")
+    write_token_archive(documents([(7, text)] * 600), folder, Tokenizer(vocabulary, 2), block_tokens=500)
+
+    ids = np.array([*plain_ids(text), 2], "<u4")
+    expected = [(7, copy * len(ids), len(ids), ids.tobytes()) for copy in range(600)]
+    assert read_token_archive(spark, folder).orderBy("start").collect() == expected
+    per_file = spark.read.parquet(f"{folder}/checkpoints").groupBy("file").sum("n_tokens").collect()
+    assert max(tokens for _, tokens in per_file) < 250 * len(ids)
+
+
 def test_no_documents(spark, documents, vocabulary, tmp_path):
     write_token_archive(documents([]), str(tmp_path / "archive"), Tokenizer(vocabulary, 2))
     assert read_token_archive(spark, str(tmp_path / "archive")).collect() == []
