@@ -22,7 +22,7 @@ from rollbook.llm.tables import document_id, look_up, whole_text
 from rollbook.llm.tasks import Columns, map_batches, map_texts, stream_groups, text_chunks
 from rollbook.llm.tokenizer import ENCODING_CHUNK_BYTES, Tokenizer, id_bytes
 from rollbook.operators.ordered import over_pieces, sum_before
-from rollbook.operators.skew import task_count
+from rollbook.operators.skew import hot_keys, task_count
 from rollbook.scratch import stage
 
 # A document counts as this many bytes more than its text, which bounds the number of documents in a shard.
@@ -57,16 +57,17 @@ def pack_related(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packi
     texts = docs.select(document_id(), whole_text()).withColumn("text_hash", F.xxhash64("text"))
     corpus, topic_bytes = _measure_corpus(texts, packing.stop_share)
     routed = map_texts(
-        texts.withColumn("lot", F.xxhash64("doc_id", "text_hash") / 2.0**64 + 0.5),
+        _number_floods(texts).withColumn("lot", F.xxhash64("doc_id", "text_hash", "copy") / 2.0**64 + 0.5),
         partial(_route, topic_bytes=topic_bytes, shard_bytes=packing.shard_bytes),
-        "shard int, doc_id long, text_hash long, text string",
+        "shard int, doc_id long, text_hash long, copy long, text string",
     )
-    copy = F.row_number().over(Window.partitionBy("shard", "doc_id", "text_hash").orderBy("doc_id")) - 1
+    identical = Window.partitionBy("shard", "doc_id", "text_hash").orderBy("copy")
+    copy = F.coalesce("copy", F.row_number().over(identical) - 1)
     return stream_groups(
         routed.repartitionById(task_count(docs.sparkSession), "shard").withColumn("copy", copy),
         ["shard"],
         partial(_pack_shard, tokenizer=tokenizer, corpus=corpus, packing=packing),
-        "doc_id long, text_hash long, copy int, start long, length long, doc_tokens long, "
+        "doc_id long, text_hash long, copy long, start long, length long, doc_tokens long, "
         "shard int, sequence long, offset long, relevance double, ids binary",
     )
 
@@ -80,6 +81,47 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
     return located.withColumn("sequence_id", F.col("sequence_id") + F.col("sequence")).drop("shard", "sequence")
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, window: int = Packing.window) -> DataFrame:
+    """What a trainer reads: one row for each ``sequence_id`` of the pieces that :func:`number_sequences` gives.
+
+    ``ids`` holds ``window`` little-endian 32-bit numbers: ``n_tokens`` of text, then ``pad_id``. ``doc_ids`` and
+    ``lengths`` list the pieces in order, so that attention can stop at their borders. No pieces give no rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
+    too_long = F.raise_error(f"the pieces were packed for a window of more than {window} tokens")
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.when(F.col("n_tokens") <= window, padded).otherwise(too_long).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+    )
+
+
+def _number_floods(texts: DataFrame) -> DataFrame:
+    """Add ``copy``, from 0, to the rows of ids too frequent for one task, so that they can part. Others get null.
+
+    Identical rows are counted and made anew, in as many runs as a run has rows, so no task holds a whole flood.
+    """
+    hot, unnumbered = hot_keys(texts, "doc_id"), texts.withColumn("copy", F.lit(None).cast("long"))
+    if not hot:
+        return unnumbered
+    copies, first = F.col("count"), F.col("first")
+    run = F.ceil(F.sqrt(copies))
+    numbered = (
+        texts.where(hot.include("doc_id"))
+        .groupBy(*texts.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, run)))
+        .repartition(task_count(texts.sparkSession), "text_hash", "first")
+        .select(*texts.columns, F.explode(F.sequence(first, F.least(first + run, copies) - 1)).alias("copy"))
+    )
+    return unnumbered.where(~hot.include("doc_id")).unionByName(numbered)
+
+
 def _measure_corpus(texts: DataFrame, stop_share: float) -> tuple[CorpusStatistics, np.ndarray]:
     """BM25's statistics and the bytes of each topic, over all documents. They add up in one vector of fixed size."""
     bounds = np.cumsum([FREQUENCY_SLOTS, TOPICS, 2])
@@ -104,14 +146,14 @@ def _route(chunk: pa.RecordBatch, topic_bytes: np.ndarray, shard_bytes: int) ->
     """Topics are laid end to end and cut into shards. A document's lot places it within its topic, however large."""
     topics = TermCounts.of(chunk["text"]).topics()
     position = ragged.offsets_of(topic_bytes)[topics] + chunk["lot"].to_numpy() * topic_bytes[topics]
-    carried = {name: chunk[name] for name in ("doc_id", "text_hash", "text")}
+    carried = {name: chunk[name] for name in ("doc_id", "text_hash", "copy", "text")}
     return {"shard": (position // shard_bytes).astype(np.int32), **carried}
 
 
 def _pack_shard(
     batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, corpus: CorpusStatistics, packing: Packing
 ) -> Iterator[Columns]:
-    """Only a flood of identical rows can swell a shard; it is then packed in several parts."""
+    """Identical rows that are too few to be a flood can swell a shard; it is then packed in several parts."""
     first_sequence = 0
     for part in text_chunks(batches, 2 * packing.shard_bytes):
         ids, offsets = tokenizer.encode(part["text"])

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rollbook.llm.bm25 import FREQUENCY_SLOTS, Bm25Index, CorpusStatistics, TermCounts
-from rollbook.llm.packing import Packing, number_sequences, pack_related
+from rollbook.llm.packing import Packing, number_sequences, pack_related, padded_sequences
 from rollbook.llm.queries import packed_sequences
 from rollbook.llm.tables import read_table
 from rollbook.llm.tokenizer import Tokenizer
@@ -77,6 +78,32 @@ def test_a_flood_of_copies_is_dealt_over_shards_of_equal_size(documents, vocabul
     assert len(sizes) == 10 and max(sizes) < 260
 
 
+@pytest.mark.parametrize("doc_id", [999, None])
+def test_identical_rows_are_numbered_and_dealt_over_shards(documents, vocabulary, hot_keys_everywhere, doc_id):
+    rows = [(doc_id, "identical sentences everywhere")] * 2000 + [(doc_id, "another text")] * 2 + [(1, "a third")] * 2
+    pieces = pack_related(documents(rows), Tokenizer(vocabulary, 1), Packing(shard_bytes=109_000))
+    firsts, copies = pieces.where("start = 0").collect(), defaultdict(list)
+    for piece in firsts:
+        copies[piece.doc_id, piece.text_hash].append(piece.copy)
+    assert sorted(map(sorted, copies.values())) == [[0, 1], [0, 1], list(range(2000))]
+    assert max(Counter(piece.shard for piece in firsts).values()) < 260
+
+
+def test_sequences_hold_their_pieces_in_order_and_then_padding(frame):
+    def ids(*numbers: int) -> bytes:
+        return np.array(numbers, "<u4").tobytes()
+
+    pieces = frame(
+        "sequence_id long, offset long, doc_id long, length long, ids binary",
+        [(0, 3, None, 1, ids(70_000)), (0, 0, 8, 3, ids(255, 0, 1)), (1, 0, None, 1, ids(1))],
+    )
+    expected = [(0, 4, ids(255, 0, 1, 70_000), [8, None], [3, 1]), (1, 1, ids(1, 200, 200, 200), [None], [1])]
+    assert padded_sequences(pieces, pad_id=200, window=4).orderBy("sequence_id").collect() == expected
+    assert padded_sequences(pieces.limit(0), pad_id=200).collect() == []
+    with pytest.raises(SparkRuntimeException, match="more than 3 tokens"):
+        padded_sequences(pieces, pad_id=200, window=3).collect()
+
+
 def test_the_sample_needs_almost_no_padding(spark, sample, plain_ids):
     docs = read_table(spark, sample, "documents").collect()
     ids = {row.doc_id: np.array([*plain_ids(row.text), 1], "<u4") for row in docs}
