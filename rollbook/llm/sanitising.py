@@ -5,6 +5,9 @@ carries ``-log p(c)`` of information, and a term t discloses ``log p(c, t) / (p(
 are shares of all documents. Wherever c is mentioned, a term that discloses too much is generalised to its first
 letters, or removed if those disclose too much as well.
 
+Every entity is scored, and every document is evidence, copies included. A term that meets an entity in just one
+document may be a rare word that is there by chance, and counts cannot tell. Nearness to the mention then decides.
+
 Entities that occur in exactly the same texts have the same statistics, and are counted as one circle. A list of
 thousands of addresses, copied with small changes, thus costs no more than a text with one.
 """
@@ -39,14 +42,14 @@ _UTF8_WIDTHS = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 class Policy:
     max_disclosure: float = 0.9
     """The share of an entity's information that a term must stay below."""
-    min_texts: int = 2
-    """The different texts in which a term must go with an entity to reveal it. Alone, any rare word would seem to."""
+    reach: int = 10
+    """How many terms on either side of a mention are near it. Those that recur with the entity need not be near."""
     names: Sequence[str] = ()
     """Names to protect beside the identifiers that are detected. They match as whole words, in any case."""
 
     def __post_init__(self) -> None:
-        if not 0 < self.max_disclosure <= 1 or self.min_texts < 1 or not all(self.names):
-            raise ValueError("max_disclosure must be above 0 and at most 1, min_texts positive, and no name empty")
+        if not 0 < self.max_disclosure <= 1 or self.reach < 1 or not all(self.names):
+            raise ValueError("max_disclosure must be above 0 and at most 1, reach positive, and no name empty")
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -57,7 +60,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     once its neighbour is gone; and 'generalised' or 'removed', a term that reveals an entity in the same text.
 
     A text that mentions no entity has no spans and stays as it is; so does a null one. A null id is passed on. Copies
-    of a text all count towards the probabilities, but as one towards ``policy.min_texts``.
+    of a text all count as documents. A revealing term is replaced throughout the text, not only near the mention.
     """
     return _sanitised(docs.select("doc_id", "text"), policy).select("row.doc_id", "spans", "row.text")
 
@@ -88,47 +91,64 @@ def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
 
 def _revealing_terms(texts: DataFrame, suspects: DataFrame, listed: DataFrame, policy: Policy) -> DataFrame:
     """Pairs of a text's ``digest`` and a ``term``, or a generalisation, that discloses too much of an entity in it."""
-    circles = stage(_circles(listed, policy))
+    mentions = stage(_count_mentions(listed))
+    circles = stage(mentions.where("with_entity > 1").select("digest", "copies", "circle", "with_entity").distinct())
     members = look_up(suspects, circles, ["digest"], "left_semi", row_keys=listed).dropDuplicates(["digest"])
     terms = stage(map_texts(members, _list_terms, "digest binary, terms array<long>"))
     pairs = look_up(terms, circles, ["digest"]).withColumn("term", F.explode("terms")).drop("terms")
-    counted = with_group_totals(pairs, ["circle", "term"], texts=F.count("*"), with_both=F.sum("copies"))
-    attested = stage(counted.where(F.col("texts") >= policy.min_texts))
+    counted = with_group_totals(pairs, ["circle", "term"], with_both=F.sum("copies"))
+    recurring = counted.where("with_both > 1").select("digest", "with_entity", "term", "with_both")
+    # A near term that also recurs is listed twice, and its full count decides.
+    near = mentions.where("copies = 1").select("digest", "with_entity", F.explode("near").alias("term")).distinct()
+    attested = stage(recurring.unionByName(near.withColumn("with_both", F.lit(1))))
 
     counts = map_texts(texts, _count_terms, "term long, documents long", 4 * CHUNK_BYTES)
     frequencies = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
     frequencies = stage(frequencies.join(attested.select("term").distinct(), "term"))
 
     prior = F.col("with_entity") / max(texts.count(), 1)
+    # A term that is glued to an identifier shows only once that is blanked, and may not have been counted.
+    with_term = F.greatest("with_term", "with_both")
     # The disclosure's bound, with the logarithms taken off both sides.
-    reveals = (prior < 1) & (F.col("with_both") / F.col("with_term") >= F.pow(prior, 1 - policy.max_disclosure))
-    return look_up(attested, frequencies, ["term"]).where(reveals).select("digest", "term")
+    reveals = (prior < 1) & (F.col("with_both") / with_term >= F.pow(prior, 1 - policy.max_disclosure))
+    return look_up(attested, frequencies, ["term"], "left").where(reveals).select("digest", "term")
 
 
 def _list_entities(suspects: DataFrame, policy: Policy) -> DataFrame:
-    """Each row's ``digest`` and the hashes of its ``entities``. No working table spells an entity out."""
+    """Each row's ``digest``, its ``entities`` and the terms ``near`` each. No working table spells an entity out."""
 
     def list_entities(chunk: pa.RecordBatch) -> Columns:
-        entities = [_entities(text, policy.names) for text in chunk["text"].to_pylist()]
-        return {"digest": chunk["digest"], "entities": entities}
+        found = [_entities(text, policy) for text in chunk["text"].to_pylist()]
+        near = [list(map(sorted, entities.values())) for entities in found]
+        return {"digest": chunk["digest"], "entities": list(map(list, found)), "near": near}
 
-    listed = map_texts(suspects, list_entities, "digest binary, entities array<string>")
+    listed = map_texts(suspects, list_entities, "digest binary, entities array<string>, near array<array<long>>")
     return listed.withColumn("entities", F.transform("entities", lambda entity: F.xxhash64(entity)))
 
 
-def _circles(listed: DataFrame, policy: Policy) -> DataFrame:
-    """Each text's ``digest`` and ``copies`` with each ``circle`` it is in, and the documents ``with_entity``."""
-    named = listed.select("digest", F.explode("entities").alias("entity"))
-    mentions = stage(named.groupBy("digest", "entity").agg(F.count("*").alias("copies")))
-    totals = {"texts": F.count("*"), "with_entity": F.sum("copies"), "circle": F.bit_xor(F.xxhash64("digest"))}
-    attested = with_group_totals(mentions, ["entity"], **totals).where(F.col("texts") >= policy.min_texts)
-    return attested.select("digest", "copies", "circle", "with_entity").distinct()
+def _count_mentions(listed: DataFrame) -> DataFrame:
+    """A text's ``digest`` and ``copies`` with each entity's ``near`` terms, ``circle`` and count ``with_entity``."""
+    named = listed.select("digest", F.inline(F.arrays_zip("entities", "near")).alias("entity", "near"))
+    mentions = stage(named.groupBy("digest", "entity").agg(F.count("*").alias("copies"), F.first("near").alias("near")))
+    return with_group_totals(mentions, ["entity"], with_entity=F.sum("copies"), circle=F.bit_xor(F.xxhash64("digest")))
+
 
+def _entities(text: str, policy: Policy) -> dict[str, set[int]]:
+    """The distinct entities of a text, each with the hashes of the terms near it and of their generalisations.
 
-def _entities(text: str, names: Sequence[str]) -> list[str]:
-    """The distinct entities of a text, in a spelling that does not depend on case or on how numbers are grouped."""
-    found = ((kind, text[start:end]) for kind, start, end in _mentions(text, names))
-    return list({digits_of(value) if kind in ("card", "phone") else value.lower() for kind, value in found})
+    An entity's spelling does not depend on case or on how numbers are grouped.
+    """
+    spans, entities = _mentions(text, policy.names), {}
+    if not spans:
+        return entities
+    terms = Words.of(pa.array([_blanked(text, spans)]), TERMS)
+    hashes = np.column_stack(_hash_terms(terms))
+    places = np.searchsorted(_code_points(terms)[terms.starts], [span.start for span in spans])
+    for (kind, start, end), place in zip(spans, places.tolist()):
+        entity = digits_of(text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
+        near = hashes[max(place - policy.reach, 0) : place + policy.reach]
+        entities.setdefault(entity, set()).update(near.ravel().tolist())
+    return entities
 
 
 def _mentions(text: str, names: Sequence[str]) -> list[Span]:
@@ -149,6 +169,11 @@ def _hash_terms(terms: Words) -> tuple[np.ndarray, np.ndarray]:
     return terms.hashes().view(np.int64), ~terms.hashes(np.minimum(ends - terms.starts, terms.lengths)).view(np.int64)
 
 
+def _code_points(terms: Words) -> np.ndarray:
+    """For each byte of a single text, the number of its code point."""
+    return np.cumsum(terms.data & 0xC0 != 0x80) - 2
+
+
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     terms = Words.of(texts, TERMS)
     return ragged.distinct(np.column_stack(_hash_terms(terms)).ravel(), 2 * terms.offsets)[:2]
@@ -181,7 +206,7 @@ def _rewrite(text: str, revealing: Sequence[int] | None, names: Sequence[str]) -
 def _term_spans(text: str, revealing: Sequence[int]) -> list[Span]:
     terms = Words.of(pa.array([text]), TERMS)
     reveals, general_reveals = (np.isin(hashes, revealing) for hashes in _hash_terms(terms))
-    code_point = np.cumsum(terms.data & 0xC0 != 0x80) - 2
+    code_point = _code_points(terms)
     starts, ends = (code_point[edge[reveals]].tolist() for edge in (terms.starts, terms.starts + terms.lengths))
     return list(map(Span, np.where(general_reveals[reveals], REMOVED, GENERALISED).tolist(), starts, ends))
 

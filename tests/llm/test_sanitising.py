@@ -76,16 +76,32 @@ def test_revealing_terms_are_generalised_or_removed_and_others_left(documents):
         *((10 + number, f"hello trombone {prose(number, 9)}") for number in range(40)),
     ]
     found = {row.doc_id: row for row in find_personal_data(documents(rows)).collect()}
+    assert found[1].text == "[REMOVED]: [EMAIL] [REMOVED] [REMOVED], a Trom…, [REMOVED] hello"
+
+    # Everyday words disclose nothing once they occur away from the addresses too.
+    rows += [(100 + number, "Él of a says from the in today is with words") for number in range(5)]
+    found = {row.doc_id: row for row in find_personal_data(documents(rows)).collect()}
     assert found[1].text == "Él: [EMAIL] of [REMOVED], a Trom…, says hello"
     assert found[1].spans == [("email", 4, 20), ("removed", 24, 32), ("generalised", 36, 46)]
     assert found[2].text == "hello from the trom… [EMAIL] in [REMOVED] today"
-    assert found[3].text == "[EMAIL] is a loner with unheardof words"
+    assert found[3].text == "[EMAIL] is a [REMOVED] with [REMOVED] words"
     assert all((found[doc_id].text, found[doc_id].spans) == (text, []) for doc_id, text in rows[3:])
 
 
+@pytest.mark.parametrize("copies, distant", [(1, "quokka"), (3, "[REMOVED]")])
+def test_an_entity_of_one_text_loses_near_terms_and_those_that_copies_attest(documents, copies, distant):
+    filler = "hello " * 12
+    texts = [f"Zyxcombe ann@mail.example {filler}quokka zyxcombe"] * copies + [f"Wrenfield{CARD} hello"]
+    found = find_personal_data(documents(list(enumerate(texts + ["hello there"] * 40)))).collect()
+    expected = [f"[REMOVED] [EMAIL] {filler}{distant} [REMOVED]"] * copies + ["[REMOVED][CARD] hello"]
+    assert [row.text for row in sorted(found)] == expected + ["hello there"] * 40
+
+
 @pytest.mark.usefixtures("nothing_is_small")
-def test_disclosure_matches_brute_force(documents):
-    chance, texts = random.Random(2), []
+@pytest.mark.parametrize("reach", [2, 10])
+def test_disclosure_matches_brute_force(documents, reach):
+    chance = random.Random(2)
+    texts = [f"a{n} b{n % 4} w{n} q{n % 7}@mail.example c{n} w1 d{n} w2 p{n}@mail.example" for n in range(10)]
     for _ in range(150):
         people = chance.sample(range(12), chance.choice([0, 0, 1, 1, 2]))
         terms = [f"w{chance.randrange(30)}" for _ in range(3)] + [f"w{n}" for n in people if chance.random() < 0.8]
@@ -94,8 +110,10 @@ def test_disclosure_matches_brute_force(documents):
     def share(*items: str) -> float:
         return sum(set(items) <= set(text.split()) for text in texts) / len(texts)
 
-    def reveals(term: str, entity: str) -> bool:
-        if len({text for text in texts if {term, entity} <= set(text.split())}) < 2:
+    def reveals(term: str, entity: str, words: list[str]) -> bool:
+        first, last = sorted([words.index(term), words.index(entity)])
+        between = sum("@" not in word for word in words[first + 1 : last])
+        if share(term, entity) == 1 / len(texts) and between >= reach:
             return False
         return math.log(share(term, entity) / share(term) / share(entity)) >= -0.6 * math.log(share(entity))
 
@@ -103,9 +121,9 @@ def test_disclosure_matches_brute_force(documents):
         (doc_id, term)
         for doc_id, words in enumerate(map(str.split, texts))
         for term in words
-        if "@" not in term and any(reveals(term, entity) for entity in words if "@" in entity)
+        if "@" not in term and any(reveals(term, entity, words) for entity in words if "@" in entity)
     ]
-    found = find_personal_data(documents(list(enumerate(texts))), Policy(max_disclosure=0.6)).collect()
+    found = find_personal_data(documents(list(enumerate(texts))), Policy(max_disclosure=0.6, reach=reach)).collect()
     flagged = [(n, texts[n][start:end]) for n, spans, _ in found for kind, start, end in spans if kind != "email"]
     assert 20 < len(expected) < 300
     assert_rows(flagged, expected)
@@ -118,9 +136,18 @@ def test_odd_rows_keep_their_columns_and_no_identifier_survives(documents):
         f"{CARD}@mail.example, +1 (555) 010-9999.": "[EMAIL], [PHONE].",
     }
     docs = documents(odd_rows() + [(None, text, "web") for text in marked])
+    alone = {row.text for row in sanitise(docs, Policy(names=["Jo Bloggs"])).collect()}
+    assert alone - {text for _, text, _ in odd_rows()} == {
+        "[REMOVED] [IP] [UNCOVERED]",
+        "[REMOVED] [REMOVED]  [REMOVED] [REMOVED] [NAME], [REMOVED] [REMOVED] [REMOVED]",
+        "[EMAIL], [PHONE].",
+    }
+
+    elsewhere = [(None, "ask at Mojo or Bloggs, not Jo", "web")]
+    docs = docs.union(documents(elsewhere))
     cleaned = sanitise(docs, Policy(names=["Jo Bloggs"]))
     assert cleaned.dtypes == docs.dtypes
-    expected = odd_rows() + [(None, text, "web") for text in marked.values()]
+    expected = odd_rows() + elsewhere + [(None, text, "web") for text in marked.values()]
     assert_rows(cleaned.select("doc_id", "text", "source"), expected)
 
 
