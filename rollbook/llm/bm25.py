@@ -1,5 +1,6 @@
 """An inverted index of one shard of documents, scored by BM25 with the statistics of the whole corpus."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ K1, B = 1.2, 0.75
 # Document frequencies are counted in this many slots, by hash. Postings are matched by the full 64 bits.
 FREQUENCY_SLOTS = 2**18
 
-TOPICS = 2**16
+KEY_TERMS = 2**10
 MIN_TOPIC_TERM_BYTES = 7
 
 
@@ -34,12 +35,19 @@ class TermCounts:
     def slots(self) -> np.ndarray:
         return self.hashes >> 1 & FREQUENCY_SLOTS - 1
 
-    def topics(self) -> np.ndarray:
-        """For each text a number below ``TOPICS`` that stands for the long term it repeats most; 0 without terms."""
+    @classmethod
+    def of_chunks(cls, chunks: Iterable[pa.RecordBatch]) -> "TermCounts":
+        """The counts of all the chunks' texts, with the working arrays of one chunk at a time."""
+        parts = [cls.of(chunk["text"]) for chunk in chunks] or [cls.of(pa.array([], pa.string()))]
+        hashes, sizes, counts = zip(*((part.hashes, np.diff(part.offsets), part.counts) for part in parts))
+        return cls(np.concatenate(hashes), ragged.offsets_of(np.concatenate(sizes)), np.concatenate(counts))
+
+    def key_terms(self) -> np.ndarray:
+        """For each text a number below ``KEY_TERMS`` for the long term it repeats most; 0 without terms."""
         ranked = self.counts * (self.hashes & 1) << 32 | self.hashes >> 1 & 0xFFFFFFFF
-        topics, filled = np.zeros(len(self.offsets) - 1, np.int64), np.diff(self.offsets) > 0
-        topics[filled] = np.maximum.reduceat(ranked, self.offsets[:-1][filled]) % TOPICS
-        return topics
+        keys, filled = np.zeros(len(self.offsets) - 1, np.int64), np.diff(self.offsets) > 0
+        keys[filled] = np.maximum.reduceat(ranked, self.offsets[:-1][filled]) % KEY_TERMS
+        return keys
 
 
 @dataclass(frozen=True)

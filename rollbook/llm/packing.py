@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import ragged
-from rollbook.llm.bm25 import FREQUENCY_SLOTS, TOPICS, Bm25Index, CorpusStatistics, TermCounts
+from rollbook.llm.bm25 import FREQUENCY_SLOTS, Bm25Index, CorpusStatistics, TermCounts
 from rollbook.llm.tables import document_id, look_up, whole_text
 from rollbook.llm.tasks import Columns, map_batches, map_texts, stream_groups, text_chunks
 from rollbook.llm.tokenizer import ENCODING_CHUNK_BYTES, Tokenizer, id_bytes
+from rollbook.llm.topics import TOPICS, TopicTree
 from rollbook.operators.ordered import over_pieces, sum_before
 from rollbook.operators.skew import hot_keys, task_count
 from rollbook.scratch import stage
@@ -28,13 +29,20 @@ from rollbook.scratch import stage
 # A document counts as this many bytes more than its text, which bounds the number of documents in a shard.
 DOCUMENT_BYTES = 512
 
+# The memory that a task may spend on its shard, and what a byte of the shard takes as text, index and token ids.
+TASK_BYTES, WORKING_BYTES = 384 * 1024 * 1024, 12
+
+# The topic tree is learned from the beginnings of this many distinct texts. It then places every text, whole.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2048, 4096
+
 _USED, _COPY_IN_WINDOW = -2.0, -1.0
 
 
 @dataclass(frozen=True)
 class Packing:
     window: int = 2048
-    shard_bytes: int = ENCODING_CHUNK_BYTES
+    shard_bytes: int = TASK_BYTES // WORKING_BYTES
+    """A seed's neighbours come from its shard, so this is best as large as a task's memory allows."""
     stop_share: float = 0.05
     """Terms in more than about this share of all documents relate nothing, and are not indexed."""
 
@@ -55,10 +63,11 @@ def pack_related(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packi
     go to the smaller id.
     """
     texts = docs.select(document_id(), whole_text()).withColumn("text_hash", F.xxhash64("text"))
-    corpus, topic_bytes = _measure_corpus(texts, packing.stop_share)
+    tree = _learn_topics(texts, packing.stop_share)
+    corpus, topic_bytes = _measure_corpus(texts, tree, packing.stop_share)
     routed = map_texts(
         _number_floods(texts).withColumn("lot", F.xxhash64("doc_id", "text_hash", "copy") / 2.0**64 + 0.5),
-        partial(_route, topic_bytes=topic_bytes, shard_bytes=packing.shard_bytes),
+        partial(_route, tree=tree, topic_bytes=topic_bytes, shard_bytes=packing.shard_bytes),
         "shard int, doc_id long, text_hash long, copy long, text string",
     )
     identical = Window.partitionBy("shard", "doc_id", "text_hash").orderBy("copy")
@@ -122,7 +131,15 @@ def _number_floods(texts: DataFrame) -> DataFrame:
     return unnumbered.where(~hot.include("doc_id")).unionByName(numbered)
 
 
-def _measure_corpus(texts: DataFrame, stop_share: float) -> tuple[CorpusStatistics, np.ndarray]:
+def _learn_topics(texts: DataFrame, stop_share: float) -> TopicTree:
+    """The sample is the texts with the least hashes, so neither copies nor partitioning change it."""
+    least = texts.select("text_hash").distinct().orderBy("text_hash").limit(SAMPLE_TEXTS)
+    chosen = texts.where(F.col("text_hash") <= F.lit(least.agg(F.max("text_hash")).first()[0]))
+    sample = chosen.select("text_hash", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).distinct().toArrow()
+    return TopicTree.of(TermCounts.of_chunks(text_chunks(sample.sort_by("text_hash").to_batches())), stop_share)
+
+
+def _measure_corpus(texts: DataFrame, tree: TopicTree, stop_share: float) -> tuple[CorpusStatistics, np.ndarray]:
     """BM25's statistics and the bytes of each topic, over all documents. They add up in one vector of fixed size."""
     bounds = np.cumsum([FREQUENCY_SLOTS, TOPICS, 2])
 
@@ -131,7 +148,7 @@ def _measure_corpus(texts: DataFrame, stop_share: float) -> tuple[CorpusStatisti
         for chunk in text_chunks(batches):
             terms = TermCounts.of(chunk["text"])
             np.add.at(frequencies, terms.slots(), 1)
-            np.add.at(topic_bytes, terms.topics(), pc.binary_length(chunk["text"]).to_numpy() + DOCUMENT_BYTES)
+            np.add.at(topic_bytes, tree.topics(terms), pc.binary_length(chunk["text"]).to_numpy() + DOCUMENT_BYTES)
             totals += len(chunk), terms.counts.sum()
         yield {"place": np.flatnonzero(sums), "amount": sums[sums > 0]}
 
@@ -142,9 +159,9 @@ def _measure_corpus(texts: DataFrame, stop_share: float) -> tuple[CorpusStatisti
     return CorpusStatistics.of(frequencies, documents, terms, stop_share), topic_bytes
 
 
-def _route(chunk: pa.RecordBatch, topic_bytes: np.ndarray, shard_bytes: int) -> Columns:
+def _route(chunk: pa.RecordBatch, tree: TopicTree, topic_bytes: np.ndarray, shard_bytes: int) -> Columns:
     """Topics are laid end to end and cut into shards. A document's lot places it within its topic, however large."""
-    topics = TermCounts.of(chunk["text"]).topics()
+    topics = tree.topics(TermCounts.of(chunk["text"]))
     position = ragged.offsets_of(topic_bytes)[topics] + chunk["lot"].to_numpy() * topic_bytes[topics]
     carried = {name: chunk[name] for name in ("doc_id", "text_hash", "copy", "text")}
     return {"shard": (position // shard_bytes).astype(np.int32), **carried}
@@ -155,26 +172,47 @@ def _pack_shard(
 ) -> Iterator[Columns]:
     """Identical rows that are too few to be a flood can swell a shard; it is then packed in several parts."""
     first_sequence = 0
-    for part in text_chunks(batches, 2 * packing.shard_bytes):
-        ids, offsets = tokenizer.encode(part["text"])
-        lengths, index = np.diff(offsets), Bm25Index(TermCounts.of(part["text"]), corpus)
+    for part in _parts(batches, 2 * packing.shard_bytes):
+        index, ids = Bm25Index(TermCounts.of_chunks(text_chunks(part.to_batches())), corpus), []
+        for chunk in text_chunks(part.to_batches(), ENCODING_CHUNK_BYTES):
+            encoded, offsets = tokenizer.encode(chunk["text"])
+            ids += np.split(encoded, offsets[1:-1])
+        lengths = np.fromiter(map(len, ids), np.int64)
         order, relevance = _retrieval_order(index, lengths.tolist(), part["text_hash"].to_numpy(), packing.window)
 
         bounds = ragged.offsets_of(lengths[order])
-        cuts = np.union1d(bounds, np.arange(0, bounds[-1], packing.window))
-        turn = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        stream = np.concatenate([ids[offsets[document] : offsets[document + 1]] for document in order])
-        yield {
-            **{name: part[name].take(order[turn]) for name in ("doc_id", "text_hash", "copy", "shard")},
-            "start": cuts[:-1] - bounds[turn],
-            "length": np.diff(cuts),
-            "doc_tokens": lengths[order[turn]],
-            "sequence": first_sequence + cuts[:-1] // packing.window,
-            "offset": cuts[:-1] % packing.window,
-            "relevance": relevance[turn],
-            "ids": id_bytes(stream, cuts),
-        }
-        first_sequence += -(-len(stream) // packing.window)
+        all_cuts = np.union1d(bounds, np.arange(0, bounds[-1], packing.window))
+        carried = {name: part[name].combine_chunks() for name in ("doc_id", "text_hash", "copy", "shard")}
+        step = max(ENCODING_CHUNK_BYTES // packing.window, 1)
+        for first in range(0, len(all_cuts) - 1, step):
+            cuts = all_cuts[first : first + step + 1]
+            turn = np.searchsorted(bounds, cuts[:-1], "right") - 1
+            documents, starts, ends = order[turn], cuts[:-1] - bounds[turn], cuts[1:] - bounds[turn]
+            stream = np.concatenate([ids[document][start:end] for document, start, end in zip(documents, starts, ends)])
+            yield {
+                **{name: column.take(documents) for name, column in carried.items()},
+                "start": starts,
+                "length": ends - starts,
+                "doc_tokens": lengths[documents],
+                "sequence": first_sequence + cuts[:-1] // packing.window,
+                "offset": cuts[:-1] % packing.window,
+                "relevance": relevance[turn],
+                "ids": id_bytes(stream, cuts - cuts[0]),
+            }
+        first_sequence += -(-bounds[-1] // packing.window)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables of about ``size`` bytes, however Spark has cut them into batches."""
+    held, filled = [], 0
+    for chunk in text_chunks(batches, min(size, ENCODING_CHUNK_BYTES)):
+        held.append(chunk)
+        filled += pc.sum(pc.binary_length(chunk["text"])).as_py() + DOCUMENT_BYTES * len(chunk)
+        if filled >= size:
+            yield pa.Table.from_batches(held)
+            held, filled = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _retrieval_order(
@@ -184,12 +222,12 @@ def _retrieval_order(
     order, relevance, used, filled = [0], [0.0], np.arange(len(lengths)) == 0, lengths[0]
     while len(order) < len(lengths):
         scores, filled = index.scores(order[-1]), filled % window
+        np.putmask(scores, used, _USED)
         while filled < window and len(order) < len(lengths):
-            scores[contents == contents[order[-1]]] = _COPY_IN_WINDOW
-            scores[used] = _USED
+            scores[(contents == contents[order[-1]]) & ~used] = _COPY_IN_WINDOW
             neighbour = scores.argmax()
             order.append(neighbour)
             relevance.append(max(scores[neighbour], 0.0))
-            used[neighbour] = True
+            used[neighbour], scores[neighbour] = True, _USED
             filled += lengths[neighbour]
     return np.array(order), np.array(relevance)

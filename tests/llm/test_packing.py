@@ -71,6 +71,28 @@ def test_neighbours_share_a_window_but_copies_do_not(documents, vocabulary):
     assert_rows(pack_related(docs.repartition(3), tokenizer, packing).drop("copy"), pieces)
 
 
+def test_best_neighbours_share_a_shard_whatever_word_they_repeat_most(documents, vocabulary):
+    chance = random.Random(0)
+    topical = [" ".join(f"t{n % 8}w{chance.randrange(10, 50)}" for _ in range(12)) for n in range(480)]
+    texts = [f"signed{n:03} " * 2 + words for n, words in enumerate(topical)]
+    terms = TermCounts.of(pa.array(texts))
+    frequencies = np.bincount(terms.slots(), minlength=FREQUENCY_SLOTS)
+    index = Bm25Index(terms, CorpusStatistics.of(frequencies, 480, terms.counts.sum(), stop_share=0.3))
+    best = [np.where(np.arange(480) == seed, 0, index.scores(seed)).argmax() for seed in range(480)]
+
+    packing = Packing(shard_bytes=36_200, stop_share=0.3)
+    pieces = pack_related(documents(list(enumerate(texts))), Tokenizer(vocabulary, 1), packing)
+    shards = dict(pieces.select("doc_id", "shard").collect())
+    assert len(set(shards.values())) == 8
+    assert np.mean([shards[seed] == shards[neighbour] for seed, neighbour in enumerate(best)]) > 0.7
+
+
+def test_seeds_find_partners_beyond_an_encoding_chunk_and_an_arrow_batch(documents, vocabulary):
+    docs = documents([(n, f"signed{n} p{n % 6000}") for n in range(12_000)])
+    pieces = pack_related(docs, Tokenizer(vocabulary, 1), Packing(window=2))
+    assert pieces.where("start = 0 and relevance > 0").count() == 6000
+
+
 def test_a_flood_of_copies_is_dealt_over_shards_of_equal_size(documents, vocabulary):
     docs = documents([(number, "identical sentences everywhere") for number in range(2000)])
     pieces = pack_related(docs, Tokenizer(vocabulary, 1), Packing(shard_bytes=109_000)).where("start = 0")
