@@ -17,6 +17,9 @@ FREQUENCY_SLOTS = 2**18
 KEY_TERMS = 2**10
 MIN_TOPIC_TERM_BYTES = 7
 
+# A term's postings lie in blocks of this many, as copying a block is far cheaper than indexing each of its postings.
+BLOCK_POSTINGS = 8
+
 
 @dataclass(frozen=True)
 class TermCounts:
@@ -72,18 +75,35 @@ class Bm25Index:
         indexed = indexed[np.argsort(terms.hashes[indexed])]
         hashes, counts = terms.hashes[indexed], terms.counts[indexed]
 
-        self._documents = ragged.owners_of(terms.offsets)[indexed]
+        documents = ragged.owners_of(terms.offsets).astype(np.min_scalar_type(self.size))[indexed]
         saturation = K1 * (1 - B + B * lengths / corpus.mean_length)
-        self._weights = idf[indexed] * counts * (K1 + 1) / (counts + saturation[self._documents])
+        weights = idf[indexed] * counts * (K1 + 1) / (counts + saturation[documents])
+        bounds = np.concatenate([[0], np.flatnonzero(hashes[1:] != hashes[:-1]) + 1, [len(hashes)]])
 
-        # For every term of every document, where the term's postings lie.
-        firsts = np.append(0, np.flatnonzero(hashes[1:] != hashes[:-1]) + 1)
-        sizes = np.diff(firsts, append=len(hashes))
-        self._offsets, (self._firsts, self._sizes) = terms.offsets, np.zeros((2, len(idf)), np.int64)
-        self._firsts[indexed], self._sizes[indexed] = np.repeat(firsts, sizes), np.repeat(sizes, sizes)
+        # For every indexed term of every document, the number of the term's list of postings.
+        lists = np.zeros(len(idf), np.min_scalar_type(len(bounds)))
+        lists[indexed] = ragged.owners_of(bounds)
+        self._lists, self._offsets = lists[idf > 0], ragged.offsets_of(ragged.sums(idf > 0, terms.offsets))
+        del idf, indexed, hashes, counts, lists
+        self._store(documents, weights, np.diff(bounds))
 
     def scores(self, query: int) -> np.ndarray:
         """The score of every document for all the terms of document ``query``."""
-        terms = slice(*self._offsets[query : query + 2])
-        postings = ragged.ranges(self._firsts[terms], self._sizes[terms])
-        return np.bincount(self._documents[postings], self._weights[postings], self.size).astype(float, copy=False)
+        lists = self._lists[slice(*self._offsets[query : query + 2])]
+        firsts = self._bounds.take(lists)
+        blocks = ragged.ranges(firsts, self._bounds[1:].take(lists) - firsts)
+        documents, weights = self._documents.take(blocks, axis=0), self._weights.take(blocks, axis=0)
+        return np.bincount(documents.ravel(), weights.ravel(), self.size).astype(float, copy=False)
+
+    def drop(self, dropped: np.ndarray) -> None:
+        """Stop scoring the documents that this mask marks. They can still be queries, and no other score changes."""
+        documents, weights = self._documents.ravel(), self._weights.ravel()
+        kept = np.flatnonzero(~dropped[documents] & (weights > 0))
+        self._store(documents[kept], weights[kept], np.diff(np.searchsorted(kept, BLOCK_POSTINGS * self._bounds)))
+
+    def _store(self, documents: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> None:
+        """Lay out lists of postings of these ``sizes``. Postings of weight 0 fill each list's last block."""
+        self._bounds = ragged.offsets_of(-(-sizes // BLOCK_POSTINGS))
+        shape, places = (self._bounds[-1], BLOCK_POSTINGS), ragged.ranges(BLOCK_POSTINGS * self._bounds[:-1], sizes)
+        self._documents, self._weights = np.zeros(shape, documents.dtype), np.zeros(shape, weights.dtype)
+        self._documents.ravel()[places], self._weights.ravel()[places] = documents, weights

@@ -35,6 +35,9 @@ TASK_BYTES, WORKING_BYTES = 384 * 1024 * 1024, 12
 # The topic tree is learned from the beginnings of this many distinct texts. It then places every text, whole.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2048, 4096
 
+# Packed documents are dropped from a shard's index whenever they make up this share of the documents in it.
+_STALE_SHARE = 0.2
+
 _USED, _COPY_IN_WINDOW = -2.0, -1.0
 
 
@@ -174,7 +177,7 @@ def _pack_shard(
     first_sequence = 0
     for part in _parts(batches, 2 * packing.shard_bytes):
         index, ids = Bm25Index(TermCounts.of_chunks(text_chunks(part.to_batches())), corpus), []
-        for chunk in text_chunks(part.to_batches(), ENCODING_CHUNK_BYTES):
+        for chunk in part.to_batches():
             encoded, offsets = tokenizer.encode(chunk["text"])
             ids += np.split(encoded, offsets[1:-1])
         lengths = np.fromiter(map(len, ids), np.int64)
@@ -203,7 +206,7 @@ def _pack_shard(
 
 
 def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """The rows in tables of about ``size`` bytes, however Spark has cut them into batches."""
+    """The rows in tables of about ``size`` bytes and in chunks to encode, however Spark has cut them into batches."""
     held, filled = [], 0
     for chunk in text_chunks(batches, min(size, ENCODING_CHUNK_BYTES)):
         held.append(chunk)
@@ -220,11 +223,17 @@ def _retrieval_order(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The order in which the documents fill the windows, and the score with which each was retrieved."""
     order, relevance, used, filled = [0], [0.0], np.arange(len(lengths)) == 0, lengths[0]
+    _, texts, copies = np.unique(contents, return_inverse=True, return_counts=True)
+    has_copies, dropped = copies[texts] > 1, 0
     while len(order) < len(lengths):
+        if len(order) - dropped >= _STALE_SHARE * (len(lengths) - dropped):
+            index.drop(used)
+            dropped = len(order)
         scores, filled = index.scores(order[-1]), filled % window
         np.putmask(scores, used, _USED)
         while filled < window and len(order) < len(lengths):
-            scores[(contents == contents[order[-1]]) & ~used] = _COPY_IN_WINDOW
+            if has_copies[order[-1]]:
+                scores[(contents == contents[order[-1]]) & ~used] = _COPY_IN_WINDOW
             neighbour = scores.argmax()
             order.append(neighbour)
             relevance.append(max(scores[neighbour], 0.0))

@@ -8,6 +8,7 @@ such shortcut.
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -29,6 +30,12 @@ ENCODING_CHUNK_BYTES = 4 * 1024 * 1024
 # The last byte but one in the UTF-8 of every white space character beyond ASCII.
 _BEFORE_WIDE_SPACE_END = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+# Fragments that the library's pattern leaves whole: Latin, Greek or Cyrillic letters, on which Unicode versions agree.
+_PLAIN_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
+
+# What stands between plain words that are encoded together, and how a byte-level vocabulary spells it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\x00", "Ā"
+
 
 def vocabulary_file(name: str) -> str:
     """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
@@ -69,7 +76,11 @@ class _Encoder:
         self.library.encode_special_tokens = special_tokens_as_text
         self.library.no_truncation()
         self.library.no_padding()
-        self.can_cut = _is_plain_byte_level(json.loads(self.library.to_str()))
+        config = json.loads(self.library.to_str())
+        self.can_cut = _is_plain_byte_level(config)
+        self.can_join = self.can_cut and _keeps_joined_words_apart(config)
+        self.unsplit = tokenizers.Tokenizer(self.library.model)
+        self.unsplit.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
         vocabulary = self.library.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -91,18 +102,30 @@ class _Encoder:
 
     def _learn(self, fragments: pa.Array) -> np.ndarray:
         """The fragments' numbers among the remembered ones, to which the new ones are added."""
-        numbered = pa.concat_arrays([self.fragments, fragments]).dictionary_encode()
-        new = numbered.dictionary[len(self.fragments) :]
-        calls = (new[first : first + FRAGMENTS_PER_CALL] for first in range(0, len(new), FRAGMENTS_PER_CALL))
-        encoded = (self._ids_of(some.to_numpy(zero_copy_only=False).tolist(), is_pretokenized=True) for some in calls)
-        ids = np.concatenate([self.ids[:0], *encoded])
+        distinct = fragments.dictionary_encode()
+        numbers = self._numbers_of(distinct.dictionary)
+        unknown = np.flatnonzero(numbers < 0)
+        is_word = pc.match_substring_regex(distinct.dictionary.take(unknown), _PLAIN_WORD)
+        joined = is_word.to_numpy(zero_copy_only=False) & self.can_join
+        unknown = np.append(unknown[joined], unknown[~joined])
+        new = distinct.dictionary.take(unknown)
+        words = map(self._ids_of_words, _calls(new[: joined.sum()]))
+        others = (self._ids_of(some, is_pretokenized=True) for some in _calls(new[joined.sum() :]))
+        ids = np.concatenate([self.ids[:0], *words, *others])
         # Every byte is in exactly one token, so a fragment ends with the token that ends at the same byte.
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), _byte_offsets(new)[1:]) + 1
 
-        known = numbered.indices[len(self.fragments) :].to_numpy().astype(np.int64)
+        numbers[unknown] = len(self.fragments) + np.arange(len(new))
         self.offsets = np.append(self.offsets, len(self.ids) + ends)
-        self.fragments, self.ids = numbered.dictionary, np.append(self.ids, ids)
-        return known
+        self.fragments, self.ids = pa.concat_arrays([self.fragments, new]), np.append(self.ids, ids)
+        return numbers.take(distinct.indices.to_numpy())
+
+    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
+        """Each fragment's number, or -1 if it is new. Only these go into a hash table, not all remembered ones."""
+        places = pc.index_in(self.fragments, value_set=distinct).fill_null(-1).to_numpy()
+        numbers, found = np.full(len(distinct), -1), np.flatnonzero(places >= 0)
+        numbers[places[found]] = found
+        return numbers
 
     def _forget(self) -> None:
         while len(self.fragments) > MAX_REMEMBERED or self.fragments.nbytes > MAX_REMEMBERED_BYTES:
@@ -114,6 +137,12 @@ class _Encoder:
         (encoding,) = self.library.encode_batch_fast([text], is_pretokenized, add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
+    def _ids_of_words(self, words: list[str]) -> np.ndarray:
+        """The library spends more on setting up a word than on merging it, so it gets these as one long word."""
+        (encoding,) = self.unsplit.encode_batch_fast([_SEPARATOR.join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        return ids[ids != self.unsplit.token_to_id(_SEPARATOR_TOKEN)]
+
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
 
@@ -133,6 +162,20 @@ def _is_plain_byte_level(config: dict) -> bool:
     )
 
 
+def _keeps_joined_words_apart(config: dict) -> bool:
+    """Whether nothing merges with the separator, and merges alone decide the ids of a plain word."""
+    return (
+        [token for token in config["model"]["vocab"] if _SEPARATOR_TOKEN in token] == [_SEPARATOR_TOKEN]
+        and not config["model"].get("ignore_merges")
+        and not any(token["content"].isalpha() for token in config["added_tokens"])
+    )
+
+
+def _calls(fragments: pa.Array) -> Iterator[list[str]]:
+    for first in range(0, len(fragments), FRAGMENTS_PER_CALL):
+        yield fragments[first : first + FRAGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+
+
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts' fragments, and which belong to which text.
 

@@ -46,7 +46,7 @@ class TopicTree:
         return (nodes - 2**DEPTH) * KEY_TERMS + terms.key_terms()
 
     def _points(self, terms: TermCounts) -> np.ndarray:
-        weighted = self.directions[terms.slots()] * _saturated(terms.counts)[:, None]
+        weighted = self.directions.take(terms.slots(), axis=0) * _saturated(terms.counts)[:, None]
         points = np.column_stack([ragged.sums(axis, terms.offsets) for axis in weighted.T])
         return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
 

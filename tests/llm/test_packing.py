@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rollbook.llm.bm25 import FREQUENCY_SLOTS, Bm25Index, CorpusStatistics, TermCounts
-from rollbook.llm.packing import Packing, number_sequences, pack_related, padded_sequences
+from rollbook.llm.packing import Packing, _retrieval_order, number_sequences, pack_related, padded_sequences
 from rollbook.llm.queries import packed_sequences
 from rollbook.llm.tables import read_table
 from rollbook.llm.tokenizer import Tokenizer
@@ -33,6 +33,18 @@ def topical_rows() -> list[tuple]:
     return [(n, " ".join(f"the t{n % 6}w{chance.randrange(15)}" for _ in range(8))) for n in range(120)]
 
 
+def index_of(texts: list[str]) -> Bm25Index:
+    terms = TermCounts.of(pa.array(texts))
+    frequencies = np.bincount(terms.slots(), minlength=FREQUENCY_SLOTS)
+    return Bm25Index(terms, CorpusStatistics.of(frequencies, len(texts), terms.counts.sum(), stop_share=0.5))
+
+
+def overlapping_texts(count: int) -> list[str]:
+    """Texts of up to thirty made-up words, and one that is in all of them."""
+    chance = random.Random(0)
+    return [" ".join(["the", *(f"w{chance.randrange(60)}" for _ in range(n % 31))]) for n in range(count)]
+
+
 def test_the_index_scores_by_the_formula():
     texts = ["Red fox, red hen", "a red barn", "", "fox fox fox in a barn", "a hen"]
     bags = [Counter(text.lower().replace(",", "").split()) for text in texts]
@@ -49,6 +61,45 @@ def test_the_index_scores_by_the_formula():
         assert Bm25Index(terms, corpus).scores(query) == pytest.approx(expected)
 
 
+def test_dropped_documents_score_nothing_and_the_others_exactly_as_before():
+    texts = ["", *overlapping_texts(299)]
+    whole, index = index_of(texts), index_of(texts)
+    for dropped in (np.arange(300) % every == 0 for every in (6, 2, 1)):
+        index.drop(dropped)
+        for query in range(300):
+            assert index.scores(query).tolist() == np.where(dropped, 0, whole.scores(query)).tolist()
+
+
+def test_seeds_do_not_keep_scoring_documents_that_are_already_packed(monkeypatch):
+    index, scored = index_of(overlapping_texts(400)), []
+
+    def counted(query: int) -> np.ndarray:
+        scores = Bm25Index.scores(index, query)
+        scored.append(np.count_nonzero(scores))
+        return scores
+
+    monkeypatch.setattr(index, "scores", counted)
+    _retrieval_order(index, [8] * 400, np.arange(400), window=8)
+    assert len(scored) == 399
+    assert all(count <= 1.5 * (399 - turn) for turn, count in enumerate(scored))
+
+
+def test_retrieval_gives_the_order_of_a_plain_search_of_the_whole_index():
+    texts = overlapping_texts(200) + overlapping_texts(50) * 2 + [""] * 3
+    whole, lengths = index_of(texts), [len(text.split()) + 1 for text in texts]
+    expected, left, filled = [(0, 0.0)], list(range(1, len(texts))), lengths[0]
+    while left:
+        scores, in_window, filled = whole.scores(expected[-1][0]), {texts[expected[-1][0]]}, filled % 64
+        while left and filled < 64:
+            best = max(left, key=lambda n: -1 if texts[n] in in_window else scores[n])
+            expected.append((best, 0.0 if texts[best] in in_window else scores[best]))
+            left.remove(best)
+            in_window.add(texts[best])
+            filled += lengths[best]
+    contents = np.array([texts.index(text) for text in texts])
+    assert list(zip(*_retrieval_order(index_of(texts), lengths, contents, window=64))) == expected
+
+
 def test_every_token_of_odd_and_repeated_rows_is_packed_once(documents, vocabulary, plain_ids):
     rows, packing = odd_rows() + topical_rows() + [(999, "the same row " * 30)] * 90, Packing(64, shard_bytes=8_000)
     pieces = number_sequences(pack_related(documents(rows), Tokenizer(vocabulary, 1), packing)).collect()

@@ -54,6 +54,25 @@ def test_forgetting_fragments_changes_no_ids(vocabulary, plain_ids, monkeypatch)
         assert Tokenizer(vocabulary, 2).encode(pa.array([text]))[0].tolist() == [*plain_ids(text), 2]
 
 
+def test_words_with_any_character_get_the_ids_of_the_library(vocabulary, plain_ids):
+    texts = [f"{sign} the{sign}ory {sign}{sign} {sign}s" for sign in map(chr, range(0x600))]
+    assert split(*Tokenizer(vocabulary, 1).encode(pa.array(texts))) == [[*plain_ids(text), 1] for text in texts]
+
+
+@pytest.mark.parametrize(
+    "merges, ignore_merges, added", [([("b", "Ā")], False, []), ([], True, []), ([], False, ["ba"])]
+)
+def test_words_stay_apart_where_joining_them_would_change_their_ids(tmp_path, merges, ignore_merges, added):
+    # A vocabulary made up for the test.
+    tokens = [*sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet()), "ab", *map("".join, merges)]
+    model = tokenizers.models.BPE({token: n for n, token in enumerate(tokens)}, merges, ignore_merges=ignore_merges)
+    library, path = tokenizers.Tokenizer(model), str(tmp_path / "vocabulary.json")
+    library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.add_tokens(added)
+    library.save(path)
+    assert Tokenizer(path, 0).encode(pa.array(["ab bab b"]))[0].tolist() == [*library.encode("ab bab b").ids, 0]
+
+
 def test_other_vocabularies_are_encoded_whole():
     path, texts = vocabulary_file("word_bpe_49k.json"), ["", "Some  words, and MORE.", prose(3, 50)]
     library = tokenizers.Tokenizer.from_file(path)
