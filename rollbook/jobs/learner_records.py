merge_learner_records: regroup only the duplicate students

Symptom: Merging learner records shuffled over six times the bytes it read, although only one student record in twenty has a duplicate.
Evidence: On 41 MB of input, 161 of 264 shuffled MB were whole student rows, sent once to find their person and again to be grouped; 73 MB were enrolments, shuffled because the list of moved ids was sized as the whole id map.
Fix: Stage the ids that have duplicates and group only those by person; single records are tidied row by row. There is no broadcast hint: Spark picks each join from the staged size, and when that is large the two student joins share one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 502 -> 507 s, shuffle 2.67 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.02 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 210 -> 189 MB; at 6 GB of input CPU 1788 -> 1411 s, shuffle 16.10 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 6.11 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 555 -> 528 s, shuffle 2.72 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.02 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 411 MB.

@@ -5,7 +5,7 @@ Both jobs write new copies of the tables. The source stays as it is, until its o
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
@@ -33,16 +33,15 @@ def merge_learner_records(spark: SparkSession, source: Source, target: str | Non
     records = open_records(spark, source)
     tables = TableSet(spark, target or scratch_folder(spark, "merged-learners"))
     with scratch_scope(spark):
-        people = stage(duplicate_learner_groups(spark, records).drop("group_size"))
-        merged = [_merged(field).alias(field.name) for field in SCHEMAS["students"] if field.name != "student_id"]
-        students = records["students"].join(people, "student_id").groupBy("person_id").agg(*merged)
-        moves = people.where("student_id != person_id").withColumnRenamed("student_id", "e_student")
+        grouped = stage(duplicate_learner_groups(spark, records))
+        people, duplicates = grouped.drop("group_size"), stage(_duplicates(grouped))
+        moves = duplicates.where("student_id != person_id").withColumnRenamed("student_id", "e_student")
         busy = records.hot_keys("enrolments", "e_student")
         enrolments = salted_join(records["enrolments"], moves, ["e_student"], "left", busy)
         enrolments = enrolments.withColumn("e_student", F.coalesce("person_id", "e_student"))
         tables.replace(
             {
-                "students": students.withColumnRenamed("person_id", "student_id"),
+                "students": _merged_students(records["students"], duplicates),
                 "enrolments": enrolments.select(*SCHEMAS["enrolments"].names),
                 "person_ids": people.join(_enrolment_counts(records["enrolments"]), "student_id", "left").fillna(0),
             }
@@ -106,6 +105,25 @@ def purge_expired_learners(
     return tables["erasure_log"]
 
 
+def _duplicates(grouped: DataFrame) -> DataFrame:
+    """``student_id`` and ``person_id`` of the records that share their person, or their very id, with another."""
+    copies = F.count("*").over(Window.partitionBy("student_id"))
+    counted = grouped.where("student_id IS NOT NULL").withColumn("copies", copies)
+    return counted.where("group_size > 1 OR copies > 1").select("student_id", "person_id")
+
+
+def _merged_students(students: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """One row per person. Student rows are wide, so only the ``duplicates`` are shuffled to their person."""
+    fields = [field for field in SCHEMAS["students"] if field.name != "student_id"]
+    # With the same filter below both joins, they share one shuffle of the students.
+    students = students.where("student_id IS NOT NULL")
+    single = students.join(duplicates, "student_id", "left_anti")
+    members = students.join(duplicates, "student_id").groupBy("person_id")
+    merged = members.agg(*(_merged(field).alias(field.name) for field in fields))
+    tidied = single.select("student_id", *(_single(field).alias(field.name) for field in fields))
+    return tidied.unionByName(merged.withColumnRenamed("person_id", "student_id"))
+
+
 def _merged(field: StructField) -> Column:
     """A person's value for a column. The address goes with its id, so that the two never disagree."""
 
@@ -114,12 +132,23 @@ def _merged(field: StructField) -> Column:
 
     if isinstance(field.dataType, ArrayType):
         return F.sort_array(F.flatten(F.collect_list(field.name)))
-    if field.name == "pd_uniquelearnerno":
-        return from_newest(learner_number().isNotNull())
     if field.name == "address":
         with_id = F.when(F.count("p_personaddress") > 0, from_newest(F.isnotnull("p_personaddress")))
         return with_id.otherwise(from_newest(F.isnotnull("address")))
-    return from_newest(~is_blank(field.name) if field.dataType == TEXT else F.isnotnull(field.name))
+    return from_newest(_has_value(field))
+
+
+def _single(field: StructField) -> Column:
+    """What :func:`_merged` gives for a person with only one record."""
+    if isinstance(field.dataType, ArrayType):
+        return F.sort_array(F.coalesce(field.name, F.array()))
+    return F.when(_has_value(field), F.col(field.name))
+
+
+def _has_value(field: StructField) -> Column:
+    if field.name == "pd_uniquelearnerno":
+        return learner_number().isNotNull()
+    return ~is_blank(field.name) if field.dataType == TEXT else F.isnotnull(field.name)
 
 
 def _enrolment_counts(enrolments: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 All personal details here are made up.
 """
 
+import re
 from datetime import date
 
 import pytest
@@ -19,6 +20,18 @@ from tests.comparing import assert_rows
 from tests.sample_run import AS_OF, RETENTION_CUTOFF
 
 
+@pytest.fixture
+def large_table_plans(spark):
+    """Plan as if no table were small enough to broadcast, and show before the run which shuffles are shared."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def test_flat_children_are_nested_and_orphans_set_aside(spark, college, tmp_path):
     lists = {1: [2, None, 2], 2: None, 3: [1]}
     records = open_records(spark, college(modules=[{"m_id": n, "year_of_program": lists[n]} for n in lists]))
@@ -93,6 +106,37 @@ def test_a_persons_newest_values_win_and_a_stop_shows_no_half_merge(spark, colle
     assert_rows(TableSet(spark, target)["enrolments"].select("e_student"), [(1,), (1,), (1,), (99,), (None,)])
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_students_without_duplicates_are_shuffled_only_once(spark, messy, written_plans):
+    merge_learner_records(spark, messy)
+    (plan,) = [plan for plan in written_plans if "nok#" in plan]
+    assert "LeftAnti" in plan
+    assert len(re.findall(r"nok#.*\nArguments: hashpartitioning\(student_id", plan)) == 1
+
+
+def test_single_records_are_tidied_and_repeated_ids_still_merge(spark, college, tmp_path):
+    blanks = {"surname": " ", "title": "", "pd_uniquelearnerno": "9999999999 ", "periodics": None}
+    untidy = student(1, first_name=" Sam", applications=[{"sa_id": 9}, {"sa_id": 7}], **blanks)
+    housed = student(2, pd_uniquelearnerno=" 12", address={"a_name": "Without id"})
+    repeated, without_id = student(3, surname="Twice", applications=[{"sa_id": 8}]), student(None, surname="No id")
+    enrolments = [enrolment(10 + number, "CS", who, 20) for number, who in enumerate([1, 3, None])]
+    source = college(students=[untidy, housed, repeated, repeated, without_id], enrolments=enrolments)
+
+    assert_rows(
+        merge_learner_records(spark, source, str(tmp_path)),
+        [
+            (1, 1, None, None, " Sam", None, None, "1", None, 2, 1, 0),
+            (2, 1, None, None, None, None, " 12", "1", None, 0, 0, 0),
+            (3, 2, None, "Twice", None, None, None, "1", None, 4, 1, 0),
+        ],
+    )
+    stored = TableSet(spark, tmp_path)["students"]
+    assert stored.dtypes == open_records(spark, source)["students"].dtypes
+    first, second, _ = stored.orderBy("student_id").collect()
+    assert (first.title, first.periodics, [entry.sa_id for entry in first.applications]) == (None, [], [7, 9])
+    assert (second.address.a_name, second.customs) == ("Without id", [])
+
+
 def test_only_those_who_left_in_time_are_erased_and_only_once(spark, college, tmp_path):
     homes, ends = [50, 50, 51, 51, 52], [RETENTION_CUTOFF - TICK] * 3 + [RETENTION_CUTOFF]
     source = college(
