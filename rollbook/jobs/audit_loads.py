@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import MINUTES_PER_DAY, add_minutes, day_of, moment, month_of
-from rollbook.jobs.deliveries import applied, fingerprint, fingerprint_of, is_applied
+from rollbook.jobs.deliveries import applied, fingerprint, fingerprint_of, fingerprints_by, is_applied
 from rollbook.operators.lookups import collect_bounded
 from rollbook.plans.audit.changes import ACTIONS, known_changes
 from rollbook.scratch import scratch_folder, scratch_scope, stage
@@ -30,13 +30,15 @@ class AuditArchive:
 
         Rows without an id, an action or a time go to the quarantine.
         """
-        name = fingerprint_of(delivery)
         incomplete = F.isnull("sat_id") | F.isnull("sat_action") | F.isnull("sat_start")
+        # One pass gives the delivery's name, its months, and under None whether it has incomplete rows.
+        by_month = fingerprints_by(delivery, F.when(~incomplete, self.events.partitioning.value))
+        name, months = fingerprint_of(delivery, by_month.values()), by_month.keys() - {None}
         if not is_applied(self.quarantine, name):
-            rejects = delivery.where(incomplete).withColumn("delivery", F.lit(name))
-            self.quarantine.append(rejects, **applied(self.quarantine, name))
+            rejects = delivery.where(incomplete) if None in by_month else delivery.limit(0)
+            self.quarantine.append(rejects.withColumn("delivery", F.lit(name)), **applied(self.quarantine, name))
         if not is_applied(self.events, name):
-            self.events.merge(delivery.where(~incomplete), _first_receipts, **applied(self.events, name))
+            self.events.merge(delivery.where(~incomplete), _first_receipts, months, **applied(self.events, name))
 
     def monthly_summary(self) -> DataFrame:
         """Per month: events, the records they concern, and the events received more than a day after they happened."""

@@ -4,6 +4,7 @@ A delivery is known by its content. So one that is sent again under another name
 reuses yesterday's file name is not mistaken for it.
 """
 
+from collections.abc import Collection
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rollbook import files
 from rollbook.functions.nulls import row_hash
-from rollbook.sources.stored import StoredTable
+from rollbook.operators.lookups import collect_bounded
+from rollbook.sources.stored import MAX_PARTITIONS, StoredTable
 
 
 def fingerprint(*columns: str) -> Column:
@@ -19,8 +21,18 @@ def fingerprint(*columns: str) -> Column:
     return F.concat_ws(":", F.count("*"), F.sum(row_hash(*columns).cast("decimal(38,0)")))
 
 
-def fingerprint_of(rows: DataFrame) -> str:
-    return rows.agg(fingerprint(*rows.columns)).first()[0]
+def fingerprints_by(rows: DataFrame, partition: Column) -> dict[str | None, str]:
+    """Each value of ``partition``, as text, with the fingerprint of the rows that have it."""
+    parts = rows.groupBy(partition.alias("partition")).agg(fingerprint(*rows.columns).alias("name"))
+    return dict(collect_bounded(parts.selectExpr("string(partition)", "name"), MAX_PARTITIONS, "partitions"))
+
+
+def fingerprint_of(rows: DataFrame, parts: Collection[str] = ()) -> str:
+    """The fingerprint of ``rows``. If those of all their ``parts`` are known, they add up to it without a scan."""
+    if not parts:
+        return rows.agg(fingerprint(*rows.columns)).first()[0]
+    counts, hashes = zip(*(map(int, part.split(":")) for part in parts))
+    return f"{sum(counts)}:{sum(hashes)}"
 
 
 def is_applied(table: StoredTable, delivery: str) -> bool:

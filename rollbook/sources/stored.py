@@ -107,12 +107,19 @@ class StoredTable:
         self.compact()
         self._commit(rows, self._state["folders"], notes)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        touched: set[str] | None = None,
+        **notes,
+    ) -> None:
         """Rewrite the partitions in which ``rows`` fall as ``combine(their stored rows, rows)``.
 
-        ``rows`` are read more than once, so they should be a scan or staged.
+        ``rows`` are read once more to find those partitions, so they should be a scan or staged, unless the caller
+        gives the labels of them all as ``touched``.
         """
-        stored, kept = self._split_by(rows, rows.schema)
+        stored, kept = self._split_by(rows, rows.schema, touched)
         self._commit(combine(stored, rows), kept, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> None:
@@ -166,10 +173,12 @@ class StoredTable:
         newest_first = Window.partitionBy(*self._state["layered_by"]).orderBy(F.desc_nulls_last(LAYER.name))
         return layers.withColumn(LAYER.name, F.rank().over(newest_first)).where(f"{LAYER.name} = 1").drop(LAYER.name)
 
-    def _touched(self, changes: DataFrame) -> set[str] | None:
+    def _touched(self, changes: DataFrame, known: set[str] | None = None) -> set[str] | None:
         """The partitions in which ``changes`` fall; None unless the table is stored in those."""
         if self.partitioning is None or self.partitioning.name != self._state["partitioning"]:
             return None
+        if known is not None:
+            return known
         labels = changes.select(self.partitioning.label).distinct()
         return {label for (label,) in collect_bounded(labels, MAX_PARTITIONS, "partitions")}
 
@@ -177,9 +186,11 @@ class StoredTable:
         folders = [] if touched is None else self._state["folders"]
         return [folder for folder in folders if folder.split("=")[-1] not in touched]
 
-    def _split_by(self, changes: DataFrame, schema: StructType) -> tuple[DataFrame, list[str]]:
+    def _split_by(
+        self, changes: DataFrame, schema: StructType, touched: set[str] | None = None
+    ) -> tuple[DataFrame, list[str]]:
         """The stored rows of the partitions that ``changes`` touch, and the folders of the others."""
-        kept = self._folders_beside(self._touched(changes))
+        kept = self._folders_beside(self._touched(changes, touched))
         return self._scan(sorted(set(self._state["folders"]) - set(kept)), schema), kept
 
     def _commit(self, rows: DataFrame, kept: list[str], notes: dict, layered_by: list[str] | None = None) -> None:

@@ -3,11 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook import StoredTable, open_records
 from rollbook.errors import KeyViolation
 from rollbook.jobs.audit_loads import AuditArchive, LatestStates, audit_latest_state_merge
-from rollbook.jobs.deliveries import is_applied
+from rollbook.jobs.deliveries import fingerprint_of, is_applied
 from rollbook.jobs.enrolment_counts import module_roll_upsert
 from rollbook.jobs.enrolment_loads import (
     EXTRACT_SCHEMA,
@@ -113,6 +114,37 @@ def test_late_and_replayed_audit_rows_land_once(spark, frame, tmp_path, stop_bef
     assert len(list(tmp_path.glob("events/*/month=2024-04-01"))) == 1
 
 
+@pytest.mark.parametrize(("last_action", "passes"), [("update", 2), (None, 3)])
+def test_a_delivery_is_not_read_again_for_its_months_or_for_absent_rejects(spark, frame, tmp_path, last_action, passes):
+    archive, rows_read = AuditArchive(spark, tmp_path), spark.sparkContext.accumulator(0)
+    archive.load(frame(AUDIT_ROWS, [(1, "insert", MARCH, MARCH)]))
+
+    @F.udf("boolean")
+    def counted() -> bool:
+        rows_read.add(1)
+        return True
+
+    rows = [(2, "insert", MARCH, MAY), (2, last_action, APRIL, MAY)]
+    delivery = frame(AUDIT_ROWS, rows).where(counted.asNondeterministic()())
+    archive.load(delivery)
+    assert rows_read.value == passes * len(rows)
+    archive.load(delivery)
+    assert rows_read.value == (passes + 1) * len(rows)
+
+
+def test_empty_and_wholly_incomplete_deliveries_keep_their_names_and_rewrite_no_month(spark, frame, tmp_path):
+    incomplete = [(None, "insert", MARCH, MAY)] * 2 + [(1, None, APRIL, MAY), (1, "update", None, MAY)]
+    mixed = [(1, "insert", MARCH, MARCH)] * 2 + [(2, "insert", APRIL, APRIL), (None, None, None, MAY)]
+    archive = AuditArchive(spark, tmp_path)
+    for rows in ([], mixed, incomplete):
+        delivery = frame(AUDIT_ROWS, rows)
+        archive.load(delivery)
+        assert archive.events.notes == archive.quarantine.notes == {"delivery": fingerprint_of(delivery)}
+    assert_rows(archive.events.read(), [(1, "insert", MARCH, MARCH), (2, "insert", APRIL, APRIL)])
+    assert_rows(archive.quarantine.read().drop("delivery"), [*incomplete, (None, None, None, MAY)])
+    assert len(list(tmp_path.glob("events/*/month=*"))) == 2
+
+
 def test_a_late_row_never_displaces_a_newer_state(spark, frame, tmp_path):
     states = LatestStates(spark, tmp_path)
     states.load("first", frame(AUDIT_ROWS, [(1, " Delete", APRIL, APRIL), (2, "insert", APRIL, APRIL)]))
