@@ -70,8 +70,12 @@ class LatestStates:
                 "action = 'delete' AS is_deleted",
             )
             with scratch_scope(self.table.spark):
-                delivered = stage(_combine_states(changes))
-                states = _combine_states(self.table.read_keys(delivered, ["sat_id"]).unionByName(delivered))
+                states = _combine_states(changes)
+                if self.table.exists:
+                    delivered = stage(states)
+                    # A record's newest state was combined from its older ones, so adding those again changes nothing.
+                    stored = self.table.read_keys(delivered, ["sat_id"], hidden_too=True)
+                    states = _combine_states(stored.unionByName(delivered))
                 self.table.upsert(states, ["sat_id"], **applied(self.table, name))
 
 

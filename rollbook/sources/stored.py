@@ -88,10 +88,14 @@ class StoredTable:
         """The stored rows of only those partitions in which ``rows`` fall."""
         return self._split_by(rows, StructType.fromJson(self._state["schema"]))[0]
 
-    def read_keys(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that have the keys of ``rows``, in the same columns. Only their layers are resolved."""
+    def read_keys(self, rows: DataFrame, key: Sequence[str], hidden_too: bool = False) -> DataFrame:
+        """The stored rows that have the keys of ``rows``, in the same columns. Only their layers are resolved.
+
+        ``hidden_too`` spares that shuffle for a caller to whom the rows that newer layers hide make no difference.
+        """
         layers = self._layers(self._state["folders"], rows.schema)
-        return self._resolved(join_nulls_equal(layers, rows.select(*key), key, "left_semi"))
+        found = join_nulls_equal(layers, rows.select(*key), key, "left_semi")
+        return found.drop(LAYER.name) if hidden_too else self._resolved(found)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""

@@ -155,6 +155,31 @@ def test_a_late_row_never_displaces_a_newer_state(spark, frame, tmp_path):
     assert states.table.notes == {"delivery": "late"}
 
 
+def test_a_first_delivery_is_stored_directly_and_later_ones_rank_no_layers(spark, frame, tmp_path, written_plans):
+    states = LatestStates(spark, tmp_path)
+    states.load("first", frame(AUDIT_ROWS, [(1, "insert", MARCH, MARCH)]))
+    assert len(written_plans) == 1
+    for name in ("second", "third"):
+        states.load(name, frame(AUDIT_ROWS, [(1, "update", APRIL, APRIL)]))
+    assert not any("Window" in plan for plan in written_plans)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_hidden_states_and_unusable_rows_never_show_in_the_latest_state(spark, frame, tmp_path, order):
+    deliveries = [
+        [],
+        [(1, "delete", APRIL, MAY), (2, "insert", APRIL, MAY), (None, "insert", MARCH, MAY)],
+        [(1, "insert", MAY, MAY), (1, "insert", MAY, MAY), (2, "UPDATE ", APRIL, MAY)],
+        [(1, "update", MARCH, MAY), (1, "delete", None, MAY), (2, "insert", APRIL, MAY), (3, None, MAY, MAY)],
+        [(1, "merge", AS_OF, AS_OF)],
+    ]
+    states = LatestStates(spark, tmp_path)
+    for number, rows in enumerate(deliveries[::order]):
+        states.load(str(number), frame(AUDIT_ROWS, rows))
+    assert_rows(states.table.read(), [(1, MARCH, MAY, "insert", False), (2, APRIL, APRIL, "update", False)])
+    assert states.table.version == len(deliveries)
+
+
 def test_building_the_latest_states_resumes_and_picks_up_new_rows(spark, college, tmp_path, stop_before_commit):
     source, target = college(audit_trail=[(1, "insert", MARCH, MARCH), (1, "update", APRIL, AS_OF)]), str(tmp_path)
     stop_before_commit("00000002.json")
